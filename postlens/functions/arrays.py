@@ -1,7 +1,7 @@
 """Array expressions that treat null and empty lists alike, with or without ANSI mode."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,6 @@ def argmin(values: Column | str) -> Column:
     return (F.array_position(values, F.array_min(values)) - 1).cast("int")
 
 
-def array_literal(values: Sequence, element_type: str) -> Column:
+def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM as one string instead of one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -11,25 +11,31 @@ Two choices apply to all of them:
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from statistics import median
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens import defaults
-from postlens.sources.workspace import local_frame, materialize
+from postlens.functions.arrays import array_literal
+from postlens.sources.workspace import local_frame, materialize, pin_layout
 
 # The commonest values of a category get a slot each; rarer ones are scored like unseen ones.
 MAX_CATEGORIES = 1000
 
 # Beyond this many examples, a forest resamples blocks of equal examples instead of single ones.
-BOOTSTRAP_BLOCKS = 50_000
+BOOTSTRAP_BLOCKS = 10_000
+
+# The quantiles that describe a numeric feature; about as many as a forest has bins for.
+_QUANTILES = [step / 30 for step in range(31)]
 
 _CELLS_PER_TASK = 100_000
 _TREE_BINS = 256
@@ -40,6 +46,10 @@ _MIN_GAIN = 1e-12
 # Stands in for the infinite intercept that fits examples of a single class.
 _CERTAIN_LOG_ODDS = 30.0
 
+# An example is far if a feature is this many times its usual size; and a loss this small is none.
+_FAR = 1000
+_NO_LOSS = 1e-9
+
 _NULL_CATEGORY = " is null"
 
 
@@ -69,31 +79,36 @@ def count_examples(examples: DataFrame, features: FeatureSet) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Counted training examples, with the fill values and categories learnt from them alone."""
+    """Counted training examples, with the quantiles and categories learnt from them alone."""
 
     features: FeatureSet
     cells: DataFrame
     n_cells: int
     n_examples: int
-    medians: Mapping[str, float]
+    quantiles: Mapping[str, Sequence[float]]
     categories: tuple[str, ...]
 
     @classmethod
     def of(cls, examples: DataFrame, features: FeatureSet) -> "TrainingSet":
         """Count the examples, in the only pass that fitting makes over them."""
         cells = materialize(count_examples(examples, features), "cells")
-        n_cells, n_examples, *medians = cells.agg(
+        levels = array_literal(_QUANTILES, "double")
+        n_cells, n_examples, *found = cells.agg(
             F.count("*"),
             F.sum("weight"),
-            *(F.percentile(name, 0.5, F.col("weight")) for name in features.numeric),
+            *(F.percentile(name, levels, F.col("weight")) for name in features.numeric),
         ).first()
         if n_cells == 0:
             # MLlib refuses empty input. One blank negative gives models that score everybody 0.
             blank = [None] * len(features.columns)
             cells = local_frame(examples.sparkSession, [(*blank, 0, 1)], cells.schema.toDDL())
         categories = _commonest(cells, features.category) if features.category else ()
-        fills = {name: median or 0.0 for name, median in zip(features.numeric, medians, strict=True)}
-        return cls(features, cells, n_cells, n_examples or 0, fills, categories)
+        quantiles = {name: q or [0.0] for name, q in zip(features.numeric, found, strict=True)}
+        return cls(features, cells, n_cells, n_examples or 0, quantiles, categories)
+
+    def filled(self, name: str) -> str:
+        """SQL for a numeric feature, with the median in place of a missing value."""
+        return f"coalesce(double({name}), {median(self.quantiles[name])!r}D)"
 
 
 def _commonest(cells: DataFrame, column: str) -> tuple[str, ...]:
@@ -119,9 +134,9 @@ class Classifier:
         *encoders, assembler, _ = self.pipeline.stages
         names = [column.removeprefix("_") for column in assembler.getInputCols()]
         for stage in encoders:
-            if isinstance(stage, StringIndexerModel):
+            if isinstance(stage, CountVectorizerModel):
                 category = names.pop()
-                names += [category + label for label in stage.labels]
+                names += [category + label for label in stage.vocabulary]
         return names
 
     def encode(self, examples: DataFrame) -> DataFrame:
@@ -150,18 +165,16 @@ def _encoding(training: TrainingSet, log_scale: bool) -> list:
     """Pipeline stages from raw columns to `features`. None of them needs a pass over the data."""
     features = training.features
     columns = []
-    for name, median in training.medians.items():
-        value = f"coalesce(double({name}), {median!r}D)"
+    for name in features.numeric:
+        value = training.filled(name)
         columns.append(f"log1p(greatest({value}, 0)) _{name}" if log_scale else f"{value} _{name}")
     one_hot = []
     if features.category:
-        # The prefix makes slot names readable, and the empty string a label that MLlib accepts.
-        columns.append(f"coalesce('=' || {features.category}, '{_NULL_CATEGORY}') _category")
+        # Counting a one-element list gives a one-hot vector, all zeros for an unseen value. Unlike
+        # those of a OneHotEncoder its slots are plain numbers, so every split has a threshold.
+        columns.append(f"array(coalesce('=' || {features.category}, '{_NULL_CATEGORY}')) _labels")
         labels = [f"={value}" for value in training.categories] + [_NULL_CATEGORY]
-        one_hot = [
-            StringIndexerModel.from_labels(labels, "_category", "_code", handleInvalid="keep"),
-            OneHotEncoder(inputCol="_code", outputCol=f"_{features.category}"),
-        ]
+        one_hot = [CountVectorizerModel.from_vocabulary(labels, "_labels", f"_{features.category}")]
     return [
         SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"),
         *one_hot,
@@ -179,19 +192,34 @@ def _fit(
     """Fit on a layout that depends on the rows alone, so that seeded fits are repeatable."""
     laid_out = rows.repartition(max(math.ceil(partitions), 1), *rows.columns)
     pipeline = Pipeline(stages=[*_encoding(training, log_scale), predictor])
-    return Classifier(pipeline.fit(laid_out.sortWithinPartitions(*rows.columns)))
+    return Classifier(pipeline.fit(pin_layout(laid_out.sortWithinPartitions(*rows.columns))))
+
+
+def _nearest_quantile(name: str, quantiles: Sequence[float]) -> Column:
+    levels = sorted(set(quantiles))
+    cases = [f"WHEN {name} <= {(a + b) / 2!r}D THEN {a!r}D" for a, b in pairwise(levels)]
+    return F.expr(f"CASE {' '.join(cases)} WHEN {name} IS NOT NULL THEN {levels[-1]!r}D END")
 
 
-def bootstrap_blocks(training: TrainingSet, blocks: int = BOOTSTRAP_BLOCKS) -> DataFrame:
-    """Cut the cells into blocks of at most 1/`blocks` of the examples, or into single examples.
+def forest_rows(training: TrainingSet, blocks: int = BOOTSTRAP_BLOCKS) -> DataFrame:
+    """The weighted rows that a forest learns from. Their number levels off as examples grow.
 
-    A forest resamples rows. With whole cells as rows, a tree would miss some of the largest groups
-    altogether. The weights still add up to the cells', so every example counts.
+    A forest bins its numbers anyway. Moving them to the nearest quantile beforehand merges cells,
+    and as splits fall midway between neighbouring values, raw numbers later take the same side.
+
+    A forest also resamples rows, and with whole cells as rows a tree would miss some of the
+    largest groups altogether. Cells are therefore cut into blocks of at most 1/`blocks` of the
+    examples. The weights still add up, so every example counts.
     """
+    bins = {name: _nearest_quantile(name, q) for name, q in training.quantiles.items()}
     size = max(math.ceil(training.n_examples / blocks), 1)
-    starts = F.sequence(F.lit(0), F.col("weight") - 1, F.lit(size))
-    cut = training.cells.withColumn("start", F.explode(starts))
-    return cut.withColumn("weight", F.least(F.col("weight") - F.col("start"), F.lit(size)))
+    return (
+        training.cells.withColumns(bins)
+        .groupBy(*training.features.columns, "label")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("weight") - 1, F.lit(size))))
+        .withColumn("weight", F.least(F.col("weight") - F.col("start"), F.lit(size)))
+    )
 
 
 def fit_forest(
@@ -210,8 +238,8 @@ def fit_forest(
         cacheNodeIds=True,
     )
     # Each partition sends histograms for every node, so the best count grows like a square root.
-    n_rows = min(training.n_examples, training.n_cells + BOOTSTRAP_BLOCKS)
-    return _fit(training, bootstrap_blocks(training), math.sqrt(n_rows / 1500), forest)
+    rows = forest_rows(training)
+    return _fit(training, rows, math.sqrt(rows.count() / 1500), forest)
 
 
 def fit_tree(
@@ -235,27 +263,48 @@ def fit_logistic(training: TrainingSet, penalty: float = 0.01) -> Classifier:
     return _fit(training, training.cells, partitions, regression, log_scale=True)
 
 
+def _maximum_likelihood(training: TrainingSet, cells: DataFrame) -> dict[str, float]:
+    regression = LogisticRegression(weightCol="weight", maxIter=500, tol=1e-11)
+    model = _fit(training, cells, training.n_cells / _CELLS_PER_TASK, regression).predictor
+    slopes = zip(training.features.numeric, model.coefficients.toArray().tolist(), strict=True)
+    intercept = model.intercept
+    if math.isinf(intercept):
+        intercept = math.copysign(_CERTAIN_LOG_ODDS, intercept)
+    return dict(slopes, intercept=intercept)
+
+
+def _log_loss(training: TrainingSet, coefficients: Mapping[str, float]) -> Column:
+    terms = (F.expr(training.filled(name)) * coefficients[name] for name in training.quantiles)
+    miss = sum(terms, F.lit(coefficients["intercept"])) * (1 - 2 * F.col("label"))
+    return F.greatest(miss, F.lit(0.0)) + F.log1p(F.exp(-F.abs(miss)))
+
+
 def logistic_coefficients(training: TrainingSet) -> DataFrame:
-    """The maximum-likelihood logistic regression, in the features' own units and unpenalized.
+    """The unpenalized logistic regression of all examples on numeric features, in their own units.
 
     One row per `feature` and one for the intercept, with the fit's mean `log_loss`.
+
+    MLlib scales features by their standard deviation, so one account with billions of posts hides
+    that feature from its optimizer. Such far examples join the fit only if it does not already
+    predict them perfectly. That is exact: examples without loss cannot move the optimum.
     """
-    regression = LogisticRegression(weightCol="weight", maxIter=500, tol=1e-11)
-    model = _fit(training, training.cells, training.n_cells / _CELLS_PER_TASK, regression)
-    slopes, intercept = model.predictor.coefficients.toArray().tolist(), model.predictor.intercept
-    if math.isinf(intercept):
-        intercept = math.copysign(_CERTAIN_LOG_ODDS, intercept)
+    in_fit = F.lit(True)
+    for name, quantiles in training.quantiles.items():
+        usual = max(abs(quantiles[_QUANTILES.index(level)]) for level in (0.1, 0.9))
+        in_fit &= F.abs(F.expr(training.filled(name))) <= _FAR * max(usual, 1)
+    while True:
+        coefficients = _maximum_likelihood(training, training.cells.where(in_fit))
+        loss = _log_loss(training, coefficients)
+        is_missed = ~in_fit & (loss > _NO_LOSS)
+        totals = training.cells.agg(F.sum(loss * F.col("weight")), F.count_if(is_missed))
+        total_loss, n_missed = totals.first()
+        if n_missed == 0:
+            break
+        in_fit |= is_missed
 
-    values = vector_to_array("features")
-    log_odds = sum((values[slot] * slope for slot, slope in enumerate(slopes)), F.lit(intercept))
-    miss = log_odds * (1 - 2 * F.col("label"))
-    loss = F.greatest(miss, F.lit(0.0)) + F.log1p(F.exp(-F.abs(miss)))
-    total_loss = model.encode(training.cells).agg(F.sum(loss * F.col("weight"))).first()[0]
     log_loss = total_loss / training.n_examples if training.n_examples else None
-
-    coefficients = [*zip(model.feature_names, slopes, strict=True), ("intercept", intercept)]
     return local_frame(
         training.cells.sparkSession,
-        [(*coefficient, training.n_examples, log_loss) for coefficient in coefficients],
+        [(*coefficient, training.n_examples, log_loss) for coefficient in coefficients.items()],
         "feature string, coefficient double, n_rows bigint, log_loss double",
     )

@@ -1,9 +1,11 @@
 """K-means over the sparse `features` of posts. Centres are a matrix with one row per cluster."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +15,18 @@ from postlens import defaults
 from postlens.functions.arrays import argmin, array_literal
 from postlens.functions.text import TermRule
 from postlens.functions.vectors import is_nonzero, sparse_indices, sparse_values
+from postlens.models.batches import SparseBatch, sum_over_vectors
 from postlens.models.vectorizer import Vectorizer, fit_hashed, fit_vocabulary
 from postlens.operators.joins import lookup_join
 from postlens.session import map_concurrently
-from postlens.sources.workspace import local_frame, materialize
+from postlens.sources.workspace import local_frame, materialize, pin_layout
 
 # Every centre is part of every task, so their number is checked where the data decides it.
 MAX_CENTRES = 1000
 
+# Fewer vectors than this are not worth a task of their own in every iteration.
+_MIN_VECTORS_PER_TASK = 10_000
+
 # Means of the same posts differ by less than this, whatever the order of summing.
 _SUMMING_NOISE = 1e-13
 
@@ -37,31 +43,60 @@ def fit_centres(
     seed: int = defaults.CLUSTER_SEED,
     max_iterations: int = defaults.CLUSTER_ITERATIONS,
 ) -> np.ndarray:
-    """Fit k-means. There are fewer than `k` centres only if there are fewer different vectors."""
-    features = vectors.select("features")
-    if features.isEmpty():
+    """Fit k-means. There are fewer than `k` centres only if there are fewer different vectors.
+
+    Copies of a vector are fitted once, with a weight, and the rows are laid out by their content.
+    The seeded start therefore does not depend on row order or files, and a cluster keeps its number
+    from one run or report to the next.
+    """
+    n_vectors = vectors.count()
+    if n_vectors == 0:
         return np.empty((0, 0))
-    kmeans = KMeans(k=k, distanceMeasure=distance, seed=seed, maxIter=max_iterations)
+    most_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    features = pin_layout(
+        vectors.groupBy("features")
+        .count()
+        .repartition(min(math.ceil(n_vectors / _MIN_VECTORS_PER_TASK), most_tasks), "features")
+        .sortWithinPartitions(F.xxhash64("features"))
+    )
+    kmeans = KMeans(
+        k=k,
+        distanceMeasure=distance,
+        seed=seed,
+        maxIter=max_iterations,
+        weightCol="count",
+        solver="row",
+    )
     centres = kmeans.fit(features).clusterCenters()
     if len(centres) < k:
-        # Among masses of copies the default seeding can miss a rare vector; each step finds more.
+        # Among very few vectors the default seeding can miss one; each further step finds more.
         centres = kmeans.setInitSteps(2 * k).fit(features).clusterCenters()
     return np.array(centres)
 
 
+def _distance_matrix(batch: SparseBatch, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, vectors by centres, at a cost that follows the non-zero entries."""
+    squared_lengths = batch.row_sums(batch.values**2)
+    distances = np.empty((batch.size, len(centres)))
+    for cluster, centre in enumerate(centres):
+        products = batch.row_sums(batch.values * centre[batch.indices])
+        distances[:, cluster] = squared_lengths - 2 * products + (centre**2).sum()
+    return distances.clip(min=0)
+
+
 def squared_distances(centres: np.ndarray) -> Column:
-    """The squared distance from `features` to each centre, visiting non-zero entries only."""
-    indices, values = sparse_indices("features"), sparse_values("features")
+    """The squared distance from `features` to each centre.
+
+    SQL has no dot product, and folding arrays with lambdas is ten times slower than this.
+    """
 
-    def to_centre(centre: Column, squared_length: Column) -> Column:
-        changes = F.zip_with(indices, values, lambda i, value: value * (value - 2 * centre[i]))
-        return F.greatest(F.aggregate(changes, squared_length, lambda a, b: a + b), F.lit(0.0))
+    @F.arrow_udf("array<double>")
+    def distances(indices: pa.Array, values: pa.Array) -> pa.Array:
+        matrix = _distance_matrix(SparseBatch.of(indices, values), centres)
+        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(centres)
+        return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
-    return F.zip_with(
-        array_literal(centres.tolist(), "array<double>"),
-        array_literal((centres**2).sum(axis=1).tolist(), "double"),
-        to_centre,
-    )
+    return distances(sparse_indices("features"), sparse_values("features"))
 
 
 def with_nearest_centre(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -134,6 +169,7 @@ def cluster_by_cosine(
     vectors = materialize(vectorizer.transform(posts).select("post_id", "features"), "vectors")
     vectors = vectors.withColumn("has_vector", is_nonzero("features"))
     centres = fit_centres(vectors.where("has_vector"), k, "cosine")
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     heaviest = np.argsort(-centres, axis=1, kind="stable")[:, :n_terms]
     names = [[vectorizer.vocabulary[index] for index in indices] for indices in heaviest]
     # Vectors and centres have length 1, so the nearest centre is the one of highest cosine.
@@ -144,11 +180,27 @@ def cluster_by_cosine(
     )
 
 
-def _mean_vectors(vectors: DataFrame, key: str) -> dict:
-    means = vectors.groupBy(key).agg(Summarizer.mean(F.col("features"))).take(MAX_CENTRES + 1)
+def _language_means(vectors: DataFrame, pages: DataFrame) -> dict[str, np.ndarray]:
+    """The mean vector of each declared page language, in code point order."""
+    declared = pages.where(F.isnotnull("page_language")).select("page_id", "page_language")
+    by_language = lookup_join(vectors, declared, "page_id").groupBy("page_language")
+    means = by_language.agg(Summarizer.mean(F.col("features"))).take(MAX_CENTRES + 1)
     if len(means) > MAX_CENTRES:
-        raise ValueError(f"{key} has over {MAX_CENTRES} values, too many for a cluster each.")
-    return {value: mean.toArray() for value, mean in means}
+        raise ValueError(f"Pages declare over {MAX_CENTRES} languages: too many clusters.")
+    return {language: mean.toArray() for language, mean in sorted(means)}
+
+
+def _move_to_means(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One k-means iteration in one pass. A centre that no vector is nearest to stays."""
+    k, width = centres.shape
+
+    def sums_and_sizes(batch: SparseBatch) -> np.ndarray:
+        nearest = _distance_matrix(batch, centres).argmin(axis=1)
+        sums = np.bincount(nearest[batch.rows] * width + batch.indices, batch.values, k * width)
+        return np.column_stack([sums.reshape(k, width), np.bincount(nearest, minlength=k)])
+
+    sums, sizes = np.hsplit(sum_over_vectors(vectors, sums_and_sizes, (k, width + 1)), [width])
+    return np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
 
 
 def cluster_from_languages(
@@ -161,20 +213,15 @@ def cluster_from_languages(
     that centre ended up. Both are null if no post belongs to a page with a language.
     """
     vectors = materialize(vectors, "vectors")
-    declared = pages.where(F.isnotnull("page_language")).select("page_id", "page_language")
-    starts = _mean_vectors(lookup_join(vectors, declared, "page_id"), "page_language")
-    languages = sorted(starts)
-    moved = np.array([starts[name] for name in languages]) if languages else np.empty((0, 0))
-    centres = moved
-    for _ in range(max_iterations if languages else 0):
-        centres = moved
-        means = _mean_vectors(with_nearest_centre(vectors, centres), "cluster")
-        moved = np.array([means.get(cluster, centre) for cluster, centre in enumerate(centres)])
+    starts = _language_means(vectors, pages)
+    centres = moved = np.array(list(starts.values()))
+    for _ in range(max_iterations if starts else 0):
+        centres, moved = moved, _move_to_means(vectors, moved)
         if np.abs(moved - centres).max() < _SUMMING_NOISE:
             break
     return (
         with_nearest_centre(vectors, centres)
-        .withColumn("cluster_language", F.get(array_literal(languages, "string"), "cluster"))
+        .withColumn("cluster_language", F.get(array_literal(starts, "string"), "cluster"))
         .withColumn("squared_distance", F.get(squared_distances(moved), "cluster"))
         .drop("features", "cluster")
     )

@@ -1,5 +1,6 @@
 """Latent Dirichlet allocation over a readable vocabulary."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -22,11 +23,15 @@ from postlens.sources.workspace import local_frame, materialize
 # Each iteration of the online optimizer learns from this share of the posts, but from no fewer
 # than this many, so that small corpora do not get empty batches.
 _BATCH_SHARE = 0.05
-_MIN_BATCH_POSTS = 2000
+_MIN_BATCH_POSTS = 1000
 
 # MLlib's default of 1024 takes steps so small that ten of them leave the random start dominant.
 _LEARNING_OFFSET = 1.0
 
+# Every task sends back a whole matrix of topics by terms. This many cells cost about as much as
+# one post, which tells how many tasks a batch is worth.
+_CELLS_PER_POST = 500
+
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:
@@ -83,20 +88,22 @@ def fit_topics(
     seed: int = defaults.TOPIC_SEED,
 ) -> TopicModel:
     """Fit topics on `features`, which have one slot per vocabulary term."""
-    n_posts = vectors.count()
+    n_posts, width = vectors.count(), max(len(vocabulary), 1)
     features = vectors.select("features")
     if n_posts == 0:
         # MLlib refuses an empty corpus; from one empty post it learns nothing either.
-        zeros = F.array_repeat(F.lit(0.0), max(len(vocabulary), 1))
+        zeros = F.array_repeat(F.lit(0.0), width)
         features = vectors.sparkSession.range(1).select(array_to_vector(zeros).alias("features"))
+    batch_share = max(_BATCH_SHARE, _MIN_BATCH_POSTS / max(n_posts, _MIN_BATCH_POSTS))
+    tasks = batch_share * n_posts * _CELLS_PER_POST / (n_topics * width)
     lda = LDA(
         k=n_topics,
         maxIter=iterations,
         seed=seed,
         learningOffset=_LEARNING_OFFSET,
-        subsamplingRate=max(_BATCH_SHARE, _MIN_BATCH_POSTS / max(n_posts, _MIN_BATCH_POSTS)),
+        subsamplingRate=batch_share,
     )
-    return TopicModel(vocabulary, lda.fit(features))
+    return TopicModel(vocabulary, lda.fit(features.coalesce(max(math.ceil(tasks), 1))))
 
 
 def model_topics(

@@ -13,9 +13,13 @@ from postlens import defaults
 from postlens.functions.text import TermRule
 from postlens.functions.vectors import sparse_indices
 from postlens.operators.posts import with_terms
-from postlens.operators.vocabulary import top_vocabulary
+from postlens.operators.ranking import top_rows
+from postlens.operators.vocabulary import commonest_first, term_statistics
 from postlens.sources.workspace import materialize
 
+# No term holds white space, so this one stands for none.
+_NO_TERM = " "
+
 
 def with_hashed_counts(posts: DataFrame, buckets: int = defaults.HASH_BUCKETS) -> DataFrame:
     """Add `counts`: how many of the `terms` fall in each MurmurHash3 bucket."""
@@ -25,10 +29,9 @@ def with_hashed_counts(posts: DataFrame, buckets: int = defaults.HASH_BUCKETS) -
 def with_vocabulary_counts(posts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Add `counts`: how often each vocabulary term is among the `terms`."""
     # `CountVectorizerModel.from_vocabulary` makes a JVM call per term, half a minute for a large
-    # vocabulary. No term holds white space, so they can cross as one string; and as vectors need
-    # a slot, an empty vocabulary gets a term that never occurs.
+    # vocabulary, so the terms cross as one string. Even without any, vectors need one slot.
     jvm = posts.sparkSession._jvm
-    terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(vocabulary or [" "]), -1)
+    terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(vocabulary or [_NO_TERM]), -1)
     counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
     counted = counter.setInputCol("terms").setOutputCol("counts").transform(posts)
     return counted.withMetadata("counts", {})
@@ -73,10 +76,12 @@ def fit_vocabulary(
     posts: DataFrame, rule: TermRule, size: int = defaults.VOCABULARY_SIZE
 ) -> Vectorizer:
     """Learn the `size` commonest terms and their weights, tokenizing the posts once."""
-    kept = with_terms(posts, rule)
-    top = top_vocabulary(kept, size).toArrow().sort_by("term_index")
-    idf = _idf(top["doc_freq"].to_numpy(), kept.count())
-    return Vectorizer(rule, idf, tuple(top["term"].to_pylist()))
+    # One extra term that every post holds, ranked first, counts the posts in the same pass.
+    marked = with_terms(posts, rule).withColumn("terms", F.array_append("terms", _NO_TERM))
+    order = [F.col("term") != _NO_TERM, *commonest_first()]
+    top = top_rows(term_statistics(marked), order, size + 1).toArrow().sort_by("position")
+    n_posts, *doc_freq = top["doc_freq"].to_pylist() or [0]
+    return Vectorizer(rule, _idf(doc_freq, n_posts), tuple(top["term"][1:].to_pylist()))
 
 
 def fit_hashed(

@@ -14,9 +14,8 @@ from postlens.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
-# Up to this limit the leaders of all partitions are few enough to be merged by one task. It is
-# also how far Spark, by default, applies a limit per group ahead of the shuffle.
-_SMALL_LIMIT = 1000
+# Up to this limit the leaders of all partitions are few enough to be merged by one task.
+_SMALL_LIMIT = 2000
 
 # `monotonically_increasing_id` keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
@@ -58,7 +57,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn("position", position).where(F.col("position") <= limit)
 
-    if limit > _SMALL_LIMIT:
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         sliced = rows.withColumn("_slice", F.spark_partition_id())
         rows = leaders(sliced, [*keys, "_slice"]).drop("_slice", "position")
     return leaders(rows, keys)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens import defaults
-from postlens.operators.joins import lookup_join
+from postlens.operators.joins import lookup_join, with_total
 from postlens.operators.ranking import top_rows
 from postlens.sources.workspace import materialize
 
@@ -17,14 +17,14 @@ from postlens.sources.workspace import materialize
 _SKETCH_GROUPS = 256
 
 
-def _commonest_first() -> list[Column]:
+def commonest_first() -> list[Column]:
+    """The order of a vocabulary: by falling `occurrences`, ties in code point order."""
     return [F.desc("occurrences"), F.asc("term")]
 
 
-def _occurrences(posts: DataFrame, *columns: str) -> DataFrame:
+def _occurrences(posts: DataFrame) -> DataFrame:
     # From a plain explode Spark infers a filter on `terms`, which would tokenize all over again.
-    exploded = posts.select(*columns, F.explode_outer("terms").alias("term"))
-    return exploded.where(F.isnotnull("term"))
+    return posts.select(F.explode_outer("terms").alias("term")).where(F.isnotnull("term"))
 
 
 def _holders(posts: DataFrame, *columns: str) -> DataFrame:
@@ -35,6 +35,11 @@ def _document_frequencies(posts: DataFrame) -> DataFrame:
     return _holders(posts).groupBy("term").agg(F.count("*").alias("doc_freq"))
 
 
+def term_counts(posts: DataFrame) -> DataFrame:
+    """Every term's `occurrences`."""
+    return _occurrences(posts).groupBy("term").agg(F.count("*").alias("occurrences"))
+
+
 def term_statistics(posts: DataFrame) -> DataFrame:
     """Every term's `occurrences` and the number of posts holding it, `doc_freq`.
 
@@ -53,8 +58,8 @@ def term_statistics(posts: DataFrame) -> DataFrame:
 
 
 def top_vocabulary(posts: DataFrame, size: int = defaults.VOCABULARY_SIZE) -> DataFrame:
-    """The `size` commonest terms, ties in code point order, with `term_index` from 0."""
-    return top_rows(term_statistics(posts), _commonest_first(), size).select(
+    """The `size` commonest terms, with `term_index` from 0."""
+    return top_rows(term_statistics(posts), commonest_first(), size).select(
         (F.col("position") - 1).alias("term_index"), "term", "occurrences", "doc_freq"
     )
 
@@ -89,8 +94,7 @@ def vocabulary_coverage(posts: DataFrame, key: str, limits: Sequence[int]) -> Da
     The vocabularies are prefixes of one ranking, so a post's best-ranked term decides for all
     sizes at once. `key` must identify a post.
     """
-    counts = _occurrences(posts).groupBy("term").agg(F.count("*").alias("occurrences"))
-    ranked = top_rows(counts, _commonest_first(), max(limits))
+    ranked = top_rows(term_counts(posts), commonest_first(), max(limits))
     entries = posts.select(key, F.explode_outer("terms").alias("term"))
     per_post = (
         lookup_join(entries, ranked.select("term", "position"), "term", "left")
@@ -122,7 +126,7 @@ def estimate_frequent_terms(
 
     A task holds and sends at most about `tracked` terms however many rare ones it meets. The
     default sketch has 2^18 slots, so its estimates are within 3.5 / 2^18, or 0.0000134, of
-    `total_terms`.
+    `total_terms`. If fewer than `size` terms stand out from that error, all are counted exactly.
     """
     sketches = (
         _occurrences(posts)
@@ -132,7 +136,8 @@ def estimate_frequent_terms(
             F.count("*").alias("total_terms"),
         )
     )
-    merged = sketches.agg(
+    # With a constant key, unlike with none, empty partitions emit no sketch, which would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total_terms").alias("total_terms"),
     )
@@ -140,4 +145,8 @@ def estimate_frequent_terms(
         F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("term", "occurrences"),
         "total_terms",
     )
-    return top_rows(estimates, _commonest_first(), size).select("position", *estimates.columns)
+    top = materialize(top_rows(estimates, commonest_first(), size), "frequent_terms")
+    if top.count() < size:
+        exact = with_total(term_counts(posts), "total_terms", F.sum("occurrences"))
+        top = top_rows(exact, commonest_first(), size)
+    return top.select("position", *estimates.columns)

@@ -98,7 +98,9 @@ def run_next_day_prediction(
     return NextDayStudy(inputs, class_balance, summary, predictions, model_path, rules)
 
 
-def train_and_save(influencers: DataFrame, history: DataFrame, cutoff: date, path: str) -> Classifier:
+def train_and_save(
+    influencers: DataFrame, history: DataFrame, cutoff: date, path: str
+) -> Classifier:
     """Fit the history forest on all examples whose next day is known, and save it."""
     examples = feature_table(influencers, history, cutoff)
     model = fit_forest(TrainingSet.of(examples, HISTORY_FEATURES))
@@ -106,7 +108,9 @@ def train_and_save(influencers: DataFrame, history: DataFrame, cutoff: date, pat
     return model
 
 
-def score_next_day(influencers: DataFrame, history: DataFrame, cutoff: date, path: str) -> DataFrame:
+def score_next_day(
+    influencers: DataFrame, history: DataFrame, cutoff: date, path: str
+) -> DataFrame:
     """Load a saved model and score everyone who had posted by `cutoff` for the day after it."""
     examples = feature_table(influencers, history, cutoff)
     return Classifier.load(path).score(examples.drop("label"))

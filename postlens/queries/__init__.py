@@ -1,6 +1,25 @@
 """Ready-made analyses with the standard settings.
 
-Every public function here takes a session and the folder of the input tables, and returns a
-DataFrame. Where SQL can state a result exactly, a constant `<NAME>_SQL` beside the function does
-so in DuckDB's dialect, and the tests hold the two to each other.
+Every public function of these modules takes a session and the folder of the input tables, and
+returns a DataFrame. Where SQL can state a result exactly, a constant `<NAME>_SQL` beside the
+function does so in DuckDB's dialect, and the tests hold the two to each other.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postlens.queries import audience, clustering, inputs, prediction, streams, text, topics
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every analysis by its name."""
+    return {
+        name: member
+        for module in (inputs, audience, prediction, text, clustering, topics, streams)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

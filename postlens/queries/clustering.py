@@ -55,8 +55,8 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_language_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts sorted by language, by starting k-means from the languages that pages declare."""
     _, vectors = fit_hashed(*crawled_posts(spark, data_dir), ["post_id", "page_id"])
-    sorted_posts = clusters.cluster_from_languages(vectors, read_table(spark, data_dir, "fan_pages"))
-    return sorted_posts.select("post_id", "cluster_language", "squared_distance")
+    assigned = clusters.cluster_from_languages(vectors, read_table(spark, data_dir, "fan_pages"))
+    return assigned.select("post_id", "cluster_language", "squared_distance")
 
 
 def cluster_language_mix(

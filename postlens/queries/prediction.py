@@ -242,8 +242,9 @@ def logistic_regression_coefficients(spark: SparkSession, data_dir: str) -> Data
 
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable tree that explains next-day posting, with the examples reaching each node."""
-    tree = classifiers.fit_tree(TrainingSet.of(feature_table(spark, data_dir), HISTORY_FEATURES))
-    nodes = trees.tree_rules(spark, tree)
+    training = TrainingSet.of(feature_table(spark, data_dir), HISTORY_FEATURES)
+    has_examples = F.lit(training.n_examples > 0)
+    nodes = trees.tree_rules(spark, classifiers.fit_tree(training)).where(has_examples)
     return nodes.select("path", "feature", "threshold", "n_rows", "n_positive")
 
 

@@ -3,14 +3,16 @@
 Pass the same `folder` again to take in only the files that have arrived since.
 """
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.queries._shared import WITH_KEPT_POSTS, crawled_posts
 from postlens.sources.files import read_table, stream_table
+from postlens.sources.paths import finished_folders
 from postlens.sources.stop_words import clustering_rule, content_rule
-from postlens.sources.workspace import find_paths, new_folder
+from postlens.sources.workspace import new_folder
 from postlens.streaming import activity, posts, topics
 
 MODEL_FITTED_BEFORE = date(2018, 7, 1)
@@ -84,8 +86,9 @@ def stream_cluster_assignment(
 ) -> DataFrame:
     """The cluster of each arriving post, under a model fitted once on the posts before July."""
     folder = folder or new_folder(spark, "cluster_assignment")
-    model_path = f"{folder}/model"
-    if not find_paths(spark, f"{model_path}/*.parquet"):
+    saved = finished_folders(spark, f"{folder}/model-*")
+    model_path = saved[0] if saved else f"{folder}/model-{uuid.uuid4().hex}"
+    if not saved:
         posts.save_cluster_model(*crawled_posts(spark, data_dir), MODEL_FITTED_BEFORE, model_path)
     arriving = stream_table(spark, data_dir, "page_posts")
     return posts.assign_clusters(arriving, model_path, MODEL_FITTED_BEFORE, folder)

@@ -231,5 +231,5 @@ def hashed_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which terms share each hashed bucket, to read centres and judge the number of buckets."""
+    """Which terms share each hashed bucket, to read centres and see if there are enough."""
     return bucket_load(with_terms(*crawled_posts(spark, data_dir)))

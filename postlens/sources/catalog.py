@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.sources.files import table_path
+from postlens.sources.paths import find_paths
 from postlens.sources.schemas import Schema, conform
-from postlens.sources.workspace import find_paths, new_folder
+from postlens.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,8 @@ def register_tables(spark: SparkSession, data_dir: str, *names: str) -> str:
         if not paths:
             raise FileNotFoundError(table_path(data_dir, name))
         spark.catalog.createTable(f"{database}.{name}", paths[0], "parquet")
+        if find_paths(spark, f"{paths[0]}/*=*"):
+            spark.catalog.recoverPartitions(f"{database}.{name}")
     return database
 
 

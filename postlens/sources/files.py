@@ -1,9 +1,8 @@
 """Input tables kept as Parquet: `<data_dir>/<name>.parquet`, one file or a folder of files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.sources.paths import is_file
 from postlens.sources.schemas import DATA_TABLES, TABLES, Schema, conform, ddl
 
 
@@ -31,12 +30,15 @@ def read_data_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 def stream_files(
     spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read the Parquet files that lie or arrive at `path` as a stream with a declared schema."""
+    """Read the Parquet file or the growing folder at `path` as a stream with a declared schema."""
     reader = spark.readStream.schema(ddl(schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder; a glob with one alternative may match a single file too.
-    return reader.parquet(re.sub(r"([^/]+\.parquet)$", r"{\1}", path))
+    if is_file(spark, path):
+        # A stream takes no single file, but it does take a glob that matches only that file.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from postlens.sources.paths import finished_folders
 from postlens.sources.schemas import Schema, ddl
-from postlens.sources.workspace import find_paths, local_frame
+from postlens.sources.workspace import local_frame
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -68,8 +69,7 @@ class SummaryTable:
     def _live_parts(self) -> list[_Part]:
         """The newest snapshot, if any, and the finished batches after it."""
         parts: dict[int, _Part] = {}
-        for marker in find_paths(self.spark, f"{self.path}/*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
+        for folder in finished_folders(self.spark, f"{self.path}/*-*-*"):
             batch, kind, _ = folder.rpartition("/")[2].split("-")
             if kind == _SNAPSHOT:
                 parts.clear()

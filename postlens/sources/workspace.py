@@ -49,6 +49,18 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return _write_and_read(frame, new_folder(frame.sparkSession, label))
 
 
+def pin_layout(frame: DataFrame) -> DataFrame:
+    """Checkpoint `frame` to the shared folder, keeping its partitions and their row order.
+
+    This is for the input of seeded MLlib fits, which depend on that order and evaluate their input
+    several times.
+    """
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def output_path(spark: SparkSession, name: str, output_dir: str | None) -> str:
     """Where the named result goes: into `output_dir`, or else into the shared folder."""
     path = f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
@@ -66,10 +78,3 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The fully qualified paths that match a glob, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])

@@ -3,20 +3,20 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.functions.dates import day_literal
 from postlens.operators.features import account_activity, having_posted, with_recency
 from postlens.operators.segments import daily_activity
+from postlens.sources.paths import find_paths
+from postlens.sources.schemas import DATED_POSTS, ddl
 from postlens.sources.summary_table import SummaryTable
-from postlens.streaming.runner import (
-    append_to_folder,
-    first_arrivals,
-    merge_into_table,
-    result_path,
-)
+from postlens.sources.workspace import local_frame
+from postlens.streaming.runner import merge_into_table, result_path, run_stream
+
+_ACTIVE_DAY = list(DATED_POSTS)
 
 
 def track_recency_frequency(
@@ -42,11 +42,35 @@ def track_recency_frequency(
     )
 
 
+def _read_feed(spark: SparkSession, path: str) -> DataFrame:
+    schema = f"{ddl(DATED_POSTS)}, month date"
+    if not find_paths(spark, path):
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def feed_active_days(history: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
-    """Append each account's active day to a feed exactly once, however late its posts come."""
-    keys = ["influencer_id", "post_date"]
-    days = history.where(F.isnotnull("post_date")).select(*keys)
-    return append_to_folder(first_arrivals(days, keys), folder, interval)
+    """Append each account's active day to a feed exactly once, however late its posts come.
+
+    No watermark could bound streaming state here, so the feed itself remembers what has been seen:
+    a batch appends only the days that the feed lacks, and reads just the months that it touches.
+    For the same reason a replayed or half-written batch does no harm.
+    """
+    path = result_path(folder)
+
+    def append_new_days(batch: DataFrame, _number: int) -> None:
+        spark = batch.sparkSession
+        days = batch.distinct()
+        if find_paths(spark, path):
+            months = [row.month for row in batch.select("month").distinct().collect()]
+            known = _read_feed(spark, path).where(F.col("month").isin(months))
+            days = days.join(known, days.columns, "left_anti")
+        days.write.mode("append").partitionBy("month").parquet(path)
+
+    dated = history.where(F.isnotnull("post_date"))
+    days = dated.select(*_ACTIVE_DAY, F.trunc("post_date", "month").alias("month"))
+    run_stream(days.sparkSession, days.writeStream.foreachBatch(append_new_days), folder, interval)
+    return _read_feed(days.sparkSession, path).select(*_ACTIVE_DAY)
 
 
 def track_daily_interest_activity(

@@ -30,7 +30,10 @@ def result_path(folder: str) -> str:
     return f"{folder}/result"
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> None:
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
+) -> None:
+    """Start a stream from its checkpoint in `folder` and wait until it ends."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
     # A query copies the session's settings when it starts; the caller's own choices win.
@@ -51,7 +54,7 @@ def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: s
 def append_to_folder(stream: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Append a stream to Parquet files, and return all rows committed so far."""
     spark, path = stream.sparkSession, result_path(folder)
-    _run(spark, stream.writeStream.format("parquet").option("path", path), folder, interval)
+    run_stream(spark, stream.writeStream.format("parquet").option("path", path), folder, interval)
     return spark.read.schema(stream.schema).parquet(path)
 
 
@@ -75,7 +78,7 @@ def merge_into_table(
             # A replayed batch must still run, or stateful steps before it would not commit.
             batch.write.format("noop").mode("append").save()
 
-    _run(stream.sparkSession, stream.writeStream.foreachBatch(merge), folder, interval)
+    run_stream(stream.sparkSession, stream.writeStream.foreachBatch(merge), folder, interval)
     return table.read()
 
 
@@ -88,7 +91,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table({**{key: batch[key] for key in keys}, "_row": np.arange(len(batch))})
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
             firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 

@@ -6,21 +6,20 @@ its own; MLlib cannot do that, as its LDA takes no starting model. The vocabular
 with every batch, because new themes come with new words.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.functions.text import TermRule
-from postlens.functions.vectors import sparse_indices, sparse_values
+from postlens.models.batches import SparseBatch, sum_over_vectors
 from postlens.models.vectorizer import with_vocabulary_counts
 from postlens.operators.posts import with_terms
 from postlens.operators.ranking import top_per_group
-from postlens.operators.vocabulary import term_statistics
+from postlens.operators.vocabulary import term_counts
 from postlens.sources.files import spread
 from postlens.sources.schemas import ddl
 from postlens.sources.summary_table import SummaryTable
@@ -52,39 +51,28 @@ def _digamma(x: np.ndarray) -> np.ndarray:
     return series - sum(1 / (x + step) for step in range(4))
 
 
-def _share_out(posts: pa.RecordBatch, affinity: np.ndarray) -> np.ndarray:
-    """Share the term counts of non-empty posts out among the topics: a terms x topics matrix."""
-    n_terms, n_topics = affinity.shape
-    terms, counts = (posts[name].flatten().to_numpy() for name in ("terms", "counts"))
-    lengths = posts["terms"].value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    entries = affinity[terms]
-    mix = np.ones((len(posts), n_topics))
+def _share_out(posts: SparseBatch, affinity: np.ndarray) -> np.ndarray:
+    """Share the posts' term counts out among the topics: a matrix of topics by terms."""
+    n_topics, n_terms = affinity.shape
+    entries = affinity.take(posts.indices, axis=1)
+    mix = np.ones((n_topics, posts.size))
     for _ in range(_MIX_STEPS):
-        shares = entries * np.repeat(np.exp(_digamma(mix)), lengths, axis=0)
-        shares *= (counts / shares.sum(axis=1))[:, None]
-        mix = 1 / n_topics + np.add.reduceat(shares, starts)
-    return np.column_stack([np.bincount(terms, column, n_terms) for column in shares.T])
+        shares = entries * np.exp(_digamma(mix)).take(posts.rows, axis=1)
+        shares *= posts.values / shares.sum(axis=0)
+        mix = 1 / n_topics + np.array([posts.row_sums(topic) for topic in shares])
+    return np.array([np.bincount(posts.indices, topic, n_terms) for topic in shares])
 
 
-def _expected_counts(posts: DataFrame, topics: np.ndarray) -> np.ndarray:
-    """One pass over a batch. Each task sends one model-sized matrix, and Spark adds them up."""
-    smoothed = topics + 1 / topics.shape[1]
-    affinity = np.exp(_digamma(smoothed) - _digamma(smoothed.sum(axis=0)))
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((_share_out(batch, affinity) for batch in batches), np.zeros_like(affinity))
-        yield pa.record_batch({"cell": np.arange(total.size), "count": total.ravel()})
-
-    cells = posts.mapInArrow(per_task, "cell bigint, count double")
-    totals = cells.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), topics.size)
-    return counts.reshape(topics.shape)
+def _expected_counts(vectors: DataFrame, topics: np.ndarray) -> np.ndarray:
+    """How often each of the given topics used each term in a batch. One pass over the batch."""
+    smoothed = topics + 1 / len(topics)
+    affinity = np.exp(_digamma(smoothed) - _digamma(smoothed.sum(axis=1, keepdims=True)))
+    return sum_over_vectors(vectors, partial(_share_out, affinity=affinity), topics.shape)
 
 
 def _next_vocabulary(posts: DataFrame, faded: DataFrame, size: int) -> list[str]:
     """The commonest terms, counting the batch in full and the past as far as it is retained."""
-    fresh = term_statistics(posts).select("term", F.col("occurrences").alias("expected_count"))
+    fresh = term_counts(posts).withColumnRenamed("occurrences", "expected_count")
     totals = (
         fresh.unionByName(faded.drop("topic"))
         .groupBy("term")
@@ -100,24 +88,22 @@ def _next_model(posts: DataFrame, versions: SummaryTable, settings: RefreshSetti
     faded = versions.read().where(F.col("version") == version - 1).select("topic", "term", retained)
     vocabulary = _next_vocabulary(posts, faded, settings.vocabulary_size)
     slots = {term: slot for slot, term in enumerate(vocabulary)}
-    past = np.zeros((len(vocabulary), settings.n_topics))
+    past = np.zeros((settings.n_topics, len(vocabulary)))
     for topic, term, count in faded.collect():
         if term in slots:
-            past[slots[term], topic] = count
+            past[topic, slots[term]] = count
 
     # The noise tells the topics apart on terms that none of them has used yet.
     topics = past + np.random.default_rng([settings.seed, version]).gamma(100, 0.01, past.shape)
     passes = settings.later_passes if past.any() else settings.first_passes
-    counted = with_vocabulary_counts(posts, vocabulary).select(
-        sparse_indices("counts").alias("terms"), sparse_values("counts").alias("counts")
-    )
-    counted.persist()
+    vectors = with_vocabulary_counts(posts, vocabulary).select(F.col("counts").alias("features"))
+    vectors.persist()
     try:
         for _ in range(passes if vocabulary else 0):
-            topics = past + _expected_counts(counted.where(F.size("terms") > 0), topics)
+            topics = past + _expected_counts(vectors, topics)
     finally:
-        counted.unpersist()
-    rows = [(version, topic, vocabulary[slot], n) for (slot, topic), n in np.ndenumerate(topics)]
+        vectors.unpersist()
+    rows = [(version, topic, vocabulary[slot], n) for (topic, slot), n in np.ndenumerate(topics)]
     return local_frame(posts.sparkSession, rows, ddl(_MODEL_SCHEMA))
 
 
