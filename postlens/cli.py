@@ -120,7 +120,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     run, master, files, save = (options.pop(key) for key in ("run", "master", "files", "save"))
     if run is None:
         for name, query in all_queries().items():
-            print(f"{name:34}{query.__doc__}")
+            print(f"{name:34}{query.__doc__.splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(message)s")

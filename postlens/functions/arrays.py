@@ -32,6 +32,12 @@ def argmin(values: Column | str) -> Column:
     return (F.array_position(values, F.array_min(values)) - 1).cast("int")
 
 
+def entropy_of(probabilities: Column | str) -> Column:
+    """The entropy of a list of probabilities, in nats. Zeros add nothing."""
+    possible = F.filter(probabilities, lambda p: p > 0)
+    return F.aggregate(possible, F.lit(0.0), lambda nats, p: nats + p * F.log(1 / p))
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM as one string instead of one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

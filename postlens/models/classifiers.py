@@ -1,122 +1,45 @@
 """Models of the probability that an example has label 1.
 
-Two choices apply to all of them:
-
-- They learn from counted examples. The features are small integers and a category, so any number
-  of examples collapses to far fewer distinct rows in one pass, and iterations read only those.
-- Trees are grown as regression trees on the 0/1 label. Variance is then half the Gini impurity,
-  so the splits are those of a classification tree, and a leaf predicts its share of positives.
-  MLlib's classification trees merge leaves that predict the same class; with a rare label that
-  erases most of the ranking that the area under ROC measures.
+Trees are grown as regression trees on the 0/1 label. Variance is then half the Gini impurity, so
+the splits are those of a classification tree, and a leaf predicts its share of positives. MLlib's
+classification trees merge leaves that predict the same class; with a rare label that erases much
+of the ranking that the area under ROC measures.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
-from statistics import median
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens import defaults
-from postlens.functions.arrays import array_literal
-from postlens.sources.workspace import local_frame, materialize, pin_layout
-
-# The commonest values of a category get a slot each; rarer ones are scored like unseen ones.
-MAX_CATEGORIES = 1000
+from postlens.models.training import TrainingSet
+from postlens.sources.workspace import pin_layout
 
 # Beyond this many examples, a forest resamples blocks of equal examples instead of single ones.
 BOOTSTRAP_BLOCKS = 10_000
 
-# The quantiles that describe a numeric feature; about as many as a forest has bins for.
-_QUANTILES = [step / 30 for step in range(31)]
-
 _CELLS_PER_TASK = 100_000
+_FOREST_ROWS_FOR_ONE_TASK = 2500
 _TREE_BINS = 256
 
 # Keeps floating-point noise from passing for an improvement.
 _MIN_GAIN = 1e-12
 
-# Stands in for the infinite intercept that fits examples of a single class.
-_CERTAIN_LOG_ODDS = 30.0
-
-# An example is far if a feature is this many times its usual size; and a loss this small is none.
-_FAR = 1000
-_NO_LOSS = 1e-9
-
 _NULL_CATEGORY = " is null"
 
 
-@dataclass(frozen=True)
-class FeatureSet:
-    """The numeric columns, and optionally one unordered category, that a model learns from."""
-
-    numeric: tuple[str, ...]
-    category: str | None = None
-
-    @property
-    def columns(self) -> tuple[str, ...]:
-        """All columns of the set."""
-        return (*self.numeric, self.category) if self.category else self.numeric
-
-
-BASIC_FEATURES = FeatureSet(("num_interests", "num_languages"))
-INTEREST_FEATURES = FeatureSet(BASIC_FEATURES.numeric, "interest")
-HISTORY_FEATURES = FeatureSet((*BASIC_FEATURES.numeric, "time_from_last_post", "number_of_posts"))
-ALL_FEATURES = FeatureSet((*HISTORY_FEATURES.numeric, "age"), "interest")
-
-
-def count_examples(examples: DataFrame, features: FeatureSet) -> DataFrame:
-    """One cell per distinct combination of features and `label`, with its examples as `weight`."""
-    return examples.groupBy(*features.columns, "label").agg(F.count("*").alias("weight"))
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Counted training examples, with the quantiles and categories learnt from them alone."""
-
-    features: FeatureSet
-    cells: DataFrame
-    n_cells: int
-    n_examples: int
-    quantiles: Mapping[str, Sequence[float]]
-    categories: tuple[str, ...]
-
-    @classmethod
-    def of(cls, examples: DataFrame, features: FeatureSet) -> "TrainingSet":
-        """Count the examples, in the only pass that fitting makes over them."""
-        cells = materialize(count_examples(examples, features), "cells")
-        levels = array_literal(_QUANTILES, "double")
-        n_cells, n_examples, *found = cells.agg(
-            F.count("*"),
-            F.sum("weight"),
-            *(F.percentile(name, levels, F.col("weight")) for name in features.numeric),
-        ).first()
-        if n_cells == 0:
-            # MLlib refuses empty input. One blank negative gives models that score everybody 0.
-            blank = [None] * len(features.columns)
-            cells = local_frame(examples.sparkSession, [(*blank, 0, 1)], cells.schema.toDDL())
-        categories = _commonest(cells, features.category) if features.category else ()
-        quantiles = {name: q or [0.0] for name, q in zip(features.numeric, found, strict=True)}
-        return cls(features, cells, n_cells, n_examples or 0, quantiles, categories)
-
-    def filled(self, name: str) -> str:
-        """SQL for a numeric feature, with the median in place of a missing value."""
-        return f"coalesce(double({name}), {median(self.quantiles[name])!r}D)"
-
-
-def _commonest(cells: DataFrame, column: str) -> tuple[str, ...]:
-    totals = cells.where(F.isnotnull(column)).groupBy(column).agg(F.sum("weight").alias("total"))
-    rows = totals.orderBy(F.desc("total"), column).take(MAX_CATEGORIES)
-    return tuple(row[column] for row in rows)
-
-
 @dataclass(frozen=True)
 class Classifier:
     """A fitted pipeline: the encoding of the features, followed by the predictor."""
@@ -131,12 +54,11 @@ class Classifier:
     @property
     def feature_names(self) -> list[str]:
         """What each slot of the feature vector holds, such as `age` or `interest=Cooking`."""
-        *encoders, assembler, _ = self.pipeline.stages
+        _, *one_hot, assembler, _ = self.pipeline.stages
         names = [column.removeprefix("_") for column in assembler.getInputCols()]
-        for stage in encoders:
-            if isinstance(stage, CountVectorizerModel):
-                category = names.pop()
-                names += [category + label for label in stage.vocabulary]
+        if one_hot:
+            category = names.pop()
+            names += [category + label for label in one_hot[0].vocabulary]
         return names
 
     def encode(self, examples: DataFrame) -> DataFrame:
@@ -161,7 +83,7 @@ class Classifier:
         return cls(PipelineModel.load(path))
 
 
-def _encoding(training: TrainingSet, log_scale: bool) -> list:
+def _encoding(training: TrainingSet, log_scale: bool) -> list[Transformer]:
     """Pipeline stages from raw columns to `features`. None of them needs a pass over the data."""
     features = training.features
     columns = []
@@ -182,17 +104,35 @@ def _encoding(training: TrainingSet, log_scale: bool) -> list:
     ]
 
 
-def _fit(
-    training: TrainingSet,
-    rows: DataFrame,
-    partitions: float,
-    predictor: Estimator,
-    log_scale: bool = False,
-) -> Classifier:
+def _fit(stages: list[Transformer | Estimator], rows: DataFrame, tasks: float) -> Classifier:
     """Fit on a layout that depends on the rows alone, so that seeded fits are repeatable."""
-    laid_out = rows.repartition(max(math.ceil(partitions), 1), *rows.columns)
-    pipeline = Pipeline(stages=[*_encoding(training, log_scale), predictor])
-    return Classifier(pipeline.fit(pin_layout(laid_out.sortWithinPartitions(*rows.columns))))
+    laid_out = rows.repartition(max(math.ceil(tasks), 1), *rows.columns)
+    pinned = pin_layout(laid_out.sortWithinPartitions(*rows.columns))
+    return Classifier(Pipeline(stages=stages).fit(pinned))
+
+
+def fit_tree(
+    training: TrainingSet, max_depth: int = defaults.MAX_DEPTH, seed: int = defaults.FOREST_SEED
+) -> Classifier:
+    """Fit one decision tree on all examples and features."""
+    tree = DecisionTreeRegressor(
+        maxDepth=max_depth, seed=seed, minInfoGain=_MIN_GAIN, maxBins=_TREE_BINS, weightCol="weight"
+    )
+    stages = [*_encoding(training, log_scale=False), tree]
+    return _fit(stages, training.cells, training.n_cells / _CELLS_PER_TASK)
+
+
+def fit_logistic(
+    training: TrainingSet, penalty: float = 0.01, log_scale: bool = True, tolerance: float = 1e-6
+) -> Classifier:
+    """Fit a logistic regression. The defaults are meant for prediction.
+
+    Numbers enter as logarithms, so that automated accounts and absurd dates or ages do not flatten
+    the slopes, and a ridge penalty restrains rare categories.
+    """
+    model = LogisticRegression(regParam=penalty, tol=tolerance, maxIter=500, weightCol="weight")
+    stages = [*_encoding(training, log_scale), model]
+    return _fit(stages, training.cells, training.n_cells / _CELLS_PER_TASK)
 
 
 def _nearest_quantile(name: str, quantiles: Sequence[float]) -> Column:
@@ -222,6 +162,21 @@ def forest_rows(training: TrainingSet, blocks: int = BOOTSTRAP_BLOCKS) -> DataFr
     )
 
 
+class _Forest(RandomForestRegressor):
+    """MLlib's forest, except that its trees get Python wrappers only when asked for.
+
+    PySpark otherwise builds them after every fit, at some seventy JVM calls per tree.
+    """
+
+    class _Model(RandomForestRegressionModel):
+        @property
+        def trees(self) -> list[Model]:
+            return super().trees
+
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return self._Model(java_model)
+
+
 def fit_forest(
     training: TrainingSet,
     num_trees: int = defaults.NUM_TREES,
@@ -229,7 +184,7 @@ def fit_forest(
     seed: int = defaults.FOREST_SEED,
 ) -> Classifier:
     """Fit a random forest."""
-    forest = RandomForestRegressor(
+    forest = _Forest(
         numTrees=num_trees,
         maxDepth=max_depth,
         seed=seed,
@@ -237,74 +192,7 @@ def fit_forest(
         weightCol="weight",
         cacheNodeIds=True,
     )
-    # Each partition sends histograms for every node, so the best count grows like a square root.
-    rows = forest_rows(training)
-    return _fit(training, rows, math.sqrt(rows.count() / 1500), forest)
-
-
-def fit_tree(
-    training: TrainingSet, max_depth: int = defaults.MAX_DEPTH, seed: int = defaults.FOREST_SEED
-) -> Classifier:
-    """Fit one decision tree on all examples and features."""
-    tree = DecisionTreeRegressor(
-        maxDepth=max_depth, seed=seed, minInfoGain=_MIN_GAIN, maxBins=_TREE_BINS, weightCol="weight"
-    )
-    return _fit(training, training.cells, training.n_cells / _CELLS_PER_TASK, tree)
-
-
-def fit_logistic(training: TrainingSet, penalty: float = 0.01) -> Classifier:
-    """Fit a logistic regression meant for prediction.
-
-    Numbers enter as logarithms, so that automated accounts and absurd dates or ages do not flatten
-    the slopes, and a ridge penalty restrains rare categories.
-    """
-    regression = LogisticRegression(regParam=penalty, weightCol="weight")
-    partitions = training.n_cells / _CELLS_PER_TASK
-    return _fit(training, training.cells, partitions, regression, log_scale=True)
-
-
-def _maximum_likelihood(training: TrainingSet, cells: DataFrame) -> dict[str, float]:
-    regression = LogisticRegression(weightCol="weight", maxIter=500, tol=1e-11)
-    model = _fit(training, cells, training.n_cells / _CELLS_PER_TASK, regression).predictor
-    slopes = zip(training.features.numeric, model.coefficients.toArray().tolist(), strict=True)
-    intercept = model.intercept
-    if math.isinf(intercept):
-        intercept = math.copysign(_CERTAIN_LOG_ODDS, intercept)
-    return dict(slopes, intercept=intercept)
-
-
-def _log_loss(training: TrainingSet, coefficients: Mapping[str, float]) -> Column:
-    terms = (F.expr(training.filled(name)) * coefficients[name] for name in training.quantiles)
-    miss = sum(terms, F.lit(coefficients["intercept"])) * (1 - 2 * F.col("label"))
-    return F.greatest(miss, F.lit(0.0)) + F.log1p(F.exp(-F.abs(miss)))
-
-
-def logistic_coefficients(training: TrainingSet) -> DataFrame:
-    """The unpenalized logistic regression of all examples on numeric features, in their own units.
-
-    One row per `feature` and one for the intercept, with the fit's mean `log_loss`.
-
-    MLlib scales features by their standard deviation, so one account with billions of posts hides
-    that feature from its optimizer. Such far examples join the fit only if it does not already
-    predict them perfectly. That is exact: examples without loss cannot move the optimum.
-    """
-    in_fit = F.lit(True)
-    for name, quantiles in training.quantiles.items():
-        usual = max(abs(quantiles[_QUANTILES.index(level)]) for level in (0.1, 0.9))
-        in_fit &= F.abs(F.expr(training.filled(name))) <= _FAR * max(usual, 1)
-    while True:
-        coefficients = _maximum_likelihood(training, training.cells.where(in_fit))
-        loss = _log_loss(training, coefficients)
-        is_missed = ~in_fit & (loss > _NO_LOSS)
-        totals = training.cells.agg(F.sum(loss * F.col("weight")), F.count_if(is_missed))
-        total_loss, n_missed = totals.first()
-        if n_missed == 0:
-            break
-        in_fit |= is_missed
-
-    log_loss = total_loss / training.n_examples if training.n_examples else None
-    return local_frame(
-        training.cells.sparkSession,
-        [(*coefficient, training.n_examples, log_loss) for coefficient in coefficients.items()],
-        "feature string, coefficient double, n_rows bigint, log_loss double",
-    )
+    # Every task sends histograms for all nodes, so the best number grows like a square root.
+    most_rows = min(training.n_examples, training.n_cells + BOOTSTRAP_BLOCKS)
+    tasks = math.sqrt(most_rows / _FOREST_ROWS_FOR_ONE_TASK)
+    return _fit([*_encoding(training, log_scale=False), forest], forest_rows(training), tasks)

@@ -14,7 +14,7 @@ from postlens import defaults
 from postlens.functions.arrays import argmax
 from postlens.functions.text import TermRule
 from postlens.functions.vectors import is_nonzero
-from postlens.models.vectorizer import fit_vocabulary, with_vocabulary_counts
+from postlens.models.vectorizer import Vectorizer, fit_vocabulary
 from postlens.operators.posts import with_terms
 from postlens.operators.vocabulary import top_vocabulary
 from postlens.session import map_concurrently
@@ -35,9 +35,9 @@ _CELLS_PER_POST = 500
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:
-    """Fitted topics, with the vocabulary that they are written in."""
+    """Fitted topics, with the vectorizer whose vocabulary they are written in."""
 
-    vocabulary: Sequence[str]
+    vectorizer: Vectorizer
     lda: LDAModel
 
     @property
@@ -58,13 +58,18 @@ class TopicModel:
             .drop("features", "topicDistribution")
         )
 
+    def assign(self, posts: DataFrame) -> DataFrame:
+        """`infer` for raw posts, which need not be those that the model was fitted on."""
+        return self.infer(self.vectorizer.transform(posts))
+
     def heaviest_terms(self, limit: int | None) -> list[list[tuple[int, str, float]]]:
         """Per topic, index, text and probability of its `limit` likeliest terms, or of all."""
-        if not self.vocabulary:
+        vocabulary = self.vectorizer.vocabulary
+        if not vocabulary:
             return [[] for _ in range(self.n_topics)]
         topics = []
-        for row in sorted(self.lda.describeTopics(limit or len(self.vocabulary)).collect()):
-            terms = [self.vocabulary[index] for index in row.termIndices]
+        for row in sorted(self.lda.describeTopics(limit or len(vocabulary)).collect()):
+            terms = [vocabulary[index] for index in row.termIndices]
             entries = zip(row.termIndices, terms, row.termWeights, strict=True)
             topics.append(sorted(entries, key=lambda entry: (-entry[2], entry[1])))
         return topics
@@ -82,13 +87,13 @@ class TopicModel:
 
 def fit_topics(
     vectors: DataFrame,
-    vocabulary: Sequence[str],
+    vectorizer: Vectorizer,
     n_topics: int = defaults.TOPICS,
     iterations: int = defaults.TOPIC_ITERATIONS,
     seed: int = defaults.TOPIC_SEED,
 ) -> TopicModel:
-    """Fit topics on `features`, which have one slot per vocabulary term."""
-    n_posts, width = vectors.count(), max(len(vocabulary), 1)
+    """Fit topics on the `features` that the vectorizer made."""
+    n_posts, width = vectors.count(), max(len(vectorizer.vocabulary), 1)
     features = vectors.select("features")
     if n_posts == 0:
         # MLlib refuses an empty corpus; from one empty post it learns nothing either.
@@ -103,7 +108,7 @@ def fit_topics(
         learningOffset=_LEARNING_OFFSET,
         subsamplingRate=batch_share,
     )
-    return TopicModel(vocabulary, lda.fit(features.coalesce(max(math.ceil(tasks), 1))))
+    return TopicModel(vectorizer, lda.fit(features.coalesce(max(math.ceil(tasks), 1))))
 
 
 def model_topics(
@@ -120,7 +125,7 @@ def model_topics(
     """
     vectorizer = fit_vocabulary(posts, rule, vocabulary_size)
     vectors = materialize(vectorizer.transform(posts).select(*columns, "features"), "vectors")
-    model = fit_topics(vectors, vectorizer.vocabulary, n_topics)
+    model = fit_topics(vectors, vectorizer, n_topics)
     return model, model.infer(vectors)
 
 
@@ -135,21 +140,21 @@ def sweep_topic_models(
     spark = posts.sparkSession
     widest = fit_vocabulary(posts, rule, max(vocabulary_limits))
 
-    def vectorize(limit: int) -> tuple[int, Sequence[str], DataFrame]:
+    def vectorize(limit: int) -> tuple[int, Vectorizer, DataFrame]:
         vectorizer = widest.truncated(limit)
         vectors = materialize(vectorizer.transform(posts).select("features"), "vectors")
-        return limit, vectorizer.vocabulary, vectors
+        return limit, vectorizer, vectors
 
     def describe(setting: tuple) -> list[tuple]:
-        n_topics, (limit, vocabulary, vectors) = setting
-        model = fit_topics(vectors, vocabulary, n_topics)
+        n_topics, (limit, vectorizer, vectors) = setting
+        model = fit_topics(vectors, vectorizer, n_topics)
         sizes = dict(model.infer(vectors).groupBy("dominant_topic").count().collect())
         return [
             (
                 n_topics,
                 limit,
                 topic,
-                len(vocabulary),
+                len(vectorizer.vocabulary),
                 [term for _, term, _ in entries],
                 [weight for _, _, weight in entries],
                 sizes.get(topic, 0),
@@ -176,8 +181,9 @@ def topics_of_word_counts(
     """Fit topics on plain counts, as LDA assumes: every term's weight and position per topic."""
     kept = with_terms(posts, rule)
     top = materialize(top_vocabulary(kept, vocabulary_size), "vocabulary")
-    vocabulary = [term for _, term in sorted(top.select("term_index", "term").collect())]
-    counts = with_vocabulary_counts(kept, vocabulary).select(F.col("counts").alias("features"))
-    model = fit_topics(materialize(counts, "counts"), vocabulary, n_topics, iterations)
+    vocabulary = tuple(term for _, term in sorted(top.select("term_index", "term").collect()))
+    vectorizer = Vectorizer(rule, idf=None, vocabulary=vocabulary)
+    counts = materialize(vectorizer.transform(posts).select("features"), "counts")
+    model = fit_topics(counts, vectorizer, n_topics, iterations)
     weights = model.term_table(posts.sparkSession).join(top.select("term", "occurrences"), "term")
     return weights.select("topic", "term", "occurrences", "weight", "position")

@@ -20,13 +20,8 @@ from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.functions.draws import uniform_draw
-from postlens.models.classifiers import (
-    Classifier,
-    FeatureSet,
-    TrainingSet,
-    count_examples,
-    fit_forest,
-)
+from postlens.models.classifiers import Classifier, fit_forest
+from postlens.models.training import FeatureSet, TrainingSet, count_examples
 from postlens.models.trees import read_nodes
 from postlens.operators.roc import area_under_roc
 from postlens.session import map_concurrently

@@ -43,10 +43,14 @@ def _idf(doc_freq: Sequence[int], n_posts: int) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class Vectorizer:
-    """Turns messages into unit-length TF-IDF vectors. Without a vocabulary, terms are hashed."""
+    """Turns messages into unit-length TF-IDF vectors.
+
+    Without a `vocabulary`, terms are hashed into as many buckets as there are weights. With a
+    vocabulary but no `idf`, the vectors are the plain counts.
+    """
 
     rule: TermRule
-    idf: np.ndarray
+    idf: np.ndarray | None
     vocabulary: tuple[str, ...] | None = None
 
     def count(self, posts: DataFrame) -> DataFrame:
@@ -58,13 +62,15 @@ class Vectorizer:
 
     def weigh(self, counted: DataFrame) -> DataFrame:
         """Replace `counts` by `features`. Entries of weight 0 stay, and so do zero vectors."""
+        if self.idf is None:
+            return counted.withColumnRenamed("counts", "features")
         idf = Vectors.dense(self.idf if len(self.idf) else [0.0])
         scaler = ElementwiseProduct(inputCol="counts", outputCol="_scaled", scalingVec=idf)
         normalizer = Normalizer(inputCol="_scaled", outputCol="features")
         return normalizer.transform(scaler.transform(counted)).drop("counts", "_scaled")
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        """The posts that the rule keeps, with their TF-IDF vector as `features`."""
+        """The posts that the rule keeps, with their vector as `features`."""
         return self.weigh(self.count(posts))
 
     def truncated(self, size: int) -> "Vectorizer":

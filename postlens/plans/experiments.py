@@ -9,16 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import ONE_DAY, day_literal
-from postlens.models.classifiers import (
-    ALL_FEATURES,
-    HISTORY_FEATURES,
-    Classifier,
-    FeatureSet,
-    TrainingSet,
-    fit_forest,
-    fit_logistic,
-    fit_tree,
-)
+from postlens.models.classifiers import Classifier, fit_forest, fit_logistic, fit_tree
+from postlens.models.training import ALL_FEATURES, HISTORY_FEATURES, FeatureSet, TrainingSet
 from postlens.models.tuning import tune_forest
 from postlens.operators.features import (
     TEST,

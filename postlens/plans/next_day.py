@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens import defaults
-from postlens.models.classifiers import (
+from postlens.models.classifiers import Classifier, fit_forest
+from postlens.models.training import (
     BASIC_FEATURES,
     HISTORY_FEATURES,
     INTEREST_FEATURES,
-    Classifier,
     TrainingSet,
-    fit_forest,
 )
 from postlens.models.trees import tree_rules
 from postlens.models.tuning import tune_forest

@@ -36,14 +36,13 @@ def tokens_of(text: str) -> str:
         END"""
 
 
-_STANDARD_STOP_WORDS = """
-    (SELECT coalesce(list(word), []) AS stop FROM stop_words WHERE list_name = 'standard')"""
+_STOP = "(SELECT coalesce(list(word), []) FROM stop_words WHERE list_name = 'standard') AS stop"
 
 WITH_KEPT_POSTS = f"""
     WITH all_posts AS (
         SELECT post_id, page_id, message,
                list_filter({tokens_of("message")}, lambda t: NOT list_contains(stop, t)) AS terms
-        FROM page_posts, {_STANDARD_STOP_WORDS}),
+        FROM (SELECT *, {_STOP} FROM page_posts)),
     kept_posts AS (SELECT * FROM all_posts WHERE len(terms) >= 10),
     kept_terms AS (SELECT post_id, page_id, unnest(terms) AS term FROM kept_posts)"""
 
@@ -51,7 +50,7 @@ WITH_CORPUS_POSTS = f"""
     WITH corpus_posts AS (
         SELECT entry_id, page_id,
                list_filter({tokens_of(CLEAN_MESSAGE)}, lambda t: NOT list_contains(stop, t)) terms
-        FROM topic_corpus, {_STANDARD_STOP_WORDS} WHERE message IS NOT NULL),
+        FROM (SELECT *, {_STOP} FROM topic_corpus) WHERE message IS NOT NULL),
     corpus_terms AS (SELECT entry_id, page_id, unnest(terms) AS term FROM corpus_posts),
     ranked_terms AS (
         SELECT (row_number() OVER (ORDER BY count(*) DESC, term) - 1)::INT AS term_index, term,

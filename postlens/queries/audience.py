@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import defaults
+from postlens.functions.arrays import entropy_of
 from postlens.functions.dates import Period
 from postlens.operators import audience, distributions, segments
 from postlens.operators.joins import with_total
@@ -146,6 +147,24 @@ INTEREST_ENTROPY_SQL = f"""{_WITH_POST_COUNTS}
 """
 
 
+def interest_evenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each interest's entropy as a share of the highest that its mentions could reach.
+
+    Entropy grows with the size of a group; this share is null for a single mention and 1 if no two
+    mentions have the same post count.
+    """
+    lists = post_count_probabilities(spark, data_dir)
+    entropies = lists.select("interest", "mentions", entropy_of("probabilities").alias("entropy"))
+    return entropies.withColumn("evenness", F.try_divide("entropy", F.log("mentions")))
+
+
+INTEREST_EVENNESS_SQL = f"""{_WITH_POST_COUNTS}
+    SELECT interest, sum(frequency)::BIGINT AS mentions, sum(p * ln(1 / p)) AS entropy,
+           entropy / nullif(ln(sum(frequency)), 0) AS evenness
+    FROM bins GROUP BY interest
+"""
+
+
 def interest_entropy_per_member(
     spark: SparkSession,
     data_dir: str,

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from postlens.defaults import CUTOFF, HISTORY_PERIOD
 from postlens.functions.dates import ONE_DAY, Period
 from postlens.models import classifiers, trees
-from postlens.models.classifiers import (
+from postlens.models.coefficients import logistic_coefficients
+from postlens.models.training import (
     BASIC_FEATURES,
     HISTORY_FEATURES,
     INTEREST_FEATURES,
-    Classifier,
     TrainingSet,
 )
 from postlens.operators import features, roc
@@ -50,7 +50,7 @@ def _labelled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_label(features.profile_features(influencers), history, CUTOFF)
 
 
-def _history_forest(spark: SparkSession, data_dir: str) -> Classifier:
+def _history_forest(spark: SparkSession, data_dir: str) -> classifiers.Classifier:
     examples = features.train_rows(features.with_split(feature_table(spark, data_dir)))
     return classifiers.fit_forest(TrainingSet.of(examples, HISTORY_FEATURES))
 
@@ -236,8 +236,7 @@ def forest_history_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_regression_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature moves the log odds of posting tomorrow."""
-    training = TrainingSet.of(feature_table(spark, data_dir), HISTORY_FEATURES)
-    return classifiers.logistic_coefficients(training)
+    return logistic_coefficients(TrainingSet.of(feature_table(spark, data_dir), HISTORY_FEATURES))
 
 
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

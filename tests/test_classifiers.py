@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.models import classifiers, trees, tuning
-from postlens.models.classifiers import HISTORY_FEATURES, Classifier, FeatureSet, TrainingSet
+from postlens.models.classifiers import Classifier
+from postlens.models.coefficients import logistic_coefficients
+from postlens.models.training import HISTORY_FEATURES, FeatureSet, TrainingSet
 from postlens.operators.roc import area_under_roc
 from postlens.plans import next_day
 from postlens.queries import prediction
@@ -151,7 +153,7 @@ def test_logistic_regression_reaches_the_lowest_loss(spark, request, inputs):
 )
 def test_logistic_regression_on_hard_examples(spark, table):
     examples = local_frame(spark, table, "x bigint, y int, label int")
-    rows = classifiers.logistic_coefficients(TrainingSet.of(examples, FeatureSet(("x", "y"))))
+    rows = logistic_coefficients(TrainingSet.of(examples, FeatureSet(("x", "y"))))
     assert_maximum_likelihood(rows.collect(), ("x", "y"), table)
 
 
@@ -221,6 +223,7 @@ def test_nested_scores_are_those_of_the_smaller_forests(spark, odd):
     nested = tuning.nested_scores(forest, training.cells, (2, 4), (3, 6))
 
     rules = {(row.tree, row.path): row for row in trees.tree_rules(spark, forest).collect()}
+    assert sum(tree.numNodes for tree in forest.predictor.trees) == len(rules)
     expected = [
         (cell.label, cell.weight, depth, size, score_by_rules(rules, cell, depth, size))
         for cell in training.cells.collect()
