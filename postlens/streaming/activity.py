@@ -1,5 +1,6 @@
 """Streams over the posting history. See `runner` for `folder` and `interval`."""
 
+import uuid
 from datetime import date
 from functools import partial
 
@@ -43,29 +44,36 @@ def track_recency_frequency(
 
 
 def _read_feed(spark: SparkSession, path: str) -> DataFrame:
-    schema = f"{ddl(DATED_POSTS)}, month date"
+    schema = f"{ddl(DATED_POSTS)}, arrival string, month date"
     if not find_paths(spark, path):
         return local_frame(spark, [], schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def _days_not_in_feed(batch: DataFrame, path: str) -> DataFrame:
+    """Reads only the months that the batch touches, and for a small batch shuffles none of them."""
+    days = batch.distinct()
+    if not find_paths(batch.sparkSession, path):
+        return days
+    months = [row.month for row in batch.select("month").distinct().collect()]
+    feed = _read_feed(batch.sparkSession, path).where(F.col("month").isin(months))
+    seen = feed.join(days, days.columns, "left_semi")
+    return days.join(seen, days.columns, "left_anti")
+
+
 def feed_active_days(history: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Append each account's active day to a feed exactly once, however late its posts come.
 
     No watermark could bound streaming state here, so the feed itself remembers what has been seen:
-    a batch appends only the days that the feed lacks, and reads just the months that it touches.
-    For the same reason a replayed or half-written batch does no harm.
+    a batch appends only the days that the feed lacks. A replayed or half-written batch therefore
+    does no harm, and any Parquet reader can follow the feed.
     """
     path = result_path(folder)
 
-    def append_new_days(batch: DataFrame, _number: int) -> None:
-        spark = batch.sparkSession
-        days = batch.distinct()
-        if find_paths(spark, path):
-            months = [row.month for row in batch.select("month").distinct().collect()]
-            known = _read_feed(spark, path).where(F.col("month").isin(months))
-            days = days.join(known, days.columns, "left_anti")
-        days.write.mode("append").partitionBy("month").parquet(path)
+    def append_new_days(batch: DataFrame, number: int) -> None:
+        # In a folder used before, a write would also publish what a killed one had left pending.
+        arrival = f"{path}/arrival={number:012d}-{uuid.uuid4().hex}"
+        _days_not_in_feed(batch, path).write.partitionBy("month").parquet(arrival)
 
     dated = history.where(F.isnotnull("post_date"))
     days = dated.select(*_ACTIVE_DAY, F.trunc("post_date", "month").alias("month"))
