@@ -1,7 +1,7 @@
 """Array expressions that treat null and empty lists alike, with or without ANSI mode."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,14 @@ def entropy_of(probabilities: Column | str) -> Column:
     return F.aggregate(possible, F.lit(0.0), lambda nats, p: nats + p * F.log(1 / p))
 
 
+def only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """Select a costly value and drop the rows where it fails the condition, computing it once.
+
+    A plain filter would be pushed below the projection and compute the value a second time.
+    """
+    return F.explode(F.filter(F.array(value), condition))
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array, sent to the JVM as one string instead of one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

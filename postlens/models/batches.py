@@ -12,22 +12,33 @@ from postlens.functions.vectors import sparse_indices, sparse_values
 
 
 class SparseBatch(NamedTuple):
-    """The stored entries of `size` vectors, as parallel arrays in the order of the vectors."""
+    """The stored entries of some vectors, one vector after the other, and how many each has."""
 
-    size: int
-    rows: np.ndarray
+    lengths: np.ndarray
     indices: np.ndarray
     values: np.ndarray
 
     @classmethod
     def of(cls, indices: pa.ListArray, values: pa.ListArray) -> "SparseBatch":
         """View the two Arrow list columns of sparse vectors."""
-        rows = indices.value_parent_indices().to_numpy()
-        return cls(len(indices), rows, indices.flatten().to_numpy(), values.flatten().to_numpy())
+        flat_indices = indices.flatten().to_numpy().astype(np.intp)
+        return cls(indices.value_lengths().to_numpy(), flat_indices, values.flatten().to_numpy())
+
+    @property
+    def size(self) -> int:
+        """The number of vectors."""
+        return len(self.lengths)
+
+    def per_entry(self, per_vector: np.ndarray) -> np.ndarray:
+        """Repeat each vector's number for all of its entries, along the last axis."""
+        return per_vector.repeat(self.lengths, axis=-1)
 
     def row_sums(self, per_entry: np.ndarray) -> np.ndarray:
-        """Add up one number per entry within each vector."""
-        return np.bincount(self.rows, per_entry, self.size)
+        """Add up the entries' numbers within each vector, along the last axis."""
+        filled, starts = self.lengths > 0, self.lengths.cumsum() - self.lengths
+        sums = np.zeros((*per_entry.shape[:-1], self.size))
+        sums[..., filled] = np.add.reduceat(per_entry, starts[filled], axis=-1)
+        return sums
 
 
 def sum_over_vectors(

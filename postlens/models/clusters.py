@@ -1,112 +1,30 @@
-"""K-means over the sparse `features` of posts. Centres are a matrix with one row per cluster."""
+"""Clustering posts by content: from messages, through k-means, to a cluster per post."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import defaults
-from postlens.functions.arrays import argmin, array_literal
+from postlens.functions.arrays import array_literal
 from postlens.functions.text import TermRule
-from postlens.functions.vectors import is_nonzero, sparse_indices, sparse_values
-from postlens.models.batches import SparseBatch, sum_over_vectors
-from postlens.models.vectorizer import Vectorizer, fit_hashed, fit_vocabulary
+from postlens.functions.vectors import is_nonzero
+from postlens.models.centres import describe_members, squared_distances, with_nearest_centre
+from postlens.models.kmeans import fit_centres
+from postlens.models.vectorizer import Corpus, Vectorizer
 from postlens.operators.joins import lookup_join
-from postlens.session import map_concurrently
-from postlens.sources.workspace import local_frame, materialize, pin_layout
+from postlens.sources.workspace import local_frame
 
 # Every centre is part of every task, so their number is checked where the data decides it.
 MAX_CENTRES = 1000
 
-# Fewer vectors than this are not worth a task of their own in every iteration.
-_MIN_VECTORS_PER_TASK = 10_000
-
 # Means of the same posts differ by less than this, whatever the order of summing.
 _SUMMING_NOISE = 1e-13
 
-_MODEL_SCHEMA = (
-    "rule struct<stop_words: array<string>, cut_at_punctuation: boolean, keep_empty: boolean, "
-    "min_terms: int>, vocabulary array<string>, idf array<double>, centres array<array<double>>"
-)
-
-
-def fit_centres(
-    vectors: DataFrame,
-    k: int = defaults.CLUSTERS,
-    distance: str = "euclidean",
-    seed: int = defaults.CLUSTER_SEED,
-    max_iterations: int = defaults.CLUSTER_ITERATIONS,
-) -> np.ndarray:
-    """Fit k-means. There are fewer than `k` centres only if there are fewer different vectors.
-
-    Copies of a vector are fitted once, with a weight, and the rows are laid out by their content.
-    The seeded start therefore does not depend on row order or files, and a cluster keeps its number
-    from one run or report to the next.
-    """
-    n_vectors = vectors.count()
-    if n_vectors == 0:
-        return np.empty((0, 0))
-    most_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    features = pin_layout(
-        vectors.groupBy("features")
-        .count()
-        .repartition(min(math.ceil(n_vectors / _MIN_VECTORS_PER_TASK), most_tasks), "features")
-        .sortWithinPartitions(F.xxhash64("features"))
-    )
-    kmeans = KMeans(
-        k=k,
-        distanceMeasure=distance,
-        seed=seed,
-        maxIter=max_iterations,
-        weightCol="count",
-        solver="row",
-    )
-    centres = kmeans.fit(features).clusterCenters()
-    if len(centres) < k:
-        # Among very few vectors the default seeding can miss one; each further step finds more.
-        centres = kmeans.setInitSteps(2 * k).fit(features).clusterCenters()
-    return np.array(centres)
-
-
-def _distance_matrix(batch: SparseBatch, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, vectors by centres, at a cost that follows the non-zero entries."""
-    squared_lengths = batch.row_sums(batch.values**2)
-    distances = np.empty((batch.size, len(centres)))
-    for cluster, centre in enumerate(centres):
-        products = batch.row_sums(batch.values * centre[batch.indices])
-        distances[:, cluster] = squared_lengths - 2 * products + (centre**2).sum()
-    return distances.clip(min=0)
-
-
-def squared_distances(centres: np.ndarray) -> Column:
-    """The squared distance from `features` to each centre.
-
-    SQL has no dot product, and folding arrays with lambdas is ten times slower than this.
-    """
-
-    @F.arrow_udf("array<double>")
-    def distances(indices: pa.Array, values: pa.Array) -> pa.Array:
-        matrix = _distance_matrix(SparseBatch.of(indices, values), centres)
-        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(centres)
-        return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-    return distances(sparse_indices("features"), sparse_values("features"))
-
-
-def with_nearest_centre(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add `cluster`, ties going to the lowest, and the `squared_distance` to its centre."""
-    return (
-        vectors.withColumn("_distances", squared_distances(centres))
-        .withColumn("cluster", argmin("_distances"))
-        .withColumn("squared_distance", F.array_min("_distances"))
-        .drop("_distances")
-    )
+_CENTRES_SCHEMA = "centres array<array<double>>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -121,20 +39,16 @@ class PostClusterer:
         return with_nearest_centre(self.vectorizer.transform(posts), self.centres).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder, as one Parquet row."""
-        vectorizer = self.vectorizer
-        row = (astuple(vectorizer.rule), vectorizer.vocabulary, vectorizer.idf, list(self.centres))
-        local_frame(spark, [row], _MODEL_SCHEMA).write.parquet(path)
+        """Write the model to a new folder."""
+        local_frame(spark, [[list(self.centres)]], _CENTRES_SCHEMA).write.parquet(f"{path}/centres")
+        self.vectorizer.save(spark, f"{path}/vectorizer")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PostClusterer":
         """Read a model that `save` wrote."""
-        row = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
-        stop_words, *options = row.rule
-        vocabulary = None if row.vocabulary is None else tuple(row.vocabulary)
-        rule = TermRule(tuple(stop_words), *options)
-        centres = np.array(row.centres).reshape(len(row.centres), len(row.idf))
-        return cls(Vectorizer(rule, np.array(row.idf), vocabulary), centres)
+        vectorizer = Vectorizer.load(spark, f"{path}/vectorizer")
+        (centres,) = spark.read.schema(_CENTRES_SCHEMA).parquet(f"{path}/centres").first()
+        return cls(vectorizer, np.array(centres).reshape(len(centres), vectorizer.size))
 
 
 def cluster_posts(
@@ -148,10 +62,10 @@ def cluster_posts(
 
     Returns the model, and `columns`, `cluster` and `squared_distance` of every kept post.
     """
-    vectorizer, vectors = fit_hashed(posts, rule, columns, buckets)
-    centres = fit_centres(vectors, k)
-    assigned = with_nearest_centre(vectors, centres).drop("features")
-    return PostClusterer(vectorizer, centres), assigned
+    corpus = Corpus.of(posts, Vectorizer(rule, buckets), columns)
+    (centres,) = fit_centres(corpus, [k])
+    assigned = with_nearest_centre(corpus.vectors, centres).drop("features")
+    return PostClusterer(corpus.vectorizer, centres), assigned
 
 
 def cluster_by_cosine(
@@ -165,16 +79,15 @@ def cluster_by_cosine(
 
     A post whose vector is zero has no direction: `has_vector` is false and it gets no cluster.
     """
-    vectorizer = fit_vocabulary(posts, rule, vocabulary_size)
-    vectors = materialize(vectorizer.transform(posts).select("post_id", "features"), "vectors")
-    vectors = vectors.withColumn("has_vector", is_nonzero("features"))
-    centres = fit_centres(vectors.where("has_vector"), k, "cosine")
-    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    vectorizer = Vectorizer.over_commonest(posts, rule, vocabulary_size)
+    corpus = Corpus.of(posts, vectorizer, ["post_id"])
+    (centres,) = fit_centres(corpus, [k], cosine=True)
     heaviest = np.argsort(-centres, axis=1, kind="stable")[:, :n_terms]
     names = [[vectorizer.vocabulary[index] for index in indices] for indices in heaviest]
     # Vectors and centres have length 1, so the nearest centre is the one of highest cosine.
     return (
-        with_nearest_centre(vectors, centres)
+        with_nearest_centre(corpus.vectors, centres)
+        .withColumn("has_vector", is_nonzero("features"))
         .select("post_id", "has_vector", F.expr("if(has_vector, cluster, null) AS cluster"))
         .withColumn("cluster_terms", F.get(array_literal(names, "array<string>"), "cluster"))
     )
@@ -184,39 +97,28 @@ def _language_means(vectors: DataFrame, pages: DataFrame) -> dict[str, np.ndarra
     """The mean vector of each declared page language, in code point order."""
     declared = pages.where(F.isnotnull("page_language")).select("page_id", "page_language")
     by_language = lookup_join(vectors, declared, "page_id").groupBy("page_language")
-    means = by_language.agg(Summarizer.mean(F.col("features"))).take(MAX_CENTRES + 1)
+    mean_vectors = by_language.agg(Summarizer.mean(F.col("features")))
+    means = mean_vectors.orderBy("page_language").take(MAX_CENTRES + 1)
     if len(means) > MAX_CENTRES:
         raise ValueError(f"Pages declare over {MAX_CENTRES} languages: too many clusters.")
-    return {language: mean.toArray() for language, mean in sorted(means)}
-
-
-def _move_to_means(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One k-means iteration in one pass. A centre that no vector is nearest to stays."""
-    k, width = centres.shape
-
-    def sums_and_sizes(batch: SparseBatch) -> np.ndarray:
-        nearest = _distance_matrix(batch, centres).argmin(axis=1)
-        sums = np.bincount(nearest[batch.rows] * width + batch.indices, batch.values, k * width)
-        return np.column_stack([sums.reshape(k, width), np.bincount(nearest, minlength=k)])
-
-    sums, sizes = np.hsplit(sum_over_vectors(vectors, sums_and_sizes, (k, width + 1)), [width])
-    return np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+    return {language: mean.toArray() for language, mean in means}
 
 
 def cluster_from_languages(
-    vectors: DataFrame, pages: DataFrame, max_iterations: int = defaults.CLUSTER_ITERATIONS
+    corpus: Corpus, pages: DataFrame, max_iterations: int = defaults.CLUSTER_ITERATIONS
 ) -> DataFrame:
     """Run k-means from one centre per declared page language, so that clusters come named.
 
     MLlib's DataFrame API takes no starting centres, so each iteration is an aggregation of its
-    own. Adds `cluster_language`, the centre last assigned, and the `squared_distance` to where
-    that centre ended up. Both are null if no post belongs to a page with a language.
+    own. Gives every post its `cluster_language`, the centre last assigned, and `squared_distance`
+    to where that centre ended up. Both are null if no post belongs to a page with a language.
     """
-    vectors = materialize(vectors, "vectors")
+    vectors = corpus.vectors
     starts = _language_means(vectors, pages)
     centres = moved = np.array(list(starts.values()))
     for _ in range(max_iterations if starts else 0):
-        centres, moved = moved, _move_to_means(vectors, moved)
+        (members,) = describe_members(vectors, [moved])
+        centres, moved = moved, members.means
         if np.abs(moved - centres).max() < _SUMMING_NOISE:
             break
     return (
@@ -227,20 +129,15 @@ def cluster_from_languages(
     )
 
 
-def sweep_cluster_counts(vectors: DataFrame, ks: Sequence[int]) -> DataFrame:
-    """Fit k-means for each `k` side by side: its `cost`, cluster `sizes` and `centres`."""
-    spark = vectors.sparkSession
-    vectors = materialize(vectors.select("features"), "vectors")
-
-    def fit_and_measure(k: int) -> tuple:
-        centres = fit_centres(vectors, k)
-        sizes = [F.count_if(F.col("cluster") == cluster) for cluster in range(len(centres))]
-        cost = F.coalesce(F.sum("squared_distance"), F.lit(0.0))
-        totals = with_nearest_centre(vectors, centres).agg(F.count("*"), cost, F.array(*sizes))
-        return (k, *totals.first(), list(centres))
-
+def sweep_cluster_counts(corpus: Corpus, ks: Sequence[int]) -> DataFrame:
+    """Fit k-means for each `k`, all in the same passes: its `cost`, `sizes` and `centres`."""
+    fits = fit_centres(corpus, ks)
+    described = describe_members(corpus.vectors, fits)
     return local_frame(
-        spark,
-        map_concurrently(spark, fit_and_measure, ks),
+        corpus.counted.sparkSession,
+        [
+            (k, corpus.n_posts, members.cost(centres), members.sizes, list(centres))
+            for k, centres, members in zip(ks, fits, described, strict=True)
+        ],
         "k int, total_posts bigint, cost double, sizes array<bigint>, centres array<array<double>>",
     )

@@ -4,21 +4,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import defaults
-from postlens.functions.arrays import argmax
+from postlens.functions.arrays import argmax, array_literal
 from postlens.functions.text import TermRule
 from postlens.functions.vectors import is_nonzero
-from postlens.models.vectorizer import Vectorizer, fit_vocabulary
-from postlens.operators.posts import with_terms
-from postlens.operators.vocabulary import top_vocabulary
+from postlens.models.vectorizer import Corpus, Vectorizer
+from postlens.operators.vocabulary import commonest_terms
 from postlens.session import map_concurrently
-from postlens.sources.workspace import local_frame, materialize
+from postlens.sources.workspace import local_frame
 
 # Each iteration of the online optimizer learns from this share of the posts, but from no fewer
 # than this many, so that small corpora do not get empty batches.
@@ -33,12 +33,20 @@ _LEARNING_OFFSET = 1.0
 _CELLS_PER_POST = 500
 
 
+class WeightedTerm(NamedTuple):
+    """A vocabulary term and its probability in a topic."""
+
+    term_index: int
+    term: str
+    weight: float
+
+
 @dataclass(frozen=True, eq=False)
 class TopicModel:
     """Fitted topics, with the vectorizer whose vocabulary they are written in."""
 
     vectorizer: Vectorizer
-    lda: LDAModel
+    lda: LocalLDAModel
 
     @property
     def n_topics(self) -> int:
@@ -59,19 +67,19 @@ class TopicModel:
         )
 
     def assign(self, posts: DataFrame) -> DataFrame:
-        """`infer` for raw posts, which need not be those that the model was fitted on."""
+        """`infer` for raw posts, also for new ones and for streams."""
         return self.infer(self.vectorizer.transform(posts))
 
-    def heaviest_terms(self, limit: int | None) -> list[list[tuple[int, str, float]]]:
-        """Per topic, index, text and probability of its `limit` likeliest terms, or of all."""
+    def heaviest_terms(self, limit: int | None) -> list[list[WeightedTerm]]:
+        """Per topic, its `limit` likeliest terms or all of them; ties in code point order."""
         vocabulary = self.vectorizer.vocabulary
         if not vocabulary:
             return [[] for _ in range(self.n_topics)]
         topics = []
         for row in sorted(self.lda.describeTopics(limit or len(vocabulary)).collect()):
             terms = [vocabulary[index] for index in row.termIndices]
-            entries = zip(row.termIndices, terms, row.termWeights, strict=True)
-            topics.append(sorted(entries, key=lambda entry: (-entry[2], entry[1])))
+            entries = map(WeightedTerm, row.termIndices, terms, row.termWeights)
+            topics.append(sorted(entries, key=lambda entry: (-entry.weight, entry.term)))
         return topics
 
     def term_table(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
@@ -84,21 +92,31 @@ class TopicModel:
         schema = "topic int, position int, term_index int, term string, weight double"
         return local_frame(spark, rows, schema)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        self.lda.save(f"{path}/topics")
+        self.vectorizer.save(spark, f"{path}/vectorizer")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TopicModel":
+        """Read a model that `save` wrote."""
+        vectorizer = Vectorizer.load(spark, f"{path}/vectorizer")
+        return cls(vectorizer, LocalLDAModel.load(f"{path}/topics"))
+
 
 def fit_topics(
-    vectors: DataFrame,
-    vectorizer: Vectorizer,
+    corpus: Corpus,
     n_topics: int = defaults.TOPICS,
     iterations: int = defaults.TOPIC_ITERATIONS,
     seed: int = defaults.TOPIC_SEED,
 ) -> TopicModel:
-    """Fit topics on the `features` that the vectorizer made."""
-    n_posts, width = vectors.count(), max(len(vectorizer.vocabulary), 1)
-    features = vectors.select("features")
+    """Fit topics on the vectors of a corpus that has a vocabulary."""
+    n_posts, width = corpus.n_posts, corpus.vectorizer.size
+    features = corpus.vectors.select("features")
     if n_posts == 0:
         # MLlib refuses an empty corpus; from one empty post it learns nothing either.
         zeros = F.array_repeat(F.lit(0.0), width)
-        features = vectors.sparkSession.range(1).select(array_to_vector(zeros).alias("features"))
+        features = features.sparkSession.range(1).select(array_to_vector(zeros).alias("features"))
     batch_share = max(_BATCH_SHARE, _MIN_BATCH_POSTS / max(n_posts, _MIN_BATCH_POSTS))
     tasks = batch_share * n_posts * _CELLS_PER_POST / (n_topics * width)
     lda = LDA(
@@ -108,7 +126,7 @@ def fit_topics(
         learningOffset=_LEARNING_OFFSET,
         subsamplingRate=batch_share,
     )
-    return TopicModel(vectorizer, lda.fit(features.coalesce(max(math.ceil(tasks), 1))))
+    return TopicModel(corpus.vectorizer, lda.fit(features.coalesce(max(math.ceil(tasks), 1))))
 
 
 def model_topics(
@@ -123,10 +141,9 @@ def model_topics(
     Returns the model, and `columns` of every kept post with the results of `TopicModel.infer`.
     Inference is lazy and costly: store it before using it twice.
     """
-    vectorizer = fit_vocabulary(posts, rule, vocabulary_size)
-    vectors = materialize(vectorizer.transform(posts).select(*columns, "features"), "vectors")
-    model = fit_topics(vectors, vectorizer, n_topics)
-    return model, model.infer(vectors)
+    corpus = Corpus.of(posts, Vectorizer.over_commonest(posts, rule, vocabulary_size), columns)
+    model = fit_topics(corpus, n_topics)
+    return model, model.infer(corpus.vectors)
 
 
 def sweep_topic_models(
@@ -138,25 +155,23 @@ def sweep_topic_models(
     same vocabulary share their vectors; and the fits run side by side.
     """
     spark = posts.sparkSession
-    widest = fit_vocabulary(posts, rule, max(vocabulary_limits))
+    widest = list(commonest_terms(posts, rule, max(vocabulary_limits)))
 
-    def vectorize(limit: int) -> tuple[int, Vectorizer, DataFrame]:
-        vectorizer = widest.truncated(limit)
-        vectors = materialize(vectorizer.transform(posts).select("features"), "vectors")
-        return limit, vectorizer, vectors
+    def vectorize(limit: int) -> tuple[int, Corpus]:
+        return limit, Corpus.of(posts, Vectorizer.over(widest[:limit], rule))
 
-    def describe(setting: tuple) -> list[tuple]:
-        n_topics, (limit, vectorizer, vectors) = setting
-        model = fit_topics(vectors, vectorizer, n_topics)
-        sizes = dict(model.infer(vectors).groupBy("dominant_topic").count().collect())
+    def describe(setting: tuple[int, tuple[int, Corpus]]) -> list[tuple]:
+        n_topics, (limit, corpus) = setting
+        model = fit_topics(corpus, n_topics)
+        sizes = dict(model.infer(corpus.vectors).groupBy("dominant_topic").count().collect())
         return [
             (
                 n_topics,
                 limit,
                 topic,
-                len(vectorizer.vocabulary),
-                [term for _, term, _ in entries],
-                [weight for _, _, weight in entries],
+                len(corpus.vectorizer.vocabulary),
+                [entry.term for entry in entries],
+                [entry.weight for entry in entries],
                 sizes.get(topic, 0),
             )
             for topic, entries in enumerate(model.heaviest_terms(defaults.TOP_TERMS))
@@ -179,11 +194,8 @@ def topics_of_word_counts(
     iterations: int = 2 * defaults.TOPIC_ITERATIONS,
 ) -> DataFrame:
     """Fit topics on plain counts, as LDA assumes: every term's weight and position per topic."""
-    kept = with_terms(posts, rule)
-    top = materialize(top_vocabulary(kept, vocabulary_size), "vocabulary")
-    vocabulary = tuple(term for _, term in sorted(top.select("term_index", "term").collect()))
-    vectorizer = Vectorizer(rule, idf=None, vocabulary=vocabulary)
-    counts = materialize(vectorizer.transform(posts).select("features"), "counts")
-    model = fit_topics(counts, vectorizer, n_topics, iterations)
-    weights = model.term_table(posts.sparkSession).join(top.select("term", "occurrences"), "term")
-    return weights.select("topic", "term", "occurrences", "weight", "position")
+    counts = commonest_terms(posts, rule, vocabulary_size)
+    corpus = Corpus.of(posts, Vectorizer.over(counts, rule), weighted=False)
+    weights = fit_topics(corpus, n_topics, iterations).term_table(posts.sparkSession)
+    occurrences = F.get(array_literal(counts.values(), "bigint"), "term_index")
+    return weights.select("topic", "term", occurrences.alias("occurrences"), "weight", "position")

@@ -1,13 +1,13 @@
 """Training examples in the form that all classifiers learn from: counted.
 
-The features are small integers and a category, so any number of examples collapses to far fewer
-distinct rows in one pass. The iterations of a fit read only those.
+The features are counts, spans of days and a category. Each has few different values, so examples
+collapse to far fewer distinct rows in one pass. The iterations of a fit read only those.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.arrays import array_literal
@@ -37,11 +37,27 @@ BASIC_FEATURES = FeatureSet(("num_interests", "num_languages"))
 INTEREST_FEATURES = FeatureSet(BASIC_FEATURES.numeric, "interest")
 HISTORY_FEATURES = FeatureSet((*BASIC_FEATURES.numeric, "time_from_last_post", "number_of_posts"))
 ALL_FEATURES = FeatureSet((*HISTORY_FEATURES.numeric, "age"), "interest")
+RHYTHM_FEATURES = FeatureSet(
+    (
+        *HISTORY_FEATURES.numeric,
+        "posts_7d",
+        "posts_30d",
+        "active_days",
+        "active_target_weekdays",
+        "mean_gap",
+        "longest_gap",
+        "current_streak",
+    )
+)
 
 
-def count_examples(examples: DataFrame, features: FeatureSet) -> DataFrame:
-    """One cell per distinct combination of features and `label`, with its examples as `weight`."""
-    return examples.groupBy(*features.columns, "label").agg(F.count("*").alias("weight"))
+def count_examples(examples: DataFrame, features: FeatureSet, *by: Column | str) -> DataFrame:
+    """Store one cell per distinct features and `label`, with its examples as `weight`.
+
+    With further keys `by`, such as a fold or a day, one pass serves the fits of many subsets.
+    """
+    cells = examples.groupBy(*by, *features.columns, "label").agg(F.count("*").alias("weight"))
+    return materialize(cells, "cells")
 
 
 @dataclass(frozen=True)
@@ -58,7 +74,12 @@ class TrainingSet:
     @classmethod
     def of(cls, examples: DataFrame, features: FeatureSet) -> "TrainingSet":
         """Count the examples, in the only pass that fitting makes over them."""
-        cells = materialize(count_examples(examples, features), "cells")
+        return cls.of_cells(count_examples(examples, features), features)
+
+    @classmethod
+    def of_cells(cls, cells: DataFrame, features: FeatureSet) -> "TrainingSet":
+        """Take any of the cells that `count_examples` stored."""
+        cells = cells.select(*features.columns, "label", "weight")
         levels = array_literal(_LEVELS, "double")
         n_cells, n_examples, *found = cells.agg(
             F.count("*"),
@@ -68,7 +89,7 @@ class TrainingSet:
         if n_cells == 0:
             # MLlib refuses empty input. One blank negative gives models that score everybody 0.
             blank = [None] * len(features.columns)
-            cells = local_frame(examples.sparkSession, [(*blank, 0, 1)], cells.schema.toDDL())
+            cells = local_frame(cells.sparkSession, [(*blank, 0, 1)], cells.schema.toDDL())
         quantiles = {
             name: values or [0.0] * len(_LEVELS)
             for name, values in zip(features.numeric, found, strict=True)

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from postlens import defaults
@@ -97,12 +97,13 @@ def tune_forest(
     is left out of the mean.
     """
     fold_of_row = F.floor(uniform_draw("influencer_id", seed, "fold") * folds)
+    cells = count_examples(examples, features, fold_of_row.alias("fold"))
 
-    def validate(fold: int) -> list:
-        training = TrainingSet.of(examples.where(fold_of_row != fold), features)
+    def validate(fold: int) -> list[Row]:
+        in_fold = F.col("fold") == fold
+        training = TrainingSet.of_cells(cells.where(~in_fold), features)
         forest = fit_forest(training, max(sizes), max(depths))
-        cells = count_examples(examples.where(fold_of_row == fold), features)
-        scored = nested_scores(forest, cells, depths, sizes)
+        scored = nested_scores(forest, cells.where(in_fold), depths, sizes)
         return area_under_roc(scored, Setting._fields, "weight").dropna().collect()
 
     areas = defaultdict(list)
@@ -113,5 +114,5 @@ def tune_forest(
     grid = sorted(Setting(depth, size) for depth in depths for size in sizes)
     mean_auc = {setting: fmean(areas[setting]) if areas[setting] else None for setting in grid}
     best = max(grid, key=lambda setting: mean_auc[setting] or 0.0)
-    model = fit_forest(TrainingSet.of(examples, features), best.num_trees, best.max_depth)
+    model = fit_forest(TrainingSet.of_cells(cells, features), best.num_trees, best.max_depth)
     return Tuning(mean_auc, best, model)

@@ -1,119 +1,158 @@
-"""Sparse count and TF-IDF vectors of posts, over hashed buckets or a readable vocabulary."""
+"""Sparse count and TF-IDF vectors of posts, over hashed buckets or a readable vocabulary.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+A `Vectorizer` says which slot each term counts in. `Corpus.of` tokenizes posts once, stores their
+counts and learns the slots' weights; fits and reports then read that table instead of the text.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.functions.text import TermRule
 from postlens.functions.vectors import sparse_indices
-from postlens.operators.posts import with_terms
-from postlens.operators.ranking import top_rows
-from postlens.operators.vocabulary import commonest_first, term_statistics
-from postlens.sources.workspace import materialize
+from postlens.operators.posts import with_terms, with_tokens
+from postlens.operators.vocabulary import commonest_terms
+from postlens.sources.workspace import local_frame, materialize
 
-# No term holds white space, so this one stands for none.
+# No token holds white space, so this one matches none.
 _NO_TERM = " "
 
+_SAVED_SCHEMA = (
+    "rule struct<stop_words: array<string>, cut_at_punctuation: boolean, keep_empty: boolean, "
+    "min_terms: int>, size int, vocabulary array<string>, idf array<double>"
+)
+
 
-def with_hashed_counts(posts: DataFrame, buckets: int = defaults.HASH_BUCKETS) -> DataFrame:
-    """Add `counts`: how many of the `terms` fall in each MurmurHash3 bucket."""
+def _hashed_counts(posts: DataFrame, buckets: int) -> DataFrame:
     return HashingTF(inputCol="terms", outputCol="counts", numFeatures=buckets).transform(posts)
 
 
-def with_vocabulary_counts(posts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add `counts`: how often each vocabulary term is among the `terms`."""
+def _vocabulary_counts(posts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     # `CountVectorizerModel.from_vocabulary` makes a JVM call per term, half a minute for a large
-    # vocabulary, so the terms cross as one string. Even without any, vectors need one slot.
+    # vocabulary, so the terms cross as one string.
     jvm = posts.sparkSession._jvm
     terms = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(vocabulary or [_NO_TERM]), -1)
     counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
-    counted = counter.setInputCol("terms").setOutputCol("counts").transform(posts)
+    counted = counter.setInputCol("tokens").setOutputCol("counts").transform(posts)
     return counted.withMetadata("counts", {})
 
 
-def _idf(doc_freq: Sequence[int], n_posts: int) -> np.ndarray:
-    return np.log((n_posts + 1) / (np.asarray(doc_freq, dtype=float) + 1))
-
-
 @dataclass(frozen=True, eq=False)
 class Vectorizer:
-    """Turns messages into unit-length TF-IDF vectors.
+    """Turns messages into sparse vectors of `size` slots.
 
-    Without a `vocabulary`, terms are hashed into as many buckets as there are weights. With a
-    vocabulary but no `idf`, the vectors are the plain counts.
+    A term's slot is its place in the `vocabulary` or, without one, its MurmurHash3 bucket. With
+    `idf` the vectors are unit-length TF-IDF; without, they are the plain counts.
     """
 
     rule: TermRule
-    idf: np.ndarray | None
+    size: int = defaults.HASH_BUCKETS
     vocabulary: tuple[str, ...] | None = None
+    idf: np.ndarray | None = None
+
+    @classmethod
+    def over(cls, vocabulary: Iterable[str], rule: TermRule) -> "Vectorizer":
+        """Count the given terms. Even without any, vectors need one slot."""
+        terms = tuple(vocabulary)
+        return cls(rule, max(len(terms), 1), terms)
+
+    @classmethod
+    def over_commonest(
+        cls, posts: DataFrame, rule: TermRule, size: int = defaults.VOCABULARY_SIZE
+    ) -> "Vectorizer":
+        """Count the `size` commonest terms of these posts."""
+        return cls.over(commonest_terms(posts, rule, size), rule)
 
     def count(self, posts: DataFrame) -> DataFrame:
         """The posts that the rule keeps, with their vector of term `counts`."""
-        kept = with_terms(posts, self.rule)
         if self.vocabulary is None:
-            return with_hashed_counts(kept, len(self.idf)).drop("terms")
-        return with_vocabulary_counts(kept, self.vocabulary).drop("terms")
+            return _hashed_counts(with_terms(posts, self.rule), self.size).drop("terms")
+        return _vocabulary_counts(with_tokens(posts, self.rule), self.vocabulary).drop("tokens")
 
     def weigh(self, counted: DataFrame) -> DataFrame:
         """Replace `counts` by `features`. Entries of weight 0 stay, and so do zero vectors."""
         if self.idf is None:
             return counted.withColumnRenamed("counts", "features")
-        idf = Vectors.dense(self.idf if len(self.idf) else [0.0])
+        idf = Vectors.dense(self.idf)
         scaler = ElementwiseProduct(inputCol="counts", outputCol="_scaled", scalingVec=idf)
         normalizer = Normalizer(inputCol="_scaled", outputCol="features")
         return normalizer.transform(scaler.transform(counted)).drop("counts", "_scaled")
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        """The posts that the rule keeps, with their vector as `features`."""
+        """The posts that the rule keeps, with their vector as `features`. Works on streams too."""
         return self.weigh(self.count(posts))
 
-    def truncated(self, size: int) -> "Vectorizer":
-        """The vectorizer over only the `size` commonest terms of this vocabulary."""
-        return Vectorizer(self.rule, self.idf[:size], self.vocabulary[:size])
-
-
-def fit_vocabulary(
-    posts: DataFrame, rule: TermRule, size: int = defaults.VOCABULARY_SIZE
-) -> Vectorizer:
-    """Learn the `size` commonest terms and their weights, tokenizing the posts once."""
-    # One extra term that every post holds, ranked first, counts the posts in the same pass.
-    marked = with_terms(posts, rule).withColumn("terms", F.array_append("terms", _NO_TERM))
-    order = [F.col("term") != _NO_TERM, *commonest_first()]
-    top = top_rows(term_statistics(marked), order, size + 1).toArrow().sort_by("position")
-    n_posts, *doc_freq = top["doc_freq"].to_pylist() or [0]
-    return Vectorizer(rule, _idf(doc_freq, n_posts), tuple(top["term"][1:].to_pylist()))
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the vectorizer to a new folder, as one Parquet row."""
+        row = (astuple(self.rule), self.size, self.vocabulary, self.idf)
+        local_frame(spark, [row], _SAVED_SCHEMA).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Vectorizer":
+        """Read a vectorizer that `save` wrote."""
+        row = spark.read.schema(_SAVED_SCHEMA).parquet(path).first()
+        stop_words, *options = row.rule
+        return cls(
+            TermRule(tuple(stop_words), *options),
+            row.size,
+            None if row.vocabulary is None else tuple(row.vocabulary),
+            None if row.idf is None else np.array(row.idf),
+        )
 
 
-def fit_hashed(
-    posts: DataFrame, rule: TermRule, columns: Sequence[str], buckets: int = defaults.HASH_BUCKETS
-) -> tuple[Vectorizer, DataFrame]:
-    """Learn the buckets' weights. Also returns `columns` and `features` of the kept posts.
+@dataclass(frozen=True, eq=False)
+class Corpus:
+    """The stored term `counts` of `n_posts` posts, and the vectorizer that weighs them.
 
-    Hashing needs no fit, so the text is tokenized once; all later passes read the stored counts.
+    Counts take a seventh of the space of weights, so they are weighed each time they are read.
     """
-    counted = with_hashed_counts(with_terms(posts, rule), buckets).select(*columns, "counts")
-    counted = materialize(counted, "hashed_counts")
-    # One extra bucket that every post uses counts the posts in the same pass.
-    used = counted.select(F.explode(F.array_append(sparse_indices("counts"), buckets)).alias("b"))
-    doc_freq = dict(used.groupBy("b").count().collect())
-    idf = _idf([doc_freq.get(bucket, 0) for bucket in range(buckets)], doc_freq.get(buckets, 0))
-    vectorizer = Vectorizer(rule, idf)
-    return vectorizer, vectorizer.weigh(counted)
-
 
-def bucket_load(posts: DataFrame, buckets: int = defaults.HASH_BUCKETS) -> DataFrame:
-    """For each bucket that the posts' `terms` use: its terms, posts and commonest term.
+    vectorizer: Vectorizer
+    counted: DataFrame
+    n_posts: int
+
+    @classmethod
+    def of(
+        cls,
+        posts: DataFrame,
+        vectorizer: Vectorizer,
+        columns: Sequence[str] = (),
+        weighted: bool = True,
+    ) -> "Corpus":
+        """Store `columns` and counts of the kept posts and, if `weighted`, learn their IDF."""
+        counted = materialize(vectorizer.count(posts).select(*columns, "counts"), "term_counts")
+        if not weighted:
+            return cls(replace(vectorizer, idf=None), counted, counted.count())
+        # One extra slot that every post uses counts the posts in the same pass.
+        slots = F.explode(F.array_append(sparse_indices("counts"), vectorizer.size)).alias("slot")
+        used = counted.select(slots).groupBy("slot").count().toArrow()
+        holders = np.zeros(vectorizer.size + 1, dtype=np.int64)
+        holders[used["slot"].to_numpy()] = used["count"].to_numpy()
+        doc_freq, n_posts = holders[:-1], int(holders[-1])
+        idf = np.log((n_posts + 1) / (doc_freq + 1))
+        return cls(replace(vectorizer, idf=idf), counted, n_posts)
+
+    @property
+    def vectors(self) -> DataFrame:
+        """The stored columns of every post, with its vector as `features`."""
+        return self.vectorizer.weigh(self.counted)
+
+
+def bucket_load(
+    posts: DataFrame, rule: TermRule, buckets: int = defaults.HASH_BUCKETS
+) -> DataFrame:
+    """For each bucket that the kept posts use: its terms, posts and commonest term.
 
     Terms and used buckets are tallied side by side in one pass over the text. Only the different
     terms are then hashed again, to find the bucket that each belongs to.
     """
-    counted = with_hashed_counts(posts, buckets).select(
+    counted = _hashed_counts(with_terms(posts, rule), buckets).select(
         F.col("terms").alias("term"), sparse_indices("counts").alias("used")
     )
     tallies = (
@@ -127,7 +166,7 @@ def bucket_load(posts: DataFrame, buckets: int = defaults.HASH_BUCKETS) -> DataF
     occurrences = F.when(F.isnotnull("term"), F.col("count"))
     commonest_first = F.when(F.isnotnull("term"), F.struct(-F.col("count"), "term"))
     return (
-        with_hashed_counts(tallies, buckets)
+        _hashed_counts(tallies, buckets)
         .groupBy(bucket)
         .agg(
             F.count("term").alias("distinct_terms"),

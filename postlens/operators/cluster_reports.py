@@ -7,10 +7,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.arrays import argmax
+from postlens import defaults
+from postlens.functions.arrays import argmax, array_literal
+from postlens.functions.text import TermRule
 from postlens.operators.joins import lookup_join, with_total
 from postlens.operators.ranking import top_per_group
-from postlens.sources.workspace import local_frame
+from postlens.operators.vocabulary import term_occurrences
+from postlens.sources.workspace import local_frame, materialize
 
 
 def _beside_centres(per_cluster: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -62,6 +65,31 @@ def posts_in_cluster(assigned: DataFrame, posts: DataFrame, cluster: int) -> Dat
     return lookup_join(posts, members, "post_id", "left_semi")
 
 
+def distinctive_terms(
+    assigned: DataFrame, rule: TermRule, k: int, limit: int = defaults.TOP_TERMS
+) -> DataFrame:
+    """The terms that most set each cluster's messages apart, to name clusters of hashed vectors.
+
+    With p the term's `share` of the cluster's occurrences and q that of all clusters, `lift` is
+    p / q, and terms rank by p ln(p / q): a term must be both common and particular.
+    """
+    counts = [F.count_if(F.col("cluster") == cluster) for cluster in range(k)]
+    occurrences = term_occurrences(assigned, rule, "cluster")
+    terms = materialize(occurrences.groupBy("term").agg(F.array(*counts).alias("counts")), "terms")
+    totals = terms.agg(*(F.sum(F.col("counts")[cluster]) for cluster in range(k))).fillna(0).first()
+    overall = sum(F.col("counts")[cluster] for cluster in range(k)) / sum(totals)
+    cluster_total = F.get(array_literal(totals, "bigint"), "cluster")
+    shares = (
+        terms.select("*", F.posexplode("counts").alias("cluster", "occurrences"))
+        .where(F.col("occurrences") > 0)
+        .withColumn("share", F.col("occurrences") / cluster_total)
+        .withColumn("lift", F.col("share") / overall)
+    )
+    order = [F.desc(F.col("share") * F.log("lift")), F.desc("share"), "term"]
+    top = top_per_group(shares, ["cluster"], order, limit)
+    return top.select("cluster", "position", "term", "occurrences", "share", "lift")
+
+
 def _page_counts(assigned: DataFrame, k: int) -> DataFrame:
     counts = [F.count_if(F.col("cluster") == cluster) for cluster in range(k)]
     return assigned.groupBy("page_id").agg(

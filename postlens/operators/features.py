@@ -4,7 +4,7 @@ Features see only posts dated up to the cutoff; the label sees only the day afte
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,42 +128,53 @@ def feature_table(
     )
 
 
-def posting_rhythm(history: DataFrame, cutoff: date) -> DataFrame:
-    """Recent volume, gaps, current streak and habit on the weekday to predict, per account.
+def _rhythm_totals(cutoff: date) -> list[Column]:
+    """Aggregates over an account's posts: recent volume, and the active `days` before the cutoff.
 
-    An account's active days are gathered as a set of distances from the cutoff. The calendar
-    bounds that set however many posts there are, and it spares a second shuffle for a window.
+    The calendar bounds that set of distances however many posts there are, and it spares a second
+    shuffle for a window.
     """
+    days_ago = F.when(_dated_until(cutoff), F.datediff(day_literal(cutoff), "post_date"))
+    return [
+        F.count_if(days_ago < 7).alias("posts_7d"),
+        F.count_if(days_ago < 30).alias("posts_30d"),
+        F.sort_array(F.collect_set(days_ago)).alias("days"),
+    ]
 
-    def posts_within(days: int) -> Column:
-        return F.count_if(F.col("post_date") > day_literal(cutoff - timedelta(days=days)))
 
-    days_ago = F.datediff(day_literal(cutoff), "post_date")
-    accounts = (
-        history.where(_dated_until(cutoff))
-        .groupBy("influencer_id")
-        .agg(
-            posts_within(7).alias("posts_7d"),
-            posts_within(30).alias("posts_30d"),
-            F.sort_array(F.collect_set(days_ago)).alias("days"),
-        )
-    )
+def _describe_days(accounts: DataFrame) -> DataFrame:
+    """Replace the active `days` by their number, weekday habit, gaps and current streak."""
     days, n_gaps = F.col("days"), F.size("days") - 1
     gaps = F.transform(days, lambda day, place: day - F.get(days, place - 1))
     # The day to predict is -1 days ago, so its weekday recurs 6, 13, 20, ... days ago.
     on_target_weekday = F.filter(days, lambda day: day % 7 == 6)
     # Distinct ascending distances equal their own place only until the first missed day.
     streak = F.filter(days, lambda day, place: day == place)
-    return accounts.select(
-        "influencer_id",
-        "posts_7d",
-        "posts_30d",
-        F.size(days).alias("active_days"),
-        F.size(on_target_weekday).alias("active_target_weekdays"),
-        F.try_divide(F.array_max(days) - F.array_min(days), n_gaps).alias("mean_gap"),
-        F.array_max(gaps).alias("longest_gap"),
-        F.size(streak).alias("current_streak"),
+    described = {
+        "active_days": F.size(days),
+        "active_target_weekdays": F.size(on_target_weekday),
+        "mean_gap": F.try_divide(F.array_max(days) - F.array_min(days), n_gaps),
+        "longest_gap": F.array_max(gaps),
+        "current_streak": F.size(streak),
+    }
+    return accounts.withColumns(described).drop("days")
+
+
+def posting_rhythm(history: DataFrame, cutoff: date) -> DataFrame:
+    """Recent volume, gaps, current streak and habit on the weekday to predict, per account."""
+    known = history.where(_dated_until(cutoff))
+    return _describe_days(known.groupBy("influencer_id").agg(*_rhythm_totals(cutoff)))
+
+
+def rhythm_feature_table(influencers: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
+    """`feature_table` with the columns of `posting_rhythm`, from one pass over the history."""
+    accounts = (
+        history.where(_dated_until(cutoff + ONE_DAY))
+        .groupBy("influencer_id")
+        .agg(*_activity_at(cutoff), *_rhythm_totals(cutoff))
     )
+    described = with_recency(_describe_days(having_posted(accounts)), day_literal(cutoff))
+    return profile_features(influencers).join(described.drop("last_post"), "influencer_id")
 
 
 def with_split(

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.arrays import only_if
 from postlens.functions.draws import shuffle_key
-from postlens.functions.text import TermRule, tokens
+from postlens.functions.text import TermRule
 from postlens.operators.joins import lookup_join
 from postlens.operators.ranking import top_per_group
 
@@ -39,14 +40,24 @@ def with_terms(posts: DataFrame, rule: TermRule) -> DataFrame:
     """Add `terms` to the posts that have a message and as many terms as the rule asks for."""
     terms = rule.terms(F.col("message"))
     if rule.min_terms:
-        # A filter would be pushed below the projection and tokenize every message twice.
-        terms = F.explode(F.filter(F.array(terms), lambda kept: F.size(kept) >= rule.min_terms))
+        terms = only_if(terms, lambda kept: F.size(kept) >= rule.min_terms)
     return with_message(posts).withColumn("terms", terms)
 
 
+def with_tokens(posts: DataFrame, rule: TermRule) -> DataFrame:
+    """The posts of `with_terms`, with `tokens`: their terms, among which stop words may remain.
+
+    Filtering inside an array is interpreted, so steps that look tokens up or explode them anyway
+    are faster if they pass over the stop words themselves.
+    """
+    if rule.min_terms:
+        return with_terms(posts, rule).withColumnRenamed("terms", "tokens")
+    return with_message(posts).withColumn("tokens", rule.tokens(F.col("message")))
+
+
 def with_content_words(posts: DataFrame, rule: TermRule) -> DataFrame:
     """Add the non-empty `terms` of each message, and the number of stop words as `n_removed`."""
-    pieces = F.array_remove(tokens(F.col("message"), rule.cut_at_punctuation), "")
+    pieces = F.array_remove(rule.tokens(F.col("message")), "")
     return (
         with_message(posts)
         .withColumn("_tokens", pieces)

@@ -87,3 +87,26 @@ def roc_curve(scored: DataFrame) -> DataFrame:
         F.try_divide(true_positives, F.col("all_positives")).alias("tpr"),
         F.try_divide(false_positives, F.col("all_negatives")).alias("fpr"),
     )
+
+
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Probabilities against outcomes, in equal bins of `score`; one row per bin that occurs.
+
+    A calibrated model's `mean_score` is close to the `positive_rate`. `precision` and `recall` tell
+    what calling all examples from the bin's `min_score` up would give.
+    """
+    min_score = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)) / bins
+    totals = scored.groupBy(min_score.alias("min_score")).agg(
+        F.count("*").alias("n_rows"),
+        F.sum("label").alias("n_positive"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("positive_rate"),
+    )
+    downwards = Window.orderBy(F.desc("min_score"))
+    everything = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = F.sum("n_positive").over(downwards)
+    return totals.select(
+        "*",
+        (found / F.sum("n_rows").over(downwards)).alias("precision"),
+        F.try_divide(found, F.sum("n_positive").over(everything)).alias("recall"),
+    ).orderBy("min_score")

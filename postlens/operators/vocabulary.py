@@ -1,4 +1,4 @@
-"""Term statistics of a corpus. The input is always posts with a `terms` column.
+"""Term statistics of a corpus: posts with a `message`, read by a term rule.
 
 Terms are counted map-side before the shuffle, so a very common one costs a row per task.
 """
@@ -9,45 +9,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens import defaults
+from postlens.functions.arrays import only_if
+from postlens.functions.text import TermRule
 from postlens.operators.joins import lookup_join, with_total
+from postlens.operators.posts import with_terms, with_tokens
 from postlens.operators.ranking import top_rows
 from postlens.sources.workspace import materialize
 
 # Task-level sketches are merged in this many groups before the last merge.
 _SKETCH_GROUPS = 256
 
+# At most this many of the commonest terms are tested for in place, as constants of the plan.
+_INLINE_TERMS = 1000
+
 
 def commonest_first() -> list[Column]:
     """The order of a vocabulary: by falling `occurrences`, ties in code point order."""
     return [F.desc("occurrences"), F.asc("term")]
 
 
-def _occurrences(posts: DataFrame) -> DataFrame:
-    # From a plain explode Spark infers a filter on `terms`, which would tokenize all over again.
-    return posts.select(F.explode_outer("terms").alias("term")).where(F.isnotnull("term"))
+def _explode_terms(
+    posts: DataFrame, rule: TermRule, tokens: Column, columns: Sequence[str] = ()
+) -> DataFrame:
+    # From a plain explode Spark infers a filter on the array, which would tokenize all over again.
+    exploded = with_tokens(posts, rule).select(*columns, F.explode_outer(tokens).alias("term"))
+    return exploded.where(F.isnotnull("term") & rule.is_term(F.col("term")))
+
 
+def term_occurrences(posts: DataFrame, rule: TermRule, *columns: str) -> DataFrame:
+    """One row per occurrence of a `term`, with the given columns of its post."""
+    return _explode_terms(posts, rule, F.col("tokens"), columns)
 
-def _holders(posts: DataFrame, *columns: str) -> DataFrame:
-    return posts.select(*columns, F.explode(F.array_distinct("terms")).alias("term"))
 
+def _document_frequencies(posts: DataFrame, rule: TermRule) -> DataFrame:
+    held = _explode_terms(posts, rule, F.array_distinct("tokens"))
+    return held.groupBy("term").agg(F.count("*").alias("doc_freq"))
 
-def _document_frequencies(posts: DataFrame) -> DataFrame:
-    return _holders(posts).groupBy("term").agg(F.count("*").alias("doc_freq"))
 
+def _number_of_posts(posts: DataFrame, rule: TermRule) -> Column:
+    return with_terms(posts, rule).agg(F.count("*")).scalar()
 
-def term_counts(posts: DataFrame) -> DataFrame:
+
+def term_counts(posts: DataFrame, rule: TermRule) -> DataFrame:
     """Every term's `occurrences`."""
-    return _occurrences(posts).groupBy("term").agg(F.count("*").alias("occurrences"))
+    return term_occurrences(posts, rule).groupBy("term").agg(F.count("*").alias("occurrences"))
 
 
-def term_statistics(posts: DataFrame) -> DataFrame:
+def term_statistics(posts: DataFrame, rule: TermRule) -> DataFrame:
     """Every term's `occurrences` and the number of posts holding it, `doc_freq`.
 
     In a post's sorted terms a repeat follows its twin, so one pass gives both counts without
     shuffling post ids.
     """
-    entries = posts.select(F.sort_array("terms").alias("sorted")).select(
-        "sorted", F.posexplode_outer("sorted").alias("place", "term")
+    entries = (
+        with_terms(posts, rule)
+        .select(F.sort_array("terms").alias("sorted"))
+        .select("sorted", F.posexplode_outer("sorted").alias("place", "term"))
     )
     is_repeat = F.col("term").eqNullSafe(F.get("sorted", F.col("place") - 1))
     return (
@@ -57,50 +74,79 @@ def term_statistics(posts: DataFrame) -> DataFrame:
     )
 
 
-def top_vocabulary(posts: DataFrame, size: int = defaults.VOCABULARY_SIZE) -> DataFrame:
+def top_vocabulary(
+    posts: DataFrame, rule: TermRule, size: int = defaults.VOCABULARY_SIZE
+) -> DataFrame:
     """The `size` commonest terms, with `term_index` from 0."""
-    return top_rows(term_statistics(posts), commonest_first(), size).select(
+    return top_rows(term_statistics(posts, rule), commonest_first(), size).select(
         (F.col("position") - 1).alias("term_index"), "term", "occurrences", "doc_freq"
     )
 
 
-def term_idf(posts: DataFrame) -> DataFrame:
+def commonest_terms(
+    posts: DataFrame, rule: TermRule, size: int = defaults.VOCABULARY_SIZE
+) -> dict[str, int]:
+    """The `size` commonest terms and their occurrences, in vocabulary order, for use in a model."""
+    top = top_rows(term_counts(posts, rule), commonest_first(), size).toArrow().sort_by("position")
+    return dict(zip(top["term"].to_pylist(), top["occurrences"].to_pylist(), strict=True))
+
+
+def term_idf(posts: DataFrame, rule: TermRule) -> DataFrame:
     """Every term's `doc_freq` and `idf`, which is ln((posts + 1) / (doc_freq + 1))."""
-    n_posts = posts.agg(F.count("*")).scalar()
-    idf = F.log((n_posts + 1) / (F.col("doc_freq") + 1))
-    return _document_frequencies(posts).withColumn("idf", idf)
+    idf = F.log((_number_of_posts(posts, rule) + 1) / (F.col("doc_freq") + 1))
+    return _document_frequencies(posts, rule).withColumn("idf", idf)
 
 
-def widespread_terms(posts: DataFrame, min_share: float = 0.05) -> DataFrame:
+def widespread_terms(posts: DataFrame, rule: TermRule, min_share: float = 0.05) -> DataFrame:
     """The terms held by at least `min_share` of the posts, with their posts, pages and `share`.
 
     Pages are counted in a second pass, for these few terms only; doing it for all terms would
     shuffle nearly the whole corpus.
     """
-    share = F.try_divide(F.col("doc_freq"), posts.agg(F.count("*")).scalar())
-    shares = _document_frequencies(posts).withColumn("share", share)
+    share = F.try_divide(F.col("doc_freq"), _number_of_posts(posts, rule))
+    shares = _document_frequencies(posts, rule).withColumn("share", share)
     common = materialize(shares.where(F.col("share") >= min_share), "widespread_terms")
     return (
-        lookup_join(_holders(posts, "page_id"), common, "term")
+        lookup_join(term_occurrences(posts, rule, "page_id"), common, "term")
         .groupBy("term", "doc_freq", "share")
         .agg(F.count_distinct("page_id").alias("n_pages"))
         .select("term", F.col("doc_freq").alias("n_posts"), "n_pages", "share")
     )
 
 
-def vocabulary_coverage(posts: DataFrame, key: str, limits: Sequence[int]) -> DataFrame:
+def _best_positions(
+    posts: DataFrame, rule: TermRule, key: str, ranked: DataFrame, beyond: int
+) -> DataFrame:
+    """The `best_position` among each post's terms, for the posts where it lies beyond a rank.
+
+    It is null if none of the terms is ranked. Nearly every post holds one of the commonest terms,
+    so few are left to be exploded and joined.
+    """
+    leaders = [row.term for row in ranked.where(F.col("position") <= beyond).collect()]
+
+    def lacks_leader(tokens: Column) -> Column:
+        return ~F.exists(tokens, lambda token: token.isin(leaders))
+
+    entries = (
+        with_tokens(posts, rule)
+        .select(key, only_if(F.col("tokens"), lacks_leader).alias("rare"))
+        .select(key, F.explode_outer("rare").alias("term"))
+    )
+    positions = lookup_join(entries, ranked.select("term", "position"), "term", "left")
+    return positions.groupBy(key).agg(F.min("position").alias("best_position"))
+
+
+def vocabulary_coverage(
+    posts: DataFrame, rule: TermRule, key: str, limits: Sequence[int]
+) -> DataFrame:
     """What the vocabulary of each size covers, and how many posts it leaves without a term.
 
     The vocabularies are prefixes of one ranking, so a post's best-ranked term decides for all
     sizes at once. `key` must identify a post.
     """
-    ranked = top_rows(term_counts(posts), commonest_first(), max(limits))
-    entries = posts.select(key, F.explode_outer("terms").alias("term"))
-    per_post = (
-        lookup_join(entries, ranked.select("term", "position"), "term", "left")
-        .groupBy(key)
-        .agg(F.min("position").alias("best_position"), F.count("term").alias("n_terms"))
-    )
+    counts = with_total(term_counts(posts, rule), "total_terms", F.sum("occurrences"))
+    ranked = materialize(top_rows(counts, commonest_first(), max(limits)), "ranked_terms")
+    per_post = _best_positions(posts, rule, key, ranked, min(*limits, _INLINE_TERMS))
 
     def summary(limit: int) -> Column:
         is_listed = F.col("position") <= limit
@@ -109,7 +155,7 @@ def vocabulary_coverage(posts: DataFrame, key: str, limits: Sequence[int]) -> Da
             F.lit(limit).alias("vocab_limit"),
             F.count_if(is_listed).cast("int").alias("vocab_size"),
             covered.alias("occurrences"),
-            F.try_divide(covered, F.sum("n_terms")).alias("coverage"),
+            F.try_divide(covered, F.max("total_terms")).alias("coverage"),
             (F.count(key) - F.count_if(F.col("best_position") <= limit)).alias("empty_posts"),
         )
 
@@ -120,7 +166,7 @@ def vocabulary_coverage(posts: DataFrame, key: str, limits: Sequence[int]) -> Da
 
 
 def estimate_frequent_terms(
-    posts: DataFrame, size: int = defaults.VOCABULARY_SIZE, tracked: int = 190_000
+    posts: DataFrame, rule: TermRule, size: int = defaults.VOCABULARY_SIZE, tracked: int = 190_000
 ) -> DataFrame:
     """The `size` commonest terms by a frequent-items sketch, with the exact `total_terms`.
 
@@ -129,7 +175,7 @@ def estimate_frequent_terms(
     `total_terms`. If fewer than `size` terms stand out from that error, all are counted exactly.
     """
     sketches = (
-        _occurrences(posts)
+        term_occurrences(posts, rule)
         .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
         .agg(
             F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
@@ -147,6 +193,6 @@ def estimate_frequent_terms(
     )
     top = materialize(top_rows(estimates, commonest_first(), size), "frequent_terms")
     if top.count() < size:
-        exact = with_total(term_counts(posts), "total_terms", F.sum("occurrences"))
+        exact = with_total(term_counts(posts, rule), "total_terms", F.sum("occurrences"))
         top = top_rows(exact, commonest_first(), size)
     return top.select("position", *estimates.columns)

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from postlens.functions.dates import ONE_DAY, day_literal
 from postlens.models.classifiers import Classifier, fit_forest, fit_logistic, fit_tree
-from postlens.models.training import ALL_FEATURES, HISTORY_FEATURES, FeatureSet, TrainingSet
+from postlens.models.training import (
+    ALL_FEATURES,
+    HISTORY_FEATURES,
+    FeatureSet,
+    TrainingSet,
+    count_examples,
+)
 from postlens.models.tuning import tune_forest
 from postlens.operators.features import (
     TEST,
@@ -120,34 +126,33 @@ def search_forest_grid(
 def backtest_forest(
     influencers: DataFrame,
     history: DataFrame,
-    target_days: Sequence[date],
+    training_days: Mapping[date, Sequence[date]],
     features: FeatureSet = HISTORY_FEATURES,
 ) -> DataFrame:
-    """Replay daily retraining, and compare each day's forest with ranking by recency alone.
+    """Replay retraining over time, and compare each forest with ranking by recency alone.
 
-    A target day is predicted from the features of the day before, by a forest that learnt to
-    predict that day before. Neither has seen a post dated on or after the target day.
+    `training_days` maps every target day to the earlier days that its forest learns to predict.
+    Neither that forest nor any feature has seen a post dated on or after the target day.
     """
+    if any(day >= target for target, days in training_days.items() for day in days):
+        raise ValueError("A forest may learn only from days before its target day.")
     spark = influencers.sparkSession
-    cutoffs = sorted({day - lag * ONE_DAY for day in target_days for lag in (1, 2)})
-    snapshots = feature_snapshots(influencers, history, cutoffs)
-    snapshots = materialize(snapshots.select("cutoff", *features.columns, "label"), "snapshots")
+    all_days = sorted(set(training_days).union(*training_days.values()))
+    snapshots = feature_snapshots(influencers, history, [day - ONE_DAY for day in all_days])
+    cells = count_examples(snapshots, features, F.date_add("cutoff", 1).alias("target_day"))
 
-    def examples_for(day: date) -> DataFrame:
-        return snapshots.where(F.col("cutoff") == day_literal(day - ONE_DAY))
+    def cells_of(*days: date) -> DataFrame:
+        return cells.where(F.col("target_day").isin(*map(day_literal, days)))
 
     def replay(day: date) -> DataFrame:
-        forest = fit_forest(TrainingSet.of(examples_for(day - ONE_DAY), features))
-        return forest.score(examples_for(day)).select(
-            day_literal(day).alias("target_day"),
-            "label",
-            (-F.col("time_from_last_post")).alias("recency"),
-            F.col("score").alias("model"),
-        )
-
-    scored = reduce(DataFrame.unionByName, map_concurrently(spark, replay, target_days))
-    rankings = scored.unpivot(["target_day", "label"], ["recency", "model"], "ranking", "score")
-    areas = area_under_roc(rankings, ["target_day", "ranking"]).collect()
+        forest = fit_forest(TrainingSet.of_cells(cells_of(*training_days[day]), features))
+        scored = forest.score(cells_of(day)).withColumnRenamed("score", "model")
+        return scored.withColumn("recency", -F.col("time_from_last_post"))
+
+    scored = reduce(DataFrame.unionByName, map_concurrently(spark, replay, training_days))
+    keys = ["target_day", "label", "weight"]
+    rankings = scored.unpivot(keys, ["recency", "model"], "ranking", "score")
+    areas = area_under_roc(rankings, ["target_day", "ranking"], "weight").collect()
     found = {(area.target_day, area.ranking): area for area in areas}
 
     def summary(day: date) -> tuple:
@@ -158,6 +163,6 @@ def backtest_forest(
 
     return local_frame(
         spark,
-        map(summary, target_days),
+        map(summary, training_days),
         "target_day date, n_rows bigint, n_positive bigint, recency_auc double, model_auc double",
     )

@@ -8,21 +8,28 @@ from postlens.functions.dates import Period
 from postlens.operators.joins import lookup_join
 from postlens.sources import schemas
 from postlens.sources.catalog import replace_table
+from postlens.sources.workspace import materialize
 
 ACCEPTED = "accepted"
 
 
 def with_status(history: DataFrame, influencers: DataFrame, period: Period) -> DataFrame:
-    """Add the first `status` that applies: no date, outside the period, no profile, accepted."""
-    profiles = influencers.select("influencer_id", F.lit(True).alias("_known"))
+    """Add the first `status` that applies: no date, outside the period, no profile, accepted.
+
+    The rows are looked up among the few accounts that lack a profile, not among all that have one,
+    so the history needs no shuffle long after the profiles have outgrown a broadcast.
+    """
+    accounts = history.select("influencer_id").distinct()
+    unknown = accounts.join(influencers, "influencer_id", "left_anti")
+    unknown = materialize(unknown, "unknown_accounts").withColumn("_unknown", F.lit(True))
     status = (
         F.when(F.isnull("post_date"), "no_date")
         .when(~period.contains("post_date"), "outside_period")
-        .when(F.isnull("_known"), "unknown_influencer")
+        .when(F.col("_unknown"), "unknown_influencer")
         .otherwise(ACCEPTED)
     )
-    joined = lookup_join(history, profiles, "influencer_id", "left")
-    return joined.withColumn("status", status).drop("_known")
+    joined = lookup_join(history, unknown, "influencer_id", "left")
+    return joined.withColumn("status", status).drop("_unknown")
 
 
 def load_history(

@@ -68,15 +68,16 @@ def run_post_clustering(
     messages = report_null_messages(posts, posts_table)
 
     model, assigned = cluster_posts(spread(posts), rule, list(schemas.POST_MESSAGES), k)
-    assigned = materialize(assigned, "assignments")
-    votes = language_votes(assigned, pages, language).collect()
+    # Assigning the stored vectors again for the hand-off costs less than storing messages twice.
+    assignments = materialize(assigned.select("post_id", "page_id", "cluster"), "assignments")
+    votes = language_votes(assignments, pages, language).collect()
     votes.sort(key=lambda row: (-row.n_posts, row.cluster))
     sizes = {row.cluster: row.n_posts for row in votes}
     if clusters is None:
         clusters = [row.cluster for row in votes if row.majority]
     log.info("Posts per cluster, largest first: %s; saving clusters %s", sizes, clusters)
 
-    assigned = assigned.withColumn("handed_off", F.col("cluster").isin(list(clusters)))
-    save_handoff(assigned.where("handed_off"), output_table, partitions, columns)
-    assignments = assigned.select("post_id", "page_id", "cluster", "handed_off")
+    is_chosen = F.col("cluster").isin(list(clusters))
+    save_handoff(assigned.where(is_chosen), output_table, partitions, columns)
+    assignments = assignments.withColumn("handed_off", is_chosen)
     return PostClustering(inputs, messages, sizes, sorted(clusters), model, assignments)

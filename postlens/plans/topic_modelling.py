@@ -61,7 +61,7 @@ def run_topic_model(
     scored = with_topic_probability(probabilities, order_by_topic).join(cleaned, "entry_id")
     ordered = deliver(scored.orderBy(likeliest_first()), "posts_by_topic", output_dir)
 
-    names = [[term for _, term, _ in top] for top in model.heaviest_terms(defaults.TOP_TERMS)]
+    names = [[entry.term for entry in top] for top in model.heaviest_terms(defaults.TOP_TERMS)]
     topics = best_posts(probabilities, n_topics)
     summary = topics.select(
         "topic",

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.text import TermRule
+from postlens.models.vectorizer import Corpus, Vectorizer
 from postlens.sources.files import read_table, spread
 from postlens.sources.stop_words import clustering_rule, topic_rule
 
@@ -15,6 +16,12 @@ def crawled_posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TermRu
     return spread(read_table(spark, data_dir, "page_posts")), rule
 
 
+def hashed_posts(spark: SparkSession, data_dir: str, *columns: str) -> Corpus:
+    """The given columns and the hashed TF-IDF vectors of the crawled posts that are kept."""
+    posts, rule = crawled_posts(spark, data_dir)
+    return Corpus.of(posts, Vectorizer(rule), columns)
+
+
 def topic_corpus(
     spark: SparkSession, data_dir: str, make_rule: Callable[[DataFrame], TermRule] = topic_rule
 ) -> tuple[DataFrame, TermRule]:

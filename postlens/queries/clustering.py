@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens import defaults
 from postlens.models import clusters
-from postlens.models.vectorizer import fit_hashed
+from postlens.models.evaluation import silhouettes
+from postlens.models.kmeans import fit_centres
 from postlens.operators import cluster_reports
+from postlens.operators.posts import sample_per_page
 from postlens.plans.post_clustering import run_post_clustering
-from postlens.queries._shared import crawled_posts
+from postlens.queries._shared import crawled_posts, hashed_posts
 from postlens.sources.catalog import register_tables
 from postlens.sources.files import read_table
 from postlens.sources.workspace import deliver
@@ -41,6 +43,27 @@ def kmeans_cluster_posts(spark: SparkSession, data_dir: str, cluster: int = 0) -
     return cluster_reports.posts_in_cluster(assigned, posts, cluster)
 
 
+def kmeans_cluster_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms that most set each cluster apart, which hashed centres cannot show."""
+    posts, rule = crawled_posts(spark, data_dir)
+    _, assigned = clusters.cluster_posts(posts, rule, ["message"])
+    return cluster_reports.distinctive_terms(assigned, rule, defaults.CLUSTERS)
+
+
+def kmeans_cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each cluster stands apart from the others, and which one it borders on."""
+    corpus = hashed_posts(spark, data_dir)
+    (centres,) = fit_centres(corpus, [defaults.CLUSTERS])
+    return silhouettes(corpus.vectors, centres)
+
+
+def kmeans_page_balanced_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept post's cluster under a fit on 100 posts per page, which no page can dominate."""
+    posts, rule = crawled_posts(spark, data_dir)
+    model, _ = clusters.cluster_posts(sample_per_page(posts), rule, columns=())
+    return model.assign(posts).select("post_id", "page_id", "cluster", "squared_distance")
+
+
 def kmeans_cosine_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters by cosine distance over a readable vocabulary, named by their heaviest terms."""
     return clusters.cluster_by_cosine(*crawled_posts(spark, data_dir))
@@ -48,14 +71,13 @@ def kmeans_cosine_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and tightness with four to eight clusters, to choose their number."""
-    _, vectors = fit_hashed(*crawled_posts(spark, data_dir), columns=[])
-    return clusters.sweep_cluster_counts(vectors, SWEPT_CLUSTER_COUNTS)
+    return clusters.sweep_cluster_counts(hashed_posts(spark, data_dir), SWEPT_CLUSTER_COUNTS)
 
 
 def kmeans_language_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts sorted by language, by starting k-means from the languages that pages declare."""
-    _, vectors = fit_hashed(*crawled_posts(spark, data_dir), ["post_id", "page_id"])
-    assigned = clusters.cluster_from_languages(vectors, read_table(spark, data_dir, "fan_pages"))
+    corpus = hashed_posts(spark, data_dir, "post_id", "page_id")
+    assigned = clusters.cluster_from_languages(corpus, read_table(spark, data_dir, "fan_pages"))
     return assigned.select("post_id", "cluster_language", "squared_distance")
 
 

@@ -13,6 +13,7 @@ from postlens.models.training import (
     BASIC_FEATURES,
     HISTORY_FEATURES,
     INTEREST_FEATURES,
+    RHYTHM_FEATURES,
     TrainingSet,
 )
 from postlens.operators import features, roc
@@ -234,6 +235,17 @@ def forest_history_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.forest_scores(feature_table(spark, data_dir), HISTORY_FEATURES)
 
 
+def forest_rhythm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from a forest that also knows recent volume, gaps, streak and weekday habit."""
+    examples = features.rhythm_feature_table(*read_accounts(spark, data_dir), CUTOFF)
+    return experiments.forest_scores(examples, RHYTHM_FEATURES)
+
+
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the history forest's held-out scores hold as probabilities, and where to cut them."""
+    return roc.calibration(features.held_out_rows(forest_history_scores(spark, data_dir)))
+
+
 def logistic_regression_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each feature moves the log odds of posting tomorrow."""
     return logistic_coefficients(TrainingSet.of(feature_table(spark, data_dir), HISTORY_FEATURES))
@@ -293,7 +305,15 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of daily retraining, each forest tested on the following day."""
-    return experiments.backtest_forest(*read_accounts(spark, data_dir), BACKTEST_DAYS)
+    training_days = {day: [day - ONE_DAY] for day in BACKTEST_DAYS}
+    return experiments.backtest_forest(*read_accounts(spark, data_dir), training_days)
+
+
+def forest_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's first day, predicted by a forest that learnt from all earlier month ends."""
+    days = [month_end + ONE_DAY for month_end in MONTH_ENDS]
+    training_days = {day: days[:place] for place, day in enumerate(days) if place}
+    return experiments.backtest_forest(*read_accounts(spark, data_dir), training_days)
 
 
 def next_day_prediction_job(

@@ -3,14 +3,14 @@
 Pass the same `folder` again to take in only the files that have arrived since.
 """
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.queries._shared import WITH_KEPT_POSTS, crawled_posts
+from postlens.models.clusters import PostClusterer
+from postlens.models.topics import TopicModel, model_topics
+from postlens.queries._shared import WITH_KEPT_POSTS, crawled_posts, topic_corpus
 from postlens.sources.files import read_table, stream_table
-from postlens.sources.paths import finished_folders
 from postlens.sources.stop_words import clustering_rule, content_rule
 from postlens.sources.workspace import new_folder
 from postlens.streaming import activity, posts, topics
@@ -86,14 +86,29 @@ def stream_cluster_assignment(
 ) -> DataFrame:
     """The cluster of each arriving post, under a model fitted once on the posts before July."""
     folder = folder or new_folder(spark, "cluster_assignment")
-    saved = finished_folders(spark, f"{folder}/model-*")
-    model_path = saved[0] if saved else f"{folder}/model-{uuid.uuid4().hex}"
-    if not saved:
-        posts.save_cluster_model(*crawled_posts(spark, data_dir), MODEL_FITTED_BEFORE, model_path)
+
+    def fit() -> PostClusterer:
+        return posts.fit_cluster_model(*crawled_posts(spark, data_dir), MODEL_FITTED_BEFORE)
+
+    model_path = posts.save_once(spark, folder, fit)
     arriving = stream_table(spark, data_dir, "page_posts")
     return posts.assign_clusters(arriving, model_path, MODEL_FITTED_BEFORE, folder)
 
 
+def stream_topic_assignment(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The topic mix of each arriving post, under a model fitted once on the topic corpus."""
+    folder = folder or new_folder(spark, "topic_assignment")
+
+    def fit() -> TopicModel:
+        model, _ = model_topics(*topic_corpus(spark, data_dir, content_rule), columns=())
+        return model
+
+    model_path = posts.save_once(spark, folder, fit)
+    return posts.assign_topics(stream_table(spark, data_dir, "page_posts"), model_path, folder)
+
+
 def stream_topic_model_refresh(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

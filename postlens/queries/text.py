@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from postlens.functions import text
 from postlens.functions.arrays import array_literal
 from postlens.functions.vectors import sparse_indices, sparse_values
-from postlens.models.vectorizer import bucket_load, fit_hashed, fit_vocabulary, with_hashed_counts
+from postlens.models.vectorizer import Corpus, Vectorizer, bucket_load
 from postlens.operators import posts, vocabulary, words
-from postlens.operators.posts import with_terms
 from postlens.queries._shared import (
     CLEAN_MESSAGE,
     WITH_CORPUS_POSTS,
     WITH_KEPT_POSTS,
     crawled_posts,
+    hashed_posts,
     tokens_of,
     topic_corpus,
 )
@@ -83,7 +83,7 @@ REMOVE_STOP_WORDS_SQL = f"""
 def drop_short_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts with enough terms to be clustered. The number of null messages is logged."""
     posts.report_null_messages(read_table(spark, data_dir, "page_posts"), "page_posts")
-    kept = with_terms(*crawled_posts(spark, data_dir))
+    kept = posts.with_terms(*crawled_posts(spark, data_dir))
     return kept.select("post_id", "page_id", "terms", F.size("terms").alias("n_terms"))
 
 
@@ -111,10 +111,10 @@ PAGE_TEXT_FEATURES_SQL = f"""{WITH_KEPT_POSTS}
 
 def stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms in at least 5% of the posts: too widespread to tell topics apart."""
-    corpus = with_terms(*topic_corpus(spark, data_dir, partial(topic_rule, keep_empty=False)))
+    corpus, rule = topic_corpus(spark, data_dir, partial(topic_rule, keep_empty=False))
     extra = load_stop_words(read_table(spark, data_dir, "stop_words"), EXTRA_LIST)
     is_listed = F.col("term").isin(list(extra))
-    return vocabulary.widespread_terms(corpus).withColumn("already_listed", is_listed)
+    return vocabulary.widespread_terms(corpus, rule).withColumn("already_listed", is_listed)
 
 
 STOP_WORD_CANDIDATES_SQL = f"""{WITH_CORPUS_POSTS}
@@ -129,7 +129,7 @@ STOP_WORD_CANDIDATES_SQL = f"""{WITH_CORPUS_POSTS}
 
 def top_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic model's vocabulary: the 1000 commonest terms and their indices."""
-    return vocabulary.top_vocabulary(with_terms(*topic_corpus(spark, data_dir)))
+    return vocabulary.top_vocabulary(*topic_corpus(spark, data_dir))
 
 
 TOP_VOCABULARY_SQL = f"""{WITH_CORPUS_POSTS}
@@ -139,13 +139,13 @@ TOP_VOCABULARY_SQL = f"""{WITH_CORPUS_POSTS}
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1000 commonest terms by sketch, for corpora with too many rare words to count."""
-    return vocabulary.estimate_frequent_terms(with_terms(*topic_corpus(spark, data_dir)))
+    return vocabulary.estimate_frequent_terms(*topic_corpus(spark, data_dir))
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the corpus vocabularies of four sizes cover, to choose one."""
-    corpus = with_terms(*topic_corpus(spark, data_dir))
-    return vocabulary.vocabulary_coverage(corpus, "entry_id", COVERAGE_LIMITS)
+    corpus, rule = topic_corpus(spark, data_dir)
+    return vocabulary.vocabulary_coverage(corpus, rule, "entry_id", COVERAGE_LIMITS)
 
 
 VOCABULARY_COVERAGE_SQL = WITH_CORPUS_POSTS + " UNION ALL ".join(
@@ -161,7 +161,7 @@ VOCABULARY_COVERAGE_SQL = WITH_CORPUS_POSTS + " UNION ALL ".join(
 
 def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term of the corpus, weighed by how rare it is across posts."""
-    return vocabulary.term_idf(with_terms(*topic_corpus(spark, data_dir)))
+    return vocabulary.term_idf(*topic_corpus(spark, data_dir))
 
 
 TERM_IDF_SQL = f"{WITH_CORPUS_POSTS} SELECT term, doc_freq, idf FROM ranked_terms"
@@ -170,7 +170,7 @@ TERM_IDF_SQL = f"{WITH_CORPUS_POSTS} SELECT term, doc_freq, idf FROM ranked_term
 def term_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post as sparse counts over the learnt 1000-term vocabulary."""
     corpus, rule = topic_corpus(spark, data_dir)
-    counted = fit_vocabulary(corpus, rule).count(corpus)
+    counted = Vectorizer.over_commonest(corpus, rule).count(corpus)
     return counted.select(
         "entry_id",
         sparse_indices("counts").alias("term_indices"),
@@ -190,9 +190,9 @@ TERM_COUNT_VECTORS_SQL = f"""{WITH_CORPUS_POSTS}
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's unit-length TF-IDF vector, in readable terms: the input of the topic model."""
     corpus, rule = topic_corpus(spark, data_dir)
-    vectorizer = fit_vocabulary(corpus, rule)
+    vectorizer = Vectorizer.over_commonest(corpus, rule)
     names = array_literal(vectorizer.vocabulary, "string")
-    return vectorizer.transform(corpus).select(
+    return Corpus.of(corpus, vectorizer, ["entry_id"]).vectors.select(
         "entry_id",
         F.transform(sparse_indices("features"), lambda index: names[index]).alias("terms"),
         sparse_values("features").alias("weights"),
@@ -213,7 +213,9 @@ TFIDF_VECTORS_SQL = f"""{WITH_CORPUS_POSTS},
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept post as sparse counts over 1000 hashed buckets, with no vocabulary to learn."""
-    return with_hashed_counts(with_terms(*crawled_posts(spark, data_dir))).select(
+    crawled, rule = crawled_posts(spark, data_dir)
+    counted = Vectorizer(rule).count(crawled)
+    return counted.select(
         "post_id",
         sparse_indices("counts").alias("buckets"),
         sparse_values("counts").cast("array<int>").alias("counts"),
@@ -222,8 +224,7 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept post's unit-length hashed TF-IDF vector: the input of clustering."""
-    _, vectors = fit_hashed(*crawled_posts(spark, data_dir), ["post_id"])
-    return vectors.select(
+    return hashed_posts(spark, data_dir, "post_id").vectors.select(
         "post_id",
         sparse_indices("features").alias("buckets"),
         sparse_values("features").alias("weights"),
@@ -232,4 +233,4 @@ def hashed_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which terms share each hashed bucket, to read centres and see if there are enough."""
-    return bucket_load(with_terms(*crawled_posts(spark, data_dir)))
+    return bucket_load(*crawled_posts(spark, data_dir))

@@ -1,15 +1,25 @@
 """Finding the themes of the corpus with topic models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.functions.text import strip_punctuation
-from postlens.models.topics import model_topics, sweep_topic_models, topics_of_word_counts
+from postlens.models.evaluation import coherences
+from postlens.models.topics import (
+    fit_topics,
+    model_topics,
+    sweep_topic_models,
+    topics_of_word_counts,
+)
+from postlens.models.vectorizer import Corpus, Vectorizer
 from postlens.operators import topic_reports
 from postlens.plans.posts_to_topics import run_posts_to_topics
 from postlens.plans.topic_modelling import run_topic_model
 from postlens.queries._shared import topic_corpus
+from postlens.session import map_concurrently
 from postlens.sources.catalog import register_tables
 from postlens.sources.files import read_table
 from postlens.sources.stop_words import content_rule
@@ -74,6 +84,14 @@ def topic_model_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_topic_models(corpus, rule, SWEPT_TOPIC_COUNTS, SWEPT_VOCABULARY_LIMITS)
 
 
+def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each topic's heaviest terms belong together, for several numbers of topics."""
+    posts, rule = topic_corpus(spark, data_dir)
+    corpus = Corpus.of(posts, Vectorizer.over_commonest(posts, rule))
+    models = map_concurrently(spark, partial(fit_topics, corpus), SWEPT_TOPIC_COUNTS)
+    return coherences(corpus, models)
+
+
 def topic_model_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole topic study of a catalog table; delivers probabilities and ordered posts."""
     db = register_tables(spark, data_dir, "topic_corpus", "stop_words")

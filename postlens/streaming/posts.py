@@ -1,15 +1,20 @@
 """Streams over crawled posts. See `runner` for `folder` and `interval`."""
 
+import uuid
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import day_literal
 from postlens.functions.text import TermRule
 from postlens.models.clusters import PostClusterer, cluster_posts
-from postlens.operators.posts import with_message, with_terms
+from postlens.models.topics import TopicModel
+from postlens.operators.posts import with_message
 from postlens.operators.vocabulary import term_statistics
+from postlens.sources.paths import finished_folders
 from postlens.sources.summary_table import SummaryTable
 from postlens.streaming.runner import (
     append_to_folder,
@@ -26,25 +31,36 @@ def track_term_counts(
 
     The streaming state holds post ids only, never messages.
     """
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        return term_statistics(with_terms(batch, rule))
-
     schema = {"term": "string", "occurrences": "bigint", "doc_freq": "bigint"}
     measures = {"occurrences": F.sum, "doc_freq": F.sum}
     table = SummaryTable(posts.sparkSession, result_path(folder), schema, measures)
     new_posts = first_arrivals(with_message(posts).select("post_id", "message"), ["post_id"])
-    return merge_into_table(new_posts, summarize, table, folder, interval)
+    return merge_into_table(new_posts, partial(term_statistics, rule=rule), table, folder, interval)
 
 
 def _created_before(day: date) -> Column:
     return F.coalesce(F.col("created_at").cast("date") < day_literal(day), F.lit(False))
 
 
-def save_cluster_model(posts: DataFrame, rule: TermRule, fitted_before: date, path: str) -> None:
-    """Fit weights and centres on the stored posts created before a day, and save them."""
+def fit_cluster_model(posts: DataFrame, rule: TermRule, fitted_before: date) -> PostClusterer:
+    """Fit weights and centres on the stored posts created before a day."""
     model, _ = cluster_posts(posts.where(_created_before(fitted_before)), rule, columns=())
-    model.save(posts.sparkSession, path)
+    return model
+
+
+def save_once(
+    spark: SparkSession, folder: str, fit: Callable[[], PostClusterer | TopicModel]
+) -> str:
+    """The path of the model in a job's folder, which is fitted and saved if there is none yet.
+
+    A model's vectorizer is written last, so one that a stop left half-saved is passed over.
+    """
+    finished = finished_folders(spark, f"{folder}/model-*/vectorizer")
+    if finished:
+        return finished[0].removesuffix("/vectorizer")
+    path = f"{folder}/model-{uuid.uuid4().hex}"
+    fit().save(spark, path)
+    return path
 
 
 def assign_clusters(
@@ -58,3 +74,12 @@ def assign_clusters(
     is_new = (~_created_before(fitted_before)).alias("is_new")
     assigned = model.assign(posts).select("post_id", "page_id", is_new, "cluster")
     return append_to_folder(assigned, folder, interval)
+
+
+def assign_topics(
+    posts: DataFrame, model_path: str, folder: str, interval: str | None = None
+) -> DataFrame:
+    """Append each arriving post's topic mix under a saved model; no state, no shuffle, no refit."""
+    inferred = TopicModel.load(posts.sparkSession, model_path).assign(posts)
+    columns = "post_id", "page_id", "has_vector", "topic_distribution", "dominant_topic"
+    return append_to_folder(inferred.select(*columns), folder, interval)

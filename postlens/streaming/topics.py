@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from postlens import defaults
 from postlens.functions.text import TermRule
 from postlens.models.batches import SparseBatch, sum_over_vectors
-from postlens.models.vectorizer import with_vocabulary_counts
-from postlens.operators.posts import with_terms
+from postlens.models.vectorizer import Corpus, Vectorizer
 from postlens.operators.ranking import top_per_group
 from postlens.operators.vocabulary import term_counts
 from postlens.sources.files import spread
@@ -57,9 +56,9 @@ def _share_out(posts: SparseBatch, affinity: np.ndarray) -> np.ndarray:
     entries = affinity.take(posts.indices, axis=1)
     mix = np.ones((n_topics, posts.size))
     for _ in range(_MIX_STEPS):
-        shares = entries * np.exp(_digamma(mix)).take(posts.rows, axis=1)
+        shares = entries * posts.per_entry(np.exp(_digamma(mix)))
         shares *= posts.values / shares.sum(axis=0)
-        mix = 1 / n_topics + np.array([posts.row_sums(topic) for topic in shares])
+        mix = 1 / n_topics + posts.row_sums(shares)
     return np.array([np.bincount(posts.indices, topic, n_terms) for topic in shares])
 
 
@@ -70,9 +69,9 @@ def _expected_counts(vectors: DataFrame, topics: np.ndarray) -> np.ndarray:
     return sum_over_vectors(vectors, partial(_share_out, affinity=affinity), topics.shape)
 
 
-def _next_vocabulary(posts: DataFrame, faded: DataFrame, size: int) -> list[str]:
+def _next_vocabulary(counts: DataFrame, faded: DataFrame, size: int) -> list[str]:
     """The commonest terms, counting the batch in full and the past as far as it is retained."""
-    fresh = term_counts(posts).withColumnRenamed("occurrences", "expected_count")
+    fresh = counts.withColumnRenamed("occurrences", "expected_count")
     totals = (
         fresh.unionByName(faded.drop("topic"))
         .groupBy("term")
@@ -81,12 +80,14 @@ def _next_vocabulary(posts: DataFrame, faded: DataFrame, size: int) -> list[str]
     return [row.term for row in totals.orderBy(F.desc("total"), "term").take(size)]
 
 
-def _next_model(posts: DataFrame, versions: SummaryTable, settings: RefreshSettings) -> DataFrame:
-    """The model after a batch of posts with `terms`, as rows of the versions table."""
+def _next_model(
+    posts: DataFrame, rule: TermRule, versions: SummaryTable, settings: RefreshSettings
+) -> DataFrame:
+    """The model after a batch of posts, as rows of the versions table."""
     version = versions.last_batch() + 1
     retained = (F.col("expected_count") * settings.retention).alias("expected_count")
     faded = versions.read().where(F.col("version") == version - 1).select("topic", "term", retained)
-    vocabulary = _next_vocabulary(posts, faded, settings.vocabulary_size)
+    vocabulary = _next_vocabulary(term_counts(posts, rule), faded, settings.vocabulary_size)
     slots = {term: slot for slot, term in enumerate(vocabulary)}
     past = np.zeros((settings.n_topics, len(vocabulary)))
     for topic, term, count in faded.collect():
@@ -96,13 +97,9 @@ def _next_model(posts: DataFrame, versions: SummaryTable, settings: RefreshSetti
     # The noise tells the topics apart on terms that none of them has used yet.
     topics = past + np.random.default_rng([settings.seed, version]).gamma(100, 0.01, past.shape)
     passes = settings.later_passes if past.any() else settings.first_passes
-    vectors = with_vocabulary_counts(posts, vocabulary).select(F.col("counts").alias("features"))
-    vectors.persist()
-    try:
-        for _ in range(passes if vocabulary else 0):
-            topics = past + _expected_counts(vectors, topics)
-    finally:
-        vectors.unpersist()
+    vectors = Corpus.of(posts, Vectorizer.over(vocabulary, rule), weighted=False).vectors
+    for _ in range(passes if vocabulary else 0):
+        topics = past + _expected_counts(vectors, topics)
     rows = [(version, topic, vocabulary[slot], n) for (topic, slot), n in np.ndenumerate(topics)]
     return local_frame(posts.sparkSession, rows, ddl(_MODEL_SCHEMA))
 
@@ -123,7 +120,7 @@ def refresh_topics(
     )
 
     def learn(batch: DataFrame) -> DataFrame:
-        return _next_model(with_terms(spread(batch), rule), versions, settings)
+        return _next_model(spread(batch), rule, versions, settings)
 
     models = merge_into_table(posts.select("message"), learn, versions, folder, interval)
     smoothed = F.col("expected_count") + 1 / settings.n_topics

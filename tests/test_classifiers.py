@@ -1,18 +1,22 @@
 """Next-day models: exact bookkeeping, held-out quality, and agreement with what they deliver."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from postlens.models import classifiers, trees, tuning
 from postlens.models.classifiers import Classifier
 from postlens.models.coefficients import logistic_coefficients
-from postlens.models.training import HISTORY_FEATURES, FeatureSet, TrainingSet
+from postlens.models.training import HISTORY_FEATURES, RHYTHM_FEATURES, FeatureSet, TrainingSet
+from postlens.operators.features import feature_table, posting_rhythm
 from postlens.operators.roc import area_under_roc
 from postlens.plans import next_day
+from postlens.plans.experiments import backtest_forest
 from postlens.queries import prediction
 from postlens.sources.catalog import register_tables
 from postlens.sources.files import read_accounts
@@ -68,6 +72,44 @@ def test_forest_scores(spark, request, inputs, query, population, baseline):
         assert auc_of(test) > max(single_feature, 1 - single_feature) - 0.01
 
 
+def test_rhythm_forest_sees_the_features_of_both_tables(spark, odd):
+    scored = prediction.forest_rhythm_scores(spark, odd.dir)
+    influencers, history = read_accounts(spark, odd.dir)
+    rhythm = posting_rhythm(history, CUTOFF)
+    expected = feature_table(influencers, history, CUTOFF).join(rhythm, "influencer_id")
+    columns = ["influencer_id", *RHYTHM_FEATURES.columns, "label"]
+    assert_same_rows(scored.select(*columns), expected.select(*columns))
+
+
+def test_rhythm_improves_on_recency_and_frequency(spark, medium):
+    test = prediction.forest_rhythm_scores(spark, medium.dir).where("split = 'test'").collect()
+    history_auc = prediction.forest_history_scores(spark, medium.dir).first().test_auc
+    assert test[0].test_auc == pytest.approx(auc_of(test))
+    assert history_auc < auc_of(test) < 0.95
+
+
+def test_forest_ranks_as_well_as_mllibs_classifier_on_single_examples(spark, medium):
+    scored = prediction.forest_history_scores(spark, medium.dir).drop("prediction")
+    rows = scored.withColumn("features", array_to_vector(F.array(*HISTORY_COLUMNS)))
+    built_in = RandomForestClassifier(seed=0).fit(rows.where("split = 'train'"))
+    assert scored.first().test_auc > built_in.evaluate(rows.where("split = 'test'")).areaUnderROC
+
+
+@pytest.mark.parametrize("inputs", ["odd", "medium"])
+def test_calibration_of_the_held_out_scores(spark, request, inputs):
+    folder = request.getfixturevalue(inputs).dir
+    test = prediction.forest_history_scores(spark, folder).where("split = 'test'").collect()
+    scores, labels = (np.array([row[name] for row in test]) for name in ("score", "label"))
+    bins, expected = np.minimum(np.floor(scores * 10), 9), []
+    for place in np.unique(bins):
+        own, called = labels[bins == place], labels[bins >= place]
+        means = scores[bins == place].mean(), own.mean(), called.mean()
+        expected.append((place / 10, len(own), own.sum(), *means, called.sum() / labels.sum()))
+    rows = prediction.forest_calibration(spark, folder).collect()
+    assert_same_rows(rows, expected)
+    assert all(abs(r.mean_score - r.positive_rate) < 0.05 for r in rows if r.n_rows >= 500)
+
+
 def test_trees_rank_examples_even_if_no_leaf_has_a_positive_majority(spark):
     examples = spark.range(40_000).selectExpr("id % 4 AS x", "int(id % 101 < 10 * (id % 4)) label")
     training = TrainingSet.of(examples, FeatureSet(("x",)))
@@ -277,9 +319,16 @@ def test_history_matters_more_than_the_profile(spark, small):
     assert sum(row.importance for row in rows) == pytest.approx(1)
 
 
-def test_backtest(spark, tables):
-    rows = prediction.forest_backtest(spark, tables.dir).collect()
-    assert [row.target_day for row in rows] == [CUTOFF + timedelta(days=n) for n in range(-5, 2)]
+@pytest.mark.parametrize(
+    ("query", "target_days"),
+    [
+        (prediction.forest_backtest, [CUTOFF + timedelta(days=n) for n in range(-5, 2)]),
+        (prediction.forest_monthly_backtest, [date(2018, month, 1) for month in range(3, 9)]),
+    ],
+)
+def test_backtest(spark, tables, query, target_days):
+    rows = query(spark, tables.dir).collect()
+    assert [row.target_day for row in rows] == target_days
     for row in rows:
         examples = brute_force.examples(tables, row.target_day - timedelta(days=1)).values()
         assert (row.n_rows, row.n_positive) == (len(examples), sum(e.label for e in examples))
@@ -288,6 +337,11 @@ def test_backtest(spark, tables):
             assert row.recency_auc - 0.05 < row.model_auc < 0.95
 
 
+def test_backtest_refuses_to_learn_from_its_target_day(spark, odd):
+    with pytest.raises(ValueError, match="before its target day"):
+        backtest_forest(*read_accounts(spark, odd.dir), {CUTOFF: [CUTOFF]})
+
+
 def test_next_day_study_delivers_rules_that_reproduce_its_predictions(spark, odd, tmp_path):
     db = register_tables(spark, odd.dir, "influencers", "posting_history")
     cutoff = CUTOFF - timedelta(days=3)

@@ -2,14 +2,19 @@
 
 from collections import Counter, defaultdict
 from functools import cache
+from statistics import mode
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from postlens.functions.text import TermRule
 from postlens.models.clusters import PostClusterer, cluster_posts
-from postlens.queries import clustering
+from postlens.models.kmeans import fit_centres
+from postlens.models.vectorizer import Corpus, Vectorizer
+from postlens.queries import clustering, inputs
 from postlens.sources.files import read_table
+from postlens.sources.stop_words import clustering_rule
 from postlens.sources.workspace import local_frame
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -88,6 +93,81 @@ def test_centres_do_not_depend_on_the_layout(spark, small):
     assert first == pytest.approx(second)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_any_seed_tells_the_languages_apart_as_tightly_as_mllib(spark, small, seed):
+    posts, vectors = posts_and_vectors(small)
+    rule = clustering_rule(read_table(spark, small.dir, "stop_words"))
+    corpus = Corpus.of(read_table(spark, small.dir, "page_posts"), Vectorizer(rule))
+    (centres,) = fit_centres(corpus, [5], seed=seed)
+    distances = brute_force.squared_distances(vectors, centres)
+    built_in = KMeans(k=5, seed=seed).fit(corpus.vectors)
+    assert distances.min(axis=1).sum() < 1.001 * built_in.summary.trainingCost
+
+    declared = {page.page_id: page.page_language for page in small.rows("fan_pages")}
+    spoken = np.array([declared.get(post.page_id) for post in posts])
+    members = [spoken[distances.argmin(axis=1) == cluster] for cluster in range(5)]
+    assert {mode(languages) for languages in members} == {"cs", "de", "en", "es", "ru"}
+
+
+def clusters_of(spark, tables):
+    rows = clustering.kmeans_post_clusters(spark, tables.dir).collect()
+    return np.array([row.cluster for row in in_post_order(rows, posts_and_vectors(tables)[0])])
+
+
+def test_silhouettes_equal_comparing_all_pairs_of_posts(spark, odd):
+    (_, vectors), clusters = posts_and_vectors(odd), clusters_of(spark, odd)
+    distances, found = brute_force.squared_distances(vectors, vectors), defaultdict(list)
+    for own, to_posts in zip(clusters, distances, strict=True):
+        others = [(to_posts[clusters == c].mean(), c) for c in set(clusters) - {own}]
+        outside, n_peers = min(others)[0], (clusters == own).sum() - 1
+        neighbour = min(c for distance, c in others if distance - outside < 1e-12)
+        inside = to_posts[clusters == own].sum() / n_peers if n_peers else outside
+        found[own].append(((outside - inside) / max(outside, inside), neighbour))
+    expected = []
+    for cluster, pairs in found.items():
+        values, neighbours = map(np.array, zip(*pairs, strict=True))
+        commonest = np.bincount(neighbours).argmax()
+        expected.append((cluster, len(values), values.mean(), (values < 0).sum(), commonest))
+    assert_same_rows(clustering.kmeans_cluster_silhouettes(spark, odd.dir), expected)
+
+
+def test_a_lone_cluster_has_no_silhouette_and_no_neighbour(spark, alike):
+    result = clustering.kmeans_cluster_silhouettes(spark, alike.dir)
+    assert_same_rows(result, [(0, 3, 0.0, 0, None)])
+
+
+def test_distinctive_terms_are_both_common_and_particular(spark, odd):
+    kept, clusters = brute_force.kept_posts(odd), clusters_of(spark, odd)
+    overall, expected = brute_force.occurrences(kept), []
+    for cluster in range(5):
+        counts = brute_force.occurrences([kept[i] for i in np.flatnonzero(clusters == cluster)])
+        shares = {term: n / counts.total() for term, n in counts.items()}
+        lifts = {term: shares[term] / (overall[term] / overall.total()) for term in counts}
+        ranked = sorted(counts, key=lambda term: (-shares[term] * np.log(lifts[term]), term))
+        expected += [
+            (cluster, position, term, counts[term], shares[term], lifts[term])
+            for position, term in enumerate(ranked[:10], start=1)
+        ]
+    assert_same_rows(clustering.kmeans_cluster_terms(spark, odd.dir), expected)
+
+
+def test_balanced_fit_learns_from_the_sample_and_places_every_post(spark, tables):
+    posts, _ = posts_and_vectors(tables)
+    result = clustering.kmeans_page_balanced_clusters(spark, tables.dir).collect()
+    clusters = np.array([row.cluster for row in in_post_order(result, posts)])
+    drawn = {row.post_id for row in inputs.sample_posts_per_page(spark, tables.dir).collect()}
+    sample = list({p.post_id: i for i, p in enumerate(posts) if p.post_id in drawn}.values())
+    assert len(sample) < len(posts)
+
+    counts = brute_force.hashed_counts(brute_force.kept_posts(tables))
+    vectors = brute_force.tfidf(counts, fitted_on=counts[sample])
+    means = [vectors[sample][clusters[sample] == cluster].mean(axis=0) for cluster in range(5)]
+    distances = brute_force.squared_distances(vectors, means)
+    assert (distances.argmin(axis=1) == clusters).mean() > 0.99
+    cost = sum(row.squared_distance for row in result)
+    assert cost == pytest.approx(distances.min(axis=1).sum(), rel=1e-4)
+
+
 def test_cosine_clusters_are_named_by_their_heaviest_terms(spark, tables):
     kept = brute_force.kept_posts(tables)
     vocabulary = brute_force.vocabulary(kept)
@@ -191,7 +271,14 @@ def test_saved_model_assigns_raw_posts_like_the_fit(spark, odd, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [clustering.kmeans_cluster_examples, clustering.post_clustering_job]
+    "query",
+    [
+        clustering.kmeans_cluster_examples,
+        clustering.kmeans_cluster_silhouettes,
+        clustering.kmeans_cluster_terms,
+        clustering.kmeans_cosine_vocabulary,
+        clustering.post_clustering_job,
+    ],
 )
 def test_no_posts_give_no_rows(spark, empty, query):
     assert query(spark, empty.dir).collect() == []

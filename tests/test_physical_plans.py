@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from postlens.models import vectorizer
 from postlens.queries import all_queries
+from postlens.sources.workspace import materialize
 
 
 @pytest.fixture
@@ -61,7 +63,7 @@ def test_the_label_day_is_pushed_into_the_scan(plan_of):
         "page_text_features",
         "top_vocabulary",
         "term_idf",
-        "tfidf_vectors",
+        "term_count_vectors",
         "hashed_term_counts",
         "hash_bucket_load",
     ],
@@ -71,6 +73,18 @@ def test_messages_are_tokenized_once_and_in_the_jvm(plan_of, name):
     assert plan.count("split(") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["tfidf_vectors", "hashed_tfidf_vectors"])
+def test_weights_are_computed_from_counts_that_were_tokenized_once(plan_of, monkeypatch, name):
+    def explain_and_store(frame, label):
+        frame.explain()
+        return materialize(frame, label)
+
+    monkeypatch.setattr(vectorizer, "materialize", explain_and_store)
+    _, counting, weighing = plan_of(name).split("== Physical Plan ==")
+    assert counting.count("split(") == 1 and "split(" not in weighing
+    assert "Python" not in counting + weighing and "Exchange" not in weighing
+
+
 @pytest.mark.parametrize("name", ["top_posters_per_interest", "sample_posts_per_page"])
 def test_groups_are_cut_to_their_leaders_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))

@@ -7,6 +7,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.functions.text import TermRule
 from postlens.operators.vocabulary import estimate_frequent_terms
 from postlens.queries import audience, text
 from tests import brute_force
@@ -70,7 +71,8 @@ def test_frequent_terms(spark, sized):
 def test_frequent_terms_among_more_rare_ones_than_the_sketch_holds(spark, configure, size):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     n_posts = 500_000
-    terms = F.expr("array('rare' || id, 'common' || id % 50)")
-    posts = spark.range(0, n_posts, numPartitions=2).select(terms.alias("terms"))
+    message = F.expr("'rare' || id || ' common' || id % 50")
+    posts = spark.range(0, n_posts, numPartitions=2).select(message.alias("message"))
     true_counts = Counter(t for n in range(n_posts) for t in (f"rare{n}", f"common{n % 50}"))
-    assert_close_to_true_counts(estimate_frequent_terms(posts, size).collect(), true_counts, size)
+    rows = estimate_frequent_terms(posts, TermRule(), size).collect()
+    assert_close_to_true_counts(rows, true_counts, size)

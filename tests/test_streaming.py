@@ -9,15 +9,17 @@ from pyspark.errors import StreamingQueryException
 
 from postlens.functions.text import TermRule
 from postlens.models.clusters import PostClusterer
+from postlens.models.topics import TopicModel
+from postlens.models.vectorizer import Vectorizer
 from postlens.queries import streams
-from postlens.sources.files import stream_files
+from postlens.sources.files import read_table, stream_files
 from postlens.sources.schemas import TABLES, TOPIC_CORPUS
 from postlens.sources.summary_table import SummaryTable
 from postlens.streaming import posts as post_streams
 from postlens.streaming.topics import RefreshSettings, refresh_topics, topic_timeline
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.stops import stop_after
+from tests.stops import Stopped, stop_after
 from tests.tables import write_rows
 
 
@@ -56,6 +58,20 @@ def test_restarts_and_replays_neither_lose_nor_double_rows(spark, odd, tmp_path,
     assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), odd)
 
 
+@pytest.mark.parametrize("n_published", [0, 2])
+def test_feed_ignores_the_files_that_a_killed_write_left_pending(spark, odd, tmp_path, n_published):
+    streams.stream_active_days(spark, odd.dir, str(tmp_path))
+    months = sorted((tmp_path / "result").rglob("month=*"))
+    pending = months[0].parent / "_temporary" / "0" / "task_201808010000_0001_m_000000"
+    pending.mkdir(parents=True)
+    for month in months[n_published:]:
+        month.rename(pending / month.name)
+    forget_last_commit(str(tmp_path))
+
+    result = streams.stream_active_days(spark, odd.dir, str(tmp_path))
+    assert_matches_sql(result, streams.STREAM_ACTIVE_DAYS_SQL, odd)
+
+
 def test_failure_right_after_a_merge_keeps_the_seen_posts(spark, odd, tmp_path):
     data_dir, folder = tmp_path / "data", str(tmp_path / "job")
     files = arrivals(odd, "page_posts", data_dir, n_files=2)
@@ -98,6 +114,24 @@ def test_saved_weights_come_from_older_posts_only(spark, odd, tmp_path):
     assert model.vectorizer.idf == pytest.approx(np.log((len(older) + 1) / (doc_freq + 1)))
 
 
+def test_arriving_posts_get_the_topics_of_the_saved_model(spark, odd, tmp_path):
+    data_dir, folder = tmp_path / "data", tmp_path / "job"
+    files = arrivals(odd, "page_posts", data_dir, n_files=2)
+    next(files)
+    with stop_after(Vectorizer, "save", calls=0), pytest.raises(Stopped):
+        streams.stream_topic_assignment(spark, str(data_dir), str(folder))
+    (half_saved,) = folder.glob("model-*")
+    streams.stream_topic_assignment(spark, str(data_dir), str(folder))
+    forget_last_commit(str(folder))
+    next(files)
+    result = streams.stream_topic_assignment(spark, str(data_dir), str(folder))
+
+    (saved,) = set(folder.glob("model-*")) - {half_saved}
+    expected = TopicModel.load(spark, str(saved)).assign(read_table(spark, odd.dir, "page_posts"))
+    assert result.count() == sum(post.message is not None for post in odd.rows("page_posts"))
+    assert_same_rows(result, expected.select(*result.columns))
+
+
 def test_topics_follow_a_new_theme_and_keep_the_lasting_one(spark, tmp_path):
     rng = random.Random(11)
     settings = RefreshSettings(n_topics=2, vocabulary_size=12, retention=0.3)
