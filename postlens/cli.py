@@ -1,6 +1,7 @@
 """The command line: ready-made analyses on Parquet files, and jobs on catalog tables."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -26,11 +27,6 @@ def _month(text: str) -> Period:
     return Period.month(first.year, first.month)
 
 
-def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run a ready-made analysis on a folder of Parquet tables."""
-    return all_queries()[name](spark, data_dir)
-
-
 def _preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show a few rows of each Parquet table in a folder."""
     return preview(read_data_tables(spark, data_dir))
@@ -61,6 +57,23 @@ def _posts_to_topics(spark: SparkSession, **options) -> DataFrame:
     return run_posts_to_topics(spark, **options)
 
 
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    """A command per analysis, with an option for each further parameter of a plain type."""
+    commands = parser.add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        sub = commands.add_parser(name, description=query.__doc__)
+        sub.set_defaults(run=query)
+        sub.add_argument("data_dir")
+        for parameter in inspect.signature(query).parameters.values():
+            flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+            if isinstance(default, bool):
+                sub.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+            elif isinstance(default, int):
+                sub.add_argument(flag, type=int, default=default)
+            elif default is None:
+                sub.add_argument(flag)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postlens", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -77,9 +90,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{role.replace('_', '-')}-table", default=table)
         return sub
 
-    sub = command("query", _query)
-    sub.add_argument("name", choices=all_queries(), metavar="name")
-    sub.add_argument("data_dir")
+    _add_queries(commands.add_parser("query", help="Run a ready-made analysis on Parquet tables."))
     command("preview", _preview).add_argument("data_dir")
 
     accounts = {"influencers": "influencers", "history": "posting_history"}

@@ -1,9 +1,9 @@
-"""K-means for short texts. Every round is one aggregation over all stored vectors.
+"""K-means for short texts. Every iteration is one aggregation over all stored vectors.
 
-Two posts share few terms, so every post is closer to a broad mean than to any other post. MLlib's
-start mixes means with single posts, and the latter often end as clusters of one while whole
-languages stay merged; its DataFrame API takes no other start. Here the first round instead forms
-many small clusters around random posts, and these are merged down to `k`. From there a few rounds
+Two posts share few terms, so a post is closer to a broad mean than to nearly any other post.
+MLlib's start mixes means with single posts, and the latter often end as clusters of one while whole
+languages stay merged; its DataFrame API takes no given centres. Here the first iteration forms many
+small clusters around random posts, and these are merged down to `k`. From there a few iterations
 suffice, the vectors are neither shuffled nor cached, and their order plays no role.
 """
 
@@ -18,14 +18,14 @@ from postlens.functions.vectors import is_nonzero
 from postlens.models.centres import Members, describe_members
 from postlens.models.vectorizer import Corpus
 
-# The first round forms this many small clusters per wanted one, and no fewer than the minimum.
+# The start forms this many small clusters per wanted one, and no fewer than the minimum.
 _SEEDS_PER_CLUSTER = 4
 _MIN_SEEDS = 32
 
 # The draw of seeds first looks at this many posts per seed, and widens by this factor if need be.
 _DRAW_FACTOR = 100
 
-# A fit has settled once a round lowers its cost by less than this share.
+# A fit has settled once an iteration lowers its cost by less than this share.
 _TOLERANCE = 5e-5
 
 

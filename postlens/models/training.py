@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 from postlens.functions.arrays import array_literal
 from postlens.sources.workspace import local_frame, materialize
 
-# The commonest values of a category get a slot each; rarer ones are scored like unseen ones.
-MAX_CATEGORIES = 1000
-
 # The quantiles that describe a numeric feature; about as many as a forest has bins for.
 _LEVELS = [step / 30 for step in range(31)]
 
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """The numeric columns, and optionally one unordered category, that a model learns from."""
+    """The numeric columns, and optionally one unordered category, that a model learns from.
+
+    The `category_slots` commonest values are told apart, like the terms of a vocabulary. Examples
+    with rarer values are learnt from as one group, which is also where unseen values are scored.
+    """
 
     numeric: tuple[str, ...]
     category: str | None = None
+    category_slots: int = 1000
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -94,7 +96,7 @@ class TrainingSet:
             name: values or [0.0] * len(_LEVELS)
             for name, values in zip(features.numeric, found, strict=True)
         }
-        categories = _commonest(cells, features.category) if features.category else ()
+        categories = _commonest(cells, features) if features.category else ()
         return cls(features, cells, n_cells, n_examples or 0, quantiles, categories)
 
     def quantile(self, name: str, level: float) -> float:
@@ -106,7 +108,8 @@ class TrainingSet:
         return f"coalesce(double({name}), {self.quantile(name, 0.5)!r}D)"
 
 
-def _commonest(cells: DataFrame, column: str) -> tuple[str, ...]:
+def _commonest(cells: DataFrame, features: FeatureSet) -> tuple[str, ...]:
+    column = features.category
     totals = cells.where(F.isnotnull(column)).groupBy(column).agg(F.sum("weight").alias("total"))
-    rows = totals.orderBy(F.desc("total"), column).take(MAX_CATEGORIES)
+    rows = totals.orderBy(F.desc("total"), column).take(features.category_slots)
     return tuple(row[column] for row in rows)

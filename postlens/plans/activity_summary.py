@@ -1,8 +1,9 @@
 """Keep a stored summary of every account current, one monthly load at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.dates import ONE_DAY, Period, day_literal
 from postlens.sources.summary_table import SummaryTable
 from postlens.sources.workspace import new_folder
 
@@ -20,6 +21,14 @@ def activity_summary(spark: SparkSession, path: str) -> SummaryTable:
     return SummaryTable(spark, path, schema, measures, snapshot_every=1)
 
 
+def _loaded_after(load: int) -> Column:
+    """Whether a row came after the load numbered YYYYMM; a plain comparison, so scans can prune."""
+    if load < 0:
+        return F.lit(True)
+    next_month = Period.month(*divmod(load, 100)).last + ONE_DAY
+    return F.col("loaded_at") >= day_literal(next_month).cast("timestamp_ntz")
+
+
 def merge_loads(history: DataFrame, path: str) -> DataFrame:
     """Merge the loads that the summary at `path` lacks, oldest first, and return the summary.
 
@@ -31,7 +40,7 @@ def merge_loads(history: DataFrame, path: str) -> DataFrame:
     summary = activity_summary(spark, path)
     load = (F.year("loaded_at") * 100 + F.month("loaded_at")).alias("load")
     changes = (
-        history.where(load > summary.last_batch())
+        history.where(_loaded_after(summary.last_batch()))
         .groupBy("influencer_id", load)
         .agg(
             F.count("*").alias("n_posts"),

@@ -52,7 +52,6 @@ def load_history(
     accepted = replace_table(by_day, accepted_table, ["post_date"])
     quarantined = replace_table(checked.where(~is_accepted).hint("rebalance"), quarantine_table)
 
-    stored = quarantined.unionByName(accepted.withColumn("status", F.lit(ACCEPTED)))
-    return stored.groupBy("status", "post_date").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("influencer_id").alias("n_influencers")
-    )
+    counts = F.count("*").alias("n_rows"), F.count_distinct("influencer_id").alias("n_influencers")
+    accepted_days = accepted.groupBy("post_date").agg(*counts).withColumn("status", F.lit(ACCEPTED))
+    return quarantined.groupBy("status", "post_date").agg(*counts).unionByName(accepted_days)

@@ -1,6 +1,7 @@
 """Grouping the crawled posts by content with k-means."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.models import clusters
@@ -38,9 +39,9 @@ def kmeans_cluster_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_cluster_posts(spark: SparkSession, data_dir: str, cluster: int = 0) -> DataFrame:
     """All posts of one chosen cluster, to read or export."""
-    _, assigned = clusters.cluster_posts(*crawled_posts(spark, data_dir), ["post_id"])
-    posts = read_table(spark, data_dir, "page_posts").select("post_id", "page_id", "message")
-    return cluster_reports.posts_in_cluster(assigned, posts, cluster)
+    columns = ["post_id", "page_id", "message"]
+    _, assigned = clusters.cluster_posts(*crawled_posts(spark, data_dir), columns)
+    return assigned.where(F.col("cluster") == cluster).select(*columns)
 
 
 def kmeans_cluster_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs, run over the files that the tables hold now.
 
-Pass the same `folder` again to take in only the files that have arrived since.
+Pass the same `folder` again to take in only the files that have arrived since, or an `interval`
+such as "5 minutes" to keep running.
 """
 
 from datetime import date
@@ -19,11 +20,12 @@ MODEL_FITTED_BEFORE = date(2018, 7, 1)
 
 
 def stream_recency_frequency(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each account's recency, frequency and next-day label, kept current as posts arrive."""
     history = stream_table(spark, data_dir, "posting_history")
-    return activity.track_recency_frequency(history, folder or new_folder(spark, "recency"))
+    folder = folder or new_folder(spark, "recency")
+    return activity.track_recency_frequency(history, folder, interval=interval)
 
 
 STREAM_RECENCY_FREQUENCY_SQL = """
@@ -35,10 +37,12 @@ STREAM_RECENCY_FREQUENCY_SQL = """
 """
 
 
-def stream_active_days(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_active_days(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
     """A feed with each account's active day exactly once."""
     history = stream_table(spark, data_dir, "posting_history")
-    return activity.feed_active_days(history, folder or new_folder(spark, "active_days"))
+    return activity.feed_active_days(history, folder or new_folder(spark, "active_days"), interval)
 
 
 STREAM_ACTIVE_DAYS_SQL = """
@@ -47,13 +51,14 @@ STREAM_ACTIVE_DAYS_SQL = """
 
 
 def stream_daily_interest_activity(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Posts per day and interest, corrected as late posts come in."""
     return activity.track_daily_interest_activity(
         stream_table(spark, data_dir, "posting_history"),
         read_table(spark, data_dir, "influencers"),
         folder or new_folder(spark, "daily_activity"),
+        interval,
     )
 
 
@@ -67,11 +72,14 @@ STREAM_DAILY_INTEREST_ACTIVITY_SQL = """
 """
 
 
-def stream_term_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_term_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The counts behind vocabulary and term weights, kept current with each post counted once."""
     rule = clustering_rule(read_table(spark, data_dir, "stop_words"))
     arriving = stream_table(spark, data_dir, "page_posts")
-    return posts.track_term_counts(arriving, rule, folder or new_folder(spark, "term_counts"))
+    folder = folder or new_folder(spark, "term_counts")
+    return posts.track_term_counts(arriving, rule, folder, interval)
 
 
 STREAM_TERM_COUNTS_SQL = f"""{WITH_KEPT_POSTS}
@@ -82,7 +90,7 @@ STREAM_TERM_COUNTS_SQL = f"""{WITH_KEPT_POSTS}
 
 
 def stream_cluster_assignment(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The cluster of each arriving post, under a model fitted once on the posts before July."""
     folder = folder or new_folder(spark, "cluster_assignment")
@@ -92,11 +100,11 @@ def stream_cluster_assignment(
 
     model_path = posts.save_once(spark, folder, fit)
     arriving = stream_table(spark, data_dir, "page_posts")
-    return posts.assign_clusters(arriving, model_path, MODEL_FITTED_BEFORE, folder)
+    return posts.assign_clusters(arriving, model_path, MODEL_FITTED_BEFORE, folder, interval)
 
 
 def stream_topic_assignment(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The topic mix of each arriving post, under a model fitted once on the topic corpus."""
     folder = folder or new_folder(spark, "topic_assignment")
@@ -106,14 +114,15 @@ def stream_topic_assignment(
         return model
 
     model_path = posts.save_once(spark, folder, fit)
-    return posts.assign_topics(stream_table(spark, data_dir, "page_posts"), model_path, folder)
+    arriving = stream_table(spark, data_dir, "page_posts")
+    return posts.assign_topics(arriving, model_path, folder, interval)
 
 
 def stream_topic_model_refresh(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The heaviest terms of each topic after every batch that has updated the model."""
     rule = content_rule(read_table(spark, data_dir, "stop_words"))
     arriving = stream_table(spark, data_dir, "topic_corpus")
-    models = topics.refresh_topics(arriving, rule, folder or new_folder(spark, "topic_refresh"))
-    return topics.topic_timeline(models)
+    folder = folder or new_folder(spark, "topic_refresh")
+    return topics.topic_timeline(topics.refresh_topics(arriving, rule, folder, interval=interval))

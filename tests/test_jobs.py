@@ -150,6 +150,11 @@ class TestCommandLine:
         cli.main(["--save", str(tmp_path / "top"), "query", "top_posters", odd.dir])
         assert_matches_sql(spark.read.parquet(str(tmp_path / "top")), audience.TOP_POSTERS_SQL, odd)
 
+    def test_passes_options_to_an_analysis(self, spark, odd, tmp_path):
+        saved = str(tmp_path / "counts")
+        cli.main(["--save", saved, "query", "influencer_post_counts", odd.dir, "--keep-silent"])
+        assert spark.read.parquet(saved).count() == len(odd.rows("influencers"))
+
     def test_runs_a_job_on_files(self, odd, capsys):
         cli.main(["--files", odd.dir, "audience-report", "--active-month", "2018-02"])
         assert "interest_frequency" in capsys.readouterr().out
