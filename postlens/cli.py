@@ -88,6 +88,14 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         for role, table in tables.items():
             sub.add_argument(f"--{role.replace('_', '-')}-table", default=table)
+        if "stop_words" in tables:
+            sub.add_argument(
+                "--built-in-stop-words",
+                action="store_const",
+                const=None,
+                dest="stop_words_table",
+                help="use MLlib's English stop list instead of a table",
+            )
         return sub
 
     _add_queries(commands.add_parser("query", help="Run a ready-made analysis on Parquet tables."))

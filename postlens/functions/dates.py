@@ -37,4 +37,6 @@ class Period:
 
     def contains(self, column: str) -> Column:
         """Whether a date column lies in the period; null for a null date."""
+        if self.first == self.last:
+            return F.col(column) == day_literal(self.first)
         return F.col(column).between(day_literal(self.first), day_literal(self.last))

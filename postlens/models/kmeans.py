@@ -25,8 +25,8 @@ _MIN_SEEDS = 32
 # The draw of seeds first looks at this many posts per seed, and widens by this factor if need be.
 _DRAW_FACTOR = 100
 
-# A fit has settled once an iteration lowers its cost by less than this share.
-_TOLERANCE = 5e-5
+# A fit has settled once its centres move by less than this share of the smallest gap between them.
+_TOLERANCE = 0.02
 
 
 def _vectors(corpus: Corpus, counted: DataFrame, cosine: bool) -> DataFrame:
@@ -47,21 +47,31 @@ def _draw_seeds(corpus: Corpus, n_seeds: int, cosine: bool, seed: int) -> np.nda
     return np.array([row.features.toArray() for row in rows]).reshape(-1, corpus.vectorizer.size)
 
 
+def _squared_gaps(centres: np.ndarray) -> np.ndarray:
+    """The squared distance between every two centres; infinite from a centre to itself."""
+    products = centres @ centres.T
+    gaps = np.add.outer(products.diagonal(), products.diagonal()) - 2 * products
+    np.fill_diagonal(gaps, np.inf)
+    return gaps
+
+
 def _merge_down(clusters: Members, k: int) -> np.ndarray:
     """The means of `k` clusters, largest first, by always making the merge that costs least."""
-    sizes, means = clusters.sizes + 1e-9, clusters.means.copy()
+    sizes, means = np.maximum(clusters.sizes, 1.0), clusters.means.copy()
     while len(means) > k:
-        products = means @ means.T
-        distances = np.add.outer(products.diagonal(), products.diagonal()) - 2 * products
-        costs = distances * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
-        first, second = np.triu_indices(len(means), k=1)
-        cheapest = costs[first, second].argmin()
-        kept, gone = pair = [first[cheapest], second[cheapest]]
+        costs = _squared_gaps(means) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+        kept, gone = pair = sorted(np.unravel_index(costs.argmin(), costs.shape))
         means[kept], sizes[kept] = np.average(means[pair], 0, sizes[pair]), sizes[pair].sum()
         means, sizes = np.delete(means, gone, axis=0), np.delete(sizes, gone)
     return means[np.argsort(-sizes, kind="stable")]
 
 
+def _has_settled(before: np.ndarray, after: np.ndarray, sizes: np.ndarray) -> bool:
+    """Unlike the fall in cost, this tells whether posts still switch when clusters lie close."""
+    squared_move = np.average(((after - before) ** 2).sum(axis=1), weights=sizes)
+    return squared_move <= _TOLERANCE**2 * _squared_gaps(after).min()
+
+
 def fit_centres(
     corpus: Corpus,
     ks: Sequence[int],
@@ -79,6 +89,8 @@ def fit_centres(
         return means / np.linalg.norm(means, axis=1, keepdims=True) if cosine else means
 
     seeds = _draw_seeds(corpus, max(_SEEDS_PER_CLUSTER * max(ks), _MIN_SEEDS), cosine, seed)
+    if len(seeds) == 0:
+        return [seeds for _ in ks]
     vectors = _vectors(corpus, corpus.counted, cosine)
     (small_clusters,) = describe_members(vectors, [seeds])
     fits = {k: place(_merge_down(small_clusters, k)) for k in ks}
@@ -87,8 +99,8 @@ def fit_centres(
     for _ in range(max_iterations - 1):
         described = describe_members(vectors, [fits[k] for k in moving])
         for k, members in zip(moving.copy(), described, strict=True):
-            cost_before, fits[k] = members.cost(fits[k]), place(members.means)
-            if members.cost(fits[k]) >= (1 - _TOLERANCE) * cost_before:
+            before, fits[k] = fits[k], place(members.means)
+            if _has_settled(before, fits[k], members.sizes):
                 moving.remove(k)
         if not moving:
             break

@@ -1,6 +1,7 @@
 """Labels and features for predicting who posts on the day after a cutoff.
 
-Features see only posts dated up to the cutoff; the label sees only the day after it.
+Features see only posts dated up to the cutoff; the label sees only the day after it or, where a
+function takes `horizon_days`, that many days after it.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.functions.arrays import first_element, list_length
-from postlens.functions.dates import ONE_DAY, day_literal
+from postlens.functions.dates import ONE_DAY, Period, day_literal
 from postlens.functions.draws import uniform_draw
 from postlens.operators.joins import with_total
 
@@ -22,10 +23,16 @@ def _dated_until(day: date) -> Column:
     return F.col("post_date") <= day_literal(day)
 
 
-def with_label(influencers: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
-    """Add `label` to every profile: 1 with a post on the day after the cutoff, else 0."""
+def _label_days(cutoff: date, horizon_days: int) -> Period:
+    return Period(cutoff + ONE_DAY, cutoff + horizon_days * ONE_DAY)
+
+
+def with_label(
+    influencers: DataFrame, history: DataFrame, cutoff: date, horizon_days: int = 1
+) -> DataFrame:
+    """Add `label` to every profile: 1 with a post in the days after the cutoff, else 0."""
     posters = (
-        history.where(F.col("post_date") == day_literal(cutoff + ONE_DAY))
+        history.where(_label_days(cutoff, horizon_days).contains("post_date"))
         .groupBy("influencer_id")
         .agg(F.lit(1).alias("label"))
     )
@@ -50,21 +57,21 @@ def profile_features(influencers: DataFrame) -> DataFrame:
     )
 
 
-def _activity_at(cutoff: date) -> list[Column]:
+def _activity_at(cutoff: date, horizon_days: int = 1) -> list[Column]:
     """Aggregates over an account's posts. Each can be combined across batches by sum or max."""
     known = _dated_until(cutoff)
-    is_next_day = F.col("post_date") == day_literal(cutoff + ONE_DAY)
+    is_predicted = _label_days(cutoff, horizon_days).contains("post_date")
     return [
         F.count_if(known).alias("number_of_posts"),
         F.max(F.when(known, F.col("post_date"))).alias("last_post"),
-        F.max(is_next_day.cast("int")).alias("label"),
+        F.max(is_predicted.cast("int")).alias("label"),
     ]
 
 
-def account_activity(history: DataFrame, cutoff: date) -> DataFrame:
-    """`number_of_posts`, `last_post` and `label` of each account seen by the day after `cutoff`."""
-    relevant = history.where(_dated_until(cutoff + ONE_DAY))
-    return relevant.groupBy("influencer_id").agg(*_activity_at(cutoff))
+def account_activity(history: DataFrame, cutoff: date, horizon_days: int = 1) -> DataFrame:
+    """`number_of_posts`, `last_post` and `label` of each account seen by the last label day."""
+    relevant = history.where(_dated_until(_label_days(cutoff, horizon_days).last))
+    return relevant.groupBy("influencer_id").agg(*_activity_at(cutoff, horizon_days))
 
 
 def having_posted(activity: DataFrame) -> DataFrame:
@@ -104,13 +111,18 @@ def feature_snapshots(
 
 
 def feature_table(
-    influencers: DataFrame, history: DataFrame, cutoff: date, keep_silent: bool = False
+    influencers: DataFrame,
+    history: DataFrame,
+    cutoff: date,
+    keep_silent: bool = False,
+    horizon_days: int = 1,
 ) -> DataFrame:
     """Profile features, history features and label of the influencers who had posted by then.
 
     With `keep_silent` the others stay too, with 0 posts and a null `time_from_last_post`.
     """
-    profiles, accounts = profile_features(influencers), account_activity(history, cutoff)
+    profiles = profile_features(influencers)
+    accounts = account_activity(history, cutoff, horizon_days)
     if keep_silent:
         examples = profiles.join(accounts, "influencer_id", "left")
         examples = examples.fillna({"number_of_posts": 0, "label": 0})

@@ -21,7 +21,13 @@ from postlens.plans.experiments import count_split, predict_held_out
 from postlens.session import map_concurrently
 from postlens.sources import schemas
 from postlens.sources.catalog import InputSummary, read_named, report_input
-from postlens.sources.workspace import deliver, local_frame, materialize, output_path
+from postlens.sources.workspace import (
+    deliver,
+    local_frame,
+    materialize,
+    output_path,
+    require_unused,
+)
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +58,7 @@ def run_next_day_prediction(
     `tuned` is that model with cross-validated depth and size. All share one pass over the history
     and one split. Held-out predictions, the tuned model and its rules go to `output_dir`.
     """
+    require_unused(spark, output_dir)
     influencers = read_named(spark, influencers_table, schemas.INFLUENCERS)
     history = read_named(spark, history_table, schemas.DATED_POSTS)
     inputs = [report_input(spark, table) for table in (influencers_table, history_table)]

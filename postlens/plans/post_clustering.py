@@ -14,7 +14,7 @@ from postlens.operators.posts import MessageCounts, report_null_messages
 from postlens.sources import schemas
 from postlens.sources.catalog import InputSummary, read_named, replace_table, report_input
 from postlens.sources.files import spread
-from postlens.sources.stop_words import clustering_rule
+from postlens.sources.stop_words import clustering_rule, read_stop_words
 from postlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def run_post_clustering(
     spark: SparkSession,
     posts_table: str,
     pages_table: str,
-    stop_words_table: str,
+    stop_words_table: str | None,
     output_table: str,
     clusters: Sequence[int] | None = None,
     language: str = defaults.LANGUAGE,
@@ -63,7 +63,7 @@ def run_post_clustering(
     """
     posts = read_named(spark, posts_table, schemas.POST_MESSAGES)
     pages = read_named(spark, pages_table, schemas.PAGE_LANGUAGES)
-    rule = clustering_rule(read_named(spark, stop_words_table, schemas.STOP_WORDS))
+    rule = clustering_rule(read_stop_words(spark, stop_words_table))
     inputs = [report_input(spark, table) for table in (posts_table, pages_table)]
     messages = report_null_messages(posts, posts_table)
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from postlens import defaults
 from postlens.models.topics import model_topics
 from postlens.plans.post_clustering import run_post_clustering
-from postlens.sources import schemas
-from postlens.sources.catalog import is_finished, mark_finished, read_named, replace_table
-from postlens.sources.stop_words import topic_rule
+from postlens.sources.catalog import is_finished, mark_finished, replace_table
+from postlens.sources.stop_words import read_stop_words, topic_rule
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +20,7 @@ def run_posts_to_topics(
     spark: SparkSession,
     posts_table: str,
     pages_table: str,
-    stop_words_table: str,
+    stop_words_table: str | None,
     handoff_table: str,
     run_id: str,
     partitions: int = defaults.HANDOFF_PARTITIONS,
@@ -52,7 +51,7 @@ def run_posts_to_topics(
         for table in tables:
             mark_finished(spark, table, run_id)
 
-    rule = topic_rule(read_named(spark, stop_words_table, schemas.STOP_WORDS))
+    rule = topic_rule(read_stop_words(spark, stop_words_table))
     _, inferred = model_topics(spark.table(handoff_table), rule, _POST_COLUMNS)
     topics = inferred.select(
         *_POST_COLUMNS,

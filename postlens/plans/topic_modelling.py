@@ -15,8 +15,8 @@ from postlens.operators.words import count_words
 from postlens.sources import schemas
 from postlens.sources.catalog import read_named
 from postlens.sources.files import spread
-from postlens.sources.stop_words import topic_rule
-from postlens.sources.workspace import deliver, materialize
+from postlens.sources.stop_words import read_stop_words, topic_rule
+from postlens.sources.workspace import deliver, materialize, require_unused
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class TopicStudy:
 def run_topic_model(
     spark: SparkSession,
     posts_table: str,
-    stop_words_table: str,
+    stop_words_table: str | None,
     order_by_topic: int = 0,
     n_topics: int = defaults.TOPICS,
     vocabulary_size: int = defaults.VOCABULARY_SIZE,
@@ -47,8 +47,9 @@ def run_topic_model(
     """
     if not 0 <= order_by_topic < n_topics:
         raise ValueError(f"There is no topic {order_by_topic} among {n_topics} topics.")
+    require_unused(spark, output_dir)
     posts = read_named(spark, posts_table, schemas.PAGE_MESSAGES)
-    rule = topic_rule(read_named(spark, stop_words_table, schemas.STOP_WORDS))
+    rule = topic_rule(read_stop_words(spark, stop_words_table))
     messages = report_null_messages(posts, posts_table)
     if "entry_id" not in posts.columns:
         posts = materialize(posts.withColumn("entry_id", F.monotonically_increasing_id()), "posts")

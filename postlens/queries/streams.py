@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.models.clusters import PostClusterer
+from postlens.models.saved import save_once
 from postlens.models.topics import TopicModel, model_topics
 from postlens.queries._shared import WITH_KEPT_POSTS, crawled_posts, topic_corpus
 from postlens.sources.files import read_table, stream_table
@@ -98,7 +99,7 @@ def stream_cluster_assignment(
     def fit() -> PostClusterer:
         return posts.fit_cluster_model(*crawled_posts(spark, data_dir), MODEL_FITTED_BEFORE)
 
-    model_path = posts.save_once(spark, folder, fit)
+    model_path = save_once(spark, folder, fit)
     arriving = stream_table(spark, data_dir, "page_posts")
     return posts.assign_clusters(arriving, model_path, MODEL_FITTED_BEFORE, folder, interval)
 
@@ -113,7 +114,7 @@ def stream_topic_assignment(
         model, _ = model_topics(*topic_corpus(spark, data_dir, content_rule), columns=())
         return model
 
-    model_path = posts.save_once(spark, folder, fit)
+    model_path = save_once(spark, folder, fit)
     arriving = stream_table(spark, data_dir, "page_posts")
     return posts.assign_topics(arriving, model_path, folder, interval)
 

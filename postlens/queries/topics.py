@@ -1,4 +1,8 @@
-"""Finding the themes of the corpus with topic models."""
+"""Finding the themes of the corpus with topic models.
+
+A fit samples posts by their place in the files, so another layout can give other topics. Analyses
+that get the same `model_dir` share one model: the first fits and saves it, the others load it.
+"""
 
 from functools import partial
 
@@ -8,7 +12,9 @@ from pyspark.sql import functions as F
 from postlens import defaults
 from postlens.functions.text import strip_punctuation
 from postlens.models.evaluation import coherences
+from postlens.models.saved import save_once
 from postlens.models.topics import (
+    TopicModel,
     fit_topics,
     model_topics,
     sweep_topic_models,
@@ -29,47 +35,69 @@ SWEPT_TOPIC_COUNTS = (5, 7, 10)
 SWEPT_VOCABULARY_LIMITS = (1000, 262_144)
 
 
+def _standard_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None
+) -> tuple[TopicModel, DataFrame]:
+    posts, rule = topic_corpus(spark, data_dir)
+    if model_dir is None:
+        return model_topics(posts, rule)
+    path = save_once(spark, model_dir, lambda: model_topics(posts, rule)[0])
+    model = TopicModel.load(spark, path)
+    return model, model.assign(posts.select("entry_id", "page_id", "message")).drop("message")
+
+
 def _delivered_probabilities(
-    spark: SparkSession, data_dir: str, output_dir: str | None
+    spark: SparkSession, data_dir: str, output_dir: str | None, model_dir: str | None
 ) -> DataFrame:
-    return deliver(post_topic_distributions(spark, data_dir), "topic_probabilities", output_dir)
+    _, inferred = _standard_model(spark, data_dir, model_dir)
+    return deliver(inferred, "topic_probabilities", output_dir)
 
 
-def topic_terms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def topic_terms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Each topic's ten heaviest terms; delivers the probabilities of all terms as the model."""
-    model, _ = model_topics(*topic_corpus(spark, data_dir))
+    model, _ = _standard_model(spark, data_dir, model_dir)
     all_terms = deliver(model.term_table(spark), "topic_model", output_dir)
     return all_terms.where(F.col("position") <= defaults.TOP_TERMS)
 
 
-def post_topic_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_topic_distributions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Every post's mix of topics and its likeliest topic."""
-    _, inferred = model_topics(*topic_corpus(spark, data_dir))
+    _, inferred = _standard_model(spark, data_dir, model_dir)
     return inferred
 
 
 def dominant_topic_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The posts and pages that each topic dominates; delivers every post's probabilities."""
-    inferred = _delivered_probabilities(spark, data_dir, output_dir)
+    inferred = _delivered_probabilities(spark, data_dir, output_dir, model_dir)
     return topic_reports.topic_sizes(inferred, defaults.TOPICS)
 
 
 def posts_ranked_by_topic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    topic: int = 0,
 ) -> DataFrame:
     """All posts, numbered by how probable one chosen topic is in them."""
-    inferred = _delivered_probabilities(spark, data_dir, output_dir)
+    inferred = _delivered_probabilities(spark, data_dir, output_dir, model_dir)
     ranked = topic_reports.rank_by_topic(inferred.select("entry_id", "topic_distribution"), topic)
     cleaned = strip_punctuation("message").alias("message")
     corpus = read_table(spark, data_dir, "topic_corpus").select("entry_id", "page_id", cleaned)
     return corpus.join(ranked, "entry_id")
 
 
-def page_topic_mix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def page_topic_mix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """What each page writes about, on average; delivers every post's probabilities."""
-    inferred = _delivered_probabilities(spark, data_dir, output_dir)
+    inferred = _delivered_probabilities(spark, data_dir, output_dir, model_dir)
     return topic_reports.page_mix(inferred, defaults.TOPICS)
 
 

@@ -1,10 +1,14 @@
 """The stop lists, and the term rules that the text jobs build from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.functions.text import TermRule
+from postlens.sources.catalog import read_named
+from postlens.sources.schemas import STOP_WORDS, ddl
+from postlens.sources.workspace import local_frame
 
 STANDARD_LIST = "standard"
 EXTRA_LIST = "extra"
@@ -13,6 +17,14 @@ EXTRA_LIST = "extra"
 MAX_STOP_WORDS = 100_000
 
 
+def read_stop_words(spark: SparkSession, table: str | None) -> DataFrame:
+    """The stop lists of a catalog table; without one, MLlib's English list as the standard list."""
+    if table is not None:
+        return read_named(spark, table, STOP_WORDS)
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    return local_frame(spark, [(word, STANDARD_LIST) for word in english], ddl(STOP_WORDS))
+
+
 def load_stop_words(
     stop_words: DataFrame, list_name: str | None = None, max_words: int = MAX_STOP_WORDS
 ) -> tuple[str, ...]:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from postlens.sources.paths import find_paths
+
 log = logging.getLogger(__name__)
 
 
@@ -61,6 +63,12 @@ def pin_layout(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def require_unused(spark: SparkSession, output_dir: str | None) -> None:
+    """Refuse an output folder that holds results, before a long job finds out at its end."""
+    if output_dir and find_paths(spark, f"{output_dir}/*"):
+        raise FileExistsError(f"{output_dir} is not empty; give each run its own output folder.")
+
+
 def output_path(spark: SparkSession, name: str, output_dir: str | None) -> str:
     """Where the named result goes: into `output_dir`, or else into the shared folder."""
     path = f"{output_dir}/{name}" if output_dir else new_folder(spark, name)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.clustering import KMeans
 
 from postlens.functions.text import TermRule
+from postlens.models.centres import describe_members, with_nearest_centre
 from postlens.models.clusters import PostClusterer, cluster_posts
 from postlens.models.kmeans import fit_centres
 from postlens.models.vectorizer import Corpus, Vectorizer
@@ -109,6 +110,17 @@ def test_any_seed_tells_the_languages_apart_as_tightly_as_mllib(spark, small, se
     assert {mode(languages) for languages in members} == {"cs", "de", "en", "es", "ru"}
 
 
+def test_fit_settles_even_on_text_without_any_structure(spark):
+    words = np.random.default_rng(0).integers(0, 50_000, (60_000, 40))
+    posts = local_frame(spark, [(" ".join(map(str, row)),) for row in words], "message string")
+    corpus = Corpus.of(posts, Vectorizer(TermRule()))
+    (centres,) = fit_centres(corpus, [5])
+    (members,) = describe_members(corpus.vectors, [centres])
+    assigned = with_nearest_centre(corpus.vectors, centres).withColumnRenamed("cluster", "first")
+    switching = with_nearest_centre(assigned, members.means).where("cluster != first")
+    assert switching.count() < 0.03 * len(words)
+
+
 def clusters_of(spark, tables):
     rows = clustering.kmeans_post_clusters(spark, tables.dir).collect()
     return np.array([row.cluster for row in in_post_order(rows, posts_and_vectors(tables)[0])])

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.ml.feature import StopWordsRemover
 
 from postlens import cli
 from postlens.functions.dates import Period
@@ -109,6 +110,12 @@ def test_clustering_saves_the_clusters_that_the_caller_names(spark, odd, db, cra
     assert_saved_are_the_handed_off(spark, rows, f"{db}.chosen", odd)
 
 
+def test_topic_job_refuses_a_used_output_folder_before_reading_anything(spark, tmp_path):
+    (tmp_path / "topic_probabilities").mkdir()
+    with pytest.raises(FileExistsError, match="not empty"):
+        run_topic_model(spark, "no_such_table", None, output_dir=str(tmp_path))
+
+
 def test_chain_resumes_only_from_a_finished_first_stage(spark, odd, db, crawl):
     def run(run_id):
         return posts_to_topics.run_posts_to_topics(spark, *crawl, f"{db}.english", run_id, 2)
@@ -155,6 +162,14 @@ class TestCommandLine:
         cli.main(["--save", saved, "query", "influencer_post_counts", odd.dir, "--keep-silent"])
         assert spark.read.parquet(saved).count() == len(odd.rows("influencers"))
 
+    def test_built_in_stop_words_replace_the_table(self, spark, odd, tmp_path):
+        saved = str(tmp_path / "topics")
+        job = ["model-topics", "--built-in-stop-words", "--vocabulary-size", "10"]
+        cli.main(["--files", odd.dir, "--save", saved, *job])
+        stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+        terms = [t for t in brute_force.vocabulary(brute_force.corpus_posts(odd)) if t not in stop]
+        assert set(spark.read.parquet(saved).first().top_terms) == set(terms[:10])
+
     def test_runs_a_job_on_files(self, odd, capsys):
         cli.main(["--files", odd.dir, "audience-report", "--active-month", "2018-02"])
         assert "interest_frequency" in capsys.readouterr().out

@@ -166,6 +166,18 @@ def test_features_at_any_cutoff_ignore_later_posts(spark, odd):
     assert_same_rows(table.select("influencer_id", *brute_force.Example._fields), expected)
 
 
+def test_a_longer_horizon_changes_the_label_and_no_feature(spark, odd):
+    cutoff, accounts = date(2018, 7, 19), read_accounts(spark, odd.dir)
+    by_day = [brute_force.everyone(odd, date(2018, 7, day)) for day in (19, 20, 21)]
+    labels = {key: max(day[key].label for day in by_day) for key in by_day[0]}
+    labelled = features.with_label(*accounts, cutoff, horizon_days=3)
+    assert_same_rows(labelled.select("influencer_id", "label"), labels.items())
+
+    table = features.feature_table(*accounts, cutoff, keep_silent=True, horizon_days=3)
+    expected = [(key, *row._replace(label=labels[key])) for key, row in by_day[0].items()]
+    assert_same_rows(table.select("influencer_id", *brute_force.Example._fields), expected)
+
+
 def test_period_lists_its_months_across_a_year_end():
     months = Period(date(2019, 12, 31), date(2020, 2, 1)).months()
     assert months == [Period.month(2019, 12), Period.month(2020, 1), Period.month(2020, 2)]

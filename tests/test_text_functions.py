@@ -10,7 +10,7 @@ from postlens.functions import text
 from postlens.operators.posts import MessageCounts, report_null_messages
 from postlens.queries.text import drop_short_posts, tokenize_posts
 from postlens.sources.files import read_table
-from postlens.sources.stop_words import load_stop_words
+from postlens.sources.stop_words import STANDARD_LIST, load_stop_words, read_stop_words
 from postlens.sources.workspace import local_frame
 from tests import brute_force
 from tests.tables import ODD_MESSAGES
@@ -69,6 +69,11 @@ def test_dropped_null_messages_are_logged(spark, odd, caplog, query):
     assert f"Dropping {n_null} of {len(odd.rows('page_posts'))} rows" in caplog.text
 
 
+def test_built_in_stop_list_is_the_standard_one(spark, small):
+    built_in = load_stop_words(read_stop_words(spark, None), STANDARD_LIST)
+    assert set(built_in) == brute_force.stop_words(small, "standard")
+
+
 def test_oversized_stop_list_is_refused(spark, odd):
     with pytest.raises(ValueError, match="at most 3 words"):
         load_stop_words(read_table(spark, odd.dir, "stop_words"), max_words=3)
