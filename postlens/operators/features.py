@@ -74,6 +74,23 @@ def account_activity(history: DataFrame, cutoff: date, horizon_days: int = 1) ->
     return relevant.groupBy("influencer_id").agg(*_activity_at(cutoff, horizon_days))
 
 
+def active_days(history: DataFrame) -> DataFrame:
+    """Each account's different non-null `post_date` values, each with the start of its `month`.
+
+    An account's month is gathered as the bits of one integer. That makes several times fewer
+    groups to hash and shuffle than there are active days.
+    """
+    days = F.bit_or(F.expr("shiftleft(1, dayofmonth(post_date) - 1)"))
+    return (
+        history.where(F.isnotnull("post_date"))
+        .groupBy("influencer_id", F.trunc("post_date", "month").alias("month"))
+        .agg(days.alias("days"))
+        .withColumn("day", F.explode(F.lit(list(range(31)))))
+        .where(F.bit_get("days", "day") == 1)
+        .select("influencer_id", F.date_add("month", F.col("day")).alias("post_date"), "month")
+    )
+
+
 def having_posted(activity: DataFrame) -> DataFrame:
     """The accounts that had posted by the cutoff."""
     return activity.where(F.col("number_of_posts") > 0)

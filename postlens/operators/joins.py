@@ -11,6 +11,9 @@ ROWS_PER_TASK = 2_000_000
 # Any key beyond the most frequent ones holds under 1/10,000 of the rows and is joined unsplit.
 _MAX_SPLIT_KEYS = 10_000
 
+# Key sizes are estimated from this many rows in each task's worth, which is good to about 10%.
+_PROBES_PER_TASK = 100
+
 
 def with_total(rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
     """Put an aggregate of all rows on every row, without moving them into one task."""
@@ -31,10 +34,13 @@ def lookup_join(
     table is measured first, so it should be cheap to read twice. If it is small it is broadcast.
     Otherwise both sides are shuffled, with every hot key salted in proportion to its row count.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    n_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    size, has_null_key = lookup.agg(n_bytes, F.bool_or(F.isnull(key))).first()
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
-    same_key = F.col(key).eqNullSafe(F.col("_lookup_key"))
-    if size <= max_broadcast_bytes:
+    # Null-safe equality becomes a compound join key, which is slower to hash and to sort.
+    own, other = F.col(key), F.col("_lookup_key")
+    same_key = own.eqNullSafe(other) if has_null_key else own == other
+    if (size or 0) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), same_key, how).drop("_lookup_key")
 
     hot_keys = F.broadcast(_hot_keys(rows, key, rows_per_task))
@@ -56,10 +62,16 @@ def lookup_join(
 
 
 def _hot_keys(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    """The keys too large for one task. Stored, so that both sides of the join see the same."""
+    """The keys too large for one task. Stored, so that both sides of the join see the same.
+
+    Their sizes are estimated, which decides only how rows are dealt out, never what is joined.
+    """
+    share = min(_PROBES_PER_TASK / rows_per_task, 1.0)
     hottest = (
-        rows.groupBy(F.col(key).alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_salts"))
+        rows.select(F.col(key).alias("_hot_key"))
+        .sample(share, seed=0)
+        .groupBy("_hot_key")
+        .agg(F.ceil(F.count("*") / share / rows_per_task).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MAX_SPLIT_KEYS)

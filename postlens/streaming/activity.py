@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.functions.dates import day_literal
-from postlens.operators.features import account_activity, having_posted, with_recency
+from postlens.operators.features import account_activity, active_days, having_posted, with_recency
 from postlens.operators.segments import daily_activity
 from postlens.sources.paths import find_paths
 from postlens.sources.schemas import DATED_POSTS, ddl
@@ -17,8 +17,6 @@ from postlens.sources.summary_table import SummaryTable
 from postlens.sources.workspace import local_frame
 from postlens.streaming.runner import merge_into_table, result_path, run_stream
 
-_ACTIVE_DAY = list(DATED_POSTS)
-
 
 def track_recency_frequency(
     history: DataFrame, folder: str, cutoff: date = defaults.CUTOFF, interval: str | None = None
@@ -52,10 +50,10 @@ def _read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def _days_not_in_feed(batch: DataFrame, path: str) -> DataFrame:
     """Reads only the months that the batch touches, and for a small batch shuffles none of them."""
-    days = batch.distinct()
+    days = active_days(batch)
     if not find_paths(batch.sparkSession, path):
         return days
-    months = [row.month for row in batch.select("month").distinct().collect()]
+    months = [row[0] for row in batch.select(F.trunc("post_date", "month")).distinct().collect()]
     feed = _read_feed(batch.sparkSession, path).where(F.col("month").isin(months))
     seen = feed.join(days, days.columns, "left_semi")
     return days.join(seen, days.columns, "left_anti")
@@ -75,10 +73,9 @@ def feed_active_days(history: DataFrame, folder: str, interval: str | None = Non
         arrival = f"{path}/arrival={number:012d}-{uuid.uuid4().hex}"
         _days_not_in_feed(batch, path).write.partitionBy("month").parquet(arrival)
 
-    dated = history.where(F.isnotnull("post_date"))
-    days = dated.select(*_ACTIVE_DAY, F.trunc("post_date", "month").alias("month"))
-    run_stream(days.sparkSession, days.writeStream.foreachBatch(append_new_days), folder, interval)
-    return _read_feed(days.sparkSession, path).select(*_ACTIVE_DAY)
+    spark, posts = history.sparkSession, history.select(*DATED_POSTS)
+    run_stream(spark, posts.writeStream.foreachBatch(append_new_days), folder, interval)
+    return _read_feed(spark, path).select(*DATED_POSTS)
 
 
 def track_daily_interest_activity(
