@@ -5,6 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.sources.paths import is_file
 from postlens.sources.schemas import DATA_TABLES, TABLES, Schema, conform, ddl
 
+# A backlog is taken in batches of this size, so that a stop does not undo all the work on it.
+BYTES_PER_BATCH = 500 * 2**30
+
+# By default a stream silently skips a file that is dated over a week before the newest one.
+_ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the named table lies."""
@@ -28,12 +34,21 @@ def read_data_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Read the Parquet file or the growing folder at `path` as a stream with a declared schema."""
-    reader = spark.readStream.schema(ddl(schema))
+    """Read the Parquet file or the growing folder at `path` as a stream with a declared schema.
+
+    A batch takes up to `files_per_batch` files if that is given, else up to `bytes_per_batch`.
+    """
+    reader = spark.readStream.schema(ddl(schema)).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if is_file(spark, path):
         # A stream takes no single file, but it does take a glob that matches only that file.
         folder, slash, name = path.rpartition("/")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from postlens.sources.paths import find_paths
 from postlens.sources.summary_table import SummaryTable
 
 # Rows may repeat any time later, so state is never evicted and has to live on disk, not the heap.
@@ -30,12 +31,16 @@ def result_path(folder: str) -> str:
     return f"{folder}/result"
 
 
+def _checkpoint_path(folder: str) -> str:
+    return f"{folder}/checkpoint"
+
+
 def run_stream(
     spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
 ) -> None:
     """Start a stream from its checkpoint in `folder` and wait until it ends."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    writer = writer.option("checkpointLocation", _checkpoint_path(folder)).trigger(**trigger)
     # A query copies the session's settings when it starts; the caller's own choices win.
     unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
     try:
@@ -70,6 +75,9 @@ def merge_into_table(
     The table holds the running totals, so they need no streaming state and no watermark: a row
     counts however late it is.
     """
+    if table.last_batch() >= 0 and not find_paths(stream.sparkSession, _checkpoint_path(folder)):
+        # Batches would be numbered from 0 again, and new rows be taken for replayed ones.
+        raise FileNotFoundError(f"{folder} has a result but no checkpoint; start in a new folder.")
 
     def merge(batch: DataFrame, number: int) -> None:
         if number > table.last_batch():

@@ -86,7 +86,8 @@ def _next_model(
     """The model after a batch of posts, as rows of the versions table."""
     version = versions.last_batch() + 1
     retained = (F.col("expected_count") * settings.retention).alias("expected_count")
-    faded = versions.read().where(F.col("version") == version - 1).select("topic", "term", retained)
+    previous = versions.read().where(F.col("version") == version - 1)
+    faded = previous.where(rule.is_term(F.col("term"))).select("topic", "term", retained)
     vocabulary = _next_vocabulary(term_counts(posts, rule), faded, settings.vocabulary_size)
     slots = {term: slot for slot, term in enumerate(vocabulary)}
     past = np.zeros((settings.n_topics, len(vocabulary)))

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, batch sizes and restarts."""
 
+import os
 import random
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +18,7 @@ from postlens.sources.files import read_table, stream_files
 from postlens.sources.schemas import TABLES, TOPIC_CORPUS
 from postlens.sources.summary_table import SummaryTable
 from postlens.streaming import posts as post_streams
+from postlens.streaming.activity import track_recency_frequency
 from postlens.streaming.topics import RefreshSettings, refresh_topics, topic_timeline
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -72,6 +75,33 @@ def test_feed_ignores_the_files_that_a_killed_write_left_pending(spark, odd, tmp
     assert_matches_sql(result, streams.STREAM_ACTIVE_DAYS_SQL, odd)
 
 
+def test_a_file_counts_however_long_before_its_arrival_it_was_written(spark, odd, tmp_path):
+    data_dir, folder = tmp_path / "data", str(tmp_path / "job")
+    files = arrivals(odd, "posting_history", data_dir, n_files=2)
+    next(files)
+    streams.stream_recency_frequency(spark, str(data_dir), folder)
+    late_file = data_dir / "posting_history.parquet" / f"{next(files)}.parquet"
+    os.utime(late_file, (10**9, 10**9))
+    result = streams.stream_recency_frequency(spark, str(data_dir), folder)
+    assert_matches_sql(result, streams.STREAM_RECENCY_FREQUENCY_SQL, odd)
+
+
+def test_a_table_without_its_checkpoint_is_refused(spark, odd, tmp_path):
+    streams.stream_recency_frequency(spark, odd.dir, str(tmp_path / "job"))
+    shutil.copytree(tmp_path / "job" / "result", tmp_path / "restored" / "result")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        streams.stream_recency_frequency(spark, odd.dir, str(tmp_path / "restored"))
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd, tmp_path):
+    list(arrivals(odd, "posting_history", tmp_path))
+    path = str(tmp_path / "posting_history.parquet")
+    history = stream_files(spark, path, TABLES["posting_history"], bytes_per_batch=1)
+    result = track_recency_frequency(history, str(tmp_path / "job"))
+    assert len(list((tmp_path / "job" / "result").iterdir())) == 3
+    assert_matches_sql(result, streams.STREAM_RECENCY_FREQUENCY_SQL, odd)
+
+
 def test_failure_right_after_a_merge_keeps_the_seen_posts(spark, odd, tmp_path):
     data_dir, folder = tmp_path / "data", str(tmp_path / "job")
     files = arrivals(odd, "page_posts", data_dir, n_files=2)
@@ -156,6 +186,15 @@ def test_topics_follow_a_new_theme_and_keep_the_lasting_one(spark, tmp_path):
         assert weight == pytest.approx(1)
 
 
+def test_a_new_stop_word_leaves_the_refreshed_model(spark, tmp_path):
+    for number, rule in enumerate([TermRule(), TermRule(("goal",))]):
+        write_rows(tmp_path / "posts" / f"{number}.parquet", "topic_corpus", [(1, 1, "goal team")])
+        arriving = stream_files(spark, str(tmp_path / "posts"), TOPIC_CORPUS)
+        settings = RefreshSettings(n_topics=1, first_passes=1, later_passes=1)
+        models = refresh_topics(arriving, rule, str(tmp_path / "job"), settings)
+    assert_same_rows(models.select("version", "term"), [(0, "goal"), (0, "team"), (1, "team")])
+
+
 @pytest.mark.parametrize(("inputs", "n_rows"), [("odd", 70), ("empty", 0)])
 def test_topic_refresh_takes_any_text(spark, request, inputs, n_rows):
     tables = request.getfixturevalue(inputs)
