@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -73,12 +74,11 @@ class TopicModel:
     def heaviest_terms(self, limit: int | None) -> list[list[WeightedTerm]]:
         """Per topic, its `limit` likeliest terms or all of them; ties in code point order."""
         vocabulary = self.vectorizer.vocabulary
-        if not vocabulary:
-            return [[] for _ in range(self.n_topics)]
         topics = []
-        for row in sorted(self.lda.describeTopics(limit or len(vocabulary)).collect()):
-            terms = [vocabulary[index] for index in row.termIndices]
-            entries = map(WeightedTerm, row.termIndices, terms, row.termWeights)
+        for counts in self.lda.topicsMatrix().toArray().T:
+            weights = (counts / counts.sum())[: len(vocabulary)]
+            indices = np.argsort(-weights, kind="stable")[:limit].tolist()
+            entries = [WeightedTerm(i, vocabulary[i], float(weights[i])) for i in indices]
             topics.append(sorted(entries, key=lambda entry: (-entry.weight, entry.term)))
         return topics
 

@@ -4,7 +4,7 @@ Most measures start from the histogram of counts. It stays small however popular
 d different counts take at least d(d+1)/2 posts, so a trillion posts give under 1.5 million rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -63,8 +63,9 @@ def entropy(mentions: DataFrame) -> DataFrame:
 
 def entropy_measure(bins: pd.DataFrame) -> dict:
     """The default group measure: the entropy of a histogram."""
-    shares = bins["frequency"] / bins["frequency"].sum()
-    return {"entropy": float((shares * np.log(1 / shares)).sum())}
+    frequencies = bins["frequency"].to_numpy()
+    shares = frequencies / frequencies.sum()
+    return {"entropy": float(shares @ np.log(1 / shares))}
 
 
 def with_group_measure(
@@ -77,13 +78,22 @@ def with_group_measure(
     is to say about the group's counts, and fits in memory when the members would not.
     """
 
-    def measure_group(bins: pd.DataFrame) -> pd.DataFrame:
-        values = measure(bins.sort_values("n_posts", ignore_index=True))
-        return pd.DataFrame([{"interest": bins["interest"].iloc[0], **values}])
+    def measure_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values = [measure(pd.DataFrame(group)) for group in batch.to_dict("records")]
+            yield pd.DataFrame(values, dtype=object).assign(interest=batch["interest"])
 
     mentions = materialize(mentions, "mentions")
-    groups = histogram(mentions).groupBy("interest")
-    measures = groups.applyInPandas(measure_group, f"interest string, {schema}")
+    bins = F.sort_array(F.collect_list(F.struct("n_posts", "frequency"))).alias("bins")
+    # Histograms are tiny but slow to measure, so their tasks are not left to be sized by bytes.
+    groups = (
+        histogram(mentions)
+        .repartition(mentions.sparkSession.sparkContext.defaultParallelism, "interest")
+        .groupBy("interest")
+        .agg(bins)
+        .select("interest", "bins.n_posts", "bins.frequency")
+    )
+    measures = groups.mapInPandas(measure_groups, f"interest string, {schema}")
     return lookup_join(mentions, materialize(measures, "measures"), "interest")
 
 

@@ -3,9 +3,8 @@
 import re
 from pathlib import Path
 
-import pytest
-
-from postlens.queries import all_queries
+from postlens.queries import Query, all_queries
+from postlens.session import map_concurrently
 
 CATALOGUE = (Path(__file__).parents[1] / "docs" / "analyses.md").read_text()
 COLUMNS = {
@@ -18,8 +17,12 @@ def test_lists_all_analyses_in_their_order():
     assert list(COLUMNS) == list(all_queries())
 
 
-@pytest.mark.parametrize("name", COLUMNS)
-def test_analysis_has_its_documented_columns(spark, empty, name):
-    result = all_queries()[name](spark, empty.dir)
-    result.collect()
-    assert ", ".join(f"{column} {kind}" for column, kind in result.dtypes) == COLUMNS[name]
+def test_analyses_have_their_documented_columns(spark, empty):
+    def columns_of(query: Query) -> str:
+        result = query(spark, empty.dir)
+        result.collect()
+        return ", ".join(f"{column} {kind}" for column, kind in result.dtypes)
+
+    queries = all_queries()
+    found = map_concurrently(spark, columns_of, queries.values(), max_workers=4)
+    assert dict(zip(queries, found, strict=True)) == COLUMNS

@@ -13,10 +13,10 @@ from postlens.models import classifiers, trees, tuning
 from postlens.models.classifiers import Classifier
 from postlens.models.coefficients import logistic_coefficients
 from postlens.models.training import HISTORY_FEATURES, RHYTHM_FEATURES, FeatureSet, TrainingSet
-from postlens.operators.features import feature_table, posting_rhythm
+from postlens.operators.features import feature_table, posting_rhythm, with_split
 from postlens.operators.roc import area_under_roc
 from postlens.plans import next_day
-from postlens.plans.experiments import backtest_forest
+from postlens.plans.experiments import backtest_forest, search_forest_grid
 from postlens.queries import prediction
 from postlens.sources.catalog import register_tables
 from postlens.sources.files import read_accounts
@@ -300,6 +300,16 @@ def test_grid_search_delivers_the_best_setting(spark, small, tmp_path):
     assert (forest.getMaxDepth(), forest.getNumTrees) == best[:2]
 
 
+def test_held_out_labels_reach_neither_the_tuning_nor_the_fit(spark, odd):
+    examples = with_split(prediction.feature_table(spark, odd.dir))
+    flipped = examples.withColumn("label", F.expr("if(split = 'test', 1 - label, label)"))
+    first, second = (search_forest_grid(rows.drop("split")) for rows in (examples, flipped))
+    assert_same_rows(first.summary.drop("test_auc"), second.summary.drop("test_auc"))
+    assert_same_rows(first.predictions.drop("label"), second.predictions.drop("label"))
+    areas = [search.summary.where("is_best").first().test_auc for search in (first, second)]
+    assert sum(areas) == pytest.approx(1)
+
+
 def test_tree_summary_agrees_with_the_delivered_rules(spark, odd, tmp_path):
     rows = prediction.forest_tree_summary(spark, odd.dir, str(tmp_path)).collect()
     rules = spark.read.parquet(str(tmp_path / "forest_rules")).collect()

@@ -7,6 +7,7 @@ from pyspark.ml.feature import IDF, CountVectorizer, StringIndexer
 from postlens.models.centres import with_nearest_centre
 from postlens.models.evaluation import silhouettes
 from postlens.models.kmeans import fit_centres
+from postlens.models.topics import model_topics
 from postlens.models.vectorizer import Corpus, Vectorizer
 from postlens.operators.categories import CodeTable
 from postlens.operators.posts import with_terms
@@ -52,6 +53,14 @@ def test_mean_silhouette(corpus):
     assert mean == pytest.approx(built_in.evaluate(with_nearest_centre(corpus.vectors, centres)))
 
 
+def test_heaviest_terms_of_topics(posts, rule):
+    model, _ = model_topics(posts, rule, columns=(), n_topics=3)
+    described = sorted(model.lda.describeTopics(10).collect())
+    for entries, built_in in zip(model.heaviest_terms(10), described, strict=True):
+        assert [entry.term_index for entry in entries] == built_in.termIndices
+        assert [entry.weight for entry in entries] == pytest.approx(built_in.termWeights)
+
+
 def test_category_codes(spark, small):
     profiles = prediction.profile_features(spark, small.dir)
     built_in = StringIndexer(inputCol="interest", outputCol="expected", handleInvalid="keep")
