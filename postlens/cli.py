@@ -8,18 +8,23 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens import defaults
 from postlens.functions.dates import Period
+from postlens.models.trees import feature_importances
 from postlens.operators.quality import preview
 from postlens.plans.audience_report import run_audience_report
-from postlens.plans.next_day import run_next_day_prediction
+from postlens.plans.history_load import load_history
+from postlens.plans.next_day import run_next_day_prediction, score_next_day, train_and_save
 from postlens.plans.post_clustering import run_post_clustering
 from postlens.plans.posts_to_topics import run_posts_to_topics
 from postlens.plans.topic_modelling import run_topic_model
 from postlens.queries import all_queries
 from postlens.session import build_session
-from postlens.sources.catalog import register_tables
+from postlens.sources.catalog import read_named, register_tables
 from postlens.sources.files import read_data_tables
-from postlens.sources.schemas import TABLES
+from postlens.sources.schemas import DATED_POSTS, INFLUENCERS, TABLES
+
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 
 def _month(text: str) -> Period:
@@ -42,6 +47,37 @@ def _next_day(spark: SparkSession, **options) -> DataFrame:
     return run_next_day_prediction(spark, **options).summary
 
 
+def _accounts(
+    spark: SparkSession, influencers_table: str, history_table: str
+) -> tuple[DataFrame, DataFrame]:
+    influencers = read_named(spark, influencers_table, INFLUENCERS)
+    return influencers, read_named(spark, history_table, DATED_POSTS)
+
+
+def _train(spark: SparkSession, cutoff: date, model: str, **tables: str) -> DataFrame:
+    """Fit the next-day forest on all examples, save it, and show what it relies on."""
+    return feature_importances(spark, train_and_save(*_accounts(spark, **tables), cutoff, model))
+
+
+def _score(spark: SparkSession, cutoff: date, model: str, **tables: str) -> DataFrame:
+    """Score everyone for the day after the cutoff with a saved forest."""
+    return score_next_day(*_accounts(spark, **tables), cutoff, model)
+
+
+def _load_history(
+    spark: SparkSession,
+    accepted_table: str,
+    quarantine_table: str,
+    first_day: date = defaults.HISTORY_PERIOD.first,
+    last_day: date = defaults.HISTORY_PERIOD.last,
+    **tables: str,
+) -> DataFrame:
+    """Store the valid history by day and quarantine the rest."""
+    influencers, history = _accounts(spark, **tables)
+    period = Period(first_day, last_day)
+    return load_history(history, influencers, accepted_table, quarantine_table, period)
+
+
 def _cluster_posts(spark: SparkSession, **options) -> DataFrame:
     """Cluster posts and save those of one language as a table."""
     return run_post_clustering(spark, **options).assignments
@@ -109,9 +145,19 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--quiet-month", type=_month, metavar="YYYY-MM")
 
     sub = command("next-day", _next_day, **accounts)
-    sub.add_argument("--cutoff", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    sub.add_argument("--cutoff", **_DAY)
     sub.add_argument("--output-dir")
 
+    for name, run in (("train", _train), ("score", _score)):
+        sub = command(name, run, **accounts)
+        sub.add_argument("--cutoff", required=True, **_DAY)
+        sub.add_argument("--model", required=True, metavar="FOLDER")
+
+    stored = {"accepted": "history_by_day", "quarantine": "history_quarantine"}
+    sub = command("load-history", _load_history, **accounts, **stored)
+    sub.add_argument("--first-day", **_DAY)
+    sub.add_argument("--last-day", **_DAY)
+
     crawl = {"posts": "page_posts", "pages": "fan_pages", "stop_words": "stop_words"}
     sub = command("cluster-posts", _cluster_posts, **crawl)
     sub.add_argument("--output-table", required=True)

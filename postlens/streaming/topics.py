@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postlens import defaults
 from postlens.functions.text import TermRule
 from postlens.models.batches import SparseBatch, sum_over_vectors
-from postlens.models.vectorizer import Corpus, Vectorizer
+from postlens.models.vectorizer import Vectorizer
 from postlens.operators.ranking import top_per_group
 from postlens.operators.vocabulary import term_counts
 from postlens.sources.files import spread
@@ -98,9 +98,13 @@ def _next_model(
     # The noise tells the topics apart on terms that none of them has used yet.
     topics = past + np.random.default_rng([settings.seed, version]).gamma(100, 0.01, past.shape)
     passes = settings.later_passes if past.any() else settings.first_passes
-    vectors = Corpus.of(posts, Vectorizer.over(vocabulary, rule), weighted=False).vectors
-    for _ in range(passes if vocabulary else 0):
-        topics = past + _expected_counts(vectors, topics)
+    # Cached rather than stored, so that a stream that never ends leaves no table per batch behind.
+    vectors = Vectorizer.over(vocabulary, rule).transform(posts).select("features").persist()
+    try:
+        for _ in range(passes if vocabulary else 0):
+            topics = past + _expected_counts(vectors, topics)
+    finally:
+        vectors.unpersist()
     rows = [(version, topic, vocabulary[slot], n) for (topic, slot), n in np.ndenumerate(topics)]
     return local_frame(posts.sparkSession, rows, ddl(_MODEL_SCHEMA))
 

@@ -47,7 +47,10 @@ def write_rows(path: Path, name: str, rows) -> None:
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    # Spark passes over hidden files, so a running stream sees this one only when it is complete.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    hidden.rename(path)
 
 
 def write_tables(folder: Path, **rows) -> Tables:

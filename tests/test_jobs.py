@@ -12,7 +12,7 @@ from postlens.plans import activity_summary, history_load, posts_to_topics
 from postlens.plans.audience_report import run_audience_report
 from postlens.plans.post_clustering import run_post_clustering
 from postlens.plans.topic_modelling import run_topic_model
-from postlens.queries import all_queries, audience, inputs
+from postlens.queries import all_queries, audience, inputs, prediction
 from postlens.sources.catalog import register_tables, replace_table
 from postlens.sources.files import read_table
 from postlens.sources.schemas import TABLES
@@ -170,6 +170,18 @@ class TestCommandLine:
         terms = [t for t in brute_force.vocabulary(brute_force.corpus_posts(odd)) if t not in stop]
         assert set(spark.read.parquet(saved).first().top_terms) == set(terms[:10])
 
+    def test_trains_in_one_run_and_scores_in_another(self, spark, odd, tmp_path):
+        files, model, saved = ["--files", odd.dir], str(tmp_path / "model"), str(tmp_path / "out")
+        cli.main([*files, "train", "--cutoff", "2018-07-31", "--model", model])
+        cli.main([*files, "--save", saved, "score", "--cutoff", "2018-08-01", "--model", model])
+        expected = prediction.score_with_saved_model(spark, odd.dir)
+        assert_same_rows(spark.read.parquet(saved).select(*expected.columns), expected)
+
+    def test_loads_the_history_of_a_chosen_period(self, spark, odd):
+        cli.main(["--files", odd.dir, "load-history", "--first-day", "2018-08-01"])
+        days = spark.table("history_by_day").select("post_date").distinct()
+        assert_same_rows(days, [(date(2018, 8, 1),)])
+
     def test_runs_a_job_on_files(self, odd, capsys):
         cli.main(["--files", odd.dir, "audience-report", "--active-month", "2018-02"])
         assert "interest_frequency" in capsys.readouterr().out

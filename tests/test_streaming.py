@@ -4,10 +4,12 @@ import os
 import random
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.text import TermRule
 from postlens.models.clusters import PostClusterer
@@ -102,6 +104,22 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd, tmp_path):
     assert_matches_sql(result, streams.STREAM_RECENCY_FREQUENCY_SQL, odd)
 
 
+def test_with_an_interval_the_stream_keeps_taking_in_files(spark, odd, tmp_path):
+    data_dir, folder = tmp_path / "data", str(tmp_path / "job")
+    files = arrivals(odd, "posting_history", data_dir)
+    next(files)
+
+    def feed_files(query):
+        query.processAllAvailable()
+        for _ in files:
+            query.processAllAvailable()
+        assert query.isActive
+
+    with mock.patch.object(StreamingQuery, "awaitTermination", feed_files):
+        result = streams.stream_active_days(spark, str(data_dir), folder, "1 second")
+    assert_matches_sql(result, streams.STREAM_ACTIVE_DAYS_SQL, odd)
+
+
 def test_failure_right_after_a_merge_keeps_the_seen_posts(spark, odd, tmp_path):
     data_dir, folder = tmp_path / "data", str(tmp_path / "job")
     files = arrivals(odd, "page_posts", data_dir, n_files=2)
