@@ -1,9 +1,11 @@
 """Keep a stored summary of every account current, one monthly load at a time."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.dates import ONE_DAY, Period, day_literal
+from postlens.functions.dates import day_literal
 from postlens.sources.summary_table import SummaryTable
 from postlens.sources.workspace import new_folder
 
@@ -25,8 +27,8 @@ def _loaded_after(load: int) -> Column:
     """Whether a row came after the load numbered YYYYMM; a plain comparison, so scans can prune."""
     if load < 0:
         return F.lit(True)
-    next_month = Period.month(*divmod(load, 100)).last + ONE_DAY
-    return F.col("loaded_at") >= day_literal(next_month).cast("timestamp_ntz")
+    next_month = F.add_months(day_literal(date(*divmod(load, 100), 1)), 1)
+    return F.col("loaded_at") >= next_month.cast("timestamp_ntz")
 
 
 def merge_loads(history: DataFrame, path: str) -> DataFrame:

@@ -60,7 +60,10 @@ def run_post_clustering(
 
     Posts fall into clusters mostly by language. Unless `clusters` names the ones to save, they are
     those where most posts with a declared page language have `language`. Messages stay unchanged.
+    Without a `stop_words_table`, MLlib's English stop list applies.
     """
+    if not set(clusters or ()) <= set(range(k)):
+        raise ValueError(f"Clusters are numbered from 0 to {k - 1}; got {list(clusters)}.")
     posts = read_named(spark, posts_table, schemas.POST_MESSAGES)
     pages = read_named(spark, pages_table, schemas.PAGE_LANGUAGES)
     rule = clustering_rule(read_stop_words(spark, stop_words_table))

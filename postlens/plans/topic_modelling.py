@@ -43,7 +43,7 @@ def run_topic_model(
 
     Every post's topic probabilities, and the cleaned posts ordered by one topic, go to
     `output_dir`. Rows are identified by a unique `entry_id`; a table without one, such as the
-    clustering job's, is given one.
+    clustering job's, is given one. Without a `stop_words_table`, MLlib's English stop list applies.
     """
     if not 0 <= order_by_topic < n_topics:
         raise ValueError(f"There is no topic {order_by_topic} among {n_topics} topics.")

@@ -1,4 +1,7 @@
-"""A stored table of per-key totals that takes in numbered batches, each exactly once."""
+"""A stored table of per-key totals that takes in numbered batches, each exactly once.
+
+Parquet tables have no MERGE statement, so an upsert is a union of batches and an aggregation.
+"""
 
 import uuid
 from collections.abc import Callable, Mapping

@@ -1,7 +1,7 @@
 """Jobs on catalog tables: their options, the tables they leave, and reruns after a stop."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.ml.feature import StopWordsRemover
@@ -15,8 +15,9 @@ from postlens.plans.topic_modelling import run_topic_model
 from postlens.queries import all_queries, audience, inputs, prediction
 from postlens.sources.catalog import register_tables, replace_table
 from postlens.sources.files import read_table
-from postlens.sources.schemas import TABLES
+from postlens.sources.schemas import TABLES, ddl
 from postlens.sources.summary_table import SummaryTable
+from postlens.sources.workspace import local_frame
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import Stopped, stop_after
@@ -66,6 +67,16 @@ def test_activity_summary_goes_on_after_a_stop_and_ignores_repeats(spark, odd, t
     assert merged.where("influencer_id = 2").first().last_post == date(2018, 7, 31)
 
 
+@pytest.mark.parametrize("year", [2018, 9999])
+def test_a_load_ends_with_the_last_moment_of_its_month(spark, tmp_path, year):
+    moments = [datetime(year, 11, 30, 23, 59, 59, 999_999), datetime(year, 12, 1)]
+    for n_arrived in (1, 2, 2):
+        rows = [(1, None, moment) for moment in moments[:n_arrived]]
+        history = local_frame(spark, rows, ddl(TABLES["posting_history"]))
+        merged = activity_summary.merge_loads(history, str(tmp_path))
+        assert_same_rows(merged, [(1, n_arrived, None, None, n_arrived)])
+
+
 def test_handoff_replaces_earlier_content_in_the_given_partitions(spark, odd, db):
     replace_table(spark.range(5), f"{db}.handoff")
     saved = inputs.overwrite_handoff_table(spark, odd.dir, f"{db}.handoff", partitions=3)
@@ -110,6 +121,13 @@ def test_clustering_saves_the_clusters_that_the_caller_names(spark, odd, db, cra
     assert_saved_are_the_handed_off(spark, rows, f"{db}.chosen", odd)
 
 
+def test_naming_a_cluster_that_cannot_exist_leaves_the_table_alone(spark, db, crawl):
+    replace_table(spark.range(5), f"{db}.chosen")
+    with pytest.raises(ValueError, match="from 0 to 4"):
+        run_post_clustering(spark, *crawl, f"{db}.chosen", [5])
+    assert spark.table(f"{db}.chosen").count() == 5
+
+
 def test_topic_job_refuses_a_used_output_folder_before_reading_anything(spark, tmp_path):
     (tmp_path / "topic_probabilities").mkdir()
     with pytest.raises(FileExistsError, match="not empty"):
