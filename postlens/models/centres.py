@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.arrays import argmin
 from postlens.functions.vectors import sparse_indices, sparse_values
 from postlens.models.batches import SparseBatch, sum_over_vectors
 
@@ -50,14 +49,31 @@ def squared_distances(centres: np.ndarray) -> Column:
     return distances(sparse_indices("features"), sparse_values("features"))
 
 
-def with_nearest_centre(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add `cluster`, ties going to the lowest, and the `squared_distance` to its centre."""
-    return (
-        vectors.withColumn("_distances", squared_distances(centres))
-        .withColumn("cluster", argmin("_distances"))
-        .withColumn("squared_distance", F.array_min("_distances"))
-        .drop("_distances")
-    )
+def with_nearest_centre(
+    vectors: DataFrame, centres: np.ndarray, moved: np.ndarray | None = None
+) -> DataFrame:
+    """Add `cluster`, ties going to the lowest, and the `squared_distance` to its centre.
+
+    Only these two come back from Python, not a distance per centre. Without centres both are null.
+    With `moved`, the distance is measured to the centre's place there instead.
+    """
+    result_type = "struct<cluster: int, squared_distance: double>"
+
+    @F.arrow_udf(result_type)
+    def nearest(indices: pa.Array, values: pa.Array) -> pa.Array:
+        batch = SparseBatch.of(indices, values)
+        matrix = _distance_matrix(batch, centres)
+        clusters = matrix.argmin(axis=1).astype(np.int32)
+        if moved is not None:
+            matrix = _distance_matrix(batch, moved)
+        columns = [clusters, matrix[np.arange(batch.size), clusters]]
+        return pa.StructArray.from_arrays(columns, ["cluster", "squared_distance"])
+
+    found = F.lit(None).cast(result_type)
+    if len(centres):
+        found = nearest(sparse_indices("features"), sparse_values("features"))
+    fields = {name: F.col("_nearest")[name] for name in ("cluster", "squared_distance")}
+    return vectors.withColumn("_nearest", found).withColumns(fields).drop("_nearest")
 
 
 def _totals(batch: SparseBatch, centres: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from postlens import defaults
 from postlens.functions.arrays import array_literal
 from postlens.functions.text import TermRule
 from postlens.functions.vectors import is_nonzero
-from postlens.models.centres import describe_members, squared_distances, with_nearest_centre
+from postlens.models.centres import describe_members, with_nearest_centre
 from postlens.models.kmeans import fit_centres
 from postlens.models.vectorizer import Corpus, Vectorizer
 from postlens.operators.joins import lookup_join
@@ -122,9 +122,8 @@ def cluster_from_languages(
         if np.abs(moved - centres).max() < _SUMMING_NOISE:
             break
     return (
-        with_nearest_centre(vectors, centres)
+        with_nearest_centre(vectors, centres, moved)
         .withColumn("cluster_language", F.get(array_literal(starts, "string"), "cluster"))
-        .withColumn("squared_distance", F.get(squared_distances(moved), "cluster"))
         .drop("features", "cluster")
     )
 
