@@ -3,9 +3,13 @@
 from pyspark.sql import SparkSession
 
 
+def _resolve(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def _statuses(spark: SparkSession, pattern: str) -> list:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _resolve(spark, pattern)
     return list(file_system.globStatus(path) or [])
 
 
@@ -22,3 +26,9 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is not a folder."""
     return any(status.isFile() for status in _statuses(spark, path))
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with the scheme of the file system that Spark would look for it on."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
