@@ -112,7 +112,7 @@ class _Outline:
         element, parent = self._stack.pop(), self._stack[-1]
         self._blocks.pop()
         self._open[element.tag] -= 1
-        if element.n_chars:
+        if element.n_chars or element.tag in ("article", "main"):
             element.end = len(self.texts)
             element.digest = xxh3_64_intdigest("\0".join([element.tag, *element.content]).encode())
             self.elements.append(element)
