@@ -46,14 +46,17 @@ class BpeCodec:
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer.")
         self._encoder, self._decoder = _Encoder(spec), _Decoder(spec)
 
+    def batch_encoder(self) -> PieceCache:
+        """What a task runs: a function from an Arrow array of texts to their lists of ids."""
+        return PieceCache(self._encoder, self._encoder.special_codes)
+
     def encode(self, docs: DataFrame, text: str = "text", output: str = "token_ids") -> DataFrame:
         """Add the ids of every whole text as an array, replacing any column named `output`.
 
         A null or empty text has no ids. A special token spelled out in a text gets its id. Rows
         are handled one by one, so repeated rows stay and other columns are untouched.
         """
-        encode = PieceCache(self._encoder, self._encoder.special_codes)
-        return docs.withColumn(output, map_slices(encode, text, "array<int>"))
+        return docs.withColumn(output, map_slices(self.batch_encoder(), text, "array<int>"))
 
     def decode(self, docs: DataFrame, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
         """Add the text of every array of ids, special tokens included.
