@@ -6,12 +6,10 @@ classification trees merge leaves that predict the same class; with a rare label
 of the ranking that the area under ROC measures.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,18 +18,18 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens import defaults
+from postlens.models.layout import lay_out, lay_out_singly, task_count
 from postlens.models.training import TrainingSet
-from postlens.sources.workspace import pin_layout
+from postlens.session import map_concurrently
 
-# Beyond this many examples, a forest resamples blocks of equal examples instead of single ones.
-BOOTSTRAP_BLOCKS = 10_000
+# What a task sends back in each step of a fit costs about as much as this many of its rows.
+_CELLS_PER_REPLY = 100_000
+_FOREST_ROWS_PER_REPLY = 2500
 
-_CELLS_PER_TASK = 100_000
-_FOREST_ROWS_FOR_ONE_TASK = 2500
 _TREE_BINS = 256
 
 # Keeps floating-point noise from passing for an improvement.
@@ -104,11 +102,8 @@ def _encoding(training: TrainingSet, log_scale: bool) -> list[Transformer]:
     ]
 
 
-def _fit(stages: list[Transformer | Estimator], rows: DataFrame, tasks: float) -> Classifier:
-    """Fit on a layout that depends on the rows alone, so that seeded fits are repeatable."""
-    laid_out = rows.repartition(max(math.ceil(tasks), 1), *rows.columns)
-    pinned = pin_layout(laid_out.sortWithinPartitions(*rows.columns))
-    return Classifier(Pipeline(stages=stages).fit(pinned))
+def _weighted_cells(training: TrainingSet) -> DataFrame:
+    return lay_out(training.cells, task_count(training.n_cells, _CELLS_PER_REPLY))
 
 
 def fit_tree(
@@ -119,7 +114,7 @@ def fit_tree(
         maxDepth=max_depth, seed=seed, minInfoGain=_MIN_GAIN, maxBins=_TREE_BINS, weightCol="weight"
     )
     stages = [*_encoding(training, log_scale=False), tree]
-    return _fit(stages, training.cells, training.n_cells / _CELLS_PER_TASK)
+    return Classifier(Pipeline(stages=stages).fit(_weighted_cells(training)))
 
 
 def fit_logistic(
@@ -132,34 +127,7 @@ def fit_logistic(
     """
     model = LogisticRegression(regParam=penalty, tol=tolerance, maxIter=500, weightCol="weight")
     stages = [*_encoding(training, log_scale), model]
-    return _fit(stages, training.cells, training.n_cells / _CELLS_PER_TASK)
-
-
-def _nearest_quantile(name: str, quantiles: Sequence[float]) -> Column:
-    levels = sorted(set(quantiles))
-    cases = [f"WHEN {name} <= {(a + b) / 2!r}D THEN {a!r}D" for a, b in pairwise(levels)]
-    return F.expr(f"CASE {' '.join(cases)} WHEN {name} IS NOT NULL THEN {levels[-1]!r}D END")
-
-
-def forest_rows(training: TrainingSet, blocks: int = BOOTSTRAP_BLOCKS) -> DataFrame:
-    """The weighted rows that a forest learns from. Their number levels off as examples grow.
-
-    A forest bins its numbers anyway. Moving them to the nearest quantile beforehand merges cells,
-    and as splits fall midway between neighbouring values, raw numbers later take the same side.
-
-    A forest also resamples rows, and with whole cells as rows a tree would miss some of the
-    largest groups altogether. Cells are therefore cut into blocks of at most 1/`blocks` of the
-    examples. The weights still add up, so every example counts.
-    """
-    bins = {name: _nearest_quantile(name, q) for name, q in training.quantiles.items()}
-    size = max(math.ceil(training.n_examples / blocks), 1)
-    return (
-        training.cells.withColumns(bins)
-        .groupBy(*training.features.columns, "label")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("weight") - 1, F.lit(size))))
-        .withColumn("weight", F.least(F.col("weight") - F.col("start"), F.lit(size)))
-    )
+    return Classifier(Pipeline(stages=stages).fit(_weighted_cells(training)))
 
 
 class _Forest(RandomForestRegressor):
@@ -177,22 +145,41 @@ class _Forest(RandomForestRegressor):
         return self._Model(java_model)
 
 
+def fit_forests(
+    training: TrainingSet,
+    sizes: Sequence[int],
+    max_depth: int = defaults.MAX_DEPTH,
+    seed: int = defaults.FOREST_SEED,
+) -> list[Classifier]:
+    """Fit a random forest for each number of trees in `sizes`, side by side on one stored layout.
+
+    Every tree resamples single examples with their own values, and every node chooses among the
+    square root of the features.
+    """
+    columns = *training.features.columns, "label"
+    counted = training.cells.groupBy(*columns).agg(F.sum("weight").alias("weight"))
+    examples = lay_out_singly(counted, task_count(training.n_examples, _FOREST_ROWS_PER_REPLY))
+
+    def fit(num_trees: int) -> Classifier:
+        forest = _Forest(
+            numTrees=num_trees,
+            maxDepth=max_depth,
+            seed=seed,
+            minInfoGain=_MIN_GAIN,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+        )
+        stages = [*_encoding(training, log_scale=False), forest]
+        return Classifier(Pipeline(stages=stages).fit(examples))
+
+    return map_concurrently(examples.sparkSession, fit, sizes)
+
+
 def fit_forest(
     training: TrainingSet,
     num_trees: int = defaults.NUM_TREES,
     max_depth: int = defaults.MAX_DEPTH,
     seed: int = defaults.FOREST_SEED,
 ) -> Classifier:
-    """Fit a random forest."""
-    forest = _Forest(
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        seed=seed,
-        minInfoGain=_MIN_GAIN,
-        weightCol="weight",
-        cacheNodeIds=True,
-    )
-    # Every task sends histograms for all nodes, so the best number grows like a square root.
-    most_rows = min(training.n_examples, training.n_cells + BOOTSTRAP_BLOCKS)
-    tasks = math.sqrt(most_rows / _FOREST_ROWS_FOR_ONE_TASK)
-    return _fit([*_encoding(training, log_scale=False), forest], forest_rows(training), tasks)
+    """Fit one random forest."""
+    return fit_forests(training, [num_trees], max_depth, seed)[0]

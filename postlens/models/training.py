@@ -1,7 +1,8 @@
 """Training examples in the form that all classifiers learn from: counted.
 
 The features are counts, spans of days and a category. Each has few different values, so examples
-collapse to far fewer distinct rows in one pass. The iterations of a fit read only those.
+collapse to far fewer distinct rows in one pass. A tree or a regression iterates over those with
+their weights; a forest, which resamples examples, unfolds them again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,23 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.arrays import array_literal
+from postlens.operators.categories import CodeTable
 from postlens.sources.workspace import local_frame, materialize
 
-# The quantiles that describe a numeric feature; about as many as a forest has bins for.
-_LEVELS = [step / 30 for step in range(31)]
+# The quantiles that describe a numeric feature, and the binary digits to which they are exact.
+_LEVELS = [0.1, 0.5, 0.9]
+_QUANTILE_BITS = 12
 
 
 @dataclass(frozen=True)
 class FeatureSet:
     """The numeric columns, and optionally one unordered category, that a model learns from.
 
-    The `category_slots` commonest values are told apart, like the terms of a vocabulary. Examples
-    with rarer values are learnt from as one group, which is also where unseen values are scored.
+    Every value of the category that occurs in training, null included, gets a slot of its own.
     """
 
     numeric: tuple[str, ...]
     category: str | None = None
-    category_slots: int = 1000
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -86,7 +87,7 @@ class TrainingSet:
         n_cells, n_examples, *found = cells.agg(
             F.count("*"),
             F.sum("weight"),
-            *(F.percentile(name, levels, F.col("weight")) for name in features.numeric),
+            *(F.percentile(_rounded(name), levels, F.col("weight")) for name in features.numeric),
         ).first()
         if n_cells == 0:
             # MLlib refuses empty input. One blank negative gives models that score everybody 0.
@@ -96,11 +97,11 @@ class TrainingSet:
             name: values or [0.0] * len(_LEVELS)
             for name, values in zip(features.numeric, found, strict=True)
         }
-        categories = _commonest(cells, features) if features.category else ()
+        categories = _categories(cells, features.category) if features.category else ()
         return cls(features, cells, n_cells, n_examples or 0, quantiles, categories)
 
     def quantile(self, name: str, level: float) -> float:
-        """A quantile of a numeric feature; `level` must be a multiple of 1/30."""
+        """A quantile of a numeric feature; `level` is 0.1, 0.5 or 0.9."""
         return self.quantiles[name][_LEVELS.index(level)]
 
     def filled(self, name: str) -> str:
@@ -108,8 +109,14 @@ class TrainingSet:
         return f"coalesce(double({name}), {self.quantile(name, 0.5)!r}D)"
 
 
-def _commonest(cells: DataFrame, features: FeatureSet) -> tuple[str, ...]:
-    column = features.category
-    totals = cells.where(F.isnotnull(column)).groupBy(column).agg(F.sum("weight").alias("total"))
-    rows = totals.orderBy(F.desc("total"), column).take(features.category_slots)
-    return tuple(row[column] for row in rows)
+def _rounded(name: str) -> Column:
+    """Keeping only leading digits bounds the values that a percentile has to merge in one task."""
+    value = F.col(name).cast("double")
+    unit = F.pow(2.0, F.floor(F.log2(F.abs(value))) - _QUANTILE_BITS)
+    return F.coalesce(F.rint(F.try_divide(value, unit)) * unit, value)
+
+
+def _categories(cells: DataFrame, column: str) -> tuple[str, ...]:
+    """The values in the order of their codes. They are part of the model, as a vocabulary is."""
+    codes = CodeTable.fit(cells, column, weight="weight").codes.dropna().toArrow()
+    return tuple(codes.sort_by(f"{column}_index")[column].to_pylist())

@@ -1,14 +1,14 @@
 """Choosing a forest's depth and size by cross-validation.
 
-Forests nest. Trees are independent, so the first 50 of 150 are a forest of 50; and a tree grows
-greedily from the root, so its top three levels are a tree of depth 3. Each fold therefore fits
-only the largest, deepest forest and reads all smaller settings off it: three fits for a grid of
-nine settings and three folds, where a `CrossValidator` makes twenty-seven.
+A tree grows greedily from the root, so the top three levels of a deep forest are exactly the forest
+of depth 3. Each fold therefore fits one forest per size, at the greatest depth, and reads the other
+depths off it: nine fits for nine settings and three folds, where a `CrossValidator` makes 27.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from statistics import fmean
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.functions.draws import uniform_draw
-from postlens.models.classifiers import Classifier, fit_forest
+from postlens.models.classifiers import Classifier, fit_forest, fit_forests
 from postlens.models.training import FeatureSet, TrainingSet, count_examples
 from postlens.models.trees import read_nodes
 from postlens.operators.roc import area_under_roc
@@ -44,9 +44,9 @@ class Tuning:
 
 
 def _walk_forest(
-    nodes: pd.DataFrame, values: np.ndarray, depths: Sequence[int], sizes: Sequence[int]
-) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Send rows of feature values down the trees; yield depth, size and scores of each setting."""
+    nodes: pd.DataFrame, values: np.ndarray, depths: Sequence[int]
+) -> dict[int, np.ndarray]:
+    """Send rows of feature values down the trees, and sum the scores met at each depth."""
     place = np.arange(len(nodes))
     root = place - nodes["id"].to_numpy()
     is_leaf = nodes["left"].to_numpy() < 0
@@ -55,28 +55,25 @@ def _walk_forest(
 
     rows = np.arange(len(values))
     totals = {depth: np.zeros(len(values)) for depth in depths}
-    for size, start in enumerate(np.unique(root), start=1):
+    for start in np.unique(root):
         at = np.full(len(values), start)
         for depth in range(max(depths) + 1):
             if depth in totals:
                 totals[depth] += score[at]
             at = np.where(values[rows, slot[at]] <= threshold[at], left[at], right[at])
-        if size in sizes:
-            yield from ((depth, size, total / size) for depth, total in totals.items())
+    return totals
 
 
-def nested_scores(
-    forest: Classifier, cells: DataFrame, depths: Sequence[int], sizes: Sequence[int]
-) -> DataFrame:
-    """Score counted examples by the forest cut to each `max_depth` and `num_trees`."""
-    spark = cells.sparkSession
+def scores_by_depth(forest: Classifier, cells: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """Score counted examples by the forest cut to each `max_depth`."""
+    spark, size = cells.sparkSession, forest.predictor.getNumTrees
     nodes = spark.sparkContext.broadcast(read_nodes(spark, forest))
 
     def score_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.stack(batch.pop("values"))
-            for depth, size, scores in _walk_forest(nodes.value, values, depths, sizes):
-                yield batch.assign(max_depth=depth, num_trees=size, score=scores)
+            for depth, total in _walk_forest(nodes.value, values, depths).items():
+                yield batch.assign(max_depth=depth, num_trees=size, score=total / size)
 
     values = vector_to_array("features").alias("values")
     schema = "label int, weight bigint, max_depth int, num_trees int, score double"
@@ -102,8 +99,9 @@ def tune_forest(
     def validate(fold: int) -> list[Row]:
         in_fold = F.col("fold") == fold
         training = TrainingSet.of_cells(cells.where(~in_fold), features)
-        forest = fit_forest(training, max(sizes), max(depths))
-        scored = nested_scores(forest, cells.where(in_fold), depths, sizes)
+        forests = fit_forests(training, sizes, max(depths))
+        parts = (scores_by_depth(forest, cells.where(in_fold), depths) for forest in forests)
+        scored = reduce(DataFrame.union, parts)
         return area_under_roc(scored, Setting._fields, "weight").dropna().collect()
 
     areas = defaultdict(list)

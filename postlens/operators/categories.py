@@ -23,9 +23,13 @@ class CodeTable:
     size: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str) -> "CodeTable":
-        """Learn the codes; values of equal frequency come in code point order."""
-        counts = rows.groupBy(column).agg(F.count("*").alias("frequency"))
+    def fit(cls, rows: DataFrame, column: str, weight: str | None = None) -> "CodeTable":
+        """Learn the codes; values of equal frequency come in code point order.
+
+        A row counts once, or as often as its column `weight` says.
+        """
+        frequency = F.sum(weight) if weight else F.count("*")
+        counts = rows.groupBy(column).agg(frequency.alias("frequency"))
         ranked = number_rows(counts, [F.isnull(column), F.desc("frequency"), column])
         index = (F.col("position") - 1).cast("int").alias(f"{column}_index")
         codes = ranked.select(column, index, "frequency")

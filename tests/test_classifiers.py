@@ -9,7 +9,8 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from postlens.models import classifiers, trees, tuning
+from postlens.functions.draws import uniform_draw
+from postlens.models import classifiers, layout, trees, tuning
 from postlens.models.classifiers import Classifier
 from postlens.models.coefficients import logistic_coefficients
 from postlens.models.training import HISTORY_FEATURES, RHYTHM_FEATURES, FeatureSet, TrainingSet
@@ -20,7 +21,7 @@ from postlens.plans.experiments import backtest_forest, search_forest_grid
 from postlens.queries import prediction
 from postlens.sources.catalog import register_tables
 from postlens.sources.files import read_accounts
-from postlens.sources.workspace import local_frame
+from postlens.sources.workspace import local_frame, materialize
 from tests import brute_force
 from tests.brute_force import CUTOFF, HISTORY_COLUMNS
 from tests.compare import assert_same_rows
@@ -118,11 +119,39 @@ def test_trees_rank_examples_even_if_no_leaf_has_a_positive_majority(spark):
         assert area_under_roc(fit(training).score(examples)).first().auc == pytest.approx(best)
 
 
-def test_forest_rows_level_off_but_keep_every_example(spark):
-    examples = spark.range(200_000).selectExpr("id % 5000 AS x", "int(id % 7 = 0) AS label")
-    rows = classifiers.forest_rows(TrainingSet.of(examples, FeatureSet(("x",))), blocks=1000)
-    assert 1000 <= rows.count() <= 1000 + 2 * 31
-    assert_same_rows(rows.groupBy("label").sum("weight"), examples.groupBy("label").count())
+def test_forest_finds_a_rare_value_that_decides_the_label(spark):
+    values = spark.range(9000).selectExpr("if(id = 1, 15, if(id % 50 = 0, 4, id % 4)) AS x")
+    examples = values.selectExpr("x", "int(x = 4) AS label")
+    forest = classifiers.fit_forest(TrainingSet.of(examples, FeatureSet(("x",))))
+    assert area_under_roc(forest.score(examples)).first().auc == 1
+    assert forest.predictor.getFeatureSubsetStrategy() == "sqrt"
+
+
+def test_forest_resamples_single_examples_however_many_there_are(spark):
+    examples = spark.range(400_000).selectExpr("id % 2 AS x", "int(id % 7 < 1 + id % 2) AS label")
+    forest = classifiers.fit_forest(TrainingSet.of(examples, FeatureSet(("x",))), max_depth=1)
+    drawn = [row.n_rows for row in trees.tree_rules(spark, forest).where("path = ''").collect()]
+    # The size of a resample of single examples has a variance equal to their number.
+    assert 0.5 < np.sqrt(fmean((n - 400_000) ** 2 for n in drawn) / 400_000) < 2
+
+
+def test_a_flood_of_equal_examples_is_spread_over_the_tasks(spark):
+    counted = local_frame(spark, [(1, 200_500), (2, 1)], "x int, weight bigint")
+    rows = layout.lay_out_singly(counted, tasks=4)
+    assert_same_rows(rows.groupBy("x").count(), counted)
+    assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 80_000
+    assert layout.task_count(10**10, 2500) * layout.MAX_ROWS_PER_TASK >= 10**10
+
+
+def test_every_category_of_the_training_rows_has_its_own_slot(spark, tmp_path):
+    examples = spark.range(1500).selectExpr("'i' || id AS interest", "int(id % 2) AS label")
+    training = TrainingSet.of(examples.withColumn("x", F.lit(0)), FeatureSet(("x",), "interest"))
+    classifiers.fit_forest(training, num_trees=2).save(str(tmp_path / "model"))
+    model = Classifier.load(str(tmp_path / "model"))
+    others = local_frame(spark, [(None, 0), ("unseen", 0)], "interest string, label int")
+    everyone = examples.union(others).withColumn("x", F.lit(0))
+    assert model.encode(everyone).select("features").distinct().count() == 1502
+    assert model.score(everyone).where("score BETWEEN 0 AND 1").count() == 1502
 
 
 def test_forest_does_not_depend_on_the_layout(spark, small):
@@ -259,18 +288,17 @@ def score_by_rules(rules, example, max_depth, num_trees):
     return fmean(scores)
 
 
-def test_nested_scores_are_those_of_the_smaller_forests(spark, odd):
+def test_scores_by_depth_are_those_of_the_shallower_forests(spark, odd):
     training = TrainingSet.of(prediction.feature_table(spark, odd.dir), HISTORY_FEATURES)
     forest = classifiers.fit_forest(training, num_trees=6, max_depth=4)
-    nested = tuning.nested_scores(forest, training.cells, (2, 4), (3, 6))
+    nested = tuning.scores_by_depth(forest, training.cells, (2, 4))
 
     rules = {(row.tree, row.path): row for row in trees.tree_rules(spark, forest).collect()}
     assert sum(tree.numNodes for tree in forest.predictor.trees) == len(rules)
     expected = [
-        (cell.label, cell.weight, depth, size, score_by_rules(rules, cell, depth, size))
+        (cell.label, cell.weight, depth, 6, score_by_rules(rules, cell, depth, 6))
         for cell in training.cells.collect()
         for depth in (2, 4)
-        for size in (3, 6)
     ]
     assert_same_rows(nested, expected)
 
@@ -279,6 +307,20 @@ def test_nested_scores_are_those_of_the_smaller_forests(spark, odd):
     assert_same_rows(*(rows.select("label", "weight", "score") for rows in (cut, shallow)))
 
 
+def test_each_mean_auc_is_that_of_separate_fits_of_its_setting(spark, odd):
+    examples = materialize(prediction.feature_table(spark, odd.dir), "examples")
+    result = tuning.tune_forest(examples, HISTORY_FEATURES, (1, 3), (2, 5), folds=2, seed=3)
+    in_first = uniform_draw("influencer_id", 3, "fold") < 0.5
+    folds = examples.where(in_first), examples.where(~in_first)
+    trainings = [TrainingSet.of(fold, HISTORY_FEATURES) for fold in reversed(folds)]
+    for (depth, size), mean_auc in result.mean_auc.items():
+        areas = [
+            auc_of(classifiers.fit_forest(training, size, depth).score(fold).collect())
+            for training, fold in zip(trainings, folds, strict=True)
+        ]
+        assert mean_auc == pytest.approx(fmean(areas))
+
+
 def test_tuning_without_both_classes_takes_the_smallest_setting(spark, alike):
     examples = prediction.feature_table(spark, alike.dir)
     result = tuning.tune_forest(examples, HISTORY_FEATURES, depths=(3, 2), sizes=(2, 3))
