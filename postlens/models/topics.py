@@ -1,6 +1,5 @@
 """Latent Dirichlet allocation over a readable vocabulary."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -16,22 +15,22 @@ from postlens import defaults
 from postlens.functions.arrays import argmax, array_literal
 from postlens.functions.text import TermRule
 from postlens.functions.vectors import is_nonzero
+from postlens.models.layout import lay_out_singly, task_count
 from postlens.models.vectorizer import Corpus, Vectorizer
 from postlens.operators.vocabulary import commonest_terms
 from postlens.session import map_concurrently
 from postlens.sources.workspace import local_frame
 
-# Each iteration of the online optimizer learns from this share of the posts, but from no fewer
-# than this many, so that small corpora do not get empty batches.
-_BATCH_SHARE = 0.05
-_MIN_BATCH_POSTS = 1000
-
-# MLlib's default of 1024 takes steps so small that ten of them leave the random start dominant.
+# An iteration moves the topics by the share (offset + iteration) ** -decay of what it has learnt.
+# MLlib's defaults suit thousands of small batches, and leave the random start dominant after ten.
+# An iteration over all posts has no sampling noise to average out, so it takes the whole step.
 _LEARNING_OFFSET = 1.0
+_SAMPLED_DECAY, _WHOLE_STEP_DECAY = 0.51, 1e-9
 
-# Every task sends back a whole matrix of topics by terms. This many cells cost about as much as
-# one post, which tells how many tasks a batch is worth.
-_CELLS_PER_POST = 500
+# Every task has to start, and sends back a whole matrix of topics by terms. What that costs in
+# posts tells how many tasks a corpus is worth.
+_POSTS_PER_TASK_START = 100
+_CELLS_PER_POST = 25
 
 
 class WeightedTerm(NamedTuple):
@@ -109,24 +108,32 @@ def fit_topics(
     n_topics: int = defaults.TOPICS,
     iterations: int = defaults.TOPIC_ITERATIONS,
     seed: int = defaults.TOPIC_SEED,
+    batch_share: float = 1.0,
 ) -> TopicModel:
-    """Fit topics on the vectors of a corpus that has a vocabulary."""
-    n_posts, width = corpus.n_posts, corpus.vectorizer.size
-    features = corpus.vectors.select("features")
-    if n_posts == 0:
+    """Fit topics on the vectors of a corpus that has a vocabulary.
+
+    Each iteration draws `batch_share` times as many posts as there are, whatever their number. The
+    result depends on the posts and the seed, but not on their order, their files or the cluster.
+    """
+    vectorizer, spark = corpus.vectorizer, corpus.counted.sparkSession
+    if corpus.n_posts:
+        counted = corpus.counted.groupBy("counts").agg(F.count("*").alias("weight"))
+        overhead = _POSTS_PER_TASK_START + n_topics * vectorizer.size / _CELLS_PER_POST
+        tasks = task_count(corpus.n_posts, overhead)
+        features = vectorizer.weigh(lay_out_singly(counted, tasks))
+    else:
         # MLlib refuses an empty corpus; from one empty post it learns nothing either.
-        zeros = F.array_repeat(F.lit(0.0), width)
-        features = features.sparkSession.range(1).select(array_to_vector(zeros).alias("features"))
-    batch_share = max(_BATCH_SHARE, _MIN_BATCH_POSTS / max(n_posts, _MIN_BATCH_POSTS))
-    tasks = batch_share * n_posts * _CELLS_PER_POST / (n_topics * width)
+        zeros = F.array_repeat(F.lit(0.0), vectorizer.size)
+        features = spark.range(1).select(array_to_vector(zeros).alias("features"))
     lda = LDA(
         k=n_topics,
         maxIter=iterations,
         seed=seed,
         learningOffset=_LEARNING_OFFSET,
+        learningDecay=_WHOLE_STEP_DECAY if batch_share == 1 else _SAMPLED_DECAY,
         subsamplingRate=batch_share,
     )
-    return TopicModel(corpus.vectorizer, lda.fit(features.coalesce(max(math.ceil(tasks), 1))))
+    return TopicModel(vectorizer, lda.fit(features))
 
 
 def model_topics(
