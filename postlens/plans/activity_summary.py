@@ -23,26 +23,42 @@ def activity_summary(spark: SparkSession, path: str) -> SummaryTable:
     return SummaryTable(spark, path, schema, measures, snapshot_every=1)
 
 
-def _loaded_after(load: int) -> Column:
-    """Whether a row came after the load numbered YYYYMM; a plain comparison, so scans can prune."""
+def _loaded_from(load: int) -> Column:
+    """Whether a row came with or after the load YYYYMM; a plain comparison, so scans can prune."""
     if load < 0:
         return F.lit(True)
-    next_month = F.add_months(day_literal(date(*divmod(load, 100), 1)), 1)
-    return F.col("loaded_at") >= next_month.cast("timestamp_ntz")
+    return F.col("loaded_at") >= day_literal(date(*divmod(load, 100), 1)).cast("timestamp_ntz")
+
+
+def _has_grown(summary: SummaryTable, changes: DataFrame) -> bool:
+    """Whether the newest load, summed up afresh as `changes`, has rows that were not merged."""
+    load, n_posts = summary.last_batch(), F.col("n_posts")
+    balance = (
+        changes.select("influencer_id", n_posts)
+        .union(summary.read(before=load).select("influencer_id", n_posts))
+        .union(summary.read().select("influencer_id", -n_posts))
+        .groupBy("influencer_id")
+        .agg(F.sum(n_posts).alias("n_posts"))
+    )
+    gained, lost = balance.agg(F.bool_or(n_posts > 0), F.bool_or(n_posts < 0)).first()
+    if lost:
+        raise ValueError(f"Load {load} lacks rows that were merged earlier; pass all of its rows.")
+    return gained
 
 
 def merge_loads(history: DataFrame, path: str) -> DataFrame:
     """Merge the loads that the summary at `path` lacks, oldest first, and return the summary.
 
-    A load is the rows of one calendar month of `loaded_at`, and must be complete. Loads up to the
-    last merged one are skipped, so `history` may hold only the new load or all of them, and after
-    a stop the same call goes on where it left off.
+    A load is the rows of one calendar month of `loaded_at`, as far as they have arrived. Loads
+    before the last merged one are skipped, so `history` may hold only the new load or all of them,
+    and after a stop the same call goes on where it left off. If the last merged load has grown
+    since, it is merged again onto the state before it; if it has lost rows, that is an error.
     """
     spark = history.sparkSession
     summary = activity_summary(spark, path)
     load = (F.year("loaded_at") * 100 + F.month("loaded_at")).alias("load")
     changes = (
-        history.where(_loaded_after(summary.last_batch()))
+        history.where(_loaded_from(summary.last_batch()))
         .groupBy("influencer_id", load)
         .agg(
             F.count("*").alias("n_posts"),
@@ -56,5 +72,7 @@ def merge_loads(history: DataFrame, path: str) -> DataFrame:
     changes.write.partitionBy("load").parquet(folder)
     pending = spark.read.schema(changes.schema).parquet(folder)
     for (month,) in sorted(pending.select("load").distinct().collect()):
-        summary.merge(month, pending.where(F.col("load") == month))
+        of_month = pending.where(F.col("load") == month)
+        if not summary.merge(month, of_month) and _has_grown(summary, of_month):
+            summary.redo_last(of_month)
     return summary.read()

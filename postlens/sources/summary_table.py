@@ -31,7 +31,7 @@ class SummaryTable:
     columns of `schema` are the key. A batch is stored as a folder with only the keys that it
     changes, so it costs its own size rather than the table's. Every `snapshot_every`-th batch is
     stored as the whole updated table instead, which bounds what a reader has to combine and makes
-    all older folders obsolete.
+    the folders of earlier batches obsolete once it can no longer be redone.
 
     A folder counts once Spark has put its success marker there. Files are never changed, so a
     stop at any moment leaves the table as of the last finished batch.
@@ -47,9 +47,9 @@ class SummaryTable:
         """The number of the newest finished batch; -1 for an empty table."""
         return max((part.batch for part in self._live_parts()), default=-1)
 
-    def read(self) -> DataFrame:
-        """The table as it is now: one row per key."""
-        parts = self._live_parts()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was `before` a batch: one row per key."""
+        parts = self._live_parts(before)
         rows = self._scan(parts)
         return self._combine(rows) if len(parts) > 1 else rows
 
@@ -65,15 +65,28 @@ class SummaryTable:
         kind, rows = _CHANGES, changes.to(self._scan([]).schema)
         if 1 + sum(part.kind == _CHANGES for part in parts) >= self.snapshot_every:
             kind, rows = _SNAPSHOT, self._combine(self._scan(parts).unionByName(rows))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{batch:012d}-{kind}-{uuid.uuid4().hex}")
+        self._write(batch, kind, rows)
         return True
 
-    def _live_parts(self) -> list[_Part]:
+    def redo_last(self, changes: DataFrame) -> None:
+        """Take `changes` in place of those that the newest batch brought."""
+        batch = self.last_batch()
+        earlier = self._scan(self._live_parts(before=batch))
+        self._write(batch, _SNAPSHOT, self._combine(earlier.union(changes.to(earlier.schema))))
+
+    def _write(self, batch: int, kind: str, rows: DataFrame) -> None:
+        # A batch that is redone sorts after its earlier versions.
+        version = len(finished_folders(self.spark, f"{self.path}/{batch:012d}-*-*"))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{batch:012d}-{kind}-v{version:06d}.{uuid.uuid4().hex}")
+
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
         """The newest snapshot, if any, and the finished batches after it."""
         parts: dict[int, _Part] = {}
         for folder in finished_folders(self.spark, f"{self.path}/*-*-*"):
             batch, kind, _ = folder.rpartition("/")[2].split("-")
+            if before is not None and int(batch) >= before:
+                break
             if kind == _SNAPSHOT:
                 parts.clear()
             parts[int(batch)] = _Part(int(batch), kind, folder)

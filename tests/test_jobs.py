@@ -67,6 +67,18 @@ def test_activity_summary_goes_on_after_a_stop_and_ignores_repeats(spark, odd, t
     assert merged.where("influencer_id = 2").first().last_post == date(2018, 7, 31)
 
 
+def test_a_load_that_has_grown_is_merged_again(spark, odd, tmp_path):
+    history = read_table(spark, odd.dir, "posting_history")
+    for today in ("2018-01-03", "2018-07-15", "2018-07-25", "2020-01-01"):
+        arrived = history.where(f"loaded_at < '{today}'")
+        merged = activity_summary.merge_loads(arrived, str(tmp_path))
+        assert sum(row.n_posts for row in merged.collect()) == arrived.count()
+        if today == "2018-07-15":
+            with pytest.raises(ValueError, match="lacks rows"):
+                activity_summary.merge_loads(history.exceptAll(arrived), str(tmp_path))
+    assert_matches_sql(merged, inputs.MERGE_ACTIVITY_SUMMARY_SQL, odd)
+
+
 @pytest.mark.parametrize("year", [2018, 9999])
 def test_a_load_ends_with_the_last_moment_of_its_month(spark, tmp_path, year):
     moments = [datetime(year, 11, 30, 23, 59, 59, 999_999), datetime(year, 12, 1)]
