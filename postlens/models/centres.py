@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.vectors import sparse_indices, sparse_values
@@ -24,31 +24,17 @@ class Members(NamedTuple):
         return float(self.sizes @ (self.spreads + ((self.means - centres) ** 2).sum(axis=1)))
 
 
-def _distance_matrix(batch: SparseBatch, centres: np.ndarray) -> np.ndarray:
+def distance_matrix(batch: SparseBatch, centres: np.ndarray) -> np.ndarray:
     """Squared distances, vectors by centres, at a cost that follows the non-zero entries."""
     squared_lengths = batch.row_sums(batch.values**2)
     distances = np.empty((batch.size, len(centres)))
     for cluster, centre in enumerate(centres):
         products = batch.row_sums(batch.values * centre.take(batch.indices))
-        distances[:, cluster] = squared_lengths - 2 * products + (centre**2).sum()
+        # Rounding lets centres of unit length tie exactly for a vector that shares no term.
+        distances[:, cluster] = squared_lengths - 2 * products + (centre**2).sum().round(14)
     return distances.clip(min=0)
 
 
-def squared_distances(centres: np.ndarray) -> Column:
-    """The squared distance from `features` to each centre.
-
-    SQL has no dot product, and folding arrays with lambdas is ten times slower than this.
-    """
-
-    @F.arrow_udf("array<double>")
-    def distances(indices: pa.Array, values: pa.Array) -> pa.Array:
-        matrix = _distance_matrix(SparseBatch.of(indices, values), centres)
-        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(centres)
-        return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-    return distances(sparse_indices("features"), sparse_values("features"))
-
-
 def with_nearest_centre(
     vectors: DataFrame, centres: np.ndarray, moved: np.ndarray | None = None
 ) -> DataFrame:
@@ -62,10 +48,10 @@ def with_nearest_centre(
     @F.arrow_udf(result_type)
     def nearest(indices: pa.Array, values: pa.Array) -> pa.Array:
         batch = SparseBatch.of(indices, values)
-        matrix = _distance_matrix(batch, centres)
+        matrix = distance_matrix(batch, centres)
         clusters = matrix.argmin(axis=1).astype(np.int32)
         if moved is not None:
-            matrix = _distance_matrix(batch, moved)
+            matrix = distance_matrix(batch, moved)
         columns = [clusters, matrix[np.arange(batch.size), clusters]]
         return pa.StructArray.from_arrays(columns, ["cluster", "squared_distance"])
 
@@ -79,7 +65,7 @@ def with_nearest_centre(
 def _totals(batch: SparseBatch, centres: np.ndarray) -> np.ndarray:
     """One row per centre: the number, the squared lengths and the sum of its nearest vectors."""
     k, width = centres.shape
-    nearest = _distance_matrix(batch, centres).argmin(axis=1)
+    nearest = distance_matrix(batch, centres).argmin(axis=1)
     of_entry = batch.per_entry(nearest)
     squares = np.bincount(of_entry, batch.values**2, k)
     sums = np.bincount(of_entry * width + batch.indices, batch.values, k * width)

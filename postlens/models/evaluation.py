@@ -1,20 +1,37 @@
 """Judging clusters and topics, for which there are no labels to test against."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens import defaults
-from postlens.functions.arrays import argmin, array_literal
 from postlens.models.batches import SparseBatch, sum_over_vectors
-from postlens.models.centres import describe_members, squared_distances, with_nearest_centre
+from postlens.models.centres import Members, describe_members, distance_matrix
 from postlens.models.topics import TopicModel
 from postlens.models.vectorizer import Corpus
 from postlens.sources.workspace import local_frame
 
 
+def _silhouette_totals(batch: SparseBatch, centres: np.ndarray, members: Members) -> np.ndarray:
+    """Per cluster: the sum of its silhouettes, the negative ones, and votes for each neighbour."""
+    k, posts = len(centres), np.arange(batch.size)
+    own = distance_matrix(batch, centres).argmin(axis=1)
+    to_members = distance_matrix(batch, members.means) + members.spreads
+    n_peers = members.sizes[own] - 1
+    inside = to_members[posts, own] * (n_peers + 1) / n_peers.clip(min=1)
+    to_members[:, members.sizes == 0] = to_members[posts, own] = np.inf
+    outside = to_members.min(axis=1)
+    # Clusters that share no term with a post are equally far; rounding lets the lowest one win.
+    closest, has_other = to_members.round(9).argmin(axis=1), np.isfinite(outside)
+    larger, values = np.maximum(outside, inside), np.zeros(batch.size)
+    np.divide(outside - inside, larger, out=values, where=has_other & (n_peers > 0) & (larger > 0))
+    votes = np.bincount(own * k + closest, has_other, k * k).reshape(k, k)
+    return np.column_stack([np.bincount(own, values, k), np.bincount(own, values < 0, k), votes])
+
+
 def silhouettes(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     """The mean `silhouette` of each cluster that has posts, by squared Euclidean distance.
 
@@ -23,33 +40,19 @@ def silhouettes(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     counts the negative ones, and `neighbour` is the cluster that is most often the closest.
 
     The mean squared distance to a cluster's posts is that to their mean plus their spread around
-    it, so two passes give the exact values without pairing any posts.
+    it, so two passes give the exact values without pairing any posts. Only totals leave a task.
     """
-    (members,) = describe_members(vectors, [centres])
-    cluster, to_means = F.col("cluster"), F.col("to_means")
-    to_members = [
-        to_means[place] + float(spread) if size else F.lit(None)
-        for place, (size, spread) in enumerate(zip(members.sizes, members.spreads, strict=True))
-    ]
-    to_others = [F.when(cluster != place, value) for place, value in enumerate(to_members)]
-    size = F.get(array_literal(members.sizes.tolist(), "bigint"), cluster)
-    measured = (
-        with_nearest_centre(vectors, centres)
-        .withColumn("to_means", squared_distances(members.means))
-        .withColumn("to_members", F.array(*to_members).cast("array<double>"))
-        .withColumn("to_others", F.array(*to_others).cast("array<double>"))
-        .withColumn("inside", F.try_divide(F.get("to_members", cluster) * size, size - 1))
-        .withColumn("outside", F.array_min("to_others"))
-    )
-    silhouette = F.try_divide(F.col("outside") - F.col("inside"), F.greatest("outside", "inside"))
-    # Clusters that share no term with a post are equally far; rounding lets the lowest one win.
-    closest = argmin(F.transform("to_others", lambda distance: F.rint(distance * 1e9)))
-    return measured.groupBy("cluster").agg(
-        F.count("*").alias("n_posts"),
-        F.avg(F.coalesce(silhouette, F.lit(0.0))).alias("silhouette"),
-        F.count_if(silhouette < 0).alias("n_misplaced"),
-        F.mode(closest, deterministic=True).alias("neighbour"),
-    )
+    rows, k = [], len(centres)
+    if k:
+        (members,) = describe_members(vectors, [centres])
+        measure = partial(_silhouette_totals, centres=centres, members=members)
+        totals = sum_over_vectors(vectors, measure, (k, 2 + k))
+        for cluster in np.flatnonzero(members.sizes):
+            size, (total, n_misplaced, *votes) = members.sizes[cluster], totals[cluster]
+            neighbour = np.argmax(votes) if any(votes) else None
+            rows.append((cluster, size, total / size, int(n_misplaced), neighbour))
+    schema = "cluster int, n_posts bigint, silhouette double, n_misplaced bigint, neighbour int"
+    return local_frame(vectors.sparkSession, rows, schema)
 
 
 def _joint_counts(corpus: Corpus, groups: np.ndarray) -> np.ndarray:
