@@ -15,7 +15,7 @@ from postlens.sources.workspace import materialize
 Order = Sequence[Column | str]
 
 # Up to this limit the leaders of all partitions are few enough to be merged by one task.
-_SMALL_LIMIT = 2000
+SMALL_LIMIT = 2000
 
 # `monotonically_increasing_id` keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
@@ -38,7 +38,7 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first `limit` rows."""
-    if limit > _SMALL_LIMIT:
+    if limit > SMALL_LIMIT:
         leaders = number_rows(rows, order).where(F.col("position") <= limit)
         return leaders.withColumn("position", F.col("position").cast("int"))
     leaders = rows.orderBy(*order).limit(limit)

@@ -4,16 +4,18 @@ Terms are counted map-side before the shuffle, so a very common one costs a row
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.functions.arrays import only_if
+from postlens.functions.draws import uniform_draw
 from postlens.functions.text import TermRule
 from postlens.operators.joins import lookup_join, with_total
 from postlens.operators.posts import with_terms, with_tokens
-from postlens.operators.ranking import top_rows
+from postlens.operators.ranking import SMALL_LIMIT, top_rows
 from postlens.sources.workspace import materialize
 
 # Task-level sketches are merged in this many groups before the last merge.
@@ -28,6 +30,21 @@ def commonest_first() -> list[Column]:
     return [F.desc("occurrences"), F.asc("term")]
 
 
+def _commonest(counts: DataFrame, size: int) -> DataFrame:
+    """The first `size` rows of a vocabulary, with their `position`.
+
+    Most terms are rare. For a large size, a histogram of the counts tells how common a term must
+    be at least, and only such terms are sorted.
+    """
+    if size > SMALL_LIMIT:
+        counts = materialize(counts, "term_totals")
+        levels = counts.groupBy("occurrences").count().orderBy(F.desc("occurrences")).take(size)
+        reached = zip(levels, accumulate(level["count"] for level in levels), strict=True)
+        least = next((level.occurrences for level, n_terms in reached if n_terms >= size), 0)
+        counts = counts.where(F.col("occurrences") >= least)
+    return top_rows(counts, commonest_first(), size)
+
+
 def _explode_terms(
     posts: DataFrame, rule: TermRule, tokens: Column, columns: Sequence[str] = ()
 ) -> DataFrame:
@@ -78,7 +95,7 @@ def top_vocabulary(
     posts: DataFrame, rule: TermRule, size: int = defaults.VOCABULARY_SIZE
 ) -> DataFrame:
     """The `size` commonest terms, with `term_index` from 0."""
-    return top_rows(term_statistics(posts, rule), commonest_first(), size).select(
+    return _commonest(term_statistics(posts, rule), size).select(
         (F.col("position") - 1).alias("term_index"), "term", "occurrences", "doc_freq"
     )
 
@@ -87,7 +104,7 @@ def commonest_terms(
     posts: DataFrame, rule: TermRule, size: int = defaults.VOCABULARY_SIZE
 ) -> dict[str, int]:
     """The `size` commonest terms and their occurrences, in vocabulary order, for use in a model."""
-    top = top_rows(term_counts(posts, rule), commonest_first(), size).toArrow().sort_by("position")
+    top = _commonest(term_counts(posts, rule), size).toArrow().sort_by("position")
     return dict(zip(top["term"].to_pylist(), top["occurrences"].to_pylist(), strict=True))
 
 
@@ -145,7 +162,7 @@ def vocabulary_coverage(
     sizes at once. `key` must identify a post.
     """
     counts = with_total(term_counts(posts, rule), "total_terms", F.sum("occurrences"))
-    ranked = materialize(top_rows(counts, commonest_first(), max(limits)), "ranked_terms")
+    ranked = materialize(_commonest(counts, max(limits)), "ranked_terms")
     per_post = _best_positions(posts, rule, key, ranked, min(*limits, _INLINE_TERMS))
 
     def summary(limit: int) -> Column:
@@ -172,7 +189,8 @@ def estimate_frequent_terms(
 
     A task holds and sends at most about `tracked` terms however many rare ones it meets. The
     default sketch has 2^18 slots, so its estimates are within 3.5 / 2^18, or 0.0000134, of
-    `total_terms`. If fewer than `size` terms stand out from that error, all are counted exactly.
+    `total_terms`. If fewer than `size` terms stand out from that error, the others are as good
+    as tied, and the open positions go to some of them, with their exact counts.
     """
     sketches = (
         term_occurrences(posts, rule)
@@ -193,6 +211,19 @@ def estimate_frequent_terms(
     )
     top = materialize(top_rows(estimates, commonest_first(), size), "frequent_terms")
     if top.count() < size:
-        exact = with_total(term_counts(posts, rule), "total_terms", F.sum("occurrences"))
-        top = top_rows(exact, commonest_first(), size)
+        others = _some_terms(posts, rule, size).join(F.broadcast(top), "term", "left_anti")
+        top = top_rows(top.drop("position").unionByName(others), commonest_first(), size)
     return top.select("position", *estimates.columns)
+
+
+def _some_terms(posts: DataFrame, rule: TermRule, wanted: int) -> DataFrame:
+    """The counts of a few times `wanted` terms, or of all if there are fewer, with `total_terms`.
+
+    The terms are drawn by their hashes, so no other term is shuffled.
+    """
+    terms = term_occurrences(posts, rule)
+    total, n_different = terms.agg(F.count("*"), F.approx_count_distinct("term")).first()
+    drawn = terms.where(uniform_draw("term", 0, "open positions") * n_different < 3 * wanted + 100)
+    return drawn.groupBy("term").agg(
+        F.count("*").alias("occurrences"), F.lit(total).cast("bigint").alias("total_terms")
+    )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.text import TermRule
-from postlens.operators.vocabulary import estimate_frequent_terms
+from postlens.operators import vocabulary
 from postlens.queries import audience, text
 from tests import brute_force
 
@@ -68,11 +68,14 @@ def test_frequent_terms(spark, sized):
 
 
 @pytest.mark.parametrize("size", [40, 60], ids=["by_sketch", "too_few_stand_out"])
-def test_frequent_terms_among_more_rare_ones_than_the_sketch_holds(spark, configure, size):
+def test_frequent_terms_among_more_rare_ones_than_the_sketch_holds(
+    spark, configure, monkeypatch, size
+):
+    monkeypatch.delattr(vocabulary, "term_counts")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     n_posts = 500_000
     message = F.expr("'rare' || id || ' common' || id % 50")
     posts = spark.range(0, n_posts, numPartitions=2).select(message.alias("message"))
     true_counts = Counter(t for n in range(n_posts) for t in (f"rare{n}", f"common{n % 50}"))
-    rows = estimate_frequent_terms(posts, TermRule(), size).collect()
+    rows = vocabulary.estimate_frequent_terms(posts, TermRule(), size).collect()
     assert_close_to_true_counts(rows, true_counts, size)
