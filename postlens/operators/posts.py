@@ -11,6 +11,7 @@ from postlens.functions.draws import shuffle_key
 from postlens.functions.text import TermRule
 from postlens.operators.joins import lookup_join
 from postlens.operators.ranking import top_per_group
+from postlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,12 +23,16 @@ class MessageCounts:
     n_rows: int
     n_null: int
 
+    def report(self, name: str) -> None:
+        """Log the counts of the named table, as a warning if rows are dropped."""
+        level = logging.WARNING if self.n_null else logging.INFO
+        log.log(level, "Dropping %d of %d rows of %s: null message", self.n_null, self.n_rows, name)
+
 
 def report_null_messages(posts: DataFrame, name: str) -> MessageCounts:
     """Count and log the rows that `with_message` drops."""
     counts = MessageCounts(*posts.agg(F.count("*"), F.count_if(F.isnull("message"))).first())
-    level = logging.WARNING if counts.n_null else logging.INFO
-    log.log(level, "Dropping %d of %d rows of %s: null message", counts.n_null, counts.n_rows, name)
+    counts.report(name)
     return counts
 
 
@@ -76,13 +81,20 @@ def in_page_language(posts: DataFrame, pages: DataFrame, language: str) -> DataF
 def sample_per_page(posts: DataFrame, size: int = 100, seed: int = 1) -> DataFrame:
     """Draw up to `size` different posts from every page, numbered by `draw`.
 
-    The draw runs on ids alone. Messages are shuffled once, by `post_id`, which both removes their
-    copies and lines them up with the drawn ids, and which no large page can skew.
+    The draw runs on ids alone. Its last place on each full page tells which rows cannot win, and
+    those are dropped at the scan. Only the drawn messages are shuffled, by `post_id`, which both
+    removes their copies and lines them up with their places.
     """
-    ids = posts.select("page_id", "post_id").distinct()
-    order = [shuffle_key("post_id", seed, "sample"), "post_id"]
-    drawn = top_per_group(ids, ["page_id"], order, size)
-    messages = posts.select("post_id", "message").dropDuplicates(["post_id"])
+    key = F.struct(shuffle_key("post_id", seed, "sample").alias("lot"), "post_id")
+
+    def draw(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows.select("page_id", "post_id").distinct(), ["page_id"], [key], size)
+
+    last_places = draw(posts).where(F.col("position") == size).select("page_id", key.alias("last"))
+    posts = lookup_join(posts, materialize(last_places, "last_places"), "page_id", "left")
+    winners = posts.where(F.isnull("last") | (key <= F.col("last")))
+    drawn = draw(winners)
+    messages = winners.select("post_id", "message").dropDuplicates(["post_id"])
     return drawn.join(messages, "post_id").select(
         "page_id", F.col("position").alias("draw"), "post_id", "message"
     )

@@ -9,7 +9,7 @@ from postlens import defaults
 from postlens.functions.arrays import array_literal
 from postlens.functions.text import strip_punctuation
 from postlens.models.topics import TopicModel, model_topics
-from postlens.operators.posts import MessageCounts, report_null_messages
+from postlens.operators.posts import MessageCounts
 from postlens.operators.topic_reports import best_posts, likeliest_first, with_topic_probability
 from postlens.operators.words import count_words
 from postlens.sources import schemas
@@ -50,17 +50,20 @@ def run_topic_model(
     require_unused(spark, output_dir)
     posts = read_named(spark, posts_table, schemas.PAGE_MESSAGES)
     rule = topic_rule(read_stop_words(spark, stop_words_table))
-    messages = report_null_messages(posts, posts_table)
+    n_rows = posts.count()
     if "entry_id" not in posts.columns:
         posts = materialize(posts.withColumn("entry_id", F.monotonically_increasing_id()), "posts")
 
-    model, inferred = model_topics(
-        spread(posts), rule, n_topics=n_topics, vocabulary_size=vocabulary_size
+    posts = spread(posts.select("entry_id", "page_id", "message"))
+    model, inferred = model_topics(posts, rule, n_topics=n_topics, vocabulary_size=vocabulary_size)
+    # Inferring on rows that still carry their message leaves the sort as its only shuffle.
+    scored = with_topic_probability(model.assign(posts), order_by_topic).select(
+        *inferred.columns, "topic_probability", strip_punctuation("message").alias("message")
     )
-    probabilities = deliver(inferred, "topic_probabilities", output_dir)
-    cleaned = posts.select("entry_id", strip_punctuation("message").alias("message"))
-    scored = with_topic_probability(probabilities, order_by_topic).join(cleaned, "entry_id")
     ordered = deliver(scored.orderBy(likeliest_first()), "posts_by_topic", output_dir)
+    probabilities = deliver(ordered.select(*inferred.columns), "topic_probabilities", output_dir)
+    messages = MessageCounts(n_rows, n_null=n_rows - probabilities.count())
+    messages.report(posts_table)
 
     names = [[entry.term for entry in top] for top in model.heaviest_terms(defaults.TOP_TERMS)]
     topics = best_posts(probabilities, n_topics)
