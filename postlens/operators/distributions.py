@@ -15,6 +15,9 @@ from postlens.operators.joins import lookup_join
 from postlens.sources.workspace import materialize
 
 GroupMeasure = Callable[[pd.DataFrame], dict]
+MemberMeasure = Callable[[pd.DataFrame], pd.DataFrame]
+
+STANDING_SCHEMA = "z_score double, percentile double"
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -68,6 +71,29 @@ def entropy_measure(bins: pd.DataFrame) -> dict:
     return {"entropy": float(shares @ np.log(1 / shares))}
 
 
+def standing_measure(bins: pd.DataFrame) -> pd.DataFrame:
+    """The default member measure: a count's `z_score`, null if all are equal, and `percentile`."""
+    counts, frequencies = bins["n_posts"].to_numpy(), bins["frequency"].to_numpy()
+    deviations = counts - np.average(counts, weights=frequencies)
+    spread = np.sqrt(np.average(deviations**2, weights=frequencies))
+    z_scores = deviations / spread if len(bins) > 1 else np.nan
+    percentiles = frequencies.cumsum() / frequencies.sum()
+    return pd.DataFrame({"z_score": z_scores, "percentile": percentiles})
+
+
+def _histogram_per_row(mentions: DataFrame) -> DataFrame:
+    """One row per interest, with its `n_posts`, ascending, and their `frequency` as lists."""
+    bins = F.sort_array(F.collect_list(F.struct("n_posts", "frequency"))).alias("bins")
+    # Histograms are tiny but slow to measure, so their tasks are not left to be sized by bytes.
+    return (
+        histogram(mentions)
+        .repartition(mentions.sparkSession.sparkContext.defaultParallelism, "interest")
+        .groupBy("interest")
+        .agg(bins)
+        .select("interest", "bins.n_posts", "bins.frequency")
+    )
+
+
 def with_group_measure(
     mentions: DataFrame, measure: GroupMeasure = entropy_measure, schema: str = "entropy double"
 ) -> DataFrame:
@@ -84,19 +110,40 @@ def with_group_measure(
             yield pd.DataFrame(values, dtype=object).assign(interest=batch["interest"])
 
     mentions = materialize(mentions, "mentions")
-    bins = F.sort_array(F.collect_list(F.struct("n_posts", "frequency"))).alias("bins")
-    # Histograms are tiny but slow to measure, so their tasks are not left to be sized by bytes.
-    groups = (
-        histogram(mentions)
-        .repartition(mentions.sparkSession.sparkContext.defaultParallelism, "interest")
-        .groupBy("interest")
-        .agg(bins)
-        .select("interest", "bins.n_posts", "bins.frequency")
-    )
+    groups = _histogram_per_row(mentions)
     measures = groups.mapInPandas(measure_groups, f"interest string, {schema}")
     return lookup_join(mentions, materialize(measures, "measures"), "interest")
 
 
+def with_member_measure(
+    mentions: DataFrame, measure: MemberMeasure = standing_measure, schema: str = STANDING_SCHEMA
+) -> DataFrame:
+    """Like `with_group_measure`, for a calculation whose results differ between the members.
+
+    `measure` returns a frame with the columns that `schema` declares, and a row for each row of the
+    histogram, in the same order. Every mention gets the row of its own `n_posts`.
+    """
+
+    def measure_bins(group: dict) -> pd.DataFrame:
+        values, interest = measure(pd.DataFrame(group)), group["interest"]
+        if len(values) != len(group["n_posts"]):
+            raise ValueError(f"The measure must return one row per count of {interest!r}.")
+        return values.assign(interest=interest, n_posts=group["n_posts"])
+
+    def measure_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.concat(map(measure_bins, batch.to_dict("records")))
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bin", F.struct("interest", "n_posts"))
+
+    mentions = materialize(mentions, "mentions")
+    columns = f"interest string, n_posts bigint, {schema}"
+    measures = keyed(_histogram_per_row(mentions).mapInPandas(measure_groups, columns))
+    measures = materialize(measures.drop("interest", "n_posts"), "measures")
+    return lookup_join(keyed(mentions), measures, "_bin").drop("_bin")
+
+
 def approximate_quantiles(mentions: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Per interest, exact count, mean and maximum, and quantiles from a mergeable sketch.
 

@@ -181,6 +181,23 @@ INTEREST_ENTROPY_PER_MEMBER_SQL = f"""{_WITH_POST_COUNTS}
 """
 
 
+def interest_member_standing(
+    spark: SparkSession,
+    data_dir: str,
+    measure: distributions.MemberMeasure = distributions.standing_measure,
+    schema: str = distributions.STANDING_SCHEMA,
+) -> DataFrame:
+    """Each member's own result within every interest: by default its z-score and percentile."""
+    return distributions.with_member_measure(_mentions(spark, data_dir), measure, schema)
+
+
+INTEREST_MEMBER_STANDING_SQL = f"""{_WITH_POST_COUNTS}
+    SELECT *, (n_posts - avg(n_posts) OVER own) / nullif(stddev_pop(n_posts) OVER own, 0) z_score,
+           cume_dist() OVER (own ORDER BY n_posts) AS percentile
+    FROM mentions WINDOW own AS (PARTITION BY interest)
+"""
+
+
 def post_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of post counts for two chosen interests."""
     chosen = _mentions(spark, data_dir).where(F.col("interest").isin(HISTOGRAM_INTERESTS))
