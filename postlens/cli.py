@@ -13,16 +13,18 @@ from postlens.functions.dates import Period
 from postlens.models.trees import feature_importances
 from postlens.operators.quality import preview
 from postlens.plans.audience_report import run_audience_report
+from postlens.plans.daily_forecast import run_daily_forecast
 from postlens.plans.history_load import load_history
 from postlens.plans.next_day import run_next_day_prediction, score_next_day, train_and_save
 from postlens.plans.post_clustering import run_post_clustering
+from postlens.plans.post_labelling import fit_post_labeller, label_posts
 from postlens.plans.posts_to_topics import run_posts_to_topics
 from postlens.plans.topic_modelling import run_topic_model
 from postlens.queries import all_queries
 from postlens.session import build_session
 from postlens.sources.catalog import read_named, register_tables
 from postlens.sources.files import read_data_tables
-from postlens.sources.schemas import DATED_POSTS, INFLUENCERS, TABLES
+from postlens.sources.schemas import DATA_TABLES, DATED_POSTS, INFLUENCERS
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -93,6 +95,34 @@ def _posts_to_topics(spark: SparkSession, **options) -> DataFrame:
     return run_posts_to_topics(spark, **options)
 
 
+def _forecast(spark: SparkSession, **options) -> DataFrame:
+    """Forecast some days from the posts that had arrived, and store the scores; resumable."""
+    return run_daily_forecast(spark, **options).scores
+
+
+def _fit_labeller(spark: SparkSession, **options) -> DataFrame:
+    """Fit and save the cluster and topic models, and show the topics."""
+    return fit_post_labeller(spark, **options).topics.term_table(spark, defaults.TOP_TERMS)
+
+
+def _label_posts(spark: SparkSession, crawl: list[list[str]], **options) -> DataFrame:
+    """Give the posts of some tables their cluster and topic from the saved models."""
+    return label_posts(spark, dict(crawl), **options)
+
+
+def _add_cluster_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--clusters", type=int, nargs="+")
+    sub.add_argument("--language")
+    sub.add_argument("--k", type=int)
+    sub.add_argument("--cosine", action=argparse.BooleanOptionalAction)
+    sub.add_argument("--buckets", type=int)
+
+
+def _add_topic_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--n-topics", type=int)
+    sub.add_argument("--vocabulary-size", type=int)
+
+
 def _add_queries(parser: argparse.ArgumentParser) -> None:
     """A command per analysis, with an option for each further parameter of a plain type."""
     commands = parser.add_subparsers(required=True, metavar="name")
@@ -153,6 +183,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--cutoff", required=True, **_DAY)
         sub.add_argument("--model", required=True, metavar="FOLDER")
 
+    sub = command("forecast", _forecast, **accounts, scores="daily_scores")
+    sub.add_argument("--days", required=True, nargs="+", **_DAY)
+    sub.add_argument("--model-dir", required=True)
+    sub.add_argument("--run-id", required=True)
+
     stored = {"accepted": "history_by_day", "quarantine": "history_quarantine"}
     sub = command("load-history", _load_history, **accounts, **stored)
     sub.add_argument("--first-day", **_DAY)
@@ -161,14 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     crawl = {"posts": "page_posts", "pages": "fan_pages", "stop_words": "stop_words"}
     sub = command("cluster-posts", _cluster_posts, **crawl)
     sub.add_argument("--output-table", required=True)
-    sub.add_argument("--clusters", type=int, nargs="+")
-    sub.add_argument("--language")
-    sub.add_argument("--k", type=int)
+    _add_cluster_options(sub)
     sub.add_argument("--partitions", type=int)
 
     sub = command("model-topics", _model_topics, posts="topic_corpus", stop_words="stop_words")
-    sub.add_argument("--n-topics", type=int)
-    sub.add_argument("--vocabulary-size", type=int)
+    _add_topic_options(sub)
     sub.add_argument("--order-by-topic", type=int)
     sub.add_argument("--output-dir")
 
@@ -176,6 +208,18 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--handoff-table", required=True)
     sub.add_argument("--run-id", required=True)
     sub.add_argument("--partitions", type=int)
+    _add_cluster_options(sub)
+    _add_topic_options(sub)
+
+    sub = command("fit-labeller", _fit_labeller, **crawl)
+    sub.add_argument("--model-dir", required=True)
+    _add_cluster_options(sub)
+    _add_topic_options(sub)
+
+    sub = command("label-posts", _label_posts)
+    sub.add_argument("--crawl", required=True, action="append", nargs=2, metavar=("TABLE", "ID"))
+    sub.add_argument("--model-dir", required=True)
+    sub.add_argument("--output-table", required=True)
     return parser
 
 
@@ -192,7 +236,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("postlens").setLevel(logging.INFO)
     spark = build_session(master)
     if files:
-        spark.catalog.setCurrentDatabase(register_tables(spark, files, *TABLES))
+        spark.catalog.setCurrentDatabase(register_tables(spark, files, *DATA_TABLES, "stop_words"))
     result = run(spark, **options)
     if save:
         result.write.parquet(save)

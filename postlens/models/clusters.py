@@ -29,7 +29,10 @@ _CENTRES_SCHEMA = "centres array<array<double>>"
 
 @dataclass(frozen=True, eq=False)
 class PostClusterer:
-    """Everything needed to place a raw message in a cluster."""
+    """Everything needed to place a raw message in a cluster.
+
+    A cosine fit has centres of length 1, so its nearest centre is the one of highest cosine too.
+    """
 
     vectorizer: Vectorizer
     centres: np.ndarray
@@ -57,13 +60,14 @@ def cluster_posts(
     columns: Sequence[str] = ("post_id", "page_id"),
     k: int = defaults.CLUSTERS,
     buckets: int = defaults.HASH_BUCKETS,
+    cosine: bool = False,
 ) -> tuple[PostClusterer, DataFrame]:
-    """Fit Euclidean k-means on hashed TF-IDF vectors.
+    """Fit k-means on hashed TF-IDF vectors, by Euclidean or by `cosine` distance.
 
     Returns the model, and `columns`, `cluster` and `squared_distance` of every kept post.
     """
     corpus = Corpus.of(posts, Vectorizer(rule, buckets), columns)
-    (centres,) = fit_centres(corpus, [k])
+    (centres,) = fit_centres(corpus, [k], cosine)
     assigned = with_nearest_centre(corpus.vectors, centres).drop("features")
     return PostClusterer(corpus.vectorizer, centres), assigned
 
@@ -74,18 +78,18 @@ def cluster_by_cosine(
     k: int = defaults.CLUSTERS,
     vocabulary_size: int = defaults.VOCABULARY_SIZE,
     n_terms: int = defaults.TOP_TERMS,
-) -> DataFrame:
+) -> tuple[PostClusterer, DataFrame]:
     """Cluster by cosine distance over a vocabulary, and name each cluster by its heaviest terms.
 
-    A post whose vector is zero has no direction: `has_vector` is false and it gets no cluster.
+    Returns the model and the kept posts. A post whose vector is zero has no direction:
+    `has_vector` is false and it gets no cluster.
     """
     vectorizer = Vectorizer.over_commonest(posts, rule, vocabulary_size)
     corpus = Corpus.of(posts, vectorizer, ["post_id"])
     (centres,) = fit_centres(corpus, [k], cosine=True)
     heaviest = np.argsort(-centres, axis=1, kind="stable")[:, :n_terms]
     names = [[vectorizer.vocabulary[index] for index in indices] for indices in heaviest]
-    # Vectors and centres have length 1, so the nearest centre is the one of highest cosine.
-    return (
+    return PostClusterer(corpus.vectorizer, centres), (
         with_nearest_centre(corpus.vectors, centres)
         .withColumn("has_vector", is_nonzero("features"))
         .select("post_id", "has_vector", F.expr("if(has_vector, cluster, null) AS cluster"))

@@ -1,25 +1,26 @@
-"""Fitting a text model once and using it in later runs."""
+"""Fitting a model once and using it in later runs."""
 
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from postlens.models.clusters import PostClusterer
-from postlens.models.topics import TopicModel
-from postlens.sources.paths import finished_folders
+from postlens.sources.paths import find_paths, touch
 
+_COMPLETE = "_SAVED"
 
-def save_once(
-    spark: SparkSession, folder: str, fit: Callable[[], PostClusterer | TopicModel]
-) -> str:
-    """The path of the model in `folder`, which is fitted and saved if there is none yet.
 
-    A model's vectorizer is written last, so one that a stop left half-saved is passed over.
-    """
-    finished = finished_folders(spark, f"{folder}/model-*/vectorizer")
-    if finished:
-        return finished[0].removesuffix("/vectorizer")
-    path = f"{folder}/model-{uuid.uuid4().hex}"
-    fit().save(spark, path)
+def saved_model(spark: SparkSession, folder: str) -> str | None:
+    """The path of the model in `folder`, if any. One that a stop left half-saved is passed over."""
+    markers = find_paths(spark, f"{folder}/model-*/{_COMPLETE}")
+    return markers[0].removesuffix(f"/{_COMPLETE}") if markers else None
+
+
+def save_once(spark: SparkSession, folder: str, fit_and_save: Callable[[str], object]) -> str:
+    """The path of the model in `folder`. If there is none yet, `fit_and_save` gets a new path."""
+    path = saved_model(spark, folder)
+    if path is None:
+        path = f"{folder}/model-{uuid.uuid4().hex}"
+        fit_and_save(path)
+        touch(spark, f"{path}/{_COMPLETE}")
     return path

@@ -157,6 +157,44 @@ def feature_table(
     )
 
 
+def known_on(day: date) -> Column:
+    """Whether a post was both dated and loaded before the day began."""
+    start = day_literal(day)
+    return (F.col("post_date") < start) & (F.col("loaded_at") < start.cast("timestamp_ntz"))
+
+
+def features_as_known(
+    influencers: DataFrame, history: DataFrame, days: Sequence[date]
+) -> DataFrame:
+    """Features per `target_day` and influencer, from only the posts known on that day.
+
+    All days are columns of one aggregation, so the history is read and shuffled once.
+    """
+    snapshots = [
+        F.struct(
+            day_literal(day).alias("target_day"),
+            F.count_if(known_on(day)).alias("number_of_posts"),
+            F.max(F.when(known_on(day), F.col("post_date"))).alias("last_post"),
+        )
+        for day in days
+    ]
+    accounts = history.where(known_on(max(days))).groupBy("influencer_id")
+    accounts = accounts.agg(F.array(*snapshots).alias("snapshots"))
+    rows = profile_features(influencers).join(accounts, "influencer_id")
+    rows = having_posted(rows.select("*", F.inline_outer("snapshots")))
+    return with_recency(rows, F.date_sub("target_day", 1)).drop("snapshots", "last_post")
+
+
+def with_outcomes(examples: DataFrame, history: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Add `label`: 1 if the history has a post on the example's `target_day`, one of `days`."""
+    posted = (
+        history.where(F.col("post_date").isin(*map(day_literal, days)))
+        .groupBy("influencer_id", F.col("post_date").alias("target_day"))
+        .agg(F.lit(1).alias("label"))
+    )
+    return examples.join(posted, ["influencer_id", "target_day"], "left").fillna({"label": 0})
+
+
 def _rhythm_totals(cutoff: date) -> list[Column]:
     """Aggregates over an account's posts: recent volume, and the active `days` before the cutoff.
 

@@ -44,6 +44,25 @@ def save_handoff(
     return replace_table(posts.select(*columns).repartition(partitions), table)
 
 
+def require_known_clusters(clusters: Sequence[int] | None, k: int) -> None:
+    """Refuse cluster numbers that a fit cannot give, before the fit is paid for."""
+    if not set(clusters or ()) <= set(range(k)):
+        raise ValueError(f"Clusters are numbered from 0 to {k - 1}; got {list(clusters)}.")
+
+
+def choose_clusters(
+    assigned: DataFrame, pages: DataFrame, language: str, clusters: Sequence[int] | None
+) -> tuple[dict[int, int], list[int]]:
+    """The posts per cluster, largest first, and the named `clusters` or those of `language`."""
+    votes = language_votes(assigned, pages, language).collect()
+    votes.sort(key=lambda row: (-row.n_posts, row.cluster))
+    sizes = {row.cluster: row.n_posts for row in votes}
+    if clusters is None:
+        clusters = [row.cluster for row in votes if row.majority]
+    log.info("Posts per cluster, largest first: %s; keeping clusters %s", sizes, clusters)
+    return sizes, sorted(clusters)
+
+
 def run_post_clustering(
     spark: SparkSession,
     posts_table: str,
@@ -55,32 +74,30 @@ def run_post_clustering(
     k: int = defaults.CLUSTERS,
     partitions: int = defaults.HANDOFF_PARTITIONS,
     columns: Sequence[str] = HANDOFF_COLUMNS,
+    cosine: bool = False,
+    buckets: int = defaults.HASH_BUCKETS,
 ) -> PostClustering:
     """Cluster the posts and overwrite `output_table` with those of the chosen clusters.
 
     Posts fall into clusters mostly by language. Unless `clusters` names the ones to save, they are
     those where most posts with a declared page language have `language`. Messages stay unchanged.
-    Without a `stop_words_table`, MLlib's English stop list applies.
+    Without a `stop_words_table`, MLlib's English stop list applies. `k`, `cosine` and `buckets` are
+    those of `cluster_posts`.
     """
-    if not set(clusters or ()) <= set(range(k)):
-        raise ValueError(f"Clusters are numbered from 0 to {k - 1}; got {list(clusters)}.")
+    require_known_clusters(clusters, k)
     posts = read_named(spark, posts_table, schemas.POST_MESSAGES)
     pages = read_named(spark, pages_table, schemas.PAGE_LANGUAGES)
     rule = clustering_rule(read_stop_words(spark, stop_words_table))
     inputs = [report_input(spark, table) for table in (posts_table, pages_table)]
     messages = report_null_messages(posts, posts_table)
 
-    model, assigned = cluster_posts(spread(posts), rule, list(schemas.POST_MESSAGES), k)
+    carried = list(schemas.POST_MESSAGES)
+    model, assigned = cluster_posts(spread(posts), rule, carried, k, buckets, cosine)
     # Assigning the stored vectors again for the hand-off costs less than storing messages twice.
     assignments = materialize(assigned.select("post_id", "page_id", "cluster"), "assignments")
-    votes = language_votes(assignments, pages, language).collect()
-    votes.sort(key=lambda row: (-row.n_posts, row.cluster))
-    sizes = {row.cluster: row.n_posts for row in votes}
-    if clusters is None:
-        clusters = [row.cluster for row in votes if row.majority]
-    log.info("Posts per cluster, largest first: %s; saving clusters %s", sizes, clusters)
+    sizes, clusters = choose_clusters(assignments, pages, language, clusters)
 
-    is_chosen = F.col("cluster").isin(list(clusters))
+    is_chosen = F.col("cluster").isin(clusters)
     save_handoff(assigned.where(is_chosen), output_table, partitions, columns)
     assignments = assignments.withColumn("handed_off", is_chosen)
-    return PostClustering(inputs, messages, sizes, sorted(clusters), model, assignments)
+    return PostClustering(inputs, messages, sizes, clusters, model, assignments)

@@ -1,6 +1,7 @@
 """From raw multilingual posts to a topic per post: clustering, then topic modelling."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,21 @@ def run_posts_to_topics(
     handoff_table: str,
     run_id: str,
     partitions: int = defaults.HANDOFF_PARTITIONS,
+    clusters: Sequence[int] | None = None,
+    language: str = defaults.LANGUAGE,
+    k: int = defaults.CLUSTERS,
+    cosine: bool = False,
+    buckets: int = defaults.HASH_BUCKETS,
+    n_topics: int = defaults.TOPICS,
+    vocabulary_size: int = defaults.VOCABULARY_SIZE,
 ) -> DataFrame:
     """Give every kept post its `cluster` and, in English clusters, its likeliest `topic`.
 
     The first stage overwrites `handoff_table` with the English posts and `<handoff_table>_others`
     with the clusters of the rest, then marks both as finished by `run_id`. The second stage reads
     only those tables. Calling again with the same `run_id` after a stop skips the first stage if
-    both marks are there; a new `run_id` starts afresh.
+    both marks are there; a new `run_id` starts afresh. The further options are those of
+    `run_post_clustering` and `model_topics`.
     """
     others_table = f"{handoff_table}_others"
     tables = (handoff_table, others_table)
@@ -43,8 +52,13 @@ def run_posts_to_topics(
             pages_table,
             stop_words_table,
             handoff_table,
-            partitions=partitions,
+            clusters,
+            language,
+            k,
+            partitions,
             columns=(*_POST_COLUMNS, "message"),
+            cosine=cosine,
+            buckets=buckets,
         )
         others = clustering.assignments.where(~F.col("handed_off")).select(*_POST_COLUMNS)
         replace_table(others, others_table)
@@ -52,7 +66,8 @@ def run_posts_to_topics(
             mark_finished(spark, table, run_id)
 
     rule = topic_rule(read_stop_words(spark, stop_words_table))
-    _, inferred = model_topics(spark.table(handoff_table), rule, _POST_COLUMNS)
+    handed_off = spark.table(handoff_table)
+    _, inferred = model_topics(handed_off, rule, _POST_COLUMNS, n_topics, vocabulary_size)
     topics = inferred.select(
         *_POST_COLUMNS,
         F.col("dominant_topic").alias("topic"),

@@ -67,7 +67,8 @@ def kmeans_page_balanced_clusters(spark: SparkSession, data_dir: str) -> DataFra
 
 def kmeans_cosine_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters by cosine distance over a readable vocabulary, named by their heaviest terms."""
-    return clusters.cluster_by_cosine(*crawled_posts(spark, data_dir))
+    _, assigned = clusters.cluster_by_cosine(*crawled_posts(spark, data_dir))
+    return assigned
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

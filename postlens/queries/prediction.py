@@ -19,9 +19,10 @@ from postlens.models.training import (
 from postlens.operators import features, roc
 from postlens.operators.categories import CodeTable
 from postlens.plans import experiments, next_day
+from postlens.plans.daily_forecast import run_daily_forecast
 from postlens.sources.catalog import register_tables
 from postlens.sources.files import read_accounts, read_table
-from postlens.sources.workspace import deliver, output_path
+from postlens.sources.workspace import deliver, new_folder, output_path
 
 MONTH_ENDS = [month.last for month in Period(HISTORY_PERIOD.first, CUTOFF).months()]
 BACKTEST_DAYS = [date(2018, 7, 26) + offset * ONE_DAY for offset in range(7)]
@@ -323,3 +324,11 @@ def next_day_prediction_job(
     db = register_tables(spark, data_dir, "influencers", "posting_history")
     tables = f"{db}.influencers", f"{db}.posting_history"
     return next_day.run_next_day_prediction(spark, *tables, CUTOFF, output_dir).summary
+
+
+def daily_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A week of forecasts by one saved forest, each from the posts that had arrived by its day."""
+    db = register_tables(spark, data_dir, "influencers", "posting_history")
+    tables = f"{db}.influencers", f"{db}.posting_history", f"{db}.daily_scores"
+    model_dir = new_folder(spark, "forecast_model")
+    return run_daily_forecast(spark, *tables, BACKTEST_DAYS, model_dir, run_id=db).scores

@@ -4,19 +4,22 @@ Pass the same `folder` again to take in only the files that have arrived since,
 such as "5 minutes" to keep running.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postlens.models.clusters import PostClusterer
 from postlens.models.saved import save_once
-from postlens.models.topics import TopicModel, model_topics
+from postlens.models.topics import model_topics
 from postlens.queries._shared import WITH_KEPT_POSTS, crawled_posts, topic_corpus
 from postlens.sources.files import read_table, stream_table
 from postlens.sources.stop_words import clustering_rule, content_rule
-from postlens.sources.workspace import new_folder
+from postlens.sources.workspace import local_frame, new_folder
 from postlens.streaming import activity, posts, topics
 
+log = logging.getLogger(__name__)
+
 MODEL_FITTED_BEFORE = date(2018, 7, 1)
 
 
@@ -91,17 +94,30 @@ STREAM_TERM_COUNTS_SQL = f"""{WITH_KEPT_POSTS}
 
 
 def stream_cluster_assignment(
-    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    interval: str | None = None,
+    fit_dir: str | None = None,
 ) -> DataFrame:
-    """The cluster of each arriving post, under a model fitted once on the posts before July."""
+    """The cluster of each arriving post, under a model fitted once on the posts before July.
+
+    The fit reads the posts stored in `fit_dir`, by default those that have arrived so far. While
+    there are none to fit on, nothing is saved or consumed, and the arrivals wait for a later run.
+    """
     folder = folder or new_folder(spark, "cluster_assignment")
 
-    def fit() -> PostClusterer:
-        return posts.fit_cluster_model(*crawled_posts(spark, data_dir), MODEL_FITTED_BEFORE)
+    def fit_and_save(path: str) -> None:
+        stored, rule = crawled_posts(spark, fit_dir or data_dir)
+        posts.save_cluster_model(stored, rule, MODEL_FITTED_BEFORE, path)
 
-    model_path = save_once(spark, folder, fit)
+    try:
+        model_path = save_once(spark, folder, fit_and_save)
+    except posts.NothingToFit as reason:
+        log.warning("%s Arriving posts are left for a later run.", reason)
+        return local_frame(spark, [], "post_id bigint, page_id bigint, is_new boolean, cluster int")
     arriving = stream_table(spark, data_dir, "page_posts")
-    return posts.assign_clusters(arriving, model_path, MODEL_FITTED_BEFORE, folder, interval)
+    return posts.assign_clusters(arriving, model_path, folder, interval)
 
 
 def stream_topic_assignment(
@@ -110,11 +126,11 @@ def stream_topic_assignment(
     """The topic mix of each arriving post, under a model fitted once on the topic corpus."""
     folder = folder or new_folder(spark, "topic_assignment")
 
-    def fit() -> TopicModel:
+    def fit_and_save(path: str) -> None:
         model, _ = model_topics(*topic_corpus(spark, data_dir, content_rule), columns=())
-        return model
+        model.save(spark, path)
 
-    model_path = save_once(spark, folder, fit)
+    model_path = save_once(spark, folder, fit_and_save)
     arriving = stream_table(spark, data_dir, "page_posts")
     return posts.assign_topics(arriving, model_path, folder, interval)
 
@@ -127,3 +143,14 @@ def stream_topic_model_refresh(
     arriving = stream_table(spark, data_dir, "topic_corpus")
     folder = folder or new_folder(spark, "topic_refresh")
     return topics.topic_timeline(topics.refresh_topics(arriving, rule, folder, interval=interval))
+
+
+def stream_topic_drift(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """The heaviest terms of each topic after every month of the feed, as its themes come and go."""
+    rule = content_rule(read_table(spark, data_dir, "stop_words"))
+    arriving = stream_table(spark, data_dir, "topic_feed")
+    folder, month = folder or new_folder(spark, "topic_drift"), F.trunc("loaded_at", "month")
+    models = topics.refresh_topics(arriving, rule, folder, interval=interval, period=month)
+    return topics.topic_timeline(models)

@@ -1,7 +1,6 @@
 """Finding the themes of the corpus with topic models.
 
-A fit samples posts by their place in the files, so another layout can give other topics. Analyses
-that get the same `model_dir` share one model: the first fits and saves it, the others load it.
+Analyses that get the same `model_dir` share one fit: the first saves it, the others load it.
 """
 
 from functools import partial
@@ -22,6 +21,7 @@ from postlens.models.topics import (
 )
 from postlens.models.vectorizer import Corpus, Vectorizer
 from postlens.operators import topic_reports
+from postlens.plans.post_labelling import fit_post_labeller, label_posts
 from postlens.plans.posts_to_topics import run_posts_to_topics
 from postlens.plans.topic_modelling import run_topic_model
 from postlens.queries._shared import topic_corpus
@@ -29,7 +29,7 @@ from postlens.session import map_concurrently
 from postlens.sources.catalog import register_tables
 from postlens.sources.files import read_table
 from postlens.sources.stop_words import content_rule
-from postlens.sources.workspace import deliver
+from postlens.sources.workspace import deliver, new_folder
 
 SWEPT_TOPIC_COUNTS = (5, 7, 10)
 SWEPT_VOCABULARY_LIMITS = (1000, 262_144)
@@ -41,7 +41,7 @@ def _standard_model(
     posts, rule = topic_corpus(spark, data_dir)
     if model_dir is None:
         return model_topics(posts, rule)
-    path = save_once(spark, model_dir, lambda: model_topics(posts, rule)[0])
+    path = save_once(spark, model_dir, lambda to: model_topics(posts, rule)[0].save(spark, to))
     model = TopicModel.load(spark, path)
     return model, model.assign(posts.select("entry_id", "page_id", "message")).drop("message")
 
@@ -133,3 +133,13 @@ def posts_to_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     db = register_tables(spark, data_dir, *names)
     inputs = (f"{db}.{name}" for name in names)
     return run_posts_to_topics(spark, *inputs, f"{db}.english_posts", run_id=db)
+
+
+def label_new_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save cluster and topic models of the crawl, then label it and a second crawl from them."""
+    names = ("page_posts", "fan_pages", "stop_words")
+    db = register_tables(spark, data_dir, *names, "topic_corpus")
+    model_dir = new_folder(spark, "post_labeller")
+    fit_post_labeller(spark, *(f"{db}.{name}" for name in names), model_dir)
+    crawls = {f"{db}.page_posts": "post_id", f"{db}.topic_corpus": "entry_id"}
+    return label_posts(spark, crawls, model_dir, f"{db}.labelled_posts")

@@ -16,6 +16,7 @@ from postlens.sources.workspace import new_folder
 log = logging.getLogger(__name__)
 
 _FINISHED_BY = "postlens.finished_by"
+_WHOLE = "table"
 
 
 @dataclass(frozen=True)
@@ -78,15 +79,25 @@ def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
     return spark.table(table)
 
 
-def mark_finished(spark: SparkSession, table: str, run_id: str) -> None:
-    """Record that a run has written all of a table. Overwriting the table clears the mark."""
-    statement = f"ALTER TABLE IDENTIFIER({{table}}) SET TBLPROPERTIES ('{_FINISHED_BY}' = {{run}})"
-    spark.sql(statement, table=table, run=run_id)
+def replace_partition(rows: DataFrame, table: str, column: str, value: str) -> None:
+    """Overwrite one partition with those of `rows` that belong in it, creating the table first."""
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        replace_table(rows.limit(0), table, [column])
+    part = rows.where(rows[column] == value).select(*spark.table(table).columns).drop(column)
+    statement = f"INSERT OVERWRITE IDENTIFIER({{table}}) PARTITION ({column} = {{value}})"
+    spark.sql(f"{statement} TABLE {{part}}", table=table, value=value, part=part)
+
+
+def mark_finished(spark: SparkSession, table: str, run_id: str, part: str = _WHOLE) -> None:
+    """Record that a run has written a table, or a `part` of it. Overwriting it clears all marks."""
+    statement = "ALTER TABLE IDENTIFIER({table}) SET TBLPROPERTIES ({key} = {run})"
+    spark.sql(statement, table=table, key=f"{_FINISHED_BY}.{part}", run=run_id)
 
 
-def is_finished(spark: SparkSession, table: str, run_id: str) -> bool:
-    """Whether the table exists and is the one that this run marked as finished."""
+def is_finished(spark: SparkSession, table: str, run_id: str, part: str = _WHOLE) -> bool:
+    """Whether the table exists, and it or its `part` was last marked as finished by this run."""
     if not spark.catalog.tableExists(table):
         return False
     properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER({table})", table=table)
-    return dict(properties.collect()).get(_FINISHED_BY) == run_id
+    return dict(properties.collect()).get(f"{_FINISHED_BY}.{part}") == run_id

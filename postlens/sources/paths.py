@@ -32,3 +32,9 @@ def full_uri(spark: SparkSession, location: str) -> str:
     """The location with the scheme of the file system that Spark would look for it on."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless something is there already."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)

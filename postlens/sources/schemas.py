@@ -30,6 +30,12 @@ PAGE_POSTS = {
     "created_at": "timestamp_ntz",
 }
 TOPIC_CORPUS = {"entry_id": "bigint", "page_id": "bigint", "message": "string"}
+TOPIC_FEED = {
+    "feed_id": "bigint",
+    "page_id": "bigint",
+    "message": "string",
+    "loaded_at": "timestamp_ntz",
+}
 STOP_WORDS = {"word": "string", "list_name": "string"}
 
 TABLES: Mapping[str, Schema] = {
@@ -38,11 +44,12 @@ TABLES: Mapping[str, Schema] = {
     "fan_pages": FAN_PAGES,
     "page_posts": PAGE_POSTS,
     "topic_corpus": TOPIC_CORPUS,
+    "topic_feed": TOPIC_FEED,
     "stop_words": STOP_WORDS,
 }
 
-# The tables that hold data rather than settings.
-DATA_TABLES = tuple(name for name in TABLES if name != "stop_words")
+# The tables that hold the data of the batch analyses.
+DATA_TABLES = tuple(name for name in TABLES if name not in ("topic_feed", "stop_words"))
 
 # The columns that jobs on named tables cannot do without.
 PROFILE_LISTS = {name: INFLUENCERS[name] for name in ("influencer_id", "languages", "interests")}

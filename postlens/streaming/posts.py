@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import day_literal
@@ -31,31 +31,37 @@ def track_term_counts(
     schema = {"term": "string", "occurrences": "bigint", "doc_freq": "bigint"}
     measures = {"occurrences": F.sum, "doc_freq": F.sum}
     table = SummaryTable(posts.sparkSession, result_path(folder), schema, measures)
-    new_posts = first_arrivals(with_message(posts).select("post_id", "message"), ["post_id"])
+    new_posts = first_arrivals(with_message(posts).select("post_id", "message"), "post_id")
     return merge_into_table(new_posts, partial(term_statistics, rule=rule), table, folder, interval)
 
 
-def _created_before(day: date) -> Column:
-    return F.coalesce(F.col("created_at").cast("date") < day_literal(day), F.lit(False))
+class NothingToFit(LookupError):
+    """No stored post is both old and long enough to fit the cluster model on."""
 
 
-def fit_cluster_model(posts: DataFrame, rule: TermRule, fitted_before: date) -> PostClusterer:
-    """Fit weights and centres on the stored posts created before a day."""
-    model, _ = cluster_posts(posts.where(_created_before(fitted_before)), rule, columns=())
-    return model
+def save_cluster_model(posts: DataFrame, rule: TermRule, fitted_before: date, path: str) -> None:
+    """Fit weights and centres on the posts created before a day, and save them with those ids."""
+    older = posts.where(F.col("created_at").cast("date") < day_literal(fitted_before))
+    model, fitted = cluster_posts(older, rule, ["post_id"])
+    if not len(model.centres):
+        raise NothingToFit(f"No post created before {fitted_before} is long enough to cluster.")
+    fitted.select("post_id").distinct().write.parquet(f"{path}/fitted_posts")
+    model.save(posts.sparkSession, path)
 
 
 def assign_clusters(
-    posts: DataFrame, model_path: str, fitted_before: date, folder: str, interval: str | None = None
+    posts: DataFrame, model_path: str, folder: str, interval: str | None = None
 ) -> DataFrame:
-    """Append each arriving post's cluster under a saved model; no state, no shuffle, no refit.
+    """Append each arriving post's cluster under a saved model; no state and no refit.
 
-    `is_new` tells the posts that the model was not fitted on.
+    `is_new` tells the posts that the model was not fitted on, however old they are. Looking that
+    up shuffles ids, never messages.
     """
-    model = PostClusterer.load(posts.sparkSession, model_path)
-    is_new = (~_created_before(fitted_before)).alias("is_new")
-    assigned = model.assign(posts).select("post_id", "page_id", is_new, "cluster")
-    return append_to_folder(assigned, folder, interval)
+    spark = posts.sparkSession
+    fitted = spark.read.parquet(f"{model_path}/fitted_posts").withColumn("fitted", F.lit(True))
+    assigned = PostClusterer.load(spark, model_path).assign(posts).join(fitted, "post_id", "left")
+    columns = "post_id", "page_id", F.isnull("fitted").alias("is_new"), "cluster"
+    return append_to_folder(assigned.select(*columns), folder, interval)
 
 
 def assign_topics(

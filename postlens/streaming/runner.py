@@ -5,11 +5,13 @@ progress in `checkpoint`. Started again with the same folder, it resumes. Withou
 works off the files that are there and returns; with one, such as "5 minutes", it keeps running.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postlens.sources.paths import find_paths
@@ -90,17 +92,16 @@ def merge_into_table(
     return table.read()
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each key's first row in the whole life of the stream.
 
     Streaming de-duplication has no map-side step, so a flood of copies would all go to one task.
-    Dropping the copies within each Arrow batch beforehand thins such a flood out.
+    Dropping the copies within each Arrow batch beforehand thins such a flood out. Only the keys
+    go to Python, and only a flag per row comes back.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        return pa.array(pc.index_in(keys, keys).to_numpy() == np.arange(len(keys)))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+    return stream.where(is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])

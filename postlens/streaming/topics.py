@@ -7,10 +7,10 @@ with every batch, because new themes come with new words.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens import defaults
@@ -81,12 +81,10 @@ def _next_vocabulary(counts: DataFrame, faded: DataFrame, size: int) -> list[str
 
 
 def _next_model(
-    posts: DataFrame, rule: TermRule, versions: SummaryTable, settings: RefreshSettings
+    posts: DataFrame, rule: TermRule, previous: DataFrame, version: int, settings: RefreshSettings
 ) -> DataFrame:
     """The model after a batch of posts, as rows of the versions table."""
-    version = versions.last_batch() + 1
     retained = (F.col("expected_count") * settings.retention).alias("expected_count")
-    previous = versions.read().where(F.col("version") == version - 1)
     faded = previous.where(rule.is_term(F.col("term"))).select("topic", "term", retained)
     vocabulary = _next_vocabulary(term_counts(posts, rule), faded, settings.vocabulary_size)
     slots = {term: slot for slot, term in enumerate(vocabulary)}
@@ -115,19 +113,29 @@ def refresh_topics(
     folder: str,
     settings: RefreshSettings = RefreshSettings(),
     interval: str | None = None,
+    period: Column | None = None,
 ) -> DataFrame:
     """Store a new model version for every batch of arriving posts, and return all versions.
 
     A topic keeps its number from one version to the next. `weight` is a term's probability in it.
+    With a `period`, such as the month of arrival, a batch that spans several periods gives a
+    version for each in turn, so that a backlog is not learnt as if it had all come at once.
     """
     versions = SummaryTable(
         posts.sparkSession, result_path(folder), _MODEL_SCHEMA, {"expected_count": F.sum}
     )
 
     def learn(batch: DataFrame) -> DataFrame:
-        return _next_model(spread(batch), rule, versions, settings)
-
-    models = merge_into_table(posts.select("message"), learn, versions, folder, interval)
+        (last,) = versions.read().agg(F.coalesce(F.max("version"), F.lit(-1))).first()
+        models = [versions.read().where(F.col("version") == last)]
+        periods = batch.select("period").distinct().orderBy("period").collect()
+        for version, (value,) in enumerate(periods, start=last + 1):
+            part = spread(batch.where(F.col("period").eqNullSafe(value)))
+            models.append(_next_model(part, rule, models[-1], version, settings))
+        return reduce(DataFrame.union, models[1:], models[0].limit(0))
+
+    posts = posts.select("message", (F.lit(0) if period is None else period).alias("period"))
+    models = merge_into_table(posts, learn, versions, folder, interval)
     smoothed = F.col("expected_count") + 1 / settings.n_topics
     topic_total = F.sum(smoothed).over(Window.partitionBy("version", "topic"))
     return models.withColumn("weight", smoothed / topic_total)

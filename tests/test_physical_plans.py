@@ -5,8 +5,12 @@ import re
 import pytest
 
 from postlens.models import vectorizer
+from postlens.operators.posts import sample_per_page
+from postlens.plans import topic_modelling
 from postlens.queries import all_queries
-from postlens.sources.workspace import materialize
+from postlens.sources.files import read_table
+from postlens.sources.workspace import deliver, materialize
+from postlens.streaming.runner import first_arrivals
 
 
 @pytest.fixture
@@ -95,3 +99,28 @@ def test_groups_are_cut_to_their_leaders_before_the_shuffle(plan_of, name):
 )
 def test_positions_and_totals_need_no_window_over_all_rows(plan_of, name):
     assert "Window" not in plan_of(name)
+
+
+def test_topic_job_shuffles_messages_once(plan_of, monkeypatch):
+    def explain_and_deliver(frame, *args):
+        frame.explain()
+        return deliver(frame, *args)
+
+    monkeypatch.setattr(topic_modelling, "deliver", explain_and_deliver)
+    monkeypatch.setattr(topic_modelling, "spread", lambda scan: scan)
+    _, ordering, probabilities, _ = plan_of("topic_model_job").split("== Physical Plan ==")
+    assert ordering.count("Exchange") == 1 and "Join" not in ordering
+    assert "Exchange" not in probabilities and "message" not in probabilities
+
+
+def test_sampling_drops_the_losers_before_messages_are_shuffled(spark, odd, plan_of, capsys):
+    sample_per_page(read_table(spark, odd.dir, "page_posts"), size=3).explain()
+    plan = capsys.readouterr().out
+    (scan,) = [line for line in scans(plan, "page_posts") if "message" in line]
+    assert re.search("Filter .*xxhash64", plan[: plan.index(scan)].rpartition("Exchange")[2])
+
+
+def test_thinning_out_copies_sends_only_ids_to_python(spark, odd, plan_of, capsys):
+    first_arrivals(read_table(spark, odd.dir, "page_posts"), "post_id").explain()
+    (call,) = [line for line in capsys.readouterr().out.splitlines() if "Arrow" in line]
+    assert "post_id" in call and "message" not in call

@@ -132,6 +132,30 @@ def test_failure_right_after_a_merge_keeps_the_seen_posts(spark, odd, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def is_old(post) -> bool:
+    return post.created_at is not None and post.created_at.month < 7
+
+
+@pytest.mark.parametrize("has_archive", [False, True])
+def test_newest_posts_may_arrive_first(spark, odd, tmp_path, has_archive):
+    write_rows(tmp_path / "stop_words.parquet", "stop_words", odd.rows("stop_words"))
+    options = {"folder": str(tmp_path / "job"), "fit_dir": odd.dir if has_archive else None}
+    for old in (False, True):
+        rows = [post for post in odd.rows("page_posts") if is_old(post) == old]
+        write_rows(tmp_path / "page_posts.parquet" / f"{old}.parquet", "page_posts", rows)
+        result = streams.stream_cluster_assignment(spark, str(tmp_path), **options)
+        assert result.isEmpty() == (not old and not has_archive)
+    expected = [(*post[:2], not is_old(post)) for post, _ in brute_force.kept_posts(odd)]
+    assert_same_rows(result.where("cluster BETWEEN 0 AND 4").drop("cluster"), expected)
+
+
+def test_a_backlog_gives_a_topic_model_per_month_of_arrival(spark, small):
+    timeline = streams.stream_topic_drift(spark, small.dir).collect()
+    n_months = len({post.loaded_at.month for post in small.rows("topic_feed")})
+    terms = [[row.term for row in timeline if row.version == n] for n in range(n_months)]
+    assert len(timeline) == 70 * n_months and set(terms[-1]) - set(terms[0])
+
+
 def test_arriving_posts_go_to_the_nearest_saved_centre(spark, odd, tmp_path):
     data_dir, folder = tmp_path / "data", tmp_path / "job"
     files = arrivals(odd, "page_posts", data_dir, n_files=2)
@@ -146,8 +170,9 @@ def test_arriving_posts_go_to_the_nearest_saved_centre(spark, odd, tmp_path):
     kept = brute_force.kept_posts(odd)
     vectors = brute_force.unit(brute_force.hashed_counts(kept) * model.vectorizer.idf)
     nearest = brute_force.squared_distances(vectors, model.centres).argmin(axis=1)
+    fitted = {post.post_id for post in odd.rows("page_posts")[::2] if is_old(post)}
     expected = [
-        (post.post_id, post.page_id, not post.created_at or post.created_at.month >= 7, cluster)
+        (post.post_id, post.page_id, post.post_id not in fitted, cluster)
         for (post, _), cluster in zip(kept, nearest, strict=True)
     ]
     assert_same_rows(result, expected)
