@@ -1,5 +1,6 @@
 """The terms that mark a class of documents, and texts as counts of those terms."""
 
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from postlens.llm.batches import lists_of, map_slices, slices, spans
 from postlens.models.batches import SparseBatch
 
-# A word also stands for its stems of these lengths, which its inflections and compounds share.
-STEM_LENGTHS = (4, 5, 6)
+# A word also stands for its shorter stems of these lengths, which inflections and compounds share.
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # The term under which all words outside the lexicon are counted.
 OTHER_WORDS = 0
@@ -45,9 +46,12 @@ class _WordCounts(NamedTuple):
         return cls(words.dictionary.cast(pa.string()), rows[real], codes[real], counts[real])
 
     def forms(self) -> list[pa.Array]:
-        """The terms that each word can count as. Stems end in `*`."""
-        stems = (pc.utf8_slice_codeunits(self.words, 0, length) for length in STEM_LENGTHS)
-        return [*(pc.binary_join_element_wise(stem, "*", "") for stem in stems), self.words]
+        """The terms that each word counts as. Stems end in `*`; null if a word is too short."""
+        forms, lengths = [self.words], pc.utf8_length(self.words)
+        for length in STEM_LENGTHS:
+            longer = pc.if_else(pc.greater(lengths, length), self.words, None)
+            forms.append(pc.utf8_replace_slice(longer, length, sys.maxsize, "*"))
+        return forms
 
 
 class Lexicon:
@@ -108,8 +112,8 @@ def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             found, labels = _WordCounts.of(batch["text"][rows]), batch["label"][rows].to_numpy()
             forms = found.forms()
             terms = pa.concat_arrays(forms).dictionary_encode()
-            codes = terms.indices.to_numpy().reshape(len(forms), -1)[:, found.codes]
-            pairs, _ = np.unique(found.rows << 32 | codes, return_counts=True)
+            codes = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, found.codes]
+            pairs, _ = np.unique((found.rows << 32 | codes)[codes >= 0], return_counts=True)
             term, size = pairs & 0xFFFFFFFF, len(terms.dictionary)
             n = np.bincount(term, minlength=size)
             hits = np.bincount(term, labels[pairs >> 32], minlength=size) * 1.0

@@ -103,7 +103,7 @@ def fit_toxicity(
     max_examples: int = 100_000,
     max_terms: int = 4096,
     min_z_score: float = 4.5,
-    other_words_weight: float = 0.4,
+    other_words_weight: float = 0.25,
     seed: int = 0,
 ) -> ToxicityModel:
     """Index the labelled `docs` (doc_id, text) and calibrate their votes.
