@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.draws import shuffle_key
-from postlens.llm.batches import map_slices, slices, utf8_bytes
+from postlens.llm.batches import lists_of, map_slices, utf8_bytes
 from postlens.llm.rows import pack, unpack
 from postlens.llm.svm import fit_scaled_svm
 from postlens.models.batches import SparseBatch
@@ -46,6 +46,8 @@ N_FEATURES = 2**_FEATURE_BITS
 # Features are dense while a slice is worked on, so slices are kept short.
 _SLICE_ROWS = 256
 
+_SPARSE_FEATURES = "grams array<int>, values array<float>"
+
 # The name of the tournament between the families.
 _TOP_LEVEL = ""
 
@@ -160,7 +162,7 @@ def fit_languages(
 
     def train(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("position", "ascending"), ("lang", "ascending")])
-        vectors = _sparse_features(rows["text"].combine_chunks())
+        vectors = SparseBatch.of(rows["grams"].combine_chunks(), rows["values"].combine_chunks())
         weights = fit_scaled_svm(vectors, rows["sign"].to_numpy(), N_FEATURES, cost)
         return rows.select(["level", "duel"])[:1].append_column("weights", pa.array([weights]))
 
@@ -182,9 +184,10 @@ def fit_languages(
 
 
 def _draw_examples(docs: DataFrame, limit: int, seed: int) -> DataFrame:
-    """Up to `limit` texts per language, with their `position` in the draw.
+    """The features of up to `limit` texts per language, with their `position` in the draw.
 
-    The draw is made on hashes, so only the chosen texts are ever shuffled.
+    The draw is made on hashes, so only the chosen texts are ever shuffled. Their features have a
+    bounded size, however long the texts are.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", "text", shuffle_key("text", seed, "language examples").alias("draw")
@@ -193,13 +196,14 @@ def _draw_examples(docs: DataFrame, limit: int, seed: int) -> DataFrame:
     distinct = distinct.agg(F.max_by("lang", F.struct("count", "lang")).alias("lang"))
     drawn = materialize(top_per_group(distinct, ["lang"], ["draw"], limit), "drawn_texts")
     chosen = lookup_join(usable.drop("lang"), drawn, "draw")
-    return materialize(chosen.select("lang", "position", "text").distinct(), "language_examples")
+    features = map_slices(_sparse_features, "text", _SPARSE_FEATURES, _SLICE_ROWS)
+    examples = chosen.select("lang", "position", "text").distinct().withColumn("features", features)
+    return materialize(examples.select("lang", "position", "features.*"), "language_examples")
 
 
-def _sparse_features(texts: pa.Array) -> SparseBatch:
-    parts = []
-    for rows in slices(texts, _SLICE_ROWS):
-        features = gram_features(texts[rows])
-        filled = features > 0
-        parts.append((filled.sum(axis=1), filled.nonzero()[1].astype(np.int32), features[filled]))
-    return SparseBatch(*map(np.concatenate, zip(*parts, strict=True)))
+def _sparse_features(texts: pa.Array) -> pa.Array:
+    features = gram_features(texts)
+    filled = features > 0
+    lengths, grams = filled.sum(axis=1), filled.nonzero()[1].astype(np.int32)
+    fields = [lists_of(lengths, grams), lists_of(lengths, features[filled])]
+    return pa.StructArray.from_arrays(fields, ["grams", "values"])
