@@ -20,6 +20,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 
 # Elements without content, elements that start a new block, and those that end their like.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -55,7 +56,7 @@ class _Element:
     digest: int = 0
     n_chars: int = 0
     n_linked: int = 0
-    holds_article: bool = False
+    holds_title: bool = False
     holds_prose: bool = False
     content: list[str] = field(default_factory=list)
 
@@ -119,7 +120,7 @@ class _Outline:
             parent.content.append(str(element.digest))
             parent.n_chars += element.n_chars
             parent.n_linked += element.n_chars if element.tag == "a" else element.n_linked
-            parent.holds_article |= element.holds_article or element.tag in ("h1", "main")
+            parent.holds_title |= element.holds_title or element.tag in ("h1", "main")
             is_prose = element.tag in _BLOCKS and not self._open["a"] and not _is_menu(element)
             parent.holds_prose |= element.holds_prose or is_prose
         return element.tag
@@ -138,7 +139,7 @@ class Page:
         furniture = [e for e in elements if _is_furniture(e, outline.root.n_chars)]
         in_furniture = self._covered(furniture)
         free = [e for e in elements if not in_furniture[e.start]]
-        marked = [e for e in free if e.tag == "article"] or [e for e in free if e.tag == "main"]
+        marked = [e for e in free if e.tag == "article"] or [e for e in free if _is_main(e)]
         in_article = self._covered(marked)
         blocks = [e for e in elements if e.tag in _BLOCKS]
         if not marked:
@@ -162,6 +163,10 @@ class Page:
         return list(accumulate(changes))
 
 
+def _is_main(element: _Element) -> bool:
+    return element.tag == "main" or bool(_MAIN_ROLE.search(element.attributes))
+
+
 def _is_menu(element: _Element) -> bool:
     return element.n_linked > _MAX_LINK_SHARE * element.n_chars and not element.holds_prose
 
@@ -174,9 +179,9 @@ def _is_furniture(element: _Element, n_page_chars: int) -> bool:
     attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(element.attributes)}
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return True
-    # A form or a class such as `has-sidebar` may be wrapped around the whole page.
-    wraps_page = element.holds_article and 2 * element.n_chars > n_page_chars
-    if wraps_page or element.tag in ("html", "body", "main"):
+    # A form or a class such as `has-sidebar` may be put on the article itself, or on all around it.
+    is_whole = element.tag == "article" or 2 * element.n_chars > n_page_chars
+    if (element.holds_title and is_whole) or element.tag in ("html", "body") or _is_main(element):
         return False
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     words = map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names))

@@ -32,6 +32,8 @@ MARKUP = {
     "<div><ul><li><a>Home page</a><li><a>About us</a></ul><p>So</p></div>": "So",
     "<article><ul><li class=ad>Buy<li><a>Source</a></ul></article>": "Source",
     "<table><tr><td class=sidebar>Side<td>Cell<tr><td>Row</table>": "Cell Row",
+    "A long, long frame<article class='post with-comments'><h1>Title</h1></article>": "Title",
+    "<div>Out</div><div role=main class=no-sidebar>In</div>": "In",
     "<nav>Only a menu</nav>": "",
     "<div>Around</div><article> </article>": "",
     "<div>" * 20_000 + "deep": "deep",
