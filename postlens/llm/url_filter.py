@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.link_graph import host_reputation
@@ -41,12 +41,14 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy(domain.alias("domain"))
         .agg(F.collect_set(rule).alias("rules"))
     )
+    by_domain = materialize(by_domain, "domain_rules")
 
-    labels = F.split("host", r"\.")
-    domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, -i - 1, i + 1), "."))
+    (most_labels,) = by_domain.agg(F.max(F.size(F.split("domain", r"\.")))).first()
+    depths = F.sequence(F.lit(1), F.lit(most_labels or 1))
+    domains = F.array_distinct(F.transform(depths, lambda n: _last_labels(F.col("host"), n)))
     hosts = located.select("host").distinct().withColumn("domain", F.explode(domains))
     by_host = (
-        lookup_join(hosts, materialize(by_domain, "domain_rules"), "domain")
+        lookup_join(hosts, by_domain, "domain")
         .groupBy("host")
         .agg(F.flatten(F.collect_list("rules")).alias("rules"))
     )
@@ -57,6 +59,10 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return unpack(matched, "host", "path", "rule", "verdict")
 
 
+def _last_labels(host: Column, count: Column) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), -count)
+
+
 def seed_hosts(matched: DataFrame, suspect_words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
     """Rows (host, trust, distrust) from the result of `match_rules`.
 
