@@ -83,7 +83,7 @@ def test_mix_depends_on_the_seed_but_not_the_layout(docs, mixed, without_broadca
 
 def test_odd_rows_at_natural_weights(spark):
     docs = documents(spark, ODD_TEXTS)
-    others = documents(spark, ["", ODD_TEXTS[4], "no id"], [99, 4, None], None, ["blank", None, "x"])
+    others = documents(spark, ["", ODD_TEXTS[4], "no id"], [99, 4, None], None, ["bare", None, "x"])
     mixed = mix_sources(with_extras(docs.union(others), "Epoch", "rest"), MixTarget(flattening=0))
     assert sorted(row.doc_id for row in mixed.collect()) == list(range(len(ODD_TEXTS)))
     assert_extras_kept(mixed)
