@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 from postlens.llm.batches import lists_of, map_slices, offsets_of
 from postlens.llm.merges import MergeTable
 from postlens.llm.pieces import PieceCache, cuts_into_words
+from postlens.llm.rows import pack, unpack
+from postlens.llm.token_files import pack_ids
 
 # Byte-level vocabularies spell these bytes as the characters with the same codes, and the
 # others, in their order, as the characters from U+0100 on.
@@ -66,6 +68,22 @@ class BpeCodec:
         """
         return docs.withColumn(output, map_slices(self._decoder, ids, "string"))
 
+    def round_trip(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+        """Add `token_ids` and `decoded` as `encode` and `decode` would, with half the workers.
+
+        If `packed`, the ids are a binary of little-endian unsigned 32-bit integers.
+        """
+        encode, decode = self.batch_encoder(), self._decoder
+
+        def code(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            fields = [pack_ids(ids) if packed else ids, decode(ids)]
+            return pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
+
+        columns = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+        coded = pack(docs, map_slices(code, "text", columns).alias("coded"))
+        return unpack(coded.select("row", "coded.*"), "token_ids", "decoded")
+
 
 class _Encoder:
     """From pieces of text to their ids."""

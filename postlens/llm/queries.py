@@ -4,13 +4,9 @@ Every public function takes a session and the folder of the input tables. Where
 result, a constant beside the function does so in DuckDB's dialect.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import map_slices
 from postlens.llm.bpe import BpeCodec
 from postlens.llm.exact_dedup import DigestIndex
 from postlens.llm.inputs import BYTE_TOKENIZER, WORD_TOKENIZER, read_input, tokenizer_file
@@ -18,7 +14,7 @@ from postlens.llm.language import fit_languages
 from postlens.llm.main_text import extract_main_text
 from postlens.llm.mixing import mix_sources
 from postlens.llm.near_dedup import NearDuplicates
-from postlens.llm.token_files import pack_ids, read_token_files, write_token_files
+from postlens.llm.token_files import read_token_files, write_token_files
 from postlens.llm.toxicity import fit_toxicity
 from postlens.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from postlens.llm.urls import host_links
@@ -92,18 +88,14 @@ def token_file_contents(spark: SparkSession, data_dir: str, folder: str | None =
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
-def _ids_sha256(lists: pa.ListArray) -> pa.Array:
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in pack_ids(lists).to_pylist()])
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     codec = BpeCodec(tokenizer_file(WORD_TOKENIZER))
-    coded = codec.decode(codec.encode(read_input(spark, data_dir, "documents")))
+    coded = codec.round_trip(read_input(spark, data_dir, "documents"), packed=True)
     return coded.select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        map_slices(_ids_sha256, "token_ids", "string").alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -27,6 +27,7 @@ from tests.llm.samples import ODD_TEXTS, assert_extras_kept, documents, with_ext
 BOTH_TOKENIZERS = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 TRICKY = [*" \n\t.,'!<as1é\u00a0\u2003\u0301Σ", "  ", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=2), max_size=30).map("".join)
+SYMBOLS = st.lists(st.integers(0, 1), max_size=3 * SHORT_WORD)
 
 
 @cache
@@ -43,7 +44,7 @@ def ids_of(name: str, text: str | None) -> list[int]:
     return library(name).encode(text or "", add_special_tokens=False).ids
 
 
-@given(st.lists(st.lists(st.integers(0, 1), max_size=3 * SHORT_WORD), max_size=8), st.integers(1, 9))
+@given(st.lists(SYMBOLS, max_size=8), st.integers(1, 9))
 def test_merges_go_by_rank_and_then_from_the_left(words, repeats):
     merges = [(0, 0, 2), (1, 0, 3), (2, 2, 4), (3, 1, 5), (2, 1, 6), (1, 1, 7), (4, 7, 8)]
     rank_of = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
@@ -89,6 +90,7 @@ def test_odd_rows_are_coded_as_the_library_does(spark, name):
         assert row.decoded == library(name).decode(row.token_ids, skip_special_tokens=False)
         assert name == WORD_TOKENIZER or row.decoded == (row.text or "")
     assert_extras_kept(coded)
+    assert_same_rows(codec(name).round_trip(docs), rows)
     assert codec(name).decode(codec(name).encode(documents(spark, []))).collect() == []
 
 
@@ -140,7 +142,7 @@ def test_shards_are_flat_arrays_in_id_order(spark, configure, tmp_path):
         return np.memmap(folder / f"{shard.name}.{suffix}", dtype, "r")
 
     assert len(shards) > 1
-    assert np.concatenate([mapped(s, "tokens", "<u2") for s in shards]).tolist() == sum(expected, [])
+    assert [token for s in shards for token in mapped(s, "tokens", "<u2")] == sum(expected, [])
     assert [s.base + at for s in shards for at in mapped(s, "offsets", "<u8")[:-1]] == starts
     # What a lost task leaves behind is not listed, and so not read.
     (folder / "shard-000000-lost.tokens").write_bytes(b"\1")
