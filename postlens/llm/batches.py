@@ -1,13 +1,16 @@
 """Handing columns to NumPy code in slices of bounded size."""
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Tool = TypeVar("Tool")
+
 SLICE_SIZE = 4 * 2**20
 SLICE_ROWS = 2048
 
@@ -57,6 +60,21 @@ def slices(values: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
     return slices_by_offsets(offsets_of(measure(values).fill_null(0).to_numpy()), max_rows)
 
 
+def per_worker(spark: SparkSession, make: Callable[[], Tool]) -> Callable[[], Tool]:
+    """Like `make`, but the tasks that a Python worker runs one after another share the result.
+
+    It is kept in the worker's own copy of a broadcast value, which Spark drops with the job.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> Tool:
+        if not slot.value:
+            slot.value.append(make())
+        return slot.value[0]
+
+    return get
+
+
 def map_slices(
     function: Callable[[pa.Array], pa.Array],
     column: Column | str,

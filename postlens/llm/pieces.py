@@ -65,7 +65,8 @@ class PieceCache:
     """Cuts texts into pieces of about a word, and has `encode` tokenize only the unseen ones.
 
     Cuts lie before a space that a word follows, and between a letter and closing punctuation.
-    What is remembered is dropped when it outgrows its room, which costs time but changes no id.
+    When room runs out, the pieces met last are forgotten, since common words turn up early. That
+    costs time but changes no id.
     """
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray], special_tokens: Iterable[str]):
@@ -73,12 +74,13 @@ class PieceCache:
         special_starts = [token.encode()[0] for token in special_tokens]
         self.opens_word = ~_byte_set([*_SPACE_STARTS, *special_starts])
         self.is_letter, self.ends_word = _byte_set(_LETTERS), _byte_set(_WORD_ENDS.encode())
-        self._forget()
+        self.pieces, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of whole texts. Null counts as empty."""
         if self.pieces.nbytes + self.ids.nbytes > _MAX_KNOWN_BYTES:
-            self._forget()
+            half = len(self.pieces) // 2
+            self.pieces, self.ids = self.pieces[:half], self.ids[:half]
         pieces, first_pieces = self._cut(texts)
         n_known = len(self.pieces)
         coded = pa.concat_arrays([self.pieces, pieces]).dictionary_encode()
@@ -87,9 +89,6 @@ class PieceCache:
         by_piece = self.ids.take(coded.indices[n_known:])
         return lists_of(np.diff(by_piece.offsets.to_numpy()[first_pieces]), by_piece.flatten())
 
-    def _forget(self) -> None:
-        self.pieces, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
-
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All pieces in a row, and the offsets of the texts among them."""
         content, offsets = utf8_bytes(texts)

@@ -16,7 +16,7 @@ import json
 import os
 import uuid
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from itertools import accumulate, chain
 from pathlib import Path
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postlens.llm.batches import lists_of, offsets_of, slices, slices_by_offsets
+from postlens.llm.batches import lists_of, offsets_of, per_worker, slices, slices_by_offsets
 from postlens.llm.pieces import PieceCache, cuts_into_words
 from postlens.llm.rows import one_row_per_id
 from postlens.sources.paths import full_uri
@@ -55,10 +55,15 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     dtype = "<u2" if largest_id < 2**16 else "<u4"
+    encoder = per_worker(spark, lambda: _text_encoder(definition))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            encoded = _encode(chain([first], batches), definition)
+            encoded = (
+                (batch["doc_id"][rows], encoder()(batch["text"][rows]))
+                for batch in chain([first], batches)
+                for rows in slices(batch["text"])
+            )
             yield pa.RecordBatch.from_pylist([_write_shard(encoded, folder_uri, dtype, end_id)])
 
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
@@ -88,10 +93,8 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return manifest.repartitionByRange(max(manifest.count(), 1), "shard").mapInArrow(read, schema)
 
 
-def _encode(
-    batches: Iterator[pa.RecordBatch], definition: str
-) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-    """Slices of doc_ids with the token ids of their texts."""
+def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    """From texts to their ids; by remembered pieces if the tokenizer allows that."""
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, spec = Tokenizer.from_str(definition), json.loads(definition)
@@ -107,12 +110,9 @@ def _encode(
                 lengths.append(len(encoding))
         return lists_of(lengths, np.array(ids, np.int32))
 
-    cache = PieceCache(encode, [token["content"] for token in spec["added_tokens"]])
-    by_piece = cuts_into_words(spec)
-    for batch in batches:
-        for rows in slices(batch["text"]):
-            texts = batch["text"][rows].fill_null("")
-            yield batch["doc_id"][rows], cache(texts) if by_piece else encode(texts.to_pylist())
+    if cuts_into_words(spec):
+        return PieceCache(encode, [token["content"] for token in spec["added_tokens"]])
+    return lambda texts: encode(texts.fill_null("").to_pylist())
 
 
 def _write_shard(
