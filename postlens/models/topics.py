@@ -27,6 +27,10 @@ from postlens.sources.workspace import local_frame
 _LEARNING_OFFSET = 1.0
 _SAMPLED_DECAY, _WHOLE_STEP_DECAY = 0.51, 1e-9
 
+# The prior weight of all topics together in a post, and of each term in a topic. The first is held
+# fixed: if it is learnt too, a topic that starts ahead takes most posts of a small corpus.
+_MIX_PRIOR, _TERM_PRIOR = 2.0, 0.01
+
 # Every task has to start, and sends back a whole matrix of topics by terms. What that costs in
 # posts tells how many tasks a corpus is worth.
 _POSTS_PER_TASK_START = 100
@@ -73,12 +77,12 @@ class TopicModel:
     def heaviest_terms(self, limit: int | None) -> list[list[WeightedTerm]]:
         """Per topic, its `limit` likeliest terms or all of them; ties in code point order."""
         vocabulary = self.vectorizer.vocabulary
+        by_term = np.array(sorted(range(len(vocabulary)), key=vocabulary.__getitem__), int)
         topics = []
         for counts in self.lda.topicsMatrix().toArray().T:
             weights = (counts / counts.sum())[: len(vocabulary)]
-            indices = np.argsort(-weights, kind="stable")[:limit].tolist()
-            entries = [WeightedTerm(i, vocabulary[i], float(weights[i])) for i in indices]
-            topics.append(sorted(entries, key=lambda entry: (-entry.weight, entry.term)))
+            indices = by_term[np.argsort(-weights[by_term], kind="stable")[:limit]].tolist()
+            topics.append([WeightedTerm(i, vocabulary[i], float(weights[i])) for i in indices])
         return topics
 
     def term_table(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
@@ -132,6 +136,9 @@ def fit_topics(
         learningOffset=_LEARNING_OFFSET,
         learningDecay=_WHOLE_STEP_DECAY if batch_share == 1 else _SAMPLED_DECAY,
         subsamplingRate=batch_share,
+        docConcentration=[_MIX_PRIOR / n_topics],
+        optimizeDocConcentration=False,
+        topicConcentration=_TERM_PRIOR,
     )
     return TopicModel(vectorizer, lda.fit(features))
 
