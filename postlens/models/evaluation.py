@@ -29,7 +29,8 @@ def _silhouette_totals(batch: SparseBatch, centres: np.ndarray, members: Members
     larger, values = np.maximum(outside, inside), np.zeros(batch.size)
     np.divide(outside - inside, larger, out=values, where=has_other & (n_peers > 0) & (larger > 0))
     votes = np.bincount(own * k + closest, has_other, k * k).reshape(k, k)
-    return np.column_stack([np.bincount(own, values, k), np.bincount(own, values < 0, k), votes])
+    misplaced = values.round(12) < 0
+    return np.column_stack([np.bincount(own, values, k), np.bincount(own, misplaced, k), votes])
 
 
 def silhouettes(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
