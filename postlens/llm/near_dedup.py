@@ -2,24 +2,18 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import map_groups, run_offsets
 from postlens.llm.chosen_path import Forest, candidate_groups
-from postlens.llm.components import connected_components, smallest_reachable
+from postlens.llm.components import connected_components
+from postlens.llm.confirmation import Confirmation
 from postlens.llm.rows import one_row_per_id, without_ids
-from postlens.llm.shingles import ShingleSets, signatures
+from postlens.llm.shingles import signatures
 from postlens.operators.joins import lookup_join
 from postlens.sources.workspace import materialize
 
-# A document takes one place in a block, and another for each time it has this many shingles.
-_SHINGLES_PER_PLACE = 2000
-
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -64,7 +58,9 @@ class NearDuplicates:
 
         distinct = signed.where(has_words & (F.col("node") == F.col("doc_id"))).drop("node")
         groups = candidate_groups(distinct, self.similarity, self.forest)
-        parents = connected_components(self._confirmed_links(groups, docs))
+        threshold = Fraction(self.similarity).limit_denominator(10**6)
+        links = Confirmation(threshold, self.width, self.block_size).links(groups, docs)
+        parents = connected_components(links)
         component = F.coalesce("parent", "node")
         return lookup_join(signed, parents, "node", "left").select(
             "doc_id",
@@ -72,76 +68,3 @@ class NearDuplicates:
             component.alias("component_id"),
             (component == F.col("doc_id")).alias("kept"),
         )
-
-    def _confirmed_links(self, groups: DataFrame, docs: DataFrame) -> DataFrame:
-        """Links (doc_id, root) that connect whatever the similar pairs of a group connect.
-
-        Most groups are one block. A larger one is cut into blocks that each get the pivot, which
-        settles a mass of near copies in linear time. Members that stay apart from the pivot are
-        then compared with all other blocks, so no link is lost to the cutting.
-        """
-        texts = lookup_join(docs, groups.select("doc_id").distinct(), "doc_id", "left_semi")
-        texts = materialize(texts, "candidate_texts")
-        large = groups.groupBy("pivot").agg(self._n_blocks(F.lit(True)).alias("n_blocks"))
-        large = materialize(large.where(F.col("n_blocks") > 1), "large_groups")
-
-        n_blocks = F.coalesce("n_blocks", F.lit(1))
-        blocks = F.when(F.col("doc_id") == F.col("pivot"), _numbers_below(n_blocks))
-        blocks = blocks.otherwise(F.array(_block_among(n_blocks)))
-        seats = lookup_join(groups, large, "pivot", "left").withColumn("tile", F.explode(blocks))
-        compared = materialize(self._compare(seats, texts), "compared")
-        if not large.isEmpty():
-            members = lookup_join(compared.drop("root"), large, "pivot", "left_semi").distinct()
-            compared = compared.union(self._compare(self._remaining_tiles(members), texts))
-        return compared.select("doc_id", "root")
-
-    def _remaining_tiles(self, members: DataFrame) -> DataFrame:
-        """Seat each block of unsettled members once with every other block of its group."""
-        settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
-        counts = members.groupBy("pivot").agg(
-            self._n_blocks(~settled).alias("n_open"), self._n_blocks(settled).alias("n_settled")
-        )
-        members = lookup_join(members, materialize(counts.where(n_open > 0), "blocks"), "pivot")
-        own = F.when(settled, n_open + _block_among(n_settled)).otherwise(_block_among(n_open))
-        others = _numbers_below(F.when(settled, n_open).otherwise(n_open + n_settled))
-        seats = members.withColumn("other", F.explode(others)).where(F.col("other") != own)
-        return seats.withColumn("tile", F.greatest(own, "other") * n_open + F.least(own, "other"))
-
-    def _n_blocks(self, counted: Column) -> Column:
-        places = F.when(counted, 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-        return F.least(F.ceil(F.sum(places) / self.block_size), F.count(places))
-
-    def _compare(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
-        """Compare the full sets within each (pivot, tile).
-
-        Gives each seat its `root`, the smallest doc_id it is connected with in the tile, and
-        whether it is `settled`: connected with the pivot.
-        """
-        threshold, width = Fraction(self.similarity).limit_denominator(10**6), self.width
-
-        def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids, pivots = batch["doc_id"].to_numpy(), batch["pivot"].to_numpy()
-            roots, settled = ids.copy(), np.zeros(len(ids), bool)
-            for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
-                tile = slice(start, end)
-                sets = ShingleSets.of(batch["text"][tile], width)
-                common = sets.intersections()
-                union = np.add.outer(sets.sizes, sets.sizes) - common
-                linked = threshold.denominator * common >= threshold.numerator * union
-                roots[tile] = smallest_reachable(ids[tile], *np.nonzero(linked))
-                settled[tile] = np.isin(roots[tile], roots[tile][ids[tile] == pivots[tile]])
-            found = batch.select(["pivot", "doc_id", "n_shingles"])
-            return found.append_column("root", roots).append_column("settled", settled)
-
-        tile = F.xxhash64("pivot", "tile").alias("tile")
-        seated = seats.select(tile, "pivot", "doc_id", "n_shingles").join(texts, "doc_id")
-        columns = "pivot bigint, doc_id bigint, n_shingles bigint, root bigint, settled boolean"
-        return map_groups(seated, "tile", compare, columns)
-
-
-def _block_among(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), n_blocks)
-
-
-def _numbers_below(limit: Column) -> Column:
-    return F.sequence(F.lit(0).cast("bigint"), limit - 1)

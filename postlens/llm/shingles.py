@@ -1,5 +1,6 @@
 """Texts as sets of word shingles, and MinHash signatures of those sets."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,8 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postlens.llm.batches import lists_of, map_slices, offsets_of, spans
+from postlens.llm.batches import lists_of, map_slices, offsets_of, slices, spans
 
 N_MINHASHES = 128
 
@@ -116,6 +118,27 @@ def signatures(docs: DataFrame, width: int, seed: int) -> DataFrame:
     return signed.select("doc_id", "signature.*")
 
 
+def private_shingle_counts(docs: DataFrame, width: int) -> DataFrame:
+    """Rows (doc_id, n_private) for the documents with shingles that none of the others has."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                sets = ShingleSets.of(batch["text"][rows], width)
+                hashes, first, n = np.unique(sets.hashes, return_index=True, return_counts=True)
+                holders = batch["doc_id"][rows].to_numpy().repeat(sets.sizes)[first]
+                yield pa.record_batch({"shingle": hashes.view(np.int64), "doc_id": holders, "n": n})
+
+    return (
+        docs.mapInArrow(tally, "shingle bigint, doc_id bigint, n bigint")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.sum("n").alias("n"))
+        .where(F.col("n") == 1)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_private"))
+    )
+
+
 def sketch_words(sketches: pa.Array) -> np.ndarray:
     """A column of sketches as rows of 64-bit words."""
     fixed = sketches.cast(pa.binary(16 * _SKETCH_WORDS))

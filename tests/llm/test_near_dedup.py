@@ -12,6 +12,7 @@ import pytest
 
 from postlens.llm.chosen_path import Forest
 from postlens.llm.components import connected_components
+from postlens.llm.confirmation import Confirmation
 from postlens.llm.near_dedup import NearDuplicates
 from postlens.llm.queries import near_duplicates
 from postlens.llm.shingles import ShingleSets
@@ -103,6 +104,21 @@ def test_large_groups_lose_no_link_to_small_leaves_and_blocks(spark, without_bro
     assert_exact(spark, finder, [*near_misses, *copies, *templated, *chain, *["same"] * 200])
 
 
+def test_a_flood_of_pages_on_one_template_is_compared_in_linear_time(spark, monkeypatch):
+    seated, compare = [], Confirmation._compare
+
+    def count_and_compare(self, seats, texts):
+        seated.append(seats.count())
+        return compare(self, seats, texts)
+
+    monkeypatch.setattr(Confirmation, "_compare", count_and_compare)
+    texts = [" ".join(words(1, 204) + words(2 + n, 1 + n % 50)) for n in range(3000)]
+    found = NearDuplicates(0.85, block_size=32).components(documents(spark, texts)).collect()
+    # The page with one word of its own has 201 shingles, and 200 / 235 is just above 0.85.
+    assert all(row.component_id == (0 if row.doc_id % 50 < 34 else row.doc_id) for row in found)
+    assert sum(seated) < 5 * len(texts)
+
+
 def test_keeps_the_first_whole_row_of_each_group(spark):
     texts = [edited(words(1, 200), 1, seed) for seed in range(3)] + [None, "", "x", "x", "no id"]
     docs = with_extras(documents(spark, texts, [3, 1, 2, 4, 5, 6, 6, None]), "kept", "parent")
