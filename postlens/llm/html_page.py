@@ -22,6 +22,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 
+# Python refuses to read a number of thousands of digits.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
+
 # Elements without content, elements that start a new block, and those that end their like.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset(
@@ -82,7 +85,8 @@ class _Outline:
 
     def _add_text(self, text: str) -> None:
         if text:
-            self.texts.append(text := unescape(text))
+            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            self.texts.append(text)
             if words := " ".join(text.split()):
                 self._stack[-1].content.append(words)
                 self._stack[-1].n_chars += len(words)

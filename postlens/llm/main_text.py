@@ -33,7 +33,7 @@ class Recurrence:
 
 def site_templates(
     pages: DataFrame,
-    around_article: Recurrence = Recurrence(min_pages=3, min_share=0.3),
+    around_article: Recurrence = Recurrence(min_pages=3, min_share=0.4),
     within_article: Recurrence = Recurrence(min_pages=5, min_share=0.8),
 ) -> DataFrame:
     """Rows (host, template): the hashes of the subtrees that recur across `pages` (url, html).

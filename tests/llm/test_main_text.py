@@ -34,6 +34,7 @@ MARKUP = {
     "<table><tr><td class=sidebar>Side<td>Cell<tr><td>Row</table>": "Cell Row",
     "A long, long frame<article class='post with-comments'><h1>Title</h1></article>": "Title",
     "<div>Out</div><div role=main class=no-sidebar>In</div>": "In",
+    f"&#{'9' * 5000};x": "\N{REPLACEMENT CHARACTER}x",
     "<nav>Only a menu</nav>": "",
     "<div>Around</div><article> </article>": "",
     "<div>" * 20_000 + "deep": "deep",
@@ -77,6 +78,12 @@ def test_articles_lose_only_what_nearly_all_of_them_repeat(spark):
     assert_as_expected(extract_main_text(pages_of(spark, rows + [rows[1]] * 500)))
 
 
+def test_a_passage_on_a_third_of_the_pages_is_not_template(spark):
+    texts = [(f"Story {n}", "Shared" if n % 3 == 0 else f"Own {n}") for n in range(30)]
+    rows = [("http://a.test/", f"<p>{a}</p><p>{b}</p><p>Imprint</p>", f"{a} {b}") for a, b in texts]
+    assert_as_expected(extract_main_text(pages_of(spark, rows)))
+
+
 def test_odd_rows(spark):
     long = "word 🙂 " * 200_000
     rows = [(None, None, ""), ("http://a.test", "", ""), ("http://a.test", long, long.strip())]
