@@ -23,6 +23,7 @@ class MergeTable:
         # The first entry stands for every pair below the smallest real one.
         self.pairs = np.concatenate(([-1], pairs[order]))
         self.pair_ranks = np.concatenate(([self.no_merge], order))
+        self.rank_of_pair = {pair: rank for rank, pair in enumerate(pairs.tolist())}
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids, or `no_merge`."""
@@ -82,7 +83,8 @@ class MergeTable:
             following[place], previous[following[absorbed]] = following[absorbed], place
             for left in (previous[place], place):
                 if left >= 0 and following[left] < end:
-                    ranks[left] = int(self.ranks(parts[left], parts[following[left]]))
+                    pair = parts[left] << 32 | parts[following[left]]
+                    ranks[left] = self.rank_of_pair.get(pair, self.no_merge)
                     heapq.heappush(queue, (ranks[left], left))
         word[:] = parts
 
