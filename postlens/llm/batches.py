@@ -87,6 +87,8 @@ def map_slices(
         for values in batches:
             for rows in slices(values, max_rows):
                 yield function(values[rows])
+                # Workers outlive their tasks, and would otherwise hold on to their peak memory.
+                pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from repeating the call for each filter or field that uses it.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)

@@ -48,9 +48,9 @@ class BpeCodec:
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer.")
         self._encoder, self._decoder = _Encoder(spec), _Decoder(spec)
 
-    def batch_encoder(self) -> PieceCache:
+    def batch_encoder(self, cache_bytes: int = 8 * 2**20) -> PieceCache:
         """What a task runs: a function from an Arrow array of texts to their lists of ids."""
-        return PieceCache(self._encoder, self._encoder.special_codes)
+        return PieceCache(self._encoder, self._encoder.special_codes, cache_bytes)
 
     def encode(self, docs: DataFrame, text: str = "text", output: str = "token_ids") -> DataFrame:
         """Add the ids of every whole text as an array, replacing any column named `output`.

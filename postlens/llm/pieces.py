@@ -27,7 +27,7 @@ _WORD_SPLIT = {
     "invert": True,
 }
 
-_MAX_KNOWN_BYTES = 32 * 2**20
+_PIECES_PER_CALL = 20_000
 
 
 def _byte_set(members: Iterable[int]) -> np.ndarray:
@@ -65,12 +65,14 @@ class PieceCache:
     """Cuts texts into pieces of about a word, and has `encode` tokenize only the unseen ones.
 
     Cuts lie before a space that a word follows, and between a letter and closing punctuation.
-    When room runs out, the pieces met last are forgotten, since common words turn up early. That
+    Beyond `room` bytes, the pieces met last are forgotten, since common words turn up early. That
     costs time but changes no id.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], special_tokens: Iterable[str]):
-        self.encode = encode
+    def __init__(
+        self, encode: Callable[[list[str]], pa.ListArray], special_tokens: Iterable[str], room: int
+    ):
+        self.encode, self.room = encode, room
         special_starts = [token.encode()[0] for token in special_tokens]
         self.opens_word = ~_byte_set([*_SPACE_STARTS, *special_starts])
         self.is_letter, self.ends_word = _byte_set(_LETTERS), _byte_set(_WORD_ENDS.encode())
@@ -78,14 +80,16 @@ class PieceCache:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of whole texts. Null counts as empty."""
-        if self.pieces.nbytes + self.ids.nbytes > _MAX_KNOWN_BYTES:
+        if self.pieces.nbytes + self.ids.nbytes > self.room:
             half = len(self.pieces) // 2
             self.pieces, self.ids = self.pieces[:half], self.ids[:half]
         pieces, first_pieces = self._cut(texts)
         n_known = len(self.pieces)
         coded = pa.concat_arrays([self.pieces, pieces]).dictionary_encode()
-        unseen = coded.dictionary[n_known:].to_pylist()
-        self.pieces, self.ids = coded.dictionary, pa.concat_arrays([self.ids, self.encode(unseen)])
+        starts = range(n_known, len(coded.dictionary), _PIECES_PER_CALL)
+        unseen = (coded.dictionary.slice(start, _PIECES_PER_CALL).to_pylist() for start in starts)
+        self.ids = pa.concat_arrays([self.ids, *map(self.encode, unseen)])
+        self.pieces = coded.dictionary
         by_piece = self.ids.take(coded.indices[n_known:])
         return lists_of(np.diff(by_piece.offsets.to_numpy()[first_pieces]), by_piece.flatten())
 

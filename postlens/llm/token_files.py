@@ -38,6 +38,7 @@ from postlens.sources.workspace import local_frame, require_unused
 _SHARD = "shard bigint, name string, dtype string, n_docs bigint, n_tokens bigint"
 _SUFFIXES = ("tokens", "offsets", "ids")
 _TEXTS_PER_CALL = 256
+_CACHE_BYTES = 32 * 2**20
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int) -> DataFrame:
@@ -111,7 +112,8 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
         return lists_of(lengths, np.array(ids, np.int32))
 
     if cuts_into_words(spec):
-        return PieceCache(encode, [token["content"] for token in spec["added_tokens"]])
+        special_tokens = [token["content"] for token in spec["added_tokens"]]
+        return PieceCache(encode, special_tokens, _CACHE_BYTES)
     return lambda texts: encode(texts.fill_null("").to_pylist())
 
 

@@ -14,7 +14,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from postlens.llm import pieces
 from postlens.llm.bpe import BpeCodec
 from postlens.llm.inputs import BYTE_TOKENIZER, WORD_TOKENIZER, read_input, tokenizer_file
 from postlens.llm.merges import SHORT_WORD, MergeTable
@@ -71,9 +70,8 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
 
 
 @pytest.mark.parametrize("room", [0, 2**20])
-def test_remembered_and_forgotten_pieces_give_the_same_ids(monkeypatch, room):
-    monkeypatch.setattr(pieces, "_MAX_KNOWN_BYTES", room)
-    encode, texts = codec(BYTE_TOKENIZER).batch_encoder(), pa.array(ODD_TEXTS[:-1])
+def test_remembered_and_forgotten_pieces_give_the_same_ids(room):
+    encode, texts = codec(BYTE_TOKENIZER).batch_encoder(room), pa.array(ODD_TEXTS[:-1])
     for start in range(len(texts)):
         expected = [ids_of(BYTE_TOKENIZER, text) for text in texts[start : start + 3].to_pylist()]
         assert encode(texts[start : start + 3]).to_pylist() == expected
