@@ -100,7 +100,7 @@ class Confirmation:
     def _compare(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         """Give each seat (pivot, tile, doc_id) its `root` in the tile, and say if it is settled."""
         tile = F.xxhash64("pivot", "tile").alias("tile")
-        seated = seats.select(tile, "pivot", "doc_id").join(texts, "doc_id")
+        seated = lookup_join(texts, seats.select(tile, "pivot", "doc_id"), "doc_id")
         columns = "pivot bigint, doc_id bigint, root bigint, settled boolean"
         return map_groups(seated, "tile", self._compare_tiles, columns)
 
