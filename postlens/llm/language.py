@@ -194,7 +194,12 @@ def _draw_examples(docs: DataFrame, limit: int, seed: int) -> DataFrame:
     )
     distinct = usable.groupBy("draw", "lang").count().groupBy("draw")
     distinct = distinct.agg(F.max_by("lang", F.struct("count", "lang")).alias("lang"))
-    drawn = materialize(top_per_group(distinct, ["lang"], ["draw"], limit), "drawn_texts")
+    distinct = materialize(distinct, "text_hashes")
+    # Only about twice the limit of lowest draws reach the task that ranks a language.
+    texts_below = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    low = lookup_join(distinct, distinct.groupBy("lang").count(), "lang")
+    low = low.where(texts_below < 2 * limit + 100).drop("count")
+    drawn = materialize(top_per_group(low, ["lang"], ["draw"], limit), "drawn_texts")
     chosen = lookup_join(usable.drop("lang"), drawn, "draw")
     features = map_slices(_sparse_features, "text", _SPARSE_FEATURES, _SLICE_ROWS)
     examples = chosen.select("lang", "position", "text").distinct().withColumn("features", features)
