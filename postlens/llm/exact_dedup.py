@@ -72,6 +72,14 @@ class DigestIndex:
         docs = one_row_per_id(docs)
         return without_ids(docs, self._add(docs).where(~F.col("kept")))
 
+    def absorb(self, other: "DigestIndex") -> None:
+        """Take in the entries of `other` that this index lacks; `other` stays as it is.
+
+        Every batch adds a file to each bucket. A new index that absorbs a grown one has a single
+        file per bucket again, and may have more buckets. Doing it twice changes nothing.
+        """
+        self.unseen(self.spark.table(other.table)).write.insertInto(self.table)
+
     def _add(self, docs: DataFrame) -> DataFrame:
         digests = docs.select(F.col("doc_id").cast("bigint"), text_digest("text").alias("digest"))
         digests = materialize(digests, "digests")

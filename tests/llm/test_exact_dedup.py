@@ -51,6 +51,19 @@ def test_later_batches_and_sessions_meet_the_index(spark, index, tmp_path):
     assert reopened.n_buckets == 3 and reopened.entries().count() == 3
 
 
+def test_a_grown_index_is_compacted_into_other_buckets(spark, index, tmp_path):
+    for ids in (range(1, 40), range(30, 70), range(60, 100)):
+        index.add(documents(spark, map(str, ids), ids))
+    compact = DigestIndex(spark, str(tmp_path / "compact"), n_buckets=5)
+    for _ in range(2):
+        compact.absorb(index)
+        assert_same_rows(compact.entries(), index.entries().collect())
+        files = spark.table(compact.table).select("_metadata.file_name").distinct()
+        assert files.count() == 5
+    batch = documents(spark, ["7", "new"], ids=[200, 201])
+    assert verdicts(compact.add(batch)) == [(200, 7, 1, False), (201, 201, 1, True)]
+
+
 def test_the_index_is_merged_without_a_shuffle_or_python(spark, index):
     docs = documents(spark, ["a", "b"])
     assert "Python" not in plan_of(index.add(docs))
