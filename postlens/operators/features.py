@@ -74,18 +74,27 @@ def account_activity(history: DataFrame, cutoff: date, horizon_days: int = 1) ->
     return relevant.groupBy("influencer_id").agg(*_activity_at(cutoff, horizon_days))
 
 
-def active_days(history: DataFrame) -> DataFrame:
-    """Each account's different non-null `post_date` values, each with the start of its `month`.
+def day_bit(day: Column | str) -> Column:
+    """The bit that stands for a date among the days of its month."""
+    return F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
 
-    An account's month is gathered as the bits of one integer. That makes several times fewer
-    groups to hash and shuffle than there are active days.
+
+def active_months(history: DataFrame) -> DataFrame:
+    """Per account and `month`, the `days` with a post as the bits of one integer.
+
+    That makes several times fewer groups to hash and shuffle than there are active days.
     """
-    days = F.bit_or(F.expr("shiftleft(1, dayofmonth(post_date) - 1)"))
     return (
         history.where(F.isnotnull("post_date"))
         .groupBy("influencer_id", F.trunc("post_date", "month").alias("month"))
-        .agg(days.alias("days"))
-        .withColumn("day", F.explode(F.lit(list(range(31)))))
+        .agg(F.bit_or(day_bit("post_date")).alias("days"))
+    )
+
+
+def days_of_months(months: DataFrame) -> DataFrame:
+    """Unfold `active_months` into a row per account and `post_date`, still with its `month`."""
+    return (
+        months.withColumn("day", F.explode(F.lit(list(range(31)))))
         .where(F.bit_get("days", "day") == 1)
         .select("influencer_id", F.date_add("month", F.col("day")).alias("post_date"), "month")
     )

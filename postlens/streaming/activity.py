@@ -1,20 +1,18 @@
 """Streams over the posting history. See `runner` for `folder` and `interval`."""
 
-import uuid
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens import defaults
 from postlens.functions.dates import day_literal
-from postlens.operators.features import account_activity, active_days, having_posted, with_recency
+from postlens.operators.features import account_activity, having_posted, with_recency
 from postlens.operators.segments import daily_activity
-from postlens.sources.paths import find_paths
-from postlens.sources.schemas import DATED_POSTS, ddl
+from postlens.sources.day_feed import DayFeed
+from postlens.sources.schemas import DATED_POSTS
 from postlens.sources.summary_table import SummaryTable
-from postlens.sources.workspace import local_frame
 from postlens.streaming.runner import merge_into_table, result_path, run_stream
 
 
@@ -41,41 +39,17 @@ def track_recency_frequency(
     )
 
 
-def _read_feed(spark: SparkSession, path: str) -> DataFrame:
-    schema = f"{ddl(DATED_POSTS)}, arrival string, month date"
-    if not find_paths(spark, path):
-        return local_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _days_not_in_feed(batch: DataFrame, path: str) -> DataFrame:
-    """Reads only the months that the batch touches, and for a small batch shuffles none of them."""
-    days = active_days(batch)
-    if not find_paths(batch.sparkSession, path):
-        return days
-    months = [row[0] for row in batch.select(F.trunc("post_date", "month")).distinct().collect()]
-    feed = _read_feed(batch.sparkSession, path).where(F.col("month").isin(months))
-    seen = feed.join(days, days.columns, "left_semi")
-    return days.join(seen, days.columns, "left_anti")
-
-
 def feed_active_days(history: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Append each account's active day to a feed exactly once, however late its posts come.
 
-    No watermark could bound streaming state here, so the feed itself remembers what has been seen:
-    a batch appends only the days that the feed lacks. A replayed or half-written batch therefore
-    does no harm, and any Parquet reader can follow the feed.
+    No watermark could bound streaming state here, so the feed itself remembers what has been seen,
+    with compact snapshots in the subfolder `seen`.
     """
-    path = result_path(folder)
-
-    def append_new_days(batch: DataFrame, number: int) -> None:
-        # In a folder used before, a write would also publish what a killed one had left pending.
-        arrival = f"{path}/arrival={number:012d}-{uuid.uuid4().hex}"
-        _days_not_in_feed(batch, path).write.partitionBy("month").parquet(arrival)
-
     spark, posts = history.sparkSession, history.select(*DATED_POSTS)
-    run_stream(spark, posts.writeStream.foreachBatch(append_new_days), folder, interval)
-    return _read_feed(spark, path).select(*DATED_POSTS)
+    feed = DayFeed(spark, result_path(folder), f"{folder}/seen")
+    writer = posts.writeStream.foreachBatch(lambda batch, number: feed.append(number, batch))
+    run_stream(spark, writer, folder, interval)
+    return feed.read()
 
 
 def track_daily_interest_activity(
