@@ -25,7 +25,7 @@ class BlockMaxIndex:
     """
 
     def __init__(self, vectors: SparseBatch, block_size: int = 64):
-        self.block_size = block_size
+        self.size, self.block_size = vectors.size, block_size
         self.n_blocks = vectors.size // block_size + 1
         blocks, slots = np.divmod(vectors.per_entry(np.arange(vectors.size)), block_size)
         cells = vectors.indices * self.n_blocks + blocks
@@ -35,6 +35,13 @@ class BlockMaxIndex:
         self.cell_offsets = np.append(starts, len(order))
         self.cell_maxima = np.maximum.reduceat(self.weights, starts)
 
+    def vectors(self) -> SparseBatch:
+        """The indexed vectors, put together again from the postings."""
+        terms, blocks = np.divmod(self.cells.repeat(np.diff(self.cell_offsets)), self.n_blocks)
+        rows = blocks * self.block_size + self.slots
+        order, lengths = np.argsort(rows, kind="stable"), np.bincount(rows, minlength=self.size)
+        return SparseBatch(lengths, terms[order], self.weights[order])
+
     def search(self, queries: SparseBatch, k: int) -> Leaders:
         """For each query the positions of the `k` vectors with the highest positive scores."""
         leaders = Leaders(queries.size, k, vacant=0.0)

@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.draws import shuffle_key
@@ -102,6 +102,22 @@ class LanguageModel:
     families: Tournament
     languages: list[Tournament]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the tournaments to the new `folder` as Parquet, that of the families first."""
+        tournaments = enumerate([self.families, *self.languages])
+        rows = [(number, each.rivals, each.machines.ravel()) for number, each in tournaments]
+        columns = "number int, rivals array<string>, machines array<double>"
+        local_frame(spark, rows, columns).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """Read what `save` wrote."""
+        families, *languages = (
+            Tournament(row.rivals, np.reshape(row.machines, (-1, N_FEATURES)))
+            for row in sorted(spark.read.parquet(folder).collect())
+        )
+        return cls(families, languages)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred` and `score`, the probability of the family times that of the language.
 

@@ -4,23 +4,29 @@ Every public function takes a session and the folder of the input tables. Where
 result, a constant beside the function does so in DuckDB's dialect.
 """
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.bpe import BpeCodec
 from postlens.llm.exact_dedup import DigestIndex
 from postlens.llm.inputs import BYTE_TOKENIZER, WORD_TOKENIZER, read_input, tokenizer_file
-from postlens.llm.language import fit_languages
+from postlens.llm.language import LanguageModel, fit_languages
 from postlens.llm.main_text import extract_main_text
 from postlens.llm.mixing import mix_sources
 from postlens.llm.near_dedup import NearDuplicates
 from postlens.llm.token_files import read_token_files, write_token_files
-from postlens.llm.toxicity import fit_toxicity
+from postlens.llm.toxicity import ToxicityModel, fit_toxicity
 from postlens.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from postlens.llm.urls import host_links
 from postlens.llm.vector_search import VectorIndex, quantize
+from postlens.models.saved import save_once
 from postlens.sources.workspace import new_folder
 
+Model = TypeVar("Model", LanguageModel, ToxicityModel)
+
 URL_RULES = [
     (ALLOW, "com", "/"),
     (BLOCK, "example.com", "/en/"),
@@ -34,11 +40,25 @@ def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, with a third of the labels held out for evaluation."""
+def _model(
+    spark: SparkSession, kind: type[Model], fit: Callable[[], Model], model_dir: str | None
+) -> Model:
+    if model_dir is None:
+        return fit()
+    return kind.load(spark, save_once(spark, model_dir, lambda path: fit().save(spark, path)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every document for toxicity, with a third of the labels held out for evaluation.
+
+    With `model_dir`, the first run saves its model there, and later ones use it and need no labels.
+    """
     docs, held_out = read_input(spark, data_dir, "documents"), _in_fold(1, n_folds=3)
-    model = fit_toxicity(docs, read_input(spark, data_dir, "labels").where(~held_out))
-    scored = model.score(docs.select("doc_id", "text"))
+
+    def fit() -> ToxicityModel:
+        return fit_toxicity(docs, read_input(spark, data_dir, "labels").where(~held_out))
+
+    scored = _model(spark, ToxicityModel, fit, model_dir).score(docs.select("doc_id", "text"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
 
 
@@ -60,10 +80,16 @@ def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None =
     return index.add(read_input(spark, data_dir, "documents"))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language, with a quarter of them held out for evaluation."""
+def document_languages(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Predict every document's language, with a quarter of them held out for evaluation.
+
+    With `model_dir`, the first run saves its model there, and later ones use it and need no `lang`.
+    """
     docs, held_out = read_input(spark, data_dir, "documents"), _in_fold(2, n_folds=4)
-    predicted = fit_languages(docs.where(~held_out)).predict(docs.select("doc_id", "text"))
+    model = _model(spark, LanguageModel, lambda: fit_languages(docs.where(~held_out)), model_dir)
+    predicted = model.predict(docs.select("doc_id", "text"))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

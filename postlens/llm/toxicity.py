@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.draws import uniform_draw
@@ -21,7 +21,7 @@ from postlens.llm.leaders import Leaders
 from postlens.llm.lexicon import OTHER_WORDS, Lexicon, select_lexicon
 from postlens.llm.rows import pack, unpack
 from postlens.models.batches import SparseBatch
-from postlens.sources.workspace import materialize
+from postlens.sources.workspace import local_frame, materialize
 
 THRESHOLD = 0.7
 
@@ -29,6 +29,7 @@ THRESHOLD = 0.7
 _SOFTENING = 0.02
 
 _EVIDENCE = "array<struct<doc_id bigint, cosine double, toxic double, weight double>>"
+_SETTINGS = "terms array<string>, term_weights array<double>, k int, slope double, intercept double"
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,20 @@ class Examples:
     sizes: np.ndarray
     n_toxic: np.ndarray
 
+    def to_table(self) -> pa.Table:
+        """A row per entry: doc_id, size, n_toxic, and the terms and weights of its vector."""
+        lengths, terms, weights = self.index.vectors()
+        vectors = {"terms": lists_of(lengths, terms), "weights": lists_of(lengths, weights)}
+        counts = {"size": self.sizes, "n_toxic": self.n_toxic}
+        return pa.table({"doc_id": self.doc_ids, **counts, **vectors})
+
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "Examples":
+        """Index the rows that `to_table` gave, in their order."""
+        vectors = SparseBatch.of(*(table[name].combine_chunks() for name in ("terms", "weights")))
+        columns = (table[name].to_numpy() for name in ("doc_id", "size", "n_toxic"))
+        return cls(BlockMaxIndex(vectors), *columns)
+
     def tallies(self, nearest: Leaders) -> tuple[np.ndarray, np.ndarray]:
         """How many examples, and how many toxic ones, stand at each place of a search result."""
         sizes, n_toxic = np.zeros((2, *nearest.ids.shape))
@@ -58,6 +73,22 @@ class ToxicityModel:
     k: int
     calibration: Sigmoid
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to the new `folder`, as the Parquet tables `examples` and `settings`."""
+        examples = self.examples.to_table()
+        examples = examples.append_column("entry", pa.array(np.arange(len(examples))))
+        spark.createDataFrame(examples).write.parquet(f"{folder}/examples")
+        settings = (self.lexicon.terms, self.term_weights, self.k, *self.calibration)
+        local_frame(spark, [settings], _SETTINGS).write.parquet(f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """Read what `save` wrote. Document frequencies stay those of the corpus of the fit."""
+        terms, weights, k, *curve = spark.read.parquet(f"{folder}/settings").first()
+        table = spark.read.parquet(f"{folder}/examples").toArrow().sort_by("entry")
+        examples = Examples.from_table(table)
+        return cls(Lexicon(terms), np.array(weights), examples, k, Sigmoid(*curve))
+
     def vectors(self, texts: pa.Array) -> SparseBatch:
         """The unit-length TF-IDF vectors of whole texts."""
         return _tf_idf(self.lexicon.count(texts), self.term_weights)

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.llm.inputs import read_input
-from postlens.llm.language import fit_languages
+from postlens.llm.language import LanguageModel, fit_languages
 from postlens.llm.queries import document_languages
 from postlens.llm.svm import fit_svm
 from postlens.models.batches import SparseBatch
+from postlens.models.saved import save_once
+from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, assert_extras_kept, documents, with_extras
 
 # Languages made up for the test; those with related codes share most of their syllables.
@@ -72,11 +74,22 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert_extras_kept(predicted)
 
 
+def test_a_saved_model_labels_a_crawl_without_languages(spark, model, tmp_path):
+    docs = documents(spark, [*(prose(language, 500) for language in SYLLABLES), *ODD_TEXTS])
+    docs.drop("lang").write.parquet(f"{tmp_path}/documents.parquet")
+    save_once(spark, f"{tmp_path}/model", lambda path: model.save(spark, path))
+    predicted = document_languages(spark, str(tmp_path), f"{tmp_path}/model").drop("held_out")
+    assert_same_rows(predicted, model.predict(docs).select(predicted.columns).collect())
+
+
 @pytest.mark.parametrize("languages, expected", [([], ("und", 0.0)), (["de"], ("de", 1.0))])
-def test_no_or_one_language(spark, languages, expected):
+def test_no_or_one_language(spark, tmp_path, languages, expected):
     model = fit_languages(documents(spark, ["wort"] * len(languages), langs=languages))
     assert model.predict(documents(spark, ["text"])).first()[-2:] == expected
     assert model.predict(documents(spark, [])).collect() == []
+    model.save(spark, f"{tmp_path}/model")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    assert loaded.predict(documents(spark, ["text"])).first()[-2:] == expected
 
 
 def test_held_out_accuracy(spark, medium):

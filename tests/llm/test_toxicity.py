@@ -11,8 +11,9 @@ from postlens.llm.calibration import Sigmoid
 from postlens.llm.inputs import read_input
 from postlens.llm.lexicon import Lexicon
 from postlens.llm.queries import toxicity_scores
-from postlens.llm.toxicity import fit_toxicity
+from postlens.llm.toxicity import ToxicityModel, fit_toxicity
 from postlens.models.batches import SparseBatch
+from postlens.models.saved import save_once
 from postlens.sources.workspace import local_frame
 from tests.llm.samples import ODD_TEXTS, assert_extras_kept, documents, with_extras, words
 
@@ -107,15 +108,25 @@ def test_odd_texts_score_low_and_late_insults_count(spark, model):
     assert clean.columns == docs.columns and clean.count() == len(ODD_TEXTS)
 
 
+def test_a_saved_model_scores_an_unlabelled_crawl_with_the_same_evidence(spark, model, tmp_path):
+    docs = documents(spark, [*map(example, range(300, 330)), *ODD_TEXTS])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    save_once(spark, f"{tmp_path}/model", lambda path: model.save(spark, path))
+    scored = toxicity_scores(spark, str(tmp_path), f"{tmp_path}/model").drop("held_out")
+    assert sorted(scored.collect()) == sorted(model.score(docs).select(scored.columns).collect())
+
+
 def test_the_bound_on_examples_holds(training):
     assert fit_toxicity(*training, max_examples=50).examples.sizes.sum() == 50
 
 
 @pytest.mark.parametrize("texts, labels", [([], []), (["a", None], [(0, 0), (1, 0)])])
-def test_nothing_is_toxic_without_toxic_examples(spark, texts, labels):
+def test_nothing_is_toxic_without_toxic_examples(spark, tmp_path, texts, labels):
     model = fit_toxicity(documents(spark, texts), local_frame(spark, labels, LABEL_COLUMNS))
-    scored = model.score(documents(spark, ["zorgle", None])).collect()
-    assert len(scored) == 2 and all(row.score <= 0.5 for row in scored)
+    model.save(spark, str(tmp_path))
+    for each in (model, ToxicityModel.load(spark, str(tmp_path))):
+        scored = each.score(documents(spark, ["zorgle", None])).collect()
+        assert len(scored) == 2 and all(row.score <= 0.5 for row in scored)
 
 
 def test_held_out_documents_are_told_apart_with_calibrated_scores(spark, medium):
