@@ -28,35 +28,59 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add host, path, rule and verdict to rows with a `url`; the last two are null if none fits.
 
     A rule (verdict, host, path) fits its host and all subdomains, where the URL's path starts with
-    its own. The longest wins; of equally long ones a block. `rules` may be of any size: each
-    distinct host looks up its parent domains once.
+    its own. The longest wins; of equally long ones a block. A null path is empty, and a rule
+    without a host or a known verdict is ignored.
+
+    `rules` may be of any size, and one domain may have most of them. URLs that agree as far as any
+    rule reads form a *section*, and each section is resolved once.
     """
-    located = pack(urls, url_host("url").alias("host"), url_path("url").alias("path"))
-    domain = url_host(F.concat(F.lit("://"), "host"))
-    path = F.coalesce("path", F.lit(""))
-    name = F.concat(domain, path)
-    rule = F.struct(F.length(name), "verdict", name.alias("rule"), path.alias("path"))
-    by_domain = (
+    domain, path = url_host(F.concat(F.lit("://"), "host")), F.coalesce("path", F.lit(""))
+    rules = (
         rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (domain != ""))
-        .groupBy(domain.alias("domain"))
-        .agg(F.collect_set(rule).alias("rules"))
+        .groupBy(domain.alias("domain"), path.alias("prefix"))
+        .agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"))
     )
-    by_domain = materialize(by_domain, "domain_rules")
+    rules = materialize(rules, "url_rules")
+    most_labels, longest = rules.agg(
+        F.max(F.size(F.split("domain", r"\."))), F.max(F.length("prefix"))
+    ).first()
+
+    located = pack(urls, url_host("url").alias("host"), url_path("url").alias("path"))
+    stem = F.substring("path", 1, longest or 0)
+    sections = located.select("host", stem.alias("stem")).distinct()
+    best = materialize(_best_rules(sections, rules, most_labels or 1), "section_rules")
+    matched = lookup_join(located.withColumn("key", _key("host", stem)), best, "key", "left")
+    return unpack(matched, "host", "path", "rule", "verdict")
+
 
-    (most_labels,) = by_domain.agg(F.max(F.size(F.split("domain", r"\.")))).first()
-    depths = F.sequence(F.lit(1), F.lit(most_labels or 1))
+def _best_rules(sections: DataFrame, rules: DataFrame, most_labels: int) -> DataFrame:
+    """Rows (key, rule, verdict) for the `sections` (host, stem) that a rule fits.
+
+    Of a domain's rules only the different lengths are gathered. A section is cut to each length
+    that one of its parent domains uses, and the cuts meet the rules in an equality join.
+    """
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    depths = F.sequence(F.lit(1), F.lit(most_labels))
     domains = F.array_distinct(F.transform(depths, lambda n: _last_labels(F.col("host"), n)))
-    hosts = located.select("host").distinct().withColumn("domain", F.explode(domains))
-    by_host = (
-        lookup_join(hosts, by_domain, "domain")
-        .groupBy("host")
-        .agg(F.flatten(F.collect_list("rules")).alias("rules"))
+    sections = sections.withColumn("domain", F.explode(domains))
+    cuts = (
+        lookup_join(sections, materialize(lengths, "rule_lengths"), "domain")
+        .withColumn("length", F.explode(F.filter("lengths", lambda n: n <= F.length("stem"))))
+        .select("host", "stem", _key("domain", F.left("stem", "length")).alias("key"))
+    )
+    name, verdict = F.concat("domain", "prefix"), F.when(F.col("blocks"), BLOCK).otherwise(ALLOW)
+    rule = F.struct(F.length(name), verdict.alias("verdict"), name.alias("rule"))
+    return (
+        lookup_join(cuts, rules.withColumn("key", _key("domain", "prefix")), "key")
+        .groupBy(_key("host", "stem").alias("key"))
+        .agg(F.max(rule).alias("best"))
+        .select("key", "best.rule", "best.verdict")
     )
 
-    best = F.array_max(F.filter("rules", lambda rule: F.startswith("path", rule.path)))
-    matched = lookup_join(located, materialize(by_host, "host_rules"), "host", "left")
-    matched = matched.withColumns({"rule": best.rule, "verdict": best.verdict})
-    return unpack(matched, "host", "path", "rule", "verdict")
+
+def _key(host: Column | str, path: Column | str) -> Column:
+    """A host and a path, parted by a character that no host holds."""
+    return F.concat(host, F.lit("?"), path)
 
 
 def _last_labels(host: Column, count: Column) -> Column:
