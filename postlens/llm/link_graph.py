@@ -1,16 +1,87 @@
 """Spreading trust along the links between hosts, and distrust against them."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.joins import lookup_join
-from postlens.sources.workspace import materialize
+from postlens.sources.workspace import materialize, new_folder
+
+LINKS_PER_PIECE = 100_000
+
+_PIECE = ["host", "piece"]
+
+
+@dataclass(frozen=True)
+class Steps:
+    """The links of a walk, stored in buckets, so that a step shuffles the mass but never them.
+
+    The links of a host are cut into `n_pieces`, which fall into different buckets. The `hubs` are
+    the hosts with more than one. A *wave* has the columns host, n_pieces and mass.
+    """
+
+    table: DataFrame
+    hubs: DataFrame
+    n_buckets: int
+
+    def start(self, seeds: DataFrame) -> DataFrame:
+        """The wave that holds the `seeds` (host, mass)."""
+        seeds = seeds.groupBy("host").agg(F.sum("mass").alias("mass"))
+        return lookup_join(seeds, self.hubs, "host", "left").fillna(1, ["n_pieces"])
+
+    def advance(self, wave: DataFrame) -> DataFrame:
+        """The wave one step later."""
+        pieces = wave.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
+        return (
+            pieces.repartition(self.n_buckets, *_PIECE)
+            .join(self.table.hint("merge"), _PIECE)
+            .groupBy(F.col("target").alias("host"), F.col("target_pieces").alias("n_pieces"))
+            .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
+        )
+
+
+@contextmanager
+def stored_steps(
+    links: DataFrame, damping: float, links_per_piece: int = LINKS_PER_PIECE
+) -> Iterator[Steps]:
+    """Store `links` (source, target, weight) for a walk. The catalog knows them until it ends."""
+    spark = links.sparkSession
+    links = links.select(F.col("source").alias("host"), "target", "weight").dropna()
+    links = links.where(F.col("weight") > 0)
+    totals = links.groupBy("host").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / links_per_piece).alias("n_pieces")
+    )
+    totals = materialize(totals, "link_totals")
+    hubs = totals.where(F.col("n_pieces") > 1).drop("total")
+    links = lookup_join(links, hubs.toDF("target", "target_pieces"), "target", "left")
+    steps = lookup_join(links, totals, "host").select(
+        "host",
+        F.pmod(F.xxhash64("target"), F.col("n_pieces")).alias("piece"),
+        "target",
+        F.coalesce("target_pieces", F.lit(1)).alias("target_pieces"),
+        (damping * F.col("weight") / F.col("total")).alias("share"),
+    )
+    name = f"link_steps_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = steps.repartition(n_buckets, *_PIECE).write.bucketBy(n_buckets, _PIECE).sortBy(_PIECE)
+    writer.saveAsTable(name, format="parquet", path=new_folder(spark, "link_steps"))
+    try:
+        yield Steps(spark.table(name), hubs, n_buckets)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def personalised_pagerank(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    links_per_piece: int = LINKS_PER_PIECE,
 ) -> DataFrame:
     """Rows (host, rank) for the `seeds` (host, mass) and all they reach over `links`.
 
@@ -19,26 +90,19 @@ def personalised_pagerank(
     the seeds' own unit, whatever the size of the graph; divided by their sum they are the usual
     probabilities. The walk ends once the moving mass is `tolerance` times that of the seeds.
 
-    Each step is stored. Hosts with many links out are salted, and those with many links in are
+    Each step is stored. Many links out of a host are cut into pieces, and many links into one are
     summed before the shuffle. Rows with a null, or without positive weight or mass, are ignored.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("Damping must lie in [0, 1), and the tolerance above 0.")
-    links = links.select(F.col("source").alias("host"), "target", "weight").dropna()
-    links = links.where(F.col("weight") > 0)
-    totals = materialize(links.groupBy("host").agg(F.sum("weight").alias("total")), "link_totals")
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    steps = materialize(lookup_join(links, totals, "host").select("host", "target", share), "steps")
-
     seeds = seeds.select("host", F.col("mass").cast("double")).dropna().where(F.col("mass") > 0)
-    waves = [materialize(seeds.groupBy("host").agg(F.sum("mass").alias("mass")), "wave")]
-    moving = seeded = _total_mass(waves[0])
-    while moving > tolerance * seeded:
-        passed = lookup_join(steps, waves[-1], "host").groupBy(F.col("target").alias("host"))
-        passed = passed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-        waves.append(materialize(passed, "wave"))
-        moving = _total_mass(waves[-1])
-    return reduce(DataFrame.union, waves).groupBy("host").agg(F.sum("mass").alias("rank"))
+    with stored_steps(links, damping, links_per_piece) as steps:
+        waves = [materialize(steps.start(seeds), "wave")]
+        moving = seeded = _total_mass(waves[0])
+        while moving > tolerance * seeded:
+            waves.append(materialize(steps.advance(waves[-1]), "wave"))
+            moving = _total_mass(waves[-1])
+    return reduce(DataFrame.unionByName, waves).groupBy("host").agg(F.sum("mass").alias("rank"))
 
 
 def _total_mass(wave: DataFrame) -> float:
