@@ -96,17 +96,24 @@ class MTree:
         self.page_starts = self.page_sizes.cumsum() - self.page_sizes
         self.n_products = 0
 
-    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None) -> Leaders:
+    def search(
+        self,
+        queries: np.ndarray,
+        k: int,
+        own_ids: np.ndarray | None = None,
+        leaders: Leaders | None = None,
+    ) -> Leaders:
         """The `k` highest products of each query, leaving out the vector with its own id.
 
         Every query keeps its own queue of pages by the least distance that they can hold, and
         always opens the nearest, until that lies beyond its k-th best. The queries advance in
-        step, one page each.
+        step, one page each. Given the `leaders` from other trees, the search improves on those,
+        and can prune from its first page on.
         """
         reach = _squared_norms(queries) + self.squared_length
         if np.sqrt(_squared_norms(queries).max() * self.squared_length) >= 2**63 * (1 - _SLACK):
             raise OverflowError("Inner products of these vectors may not fit in 64 bits.")
-        leaders = Leaders(len(queries), k, _NO_SCORE)
+        leaders = leaders or Leaders(len(queries), k, _NO_SCORE)
         queue = np.full((len(queries), len(self.page_sizes)), np.inf)
         to_router = np.zeros_like(queue)
         queue[:, 0] = 0

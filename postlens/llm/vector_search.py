@@ -1,17 +1,28 @@
 """Exact top-k search by inner product, over M-trees that are built and searched in parallel."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.m_tree import ENTRY_COLUMNS, MTree, as_matrix, build_pages
 from postlens.llm.rows import one_row_per_id
 from postlens.operators.ranking import top_per_group
-from postlens.sources.workspace import materialize
+from postlens.sources.workspace import deliver
+
+_PAGES = "m_tree_pages"
+_FOUND = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
+
+# So many queries go through a tree together; each holds a queue with a place for every page.
+_QUERIES_IN_STEP = 512
+
+# What a row takes besides its vector, counted in components.
+_ROW_OVERHEAD = 8
 
 
 def quantize(embedding: Column | str, scale: int = 1024) -> Column:
@@ -29,10 +40,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(rows.where(F.forall("vector", F.isnotnull)), "vec_id")
 
 
-def _dealt(rows: DataFrame, name: str, rows_per_part: int) -> tuple[DataFrame, int]:
-    """Number parts by a hash of the id, which also spreads a flood of equal vectors."""
-    n_parts = max(math.ceil(rows.count() / rows_per_part), 1)
-    return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), n_parts)), n_parts
+def _part_among(n_parts: int) -> Column:
+    """Parts follow a hash of the id, which also spreads a flood of equal vectors."""
+    return F.pmod(F.xxhash64("vec_id"), n_parts)
+
+
+def _n_parts(rows: DataFrame, components_per_part: int, per_row: int = _ROW_OVERHEAD) -> int:
+    (n_components,) = rows.agg(F.sum(F.size("vector") + per_row)).first()
+    return math.ceil((n_components or 1) / components_per_part)
 
 
 def _for_each(rows: DataFrame, name: str, n_parts: int) -> DataFrame:
@@ -50,13 +65,16 @@ class VectorIndex:
     """
 
     pages: DataFrame
-    n_shards: int
 
     @classmethod
     def build(
-        cls, rows: DataFrame, rows_per_shard: int = 16_384, page_size: int = 32
+        cls,
+        rows: DataFrame,
+        rows_per_shard: int = 16_384,
+        page_size: int = 32,
+        folder: str | None = None,
     ) -> "VectorIndex":
-        """Index every usable row."""
+        """Index every usable row. An index built in a new `folder` can be opened again later."""
         if page_size < 2:
             raise ValueError("A page must hold at least two entries.")
 
@@ -65,38 +83,57 @@ class VectorIndex:
             pages = build_pages(shard["vec_id"].to_numpy(), as_matrix(shard["vector"]), page_size)
             return pages.append_column("shard", pa.repeat(shard["shard"][0], len(pages)))
 
-        sharded, n_shards = _dealt(_usable(rows), "shard", rows_per_shard)
-        pages = sharded.groupBy("shard").applyInArrow(load, f"{ENTRY_COLUMNS}, shard bigint")
-        return cls(materialize(pages, "m_tree_pages"), n_shards)
+        rows = _usable(rows)
+        n_shards = max(math.ceil(rows.count() / rows_per_shard), 1)
+        shards = rows.withColumn("shard", _part_among(n_shards)).groupBy("shard")
+        pages = shards.applyInArrow(load, f"{ENTRY_COLUMNS}, shard bigint")
+        return cls(deliver(pages, _PAGES, folder))
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """The index that was built in `folder`."""
+        return cls(spark.read.parquet(f"{folder}/{_PAGES}"))
 
     def search(
-        self, queries: DataFrame, k: int, skip_own_id: bool = True, queries_per_block: int = 4096
+        self, queries: DataFrame, k: int, skip_own_id: bool = True, block_size: int = 2**23
     ) -> DataFrame:
         """Each query's `k` highest inner products, or all if fewer: query_id, rank, vec_id, score.
 
-        Ties go to the smaller vec_id. A task searches one shard for one block of queries, so
-        neither side has to fit in memory, and returns at most `k` rows per query.
+        Ties go to the smaller vec_id. A task searches one *grove* of shards for one block of
+        queries, and returns at most `k` rows per query. Either holds about `block_size` vector
+        components at most, so neither side has to fit in memory. Each side is shuffled once for
+        every part of the other, so the parts are as large as that allows while all cores have work.
         """
 
-        def search_shard(entries: pa.Table, block: pa.Table) -> pa.Table:
-            if not len(entries) or not len(block):
-                return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.empty(0, int)))
-            tree, query_ids = MTree(entries), block["vec_id"].to_numpy()
-            vectors = as_matrix(block["vector"], tree.vectors.shape[1])
-            found = tree.search(vectors, k, query_ids if skip_own_id else None)
-            return pa.table(
-                {
-                    "query_id": query_ids.repeat(found.filled.sum(axis=1)),
-                    "vec_id": found.ids[found.filled],
-                    "score": found.scores[found.filled],
-                }
-            )
-
-        blocked, n_blocks = _dealt(_usable(queries), "block", queries_per_block)
-        pages = _for_each(self.pages, "block", n_blocks).groupBy("shard", "block")
-        blocks = _for_each(blocked, "shard", self.n_shards).groupBy("shard", "block")
-        found = pages.cogroup(blocks).applyInArrow(
-            search_shard, "query_id bigint, vec_id bigint, score bigint"
-        )
+        def search_grove(entries: pa.Table, block: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(_search_grove(entries, block, k, skip_own_id), _FOUND)
+
+        queries = _usable(queries)
+        n_blocks = _n_parts(queries, block_size, _ROW_OVERHEAD + k * len(_FOUND))
+        n_cores = self.pages.sparkSession.sparkContext.defaultParallelism
+        n_shards = 1 + (self.pages.agg(F.max("shard")).first()[0] or 0)
+        n_groves = min(max(_n_parts(self.pages, block_size), n_cores // n_blocks), n_shards)
+
+        groves = self.pages.withColumn("grove", F.col("shard") % n_groves)
+        groves = _for_each(groves, "block", n_blocks)
+        blocks = _for_each(queries.withColumn("block", _part_among(n_blocks)), "grove", n_groves)
+        tiles = groves.groupBy("grove", "block").cogroup(blocks.groupBy("grove", "block"))
+        found = tiles.applyInArrow(search_grove, "query_id bigint, vec_id bigint, score bigint")
         best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+
+
+def _search_grove(
+    entries: pa.Table, block: pa.Table, k: int, skip_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    """Take the queries through one tree after the other, with the leaders found so far."""
+    shards = pc.unique(entries["shard"])
+    trees = [MTree(entries.filter(pc.equal(entries["shard"], shard))) for shard in shards]
+    for start in range(0, len(block) if trees else 0, _QUERIES_IN_STEP):
+        queries, found = block.slice(start, _QUERIES_IN_STEP), None
+        query_ids = queries["vec_id"].to_numpy()
+        for tree in trees:
+            vectors = as_matrix(queries["vector"], tree.vectors.shape[1])
+            found = tree.search(vectors, k, query_ids if skip_own_id else None, found)
+        askers = query_ids.repeat(found.filled.sum(axis=1))
+        yield pa.record_batch([askers, found.ids[found.filled], found.scores[found.filled]], _FOUND)

@@ -53,14 +53,32 @@ def test_stored_bounds_spare_most_products_on_clustered_vectors():
     assert tree.n_products < 0.15 * 80 * 8000
 
 
-def test_shards_and_blocks_with_a_hot_vector_and_odd_rows(spark):
+def test_leaders_from_another_tree_prune_all_below_the_root():
+    short = np.random.default_rng(0).integers(-9, 9, (1000, 4))
+    query = np.full((1, 4), 100)
+    leaders = MTree(build_pages(np.array([-1]), query, 32)).search(query, 1)
+    tree = MTree(build_pages(np.arange(1000), short, 32))
+    assert tree.search(query, 1, leaders=leaders).ids.tolist() == [[-1]]
+    assert tree.n_products <= 32
+
+
+@pytest.mark.parametrize("rows_per_shard, block_size", [(40, 700), (10, 2500), (3, 10**6)])
+def test_shards_and_blocks_with_a_hot_vector_and_odd_rows(spark, rows_per_shard, block_size):
     vectors = dict(enumerate(np.random.default_rng(1).integers(-9, 9, (100, 4)).tolist()))
     vectors |= {-n: [9, 9, 9, 9] for n in range(1, 60)} | {200: [], 201: [5], 202: [1] * 7}
     unusable = [(300, None), (301, [1, None, 1, 1]), (None, [9, 9, 9, 9]), (0, vectors[0])]
     rows = local_frame(spark, [*vectors.items(), *unusable], VECTOR_COLUMNS)
-    rows = with_extras(rows, "shard", "score")
-    index = VectorIndex.build(rows, rows_per_shard=40, page_size=4)
-    assert_same_rows(index.search(rows, 10, queries_per_block=70), brute_force(vectors, 10))
+    rows = with_extras(rows, "shard", "grove", "score")
+    index = VectorIndex.build(rows, rows_per_shard, page_size=4)
+    assert_same_rows(index.search(rows, 10, block_size=block_size), brute_force(vectors, 10))
+
+
+def test_a_stored_index_is_searched_later_by_more_queries_than_go_in_step(spark, tmp_path):
+    vectors = dict(enumerate(np.random.default_rng(2).integers(-9, 9, (600, 3)).tolist()))
+    rows = local_frame(spark, vectors.items(), VECTOR_COLUMNS)
+    VectorIndex.build(rows, rows_per_shard=50, folder=str(tmp_path))
+    found = VectorIndex.open(spark, str(tmp_path)).search(rows, 3)
+    assert_same_rows(found, brute_force(vectors, 3))
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
