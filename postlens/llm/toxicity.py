@@ -20,6 +20,7 @@ from postlens.llm.calibration import Sigmoid
 from postlens.llm.leaders import Leaders
 from postlens.llm.lexicon import OTHER_WORDS, Lexicon, select_lexicon
 from postlens.llm.rows import pack, unpack
+from postlens.llm.shingles import N_MINHASHES, signatures
 from postlens.models.batches import SparseBatch
 from postlens.sources.workspace import local_frame, materialize
 
@@ -28,6 +29,9 @@ THRESHOLD = 0.7
 # Added to every distance, so that an identical example does not silence all the others.
 _SOFTENING = 0.02
 
+# Examples pass for copies if a band of this many MinHashes of their five-word shingles agrees.
+_BAND_SIZE = 5
+
 _EVIDENCE = "array<struct<doc_id bigint, cosine double, toxic double, weight double>>"
 _SETTINGS = "terms array<string>, term_weights array<double>, k int, slope double, intercept double"
 
@@ -141,15 +145,16 @@ def fit_toxicity(
 
     `labels` has `doc_id` and `toxic`. Null labels and labels without a document are ignored; of
     conflicting ones the toxic counts. At most `max_examples` labelled documents, drawn at random,
-    choose the terms (see `select_lexicon`) and are indexed. Document frequencies come from all of
-    `docs`. The `k` nearest examples vote by inverse squared cosine distance; examples that tie for
-    the last places share them. Leave-one-out votes calibrate the score. Without a toxic example
-    no score exceeds 0.5.
+    are indexed. They also choose the terms (see `select_lexicon`), where copies and near copies
+    count once. Document frequencies come from all of `docs`. The `k` nearest examples vote by
+    inverse squared cosine distance; examples that tie for the last places share them. Leave-one-out
+    votes calibrate the score. Without a toxic example no score exceeds 0.5.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sample = _sample_labels(docs, labels, max_examples, seed)
-    base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    labelled = docs.join(F.broadcast(sample), "doc_id")
+    originals = _without_copies(docs, sample, seed)
+    base_rate = originals.agg(F.avg("label")).first()[0] or 0.0
+    labelled = docs.join(F.broadcast(originals), "doc_id")
     lexicon = select_lexicon(labelled, base_rate, max_terms, min_z_score)
 
     counted = docs.select("doc_id", lexicon.counts_of("text").alias("counted"))
@@ -189,6 +194,24 @@ def _sample_labels(docs: DataFrame, labels: DataFrame, limit: int, seed: int) ->
     return materialize(thinned.orderBy(draw, "doc_id").limit(limit), "examples")
 
 
+def _without_copies(docs: DataFrame, sample: DataFrame, seed: int) -> DataFrame:
+    """The rows of `sample` whose text shares no band with an earlier one of the same label.
+
+    Otherwise every word of a much-copied toxic text would seem to mark toxicity.
+    """
+    signed = signatures(docs.join(F.broadcast(sample), "doc_id"), width=5, seed=seed)
+    starts = range(1, N_MINHASHES - _BAND_SIZE + 2, _BAND_SIZE)
+    bands = F.array(*(F.xxhash64(F.lit(n), F.slice("minhashes", n, _BAND_SIZE)) for n in starts))
+    firsts = (
+        signed.join(F.broadcast(sample), "doc_id")
+        .select("doc_id", "label", F.explode(bands).alias("band"))
+        .groupBy("label", "band")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    originals = firsts.groupBy("doc_id", "label").count().where(F.col("count") >= len(starts))
+    return materialize(originals.drop("count"), "original_examples")
+
+
 def _inverse_frequencies(counts: DataFrame, n_terms: int) -> np.ndarray:
     frequencies = np.zeros(n_terms)
     for term, n_docs in counts.select(F.explode("terms")).groupBy("col").count().collect():

@@ -116,6 +116,17 @@ def test_a_saved_model_scores_an_unlabelled_crawl_with_the_same_evidence(spark,
     assert sorted(scored.collect()) == sorted(model.score(docs).select(scored.columns).collect())
 
 
+def test_a_flood_of_copies_of_a_toxic_text_does_not_taint_its_plain_words(spark, training, model):
+    plain, ids = words(5000, 60), range(1000, 1100)
+    copies = [" ".join(plain + INSULTS + words(number, number % 4)) for number in ids]
+    docs, labels = training
+    labels = labels.union(local_frame(spark, [(number, 1) for number in ids], LABEL_COLUMNS))
+    flooded = fit_toxicity(docs.union(documents(spark, copies, ids)), labels)
+    assert set(flooded.lexicon.terms) == set(model.lexicon.terms)
+    scored = flooded.score(documents(spark, [" ".join(plain), copies[0]]))
+    assert dict(scored.select("doc_id", "predicted").collect()) == {0: 0, 1: 1}
+
+
 def test_the_bound_on_examples_holds(training):
     assert fit_toxicity(*training, max_examples=50).examples.sizes.sum() == 50
 
