@@ -19,6 +19,9 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 # The term under which all words outside the lexicon are counted.
 OTHER_WORDS = 0
 
+# Where a class is rare, any word of a single example would otherwise lie far above chance.
+_MIN_HITS = 3
+
 
 class _WordCounts(NamedTuple):
     """Text `rows[i]` holds `words[codes[i]]` `counts[i]` times. A pair may be listed again."""
@@ -89,14 +92,16 @@ def select_lexicon(
 ) -> Lexicon:
     """The terms whose `examples` (text, label) have label 1 far more often than `base_rate`.
 
-    A term must close half the gap between that rate and certainty, and lie `min_z_score`
-    standard deviations above chance. The `max_terms` most significant ones are taken.
+    A term must occur in several such examples, close half the gap between that rate and certainty,
+    and lie `min_z_score` standard deviations above chance. The `max_terms` most significant ones
+    are taken.
     """
     counts = (
         examples.select("text", "label")
         .mapInArrow(_count_examples, "term string, n bigint, hits double")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+        .where(F.col("hits") >= _MIN_HITS)
     )
     n, hits = F.col("n"), F.col("hits")
     z_score = F.try_divide(hits - n * base_rate, F.sqrt(n * base_rate * (1 - base_rate)))

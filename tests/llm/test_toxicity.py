@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from postlens.llm.block_max import BlockMaxIndex
 from postlens.llm.calibration import Sigmoid
 from postlens.llm.inputs import read_input
-from postlens.llm.lexicon import Lexicon
+from postlens.llm.lexicon import Lexicon, select_lexicon
 from postlens.llm.queries import toxicity_scores
 from postlens.llm.toxicity import ToxicityModel, fit_toxicity
 from postlens.models.batches import SparseBatch
@@ -77,6 +77,12 @@ def test_words_count_under_their_stem_or_as_other_words():
     assert counts.tolist() == [[2, 3, 1], [0, 0, 0], [0, 0, 0], [1, 0, 0]]
 
 
+def test_words_of_a_single_example_do_not_mark_a_rare_class(spark):
+    rows = [(" ".join(words(number, 20) + ["ugh"]), 1) for number in range(3)]
+    examples = local_frame(spark, rows, "text string, label int")
+    assert select_lexicon(examples, base_rate=0.01, max_terms=500, min_z_score=4.5).terms == ["ugh"]
+
+
 def test_calibration_recovers_a_known_curve():
     outputs = np.linspace(0, 1, 11)
     positives = 10_000 * Sigmoid(6, -4)(outputs)
