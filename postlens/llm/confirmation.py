@@ -1,19 +1,23 @@
 """Confirming links within groups of candidates on their full sets, however large a group is.
 
 Documents are compared exhaustively in *tiles* of bounded size, and only a spanning forest of the
-links leaves a tile. Most groups are a single tile. A larger one takes three exact steps:
+links leaves a tile. Most groups are a single tile. A larger one takes four exact steps:
 
 1. Shingles that no other member has count against a document in every comparison. What they leave
    of its allowance for differences is its *slack*, and two documents can only be linked if their
    slacks add up to zero or more. That rules out pages which merely share a template.
 2. The group is cut into blocks, and each block meets the pivot and the member with the most slack.
    Whoever is connected with the pivot is *settled*. That disposes of a mass of near copies.
-3. What is left can still be linked, but is not yet known to be. Each block of such documents meets
+3. The others are *open*. Settled documents consist mostly of the pivot's shingles, so an open one
+   that holds too few of those is linked with none of them. If many are settled and many are open,
+   the open ones start again as a group of their own. That parts masses which resemble each other.
+4. What is left can still be linked, but is not yet known to be. Each block of such documents meets
    every other block that could hold a partner. Only this step takes more than linear time.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.draws import shuffle_key
 from postlens.llm.batches import map_groups, run_offsets
 from postlens.llm.components import smallest_reachable
 from postlens.llm.shingles import ShingleSets, private_shingle_counts
@@ -30,6 +35,11 @@ from postlens.sources.workspace import materialize
 # A document takes one place in a block, and another for each time it has this many shingles.
 _SHINGLES_PER_PLACE = 2000
 
+# Open members get a pivot of their own if both they and the settled ones fill this many blocks, and
+# the last pivot settled at least this share. Otherwise comparing their blocks is the cheaper way.
+_BLOCKS_TO_REGROUP = 4
+_SHARE_TO_REGROUP = 1 / 32
+
 
 @dataclass(frozen=True)
 class Confirmation:
@@ -40,23 +50,26 @@ class Confirmation:
     block_size: int
 
     def links(self, groups: DataFrame, docs: DataFrame) -> DataFrame:
-        """Pairs (doc_id, root) that connect exactly what the similar pairs of each group connect.
+        """Confirmed pairs (doc_id, root) that connect all that the links within each group connect.
 
         `groups` has pivot, doc_id and n_shingles; `docs` has doc_id and text.
         """
-        texts = materialize(_texts_of(groups, docs), "candidate_texts")
-        large = groups.groupBy("pivot").agg(self._n_blocks(F.lit(True)).alias("n_blocks"))
-        large = materialize(large.where(F.col("n_blocks") > 1), "large_groups")
-        small = lookup_join(groups, large, "pivot", "left_anti")
-        compared = self._compare(small.withColumn("tile", F.lit(0)), texts)
-        if not large.isEmpty():
+        texts, compared = materialize(_texts_of(groups, docs), "candidate_texts"), []
+        while groups is not None:
+            large = groups.groupBy("pivot").agg(self._n_blocks(F.lit(True)).alias("n_blocks"))
+            large = materialize(large.where(F.col("n_blocks") > 1), "large_groups")
+            small = lookup_join(groups, large, "pivot", "left_anti")
+            compared.append(self._compare(small.withColumn("tile", F.lit(0)), texts))
+            if large.isEmpty():
+                break
             members = self._with_slack(lookup_join(groups, large, "pivot"), texts)
             first = materialize(self._compare(self._first_tiles(members), texts), "compared")
-            states = first.groupBy("pivot", "doc_id").agg(F.bool_or("settled").alias("settled"))
-            members = materialize(members.join(states, ["pivot", "doc_id"]), "member_states")
-            rest = self._compare(self._remaining_tiles(members), texts)
-            compared = compared.union(first).union(rest)
-        return compared.select("doc_id", "root")
+            members = self._with_states(members, first)
+            unfinished = self._unfinished_groups(members)
+            members = lookup_join(members, unfinished, "pivot")
+            compared += [first, self._compare(self._remaining_tiles(members), texts)]
+            groups = None if unfinished.dropna(subset="heir").isEmpty() else _regrouped(members)
+        return reduce(DataFrame.union, compared).select("doc_id", "root")
 
     def _with_slack(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """At a threshold t, linked sets differ in at most (1 - t) / (1 + t) of their two sizes."""
@@ -77,12 +90,44 @@ class Confirmation:
         seats = lookup_join(members, loosest, "pivot").where(viable)
         return seats.withColumn("tile", F.explode(tiles))
 
+    def _with_states(self, members: DataFrame, first: DataFrame) -> DataFrame:
+        """Add `settled`, and a `supply` that must meet the `demand` of any member it links with.
+
+        Two members share at most what one has in common with the pivot, and those shingles of the
+        other that are neither the pivot's nor private.
+        """
+        states = first.groupBy("pivot", "doc_id").agg(
+            F.bool_or("settled").alias("settled"), F.max("n_common").alias("n_common")
+        )
+        top, bottom = self.threshold.numerator, self.threshold.denominator
+        needed = top * F.col("n_shingles")
+        supply = (bottom + top) * F.col("n_common") - needed
+        bounds = {"supply": supply, "demand": F.least(supply - F.col("slack"), needed)}
+        members = members.join(states, ["pivot", "doc_id"]).withColumns(bounds)
+        return materialize(members.drop("n_common"), "member_states")
+
+    def _unfinished_groups(self, members: DataFrame) -> DataFrame:
+        """Per group with open members: the extremes of its bounds, and the next pivot, if any."""
+        settled, draw = F.col("settled"), shuffle_key("doc_id", 0, "next pivot")
+        n_blocks = F.least(self._n_blocks(settled), self._n_blocks(~settled))
+        share = F.count_if(settled) / F.count("*")
+        regroups = (n_blocks >= _BLOCKS_TO_REGROUP) & (share >= _SHARE_TO_REGROUP)
+        groups = members.groupBy("pivot").agg(
+            F.max(F.when(~settled, F.col("slack"))).alias("open_slack"),
+            F.max(F.when(~settled, F.col("supply"))).alias("open_supply"),
+            F.min(F.when(settled, F.col("demand"))).alias("settled_demand"),
+            F.when(regroups, F.max_by("doc_id", F.when(~settled, draw))).alias("heir"),
+        )
+        return materialize(groups.dropna(subset="open_slack"), "unfinished_groups")
+
     def _remaining_tiles(self, members: DataFrame) -> DataFrame:
-        """Seat each block of unsettled members once with every other block of its group."""
+        """Seat each open block once with every other; if it has an heir, only with settled ones."""
         settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
-        most = members.where(~settled).groupBy("pivot").agg(F.max("slack").alias("open_slack"))
-        members = lookup_join(members, most, "pivot")
-        members = members.where(~settled | (F.col("slack") + F.col("open_slack") >= 0))
+        is_last = F.col("heir").isNull()
+        has_slack = F.col("slack") + F.col("open_slack") >= 0
+        viable = F.when(settled, has_slack & (F.col("demand") <= F.col("open_supply")))
+        viable = viable.otherwise(is_last | (F.col("supply") >= F.col("settled_demand")))
+        members = members.where(viable)
         counts = members.groupBy("pivot").agg(
             self._n_blocks(~settled).alias("n_open"),
             F.greatest(self._n_blocks(settled), F.lit(1)).alias("n_settled"),
@@ -90,7 +135,8 @@ class Confirmation:
         members = lookup_join(members, materialize(counts, "blocks"), "pivot")
         own = F.when(settled, n_open + _block_among(n_settled)).otherwise(_block_among(n_open))
         others = _numbers_below(F.when(settled, n_open).otherwise(n_open + n_settled))
-        seats = members.withColumn("other", F.explode(others)).where(F.col("other") != own)
+        meets = F.when(settled | is_last, F.col("other") != own).otherwise(F.col("other") >= n_open)
+        seats = members.withColumn("other", F.explode(others)).where(meets)
         return seats.withColumn("tile", F.greatest(own, "other") * n_open + F.least(own, "other"))
 
     def _n_blocks(self, counted: Column) -> Column:
@@ -98,15 +144,18 @@ class Confirmation:
         return F.least(F.ceil(F.sum(places) / self.block_size), F.count(places))
 
     def _compare(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
-        """Give each seat (pivot, tile, doc_id) its `root` in the tile, and say if it is settled."""
+        """Give each seat (pivot, tile, doc_id) its `root` in the tile.
+
+        Where the pivot is in the tile, also say if it is `settled` and has `n_common` with it.
+        """
         tile = F.xxhash64("pivot", "tile").alias("tile")
         seated = lookup_join(texts, seats.select(tile, "pivot", "doc_id"), "doc_id")
-        columns = "pivot bigint, doc_id bigint, root bigint, settled boolean"
+        columns = "pivot bigint, doc_id bigint, root bigint, settled boolean, n_common bigint"
         return map_groups(seated, "tile", self._compare_tiles, columns)
 
     def _compare_tiles(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, pivots = batch["doc_id"].to_numpy(), batch["pivot"].to_numpy()
-        roots, settled = ids.copy(), np.zeros(len(ids), bool)
+        roots, settled, n_common = ids.copy(), np.zeros(len(ids), bool), np.zeros_like(ids)
         for start, end in pairwise(run_offsets(batch["tile"].to_numpy())):
             tile = slice(start, end)
             sets = ShingleSets.of(batch["text"][tile], self.width)
@@ -114,8 +163,18 @@ class Confirmation:
             union = np.add.outer(sets.sizes, sets.sizes) - common
             linked = self.threshold.denominator * common >= self.threshold.numerator * union
             roots[tile] = smallest_reachable(ids[tile], *np.nonzero(linked))
-            settled[tile] = np.isin(roots[tile], roots[tile][ids[tile] == pivots[tile]])
-        return pa.record_batch({"pivot": pivots, "doc_id": ids, "root": roots, "settled": settled})
+            is_pivot = ids[tile] == pivots[tile]
+            settled[tile] = np.isin(roots[tile], roots[tile][is_pivot])
+            n_common[tile] = common[is_pivot].max(axis=0, initial=0)
+        states = {"root": roots, "settled": settled, "n_common": n_common}
+        return pa.record_batch({"pivot": pivots, "doc_id": ids, **states})
+
+
+def _regrouped(members: DataFrame) -> DataFrame:
+    """The open members under their heirs. Groups that overlap tend to draw the same, and merge."""
+    moving = members.where(~F.col("settled") & F.col("heir").isNotNull())
+    groups = moving.select(F.col("heir").alias("pivot"), "doc_id", "n_shingles")
+    return materialize(groups.distinct(), "candidate_groups")
 
 
 def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -104,14 +105,45 @@ def test_large_groups_lose_no_link_to_small_leaves_and_blocks(spark, without_bro
     assert_exact(spark, finder, [*near_misses, *copies, *templated, *chain, *["same"] * 200])
 
 
-def test_a_flood_of_pages_on_one_template_is_compared_in_linear_time(spark, monkeypatch):
-    seated, compare = [], Confirmation._compare
+@pytest.fixture
+def seated(monkeypatch) -> list[int]:
+    """How many documents each comparison of full sets takes in."""
+    counts, compare = [], Confirmation._compare
 
     def count_and_compare(self, seats, texts):
-        seated.append(seats.count())
+        counts.append(seats.count())
         return compare(self, seats, texts)
 
     monkeypatch.setattr(Confirmation, "_compare", count_and_compare)
+    return counts
+
+
+def test_masses_that_resemble_each_other_are_compared_in_linear_time(spark, seated):
+    bases = [words(1, 258) + words(2 + n, 42) for n in range(2)]
+    texts = [edited(bases[seed % 2], 1, seed) for seed in range(3000)]
+    found = NearDuplicates(0.85, block_size=32).components(documents(spark, texts)).collect()
+    assert all(row.component_id == row.doc_id % 2 for row in found)
+    assert sum(seated) < 5 * len(texts)
+
+
+@pytest.mark.parametrize("pivot", [0, 2, 3])
+def test_a_single_link_at_the_threshold_joins_two_masses(spark, pivot):
+    # The first two texts share 170 of 200 shingles; any edit to what they share parts them.
+    bases = [words(1, 174) + words(2, 15), words(1, 174) + words(3, 15)]
+    apart = words(1, 160) + words(4, 29)
+    texts = [" ".join(base) for base in bases]
+    for seed in range(150):
+        base = [*bases, apart][seed % 3]
+        texts.append(" ".join([edited(base[:150], 1, seed), *base[150:]]))
+    members = [(pivot, doc_id, len(shingles(text))) for doc_id, text in enumerate(texts)]
+    group = local_frame(spark, members, "pivot bigint, doc_id bigint, n_shingles bigint")
+    links = Confirmation(Fraction(85, 100), 5, block_size=8).links(group, documents(spark, texts))
+    expected = {row[0]: row[2] for row in brute_force(dict(enumerate(texts)), 85) if not row[3]}
+    assert set(expected.values()) == {0, 4}
+    assert dict(connected_components(links).collect()) == expected
+
+
+def test_a_flood_of_pages_on_one_template_is_compared_in_linear_time(spark, seated):
     texts = [" ".join(words(1, 204) + words(2 + n, 1 + n % 50)) for n in range(3000)]
     found = NearDuplicates(0.85, block_size=32).components(documents(spark, texts)).collect()
     # The page with one word of its own has 201 shingles, and 200 / 235 is just above 0.85.
