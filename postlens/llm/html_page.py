@@ -35,6 +35,8 @@ _BLOCKS = frozenset(
 _ITEMS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th")}
 _ITEMS |= {"th": ("td", "th"), "tr": ("td", "th", "tr")}
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # The tags, and the words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
@@ -55,6 +57,7 @@ class _Element:
     tag: str
     attributes: str
     start: int
+    in_code: bool = False
     end: int = 0
     digest: int = 0
     n_chars: int = 0
@@ -102,7 +105,8 @@ class _Outline:
             self.texts.append(" ")
         is_empty = tag in _VOID or (tag == "svg" and attributes.endswith("/"))
         if not is_end and not is_empty:
-            self._stack.append(_Element(tag, attributes, len(self.texts)))
+            in_code = tag == "span" and bool(self._open["pre"] or self._open["code"])
+            self._stack.append(_Element(tag, attributes, len(self.texts), in_code))
             # An empty text of its own tells the element's start from that of its first child.
             self.texts.append("")
             self._blocks.append(tag if tag in _BLOCKS else self._blocks[-1])
@@ -133,8 +137,9 @@ class _Outline:
 class Page:
     """The text that a page's own markup marks as its article, and the hashes of its blocks.
 
-    The article is what lies in `article` elements, else in `main`, else anywhere, less furniture.
-    The hash of a block covers the tags and texts below it; it is odd within a marked article.
+    The article is what lies in `article` elements other than teasers, else in `main`, else
+    anywhere, less furniture. The hash of a block covers the tags and texts below it; it is odd
+    within a marked article.
     """
 
     def __init__(self, html: str):
@@ -143,11 +148,14 @@ class Page:
         furniture = [e for e in elements if _is_furniture(e, outline.root.n_chars)]
         in_furniture = self._covered(furniture)
         free = [e for e in elements if not in_furniture[e.start]]
-        marked = [e for e in free if e.tag == "article"] or [e for e in free if _is_main(e)]
+        mains = [e for e in free if _is_main(e)]
+        articles, teasers = self._sort_articles([e for e in free if e.tag == "article"], mains)
+        furniture += teasers
+        marked = articles or mains
         in_article = self._covered(marked)
         blocks = [e for e in elements if e.tag in _BLOCKS]
         if not marked:
-            furniture += [e for e in blocks if e.tag == "header" or _is_menu(e)]
+            furniture += [e for e in blocks if _is_site_header(e) or _is_menu(e)]
         self._furniture, self._scope = furniture, in_article if marked else [1] * len(in_article)
         self.subtrees = [(e.digest >> 2 << 1 | (in_article[e.start] > 0), e) for e in blocks]
 
@@ -158,6 +166,22 @@ class Page:
         kept = (inside and not gone for inside, gone in zip(self._scope, removed, strict=True))
         return " ".join("".join(compress(self._texts, kept)).split())
 
+    def _sort_articles(
+        self, articles: list[_Element], mains: list[_Element]
+    ) -> tuple[list[_Element], list[_Element]]:
+        """The page's own articles, and the teasers of other pages.
+
+        A teaser has no title. It is a mere link beside real text, or lies outside a longer `main`.
+        """
+        in_main, n_main_chars = self._covered(mains), max((e.n_chars for e in mains), default=0)
+        has_prose = any(e.holds_prose for e in articles + mains)
+        own, teasers = [], []
+        for article in articles:
+            is_aside = not in_main[article.start] and article.n_chars < n_main_chars
+            is_teaser = not article.holds_title and (is_aside or (has_prose and _is_menu(article)))
+            (teasers if is_teaser else own).append(article)
+        return own, teasers
+
     def _covered(self, elements: Iterable[_Element]) -> list[int]:
         """For each text, how many of the elements it lies in."""
         changes = [0] * (len(self._texts) + 1)
@@ -175,18 +199,37 @@ def _is_menu(element: _Element) -> bool:
     return element.n_linked > _MAX_LINK_SHARE * element.n_chars and not element.holds_prose
 
 
+def _is_site_header(element: _Element) -> bool:
+    is_named = not element.holds_title and "header" in _name_words(_attributes_of(element))
+    return element.tag == "header" or is_named
+
+
+def _attributes_of(element: _Element) -> dict[str, str]:
+    found = _ATTRIBUTE.findall(element.attributes)
+    return {name.lower(): value.strip("\"'") for name, value in found}
+
+
+def _name_words(attributes: dict[str, str], keys: Iterable[str] = ("class", "id")) -> set[str]:
+    names = " ".join(attributes.get(key, "") for key in keys)
+    return set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names)))
+
+
 def _is_furniture(element: _Element, n_page_chars: int) -> bool:
     if element.tag in _FURNITURE_TAGS:
         return True
-    if not element.attributes and element.tag != "form":
+    # Within highlighted code, a class such as `comment` names a kind of token.
+    if element.in_code or (not element.attributes and element.tag != "form"):
         return False
-    attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(element.attributes)}
-    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
+    attributes = _attributes_of(element)
+    style = attributes.get("style", "").replace(" ", "").lower()
+    if "hidden" in attributes or "display:none" in style or attributes.get("role") == "search":
         return True
     # A form or a class such as `has-sidebar` may be put on the article itself, or on all around it.
     is_whole = element.tag == "article" or 2 * element.n_chars > n_page_chars
     if (element.holds_title and is_whole) or element.tag in ("html", "body") or _is_main(element):
         return False
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names))
+    words, id_words = _name_words(attributes, ("class", "role")), _name_words(attributes, ("id",))
+    # The id of a heading usually spells its text, as `market-share` does.
+    if element.tag not in _HEADINGS or id_words <= _FURNITURE_WORDS:
+        words |= id_words
     return element.tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)

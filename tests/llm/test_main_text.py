@@ -35,6 +35,14 @@ MARKUP = {
     "A long, long frame<article class='post with-comments'><h1>Title</h1></article>": "Title",
     "<div>Out</div><div role=main class=no-sidebar>In</div>": "In",
     f"&#{'9' * 5000};x": "\N{REPLACEMENT CHARACTER}x",
+    "<main><p>The whole story</p></main><article><p>Other story</p></article>": "The whole story",
+    "<main><p>Story</p><article><h2><a>Other story</a></h2></article></main>": "Story",
+    "<main>Hello</main><article><p>The whole story</p></article>": "The whole story",
+    "<main><article><a>Only a link</a></article></main>": "Only a link",
+    "<article><h2 id=market-share>Market share</h2>Up<h2 id=comments>Comments": "Market share Up",
+    "<pre>x = 1 <span class=comment># one</span></pre><span class=comment>Nice": "x = 1 # one",
+    "<div id=header>Motto</div><div class=post-header><h1>Title</h1></div>Text": "Title Text",
+    '<p style="DISPLAY: NONE">A</p><div role="search">Find</div>B': "B",
     "<nav>Only a menu</nav>": "",
     "<div>Around</div><article> </article>": "",
     "<div>" * 20_000 + "deep": "deep",
