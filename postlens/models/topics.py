@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +16,7 @@ from postlens.functions.arrays import argmax, array_literal
 from postlens.functions.text import TermRule
 from postlens.functions.vectors import is_nonzero
 from postlens.models.layout import lay_out_singly, task_count
+from postlens.models.lda import fit_lda, random_start, with_likeliest_topic
 from postlens.models.vectorizer import Corpus, Vectorizer
 from postlens.operators.vocabulary import commonest_terms
 from postlens.session import map_concurrently
@@ -57,11 +58,16 @@ class TopicModel:
         """The number of topics; they are numbered from 0."""
         return self.lda.getK()
 
-    def infer(self, vectors: DataFrame) -> DataFrame:
+    def infer(self, vectors: DataFrame, whole_mix: bool = True) -> DataFrame:
         """Replace `features` by `has_vector`, `topic_distribution` and `dominant_topic`.
 
-        A zero vector gets all zeros and topic 0. Equal vectors get equal results.
+        A zero vector gets all zeros and topic 0. Equal vectors get equal results. Without
+        `whole_mix`, the distribution's largest entry takes its place as `topic_probability`; that
+        needs sparse vectors, and is several times faster.
         """
+        if not whole_mix:
+            flagged = vectors.withColumn("has_vector", is_nonzero("features"))
+            return with_likeliest_topic(flagged, self.lda).drop("features")
         return (
             self.lda.transform(vectors)
             .withColumn("has_vector", is_nonzero("features"))
@@ -70,9 +76,9 @@ class TopicModel:
             .drop("features", "topicDistribution")
         )
 
-    def assign(self, posts: DataFrame) -> DataFrame:
+    def assign(self, posts: DataFrame, whole_mix: bool = True) -> DataFrame:
         """`infer` for raw posts, also for new ones and for streams."""
-        return self.infer(self.vectorizer.transform(posts))
+        return self.infer(self.vectorizer.transform(posts), whole_mix)
 
     def heaviest_terms(self, limit: int | None) -> list[list[WeightedTerm]]:
         """Per topic, its `limit` likeliest terms or all of them; ties in code point order."""
@@ -120,15 +126,6 @@ def fit_topics(
     result depends on the posts and the seed, but not on their order, their files or the cluster.
     """
     vectorizer, spark = corpus.vectorizer, corpus.counted.sparkSession
-    if corpus.n_posts:
-        counted = corpus.counted.groupBy("counts").agg(F.count("*").alias("weight"))
-        overhead = _POSTS_PER_TASK_START + n_topics * vectorizer.size / _CELLS_PER_POST
-        tasks = task_count(corpus.n_posts, overhead)
-        features = vectorizer.weigh(lay_out_singly(counted, tasks))
-    else:
-        # MLlib refuses an empty corpus; from one empty post it learns nothing either.
-        zeros = F.array_repeat(F.lit(0.0), vectorizer.size)
-        features = spark.range(1).select(array_to_vector(zeros).alias("features"))
     lda = LDA(
         k=n_topics,
         maxIter=iterations,
@@ -140,7 +137,12 @@ def fit_topics(
         optimizeDocConcentration=False,
         topicConcentration=_TERM_PRIOR,
     )
-    return TopicModel(vectorizer, lda.fit(features))
+    if not corpus.n_posts:
+        return TopicModel(vectorizer, random_start(spark, lda, vectorizer.size))
+    counted = corpus.counted.groupBy("counts").agg(F.count("*").alias("weight"))
+    overhead = _POSTS_PER_TASK_START + n_topics * vectorizer.size / _CELLS_PER_POST
+    posts = lay_out_singly(counted, task_count(corpus.n_posts, overhead))
+    return TopicModel(vectorizer, fit_lda(lda, Corpus(vectorizer, posts, corpus.n_posts)))
 
 
 def model_topics(
@@ -177,7 +179,8 @@ def sweep_topic_models(
     def describe(setting: tuple[int, tuple[int, Corpus]]) -> list[tuple]:
         n_topics, (limit, corpus) = setting
         model = fit_topics(corpus, n_topics)
-        sizes = dict(model.infer(corpus.vectors).groupBy("dominant_topic").count().collect())
+        inferred = model.infer(corpus.vectors, whole_mix=False)
+        sizes = dict(inferred.groupBy("dominant_topic").count().collect())
         return [
             (
                 n_topics,
