@@ -74,3 +74,8 @@ def test_a_mix_does_not_depend_on_the_other_posts_of_its_batch():
 
 def test_sweep_settles_posts_in_batches(spark, odd, batches_only):
     assert topics.topic_model_sweep(spark, odd.dir).count() == 2 * (5 + 7 + 10)
+
+
+def test_coherence_settles_posts_in_batches(spark, odd, batches_only):
+    rows = topics.topic_coherence(spark, odd.dir).collect()
+    assert len(rows) == 5 + 7 + 10 and all(-1 <= row.coherence <= 1 for row in rows)
