@@ -79,3 +79,8 @@ def test_sweep_settles_posts_in_batches(spark, odd, batches_only):
 def test_coherence_settles_posts_in_batches(spark, odd, batches_only):
     rows = topics.topic_coherence(spark, odd.dir).collect()
     assert len(rows) == 5 + 7 + 10 and all(-1 <= row.coherence <= 1 for row in rows)
+
+
+def test_topics_of_plain_counts_settle_posts_in_batches(spark, odd, batches_only):
+    totals = topics.topic_terms_cleaned(spark, odd.dir).groupBy("topic").sum("weight")
+    assert_same_rows(totals, [(topic, 1.0) for topic in range(7)])
