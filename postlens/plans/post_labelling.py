@@ -36,7 +36,7 @@ class PostLabeller:
         clustered = self.clusterer.assign(posts)
         blanked = clustered.withColumn("message", F.when(is_kept, F.col("message")).otherwise(" "))
         topic = F.when(is_kept, F.col("dominant_topic")).alias("topic")
-        return self.topics.assign(blanked).select(*columns, "cluster", topic)
+        return self.topics.assign(blanked, whole_mix=False).select(*columns, "cluster", topic)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write both models and the kept clusters to a new folder."""

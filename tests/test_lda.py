@@ -84,3 +84,8 @@ def test_coherence_settles_posts_in_batches(spark, odd, batches_only):
 def test_topics_of_plain_counts_settle_posts_in_batches(spark, odd, batches_only):
     totals = topics.topic_terms_cleaned(spark, odd.dir).groupBy("topic").sum("weight")
     assert_same_rows(totals, [(topic, 1.0) for topic in range(7)])
+
+
+def test_labelling_settles_posts_in_batches(spark, small, batches_only):
+    labelled = topics.label_new_posts_job(spark, small.dir).where("topic BETWEEN 0 AND 6")
+    assert {row.source for row in labelled.collect()} == {"page_posts", "topic_corpus"}
