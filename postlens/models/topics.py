@@ -151,6 +151,7 @@ def model_topics(
     columns: Sequence[str] = ("entry_id", "page_id"),
     n_topics: int = defaults.TOPICS,
     vocabulary_size: int = defaults.VOCABULARY_SIZE,
+    whole_mix: bool = True,
 ) -> tuple[TopicModel, DataFrame]:
     """Fit topics on unit-length TF-IDF vectors.
 
@@ -159,7 +160,7 @@ def model_topics(
     """
     corpus = Corpus.of(posts, Vectorizer.over_commonest(posts, rule, vocabulary_size), columns)
     model = fit_topics(corpus, n_topics)
-    return model, model.infer(corpus.vectors)
+    return model, model.infer(corpus.vectors, whole_mix)
 
 
 def sweep_topic_models(

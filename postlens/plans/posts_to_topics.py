@@ -67,10 +67,9 @@ def run_posts_to_topics(
 
     rule = topic_rule(read_stop_words(spark, stop_words_table))
     handed_off = spark.table(handoff_table)
-    _, inferred = model_topics(handed_off, rule, _POST_COLUMNS, n_topics, vocabulary_size)
-    topics = inferred.select(
-        *_POST_COLUMNS,
-        F.col("dominant_topic").alias("topic"),
-        F.array_max("topic_distribution").alias("topic_probability"),
+    _, inferred = model_topics(
+        handed_off, rule, _POST_COLUMNS, n_topics, vocabulary_size, whole_mix=False
     )
+    topic = F.col("dominant_topic").alias("topic")
+    topics = inferred.select(*_POST_COLUMNS, topic, "topic_probability")
     return topics.unionByName(spark.table(others_table), allowMissingColumns=True)

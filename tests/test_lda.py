@@ -89,3 +89,8 @@ def test_topics_of_plain_counts_settle_posts_in_batches(spark, odd, batches_only
 def test_labelling_settles_posts_in_batches(spark, small, batches_only):
     labelled = topics.label_new_posts_job(spark, small.dir).where("topic BETWEEN 0 AND 6")
     assert {row.source for row in labelled.collect()} == {"page_posts", "topic_corpus"}
+
+
+def test_chained_jobs_settle_posts_in_batches(spark, small, batches_only):
+    rows = topics.posts_to_topics_job(spark, small.dir).where("topic_probability > 0").collect()
+    assert rows and all(1 / 7 <= row.topic_probability <= 1 for row in rows)
