@@ -37,6 +37,9 @@ _MIX_PRIOR, _TERM_PRIOR = 2.0, 0.01
 _POSTS_PER_TASK_START = 100
 _CELLS_PER_POST = 25
 
+# With fewer posts, handing them to Python in every iteration costs more than batches save.
+_MIN_BATCHED_POSTS = 10_000
+
 
 class WeightedTerm(NamedTuple):
     """A vocabulary term and its probability in a topic."""
@@ -142,6 +145,8 @@ def fit_topics(
     counted = corpus.counted.groupBy("counts").agg(F.count("*").alias("weight"))
     overhead = _POSTS_PER_TASK_START + n_topics * vectorizer.size / _CELLS_PER_POST
     posts = lay_out_singly(counted, task_count(corpus.n_posts, overhead))
+    if corpus.n_posts < _MIN_BATCHED_POSTS:
+        return TopicModel(vectorizer, lda.fit(vectorizer.weigh(posts)))
     return TopicModel(vectorizer, fit_lda(lda, Corpus(vectorizer, posts, corpus.n_posts)))
 
 

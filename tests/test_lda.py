@@ -20,7 +20,8 @@ from tests.compare import assert_same_rows
 
 @pytest.fixture
 def batches_only(monkeypatch):
-    """Fail if MLlib is asked to settle the mixes of posts one at a time."""
+    """Take any corpus for a large one, and fail if MLlib settles its posts one at a time."""
+    monkeypatch.setattr("postlens.models.topics._MIN_BATCHED_POSTS", 0)
     fit = LDA._fit
 
     def only_start(lda, posts):
@@ -54,6 +55,18 @@ def test_fit_gives_the_model_of_mllib(spark, weighted, share):
     np.testing.assert_allclose(found.toArray(), expected.toArray(), rtol=1e-7)
 
 
+def test_a_small_corpus_keeps_even_the_rounding_of_mllib(spark, monkeypatch):
+    fit, fitted = LDA._fit, []
+
+    def record(lda, posts):
+        fitted.append(fit(lda, posts))
+        return fitted[-1]
+
+    monkeypatch.setattr(LDA, "_fit", record)
+    model = fit_topics(pinned_corpus(spark, weighted=False), n_topics=3, iterations=2)
+    assert fitted == [model.lda] and model.lda.getMaxIter() == 2
+
+
 def test_likeliest_topic_is_that_of_the_whole_mix(spark):
     corpus = pinned_corpus(spark, weighted=True)
     model = fit_topics(corpus, n_topics=3, iterations=2)
