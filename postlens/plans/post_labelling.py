@@ -85,7 +85,9 @@ def fit_post_labeller(
     clusterer, assigned = cluster_posts(posts, rule, ["page_id", "message"], k, buckets, cosine)
     _, kept = choose_clusters(assigned, pages, language, clusters)
     chosen = assigned.where(F.col("cluster").isin(kept)).select("message")
-    topics, _ = model_topics(chosen, topic_rule(stop_words), (), n_topics, vocabulary_size)
+    topics, _ = model_topics(
+        chosen, topic_rule(stop_words), (), n_topics, vocabulary_size, whole_mix=False
+    )
     labeller = PostLabeller(clusterer, kept, topics)
     save_once(spark, model_dir, lambda path: labeller.save(spark, path))
     return labeller
