@@ -30,6 +30,9 @@ _START_SHAPE = 100.0
 _PIECE_CELLS = 16_384
 _PIECE_SCHEMA = "piece bigint, task bigint, sums binary"
 
+# A task settles about this many bytes of drawn posts together.
+_BATCH_BYTES = 8 * 2**20
+
 
 def random_start(spark: SparkSession, lda: LDA, n_terms: int) -> LocalLDAModel:
     """The model that a fit starts from, which has learnt nothing."""
@@ -63,6 +66,19 @@ def _weighed(posts: SparseBatch, idf: np.ndarray | None) -> SparseBatch:
     return posts._replace(values=values / posts.per_entry(np.where(lengths > 0, lengths, 1)))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches. Among more posts, blocks are fuller and their lengths more alike."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BATCH_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _add_pieces(pieces: pa.Table) -> pa.Table:
     """Add one piece of all tasks, in their order so that the rounding is always the same."""
     pieces = pieces.sort_by("task")
@@ -81,7 +97,7 @@ def _expected_counts(
         task = TaskContext.get().partitionId()
         mixer = Mixer(affinity, prior, task_starts[task])
         total = np.zeros(affinity.shape)
-        for batch in batches:
+        for batch in _gathered(batches):
             # A post that was drawn several times is settled once.
             _, rows, copies = np.unique(batch["post"], return_index=True, return_counts=True)
             once = batch.take(rows)

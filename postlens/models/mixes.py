@@ -5,6 +5,7 @@ Topics are a matrix of topics by terms, and mixes one of topics by posts.
 """
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,13 @@ _BLOCK_CELLS = 100_000
 # Keeps a term that no topic uses from a division by zero.
 _TINY = 1e-100
 
+# Entries of a mix in this range take their pull from a table. A piece of it serves the numbers that
+# differ only in their last bits, so the pieces are narrow near zero, where the curve bends most.
+_PIECE_BITS = 40
+_FIRST_PIECE, _LAST_PIECE = np.array([2.0**-5, 2.0**12]).view(np.int64) >> _PIECE_BITS
 
-def _polynomial(x: np.ndarray, *coefficients: float) -> np.ndarray:
+
+def _polynomial(x: np.ndarray, *coefficients: float | np.ndarray) -> np.ndarray:
     """Horner's rule in place; the highest power comes first."""
     total = x * coefficients[0]
     for coefficient in coefficients[1:-1]:
@@ -47,6 +53,28 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     return z
 
 
+@cache
+def _pull_table() -> np.ndarray:
+    """Per piece, the parabola that meets `_exp_digamma` at its Chebyshev nodes; NaN at the ends."""
+    edges = (np.arange(_FIRST_PIECE, _LAST_PIECE + 2) << _PIECE_BITS).view(np.float64)
+    middle, reach = (edges[:-1] + edges[1:]) / 2, np.diff(edges) * np.sqrt(3) / 4
+    below, at, above = (_exp_digamma(middle + shift) for shift in (-reach, 0, reach))
+    bend, slope = (above - 2 * at + below) / (2 * reach**2), (above - below) / (2 * reach)
+    table = np.array([bend, slope - 2 * bend * middle, at - (slope - bend * middle) * middle])
+    table[:, [0, -1]] = np.nan
+    return table
+
+
+def _pull_of(mixes: np.ndarray) -> np.ndarray:
+    """`_exp_digamma` to eight digits or more, in a quarter of its operations."""
+    pieces = (mixes.view(np.int64) >> _PIECE_BITS) - _FIRST_PIECE
+    pull = _polynomial(mixes, *_pull_table().take(pieces, axis=1, mode="clip"))
+    if np.isnan(pull.sum()):
+        outside = np.isnan(pull)
+        pull[outside] = _exp_digamma(mixes[outside])
+    return pull
+
+
 def affinity_of(topics: np.ndarray) -> np.ndarray:
     """How strongly each topic draws each term: the geometric mean of the term's probability."""
     return np.array([_exp_digamma(topic) / _exp_digamma(topic.sum()) + _TINY for topic in topics])
@@ -73,8 +101,10 @@ class Mixer(NamedTuple):
     def share_out(self, posts: SparseBatch, copies: np.ndarray) -> np.ndarray:
         """Each topic's part of every entry of the posts, if each post occurs `copies` times."""
         # Zero vectors have nothing to share out, so any positive mix will do for them.
-        shares = posts.per_entry(_exp_digamma(self.mixes(posts).clip(min=self.prior)))
-        shares *= self.affinity.take(posts.indices, axis=1)
+        pulls = _pull_of(self.mixes(posts).clip(min=self.prior))
+        shares = self.affinity.take(posts.indices, axis=1)
+        for own, pull in zip(shares, pulls, strict=True):
+            own *= posts.per_entry(pull)
         shares *= posts.values * posts.per_entry(copies) / shares.sum(axis=0)
         return shares
 
@@ -87,7 +117,7 @@ class Mixer(NamedTuple):
     def _advance(
         self, posts: SparseBatch, firsts: np.ndarray, mixes: np.ndarray, block: np.ndarray
     ) -> np.ndarray:
-        """Update a block's `mixes` until most have settled, and return the posts that have not."""
+        """Update a block's `mixes` until half have settled, and return the posts that have not."""
         # NumPy adds up a single column in another order, so a lone post would round differently.
         own = block.repeat(2) if len(block) == 1 else block
         places = np.arange(posts.lengths[own[0]])[:, None]
@@ -95,8 +125,8 @@ class Mixer(NamedTuple):
         values = posts.values.take(entries) * (places < posts.lengths[own])
         affinity = self.affinity.take(posts.indices.take(entries), axis=1)
         mix, moving = mixes.take(own, axis=1), np.ones(len(own), bool)
-        while 3 * np.count_nonzero(moving) > len(own):
-            pull = _exp_digamma(mix)
+        while 2 * np.count_nonzero(moving) > len(own):
+            pull = _pull_of(mix)
             ratios = np.einsum("tep,tp->ep", affinity, pull)
             np.divide(values, ratios, out=ratios)
             moved = pull * np.einsum("tep,ep->tp", affinity, ratios) + self.prior

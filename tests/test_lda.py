@@ -3,14 +3,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.sql import functions as F
 
 from postlens.functions.text import TermRule
 from postlens.models.batches import SparseBatch
-from postlens.models.lda import fit_lda
-from postlens.models.mixes import Mixer, affinity_of
+from postlens.models.lda import _gathered, fit_lda
+from postlens.models.mixes import Mixer, _exp_digamma, _pull_of, affinity_of
 from postlens.models.topics import fit_topics
 from postlens.models.vectorizer import Corpus, Vectorizer
 from postlens.queries import topics
@@ -85,6 +86,32 @@ def test_a_mix_does_not_depend_on_the_other_posts_of_its_batch():
     assert np.array_equal(together, np.hstack([mixer.mixes(post) for post in posts]))
 
 
+def test_tabled_pulls_are_those_of_the_series():
+    edges = np.array([0.125, 1, 2, 32])
+    mixes = np.concatenate([np.geomspace(0.01, 1e7, 200_000), edges, np.nextafter(edges, 0)])
+    np.testing.assert_allclose(_pull_of(mixes), _exp_digamma(mixes), rtol=1e-10, atol=1e-12)
+
+
+def test_ordinary_posts_settle_without_evaluating_the_series(monkeypatch):
+    rng = np.random.default_rng(4)
+    mixer = Mixer(affinity_of(rng.gamma(1, 5, (10, 50)) + 0.01), 0.2, rng.gamma(100, 0.01, 10))
+    posts = SparseBatch(np.full(100, 20), rng.integers(0, 50, 2000), rng.random(2000))
+    with monkeypatch.context() as series_only:
+        series_only.setattr("postlens.models.mixes._pull_of", _exp_digamma)
+        expected = mixer.share_out(posts, np.ones(100))
+    _pull_of(mixer.start)
+    monkeypatch.delattr("postlens.models.mixes._exp_digamma")
+    np.testing.assert_allclose(mixer.share_out(posts, np.ones(100)), expected, rtol=1e-8)
+
+
+def test_small_batches_are_joined_up_to_a_bounded_size(monkeypatch):
+    monkeypatch.setattr("postlens.models.lda._BATCH_BYTES", 8 * 30)
+    posts = pa.table({"post": range(100)})
+    joined = list(_gathered(iter(posts.to_batches(10))))
+    assert [len(batch) for batch in joined] == [30, 30, 30, 10]
+    assert pa.Table.from_batches(joined).equals(posts) and not list(_gathered(iter([])))
+
+
 def test_sweep_settles_posts_in_batches(spark, odd, batches_only):
     assert topics.topic_model_sweep(spark, odd.dir).count() == 2 * (5 + 7 + 10)
 
