@@ -13,22 +13,18 @@ from pyspark.ml import Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens import defaults
+from postlens.models.forests import ROWS_PER_REPLY, Forest
 from postlens.models.layout import lay_out, lay_out_singly, task_count
 from postlens.models.training import TrainingSet
 from postlens.session import map_concurrently
 
 # What a task sends back in each step of a fit costs about as much as this many of its rows.
 _CELLS_PER_REPLY = 100_000
-_FOREST_ROWS_PER_REPLY = 2500
 
 _TREE_BINS = 256
 
@@ -130,21 +126,6 @@ def fit_logistic(
     return Classifier(Pipeline(stages=stages).fit(_weighted_cells(training)))
 
 
-class _Forest(RandomForestRegressor):
-    """MLlib's forest, except that its trees get Python wrappers only when asked for.
-
-    PySpark otherwise builds them after every fit, at some seventy JVM calls per tree.
-    """
-
-    class _Model(RandomForestRegressionModel):
-        @property
-        def trees(self) -> list[Model]:
-            return super().trees
-
-    def _create_model(self, java_model) -> RandomForestRegressionModel:
-        return self._Model(java_model)
-
-
 def fit_forests(
     training: TrainingSet,
     sizes: Sequence[int],
@@ -158,10 +139,10 @@ def fit_forests(
     """
     columns = *training.features.columns, "label"
     counted = training.cells.groupBy(*columns).agg(F.sum("weight").alias("weight"))
-    examples = lay_out_singly(counted, task_count(training.n_examples, _FOREST_ROWS_PER_REPLY))
+    examples = lay_out_singly(counted, task_count(training.n_examples, ROWS_PER_REPLY))
 
     def fit(num_trees: int) -> Classifier:
-        forest = _Forest(
+        forest = Forest(
             numTrees=num_trees,
             maxDepth=max_depth,
             seed=seed,
