Open each tree page for many queries at once in nearest_vectors

Symptom: nearest_vectors spent most of its CPU time in Python, searching the M-trees.
Evidence: The search copied both vectors for every single product; in a profile, those copies and the row-wise products took 0.86 of 1.00 s per tree.
Fix: Queries work through their best-first queues in widening sweeps, so a page meets all that want it in one matrix product, in a number type that holds the result exactly.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 179 -> 151 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3107 -> 443 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 0.67 GB, longest task 267 -> 20 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 202 -> 190 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -9,6 +9,8 @@ its distance to the page's routing vector; above the leaves it also names a chil
 radius that covers everything below.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -26,6 +28,9 @@ _NO_SCORE = -np.iinfo(np.int64).max
 # Distances are floats. Bounds are widened by this share of their scale, so rounding never prunes.
 _SLACK = 1e-6
 
+# In each sweep a query may open this many times as many pages as in the sweep before.
+_SWEEP_GROWTH = 8
+
 
 def as_matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Lists as the rows of a matrix, cut or padded with zeros to `width` or to the longest."""
@@ -44,6 +49,11 @@ def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.sqrt(_squared_norms(points - centre))
 
 
+def _distances_at(products: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """The distances of points with these inner products, whose squared lengths sum to `reach`."""
+    return np.sqrt(np.maximum(reach - 2.0 * products, 0))
+
+
 def _split(points: np.ndarray, rows: np.ndarray, size: int) -> list[np.ndarray]:
     """Halve `rows` between two distant points until the parts fit `size`; equal points too."""
     if len(rows) <= size:
@@ -81,6 +91,14 @@ def build_pages(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> pa.Tabl
     return pa.table([*columns, ids[rows], lifts[rows], stored], names)
 
 
+def _exact_type(largest_product: float) -> type:
+    """The fastest type that holds every partial sum of such an inner product without rounding."""
+    for kind, n_bits in ((np.float32, 24), (np.float64, 53), (np.int64, 63)):
+        if largest_product < 2**n_bits * (1 - _SLACK):
+            return kind
+    raise OverflowError("Inner products of these vectors may not fit in 64 bits.")
+
+
 class MTree:
     """The pages of one tree, ready to be searched. `n_products` counts the products computed."""
 
@@ -106,43 +124,70 @@ class MTree:
         """The `k` highest products of each query, leaving out the vector with its own id.
 
         Every query keeps its own queue of pages by the least distance that they can hold, and
-        always opens the nearest, until that lies beyond its k-th best. The queries advance in
-        step, one page each. Given the `leaders` from other trees, the search improves on those,
-        and can prune from its first page on.
+        opens the nearest, until those lie beyond its k-th best. The queries advance in sweeps of
+        more and more pages each, so that a page meets all that want it in one matrix product.
+        Given the `leaders` from other trees, the search improves on those, and can prune from its
+        first page on.
         """
-        reach = _squared_norms(queries) + self.squared_length
-        if np.sqrt(_squared_norms(queries).max() * self.squared_length) >= 2**63 * (1 - _SLACK):
-            raise OverflowError("Inner products of these vectors may not fit in 64 bits.")
+        norms = _squared_norms(queries)
+        kind = _exact_type(np.sqrt(norms.max() * self.squared_length))
+        queries, reach = queries.astype(kind), norms + self.squared_length
         leaders = leaders or Leaders(len(queries), k, _NO_SCORE)
-        queue = np.full((len(queries), len(self.page_sizes)), np.inf)
+        queue = np.full((len(self.page_sizes), len(queries)), np.inf)
         to_router = np.zeros_like(queue)
-        queue[:, 0] = 0
-        everyone, slots = np.arange(len(queries)), np.arange(self.page_sizes.max())
-        while True:
-            limits = np.sqrt(np.maximum(reach - 2.0 * leaders.floor, 0)) + _SLACK * np.sqrt(reach)
-            pages = queue.argmin(axis=1)
-            active = np.flatnonzero(queue[everyone, pages] <= limits)
-            if not len(active):
-                return leaders
-            pages = pages[active]
-            queue[active, pages] = np.inf
-
-            # By the triangle inequality, the stored distance to the routing vector rules out
-            # entries without a look at their components.
-            exists = slots < self.page_sizes[pages, None]
-            entries = self.page_starts[pages, None] + slots * exists
-            gaps = np.abs(to_router[active, pages, None] - self.parent_distances[entries])
-            row, slot = np.nonzero(exists & (gaps - self.radii[entries] <= limits[active, None]))
-            query, entry = active[row], entries[row, slot]
-            products = np.einsum("ij,ij->i", queries[query], self.vectors[entry])
-            self.n_products += len(products)
-
-            routes = self.children[entry] != _NO_CHILD
-            distances = np.sqrt(np.maximum(reach[query[routes]] - 2.0 * products[routes], 0))
-            opened = query[routes], self.children[entry[routes]]
-            queue[opened], to_router[opened] = distances - self.radii[entry[routes]], distances
-
-            wanted = ~routes if own_ids is None else ~routes & (self.ids[entry] != own_ids[query])
-            scores = np.full(entries.shape, _NO_SCORE)
-            scores[row[wanted], slot[wanted]] = products[wanted]
-            leaders.offer(active, scores, self.ids[entries])
+        queue[0] = 0
+        for page, active, limits in _nearest_first(queue, leaders, reach):
+            entries = self._entries_within(page, to_router[page, active], limits)
+            if not len(entries):
+                continue
+            products = self.vectors[entries].astype(kind) @ queries.take(active, axis=0).T
+            self.n_products += products.size
+            if self.children[entries[0]] != _NO_CHILD:
+                opened = np.ix_(self.children[entries], active)
+                to_router[opened] = _distances_at(products, reach[active])
+                queue[opened] = to_router[opened] - self.radii[entries, None]
+            elif (improving := products.max(axis=0) >= leaders.floor[active]).any():
+                active, scores = active[improving], products.T[improving].astype(np.int64)
+                ids = np.broadcast_to(self.ids[entries], scores.shape)
+                if own_ids is not None:
+                    scores[ids == own_ids[active, None]] = _NO_SCORE
+                leaders.offer(active, scores, ids)
+        return leaders
+
+    def _entries_within(self, page: int, to_router: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The entries of a page that can lie within the limit of any of its queries.
+
+        By the triangle inequality, the stored distance to the routing vector rules out the others
+        without a look at their components.
+        """
+        entries = self.page_starts[page] + np.arange(self.page_sizes[page])
+        distances, radii = self.parent_distances[entries], self.radii[entries]
+        nearest, farthest = (to_router - limits).min(), (to_router + limits).max()
+        return entries[(distances + radii >= nearest) & (distances - radii <= farthest)]
+
+
+def _nearest_first(
+    queue: np.ndarray, leaders: Leaders, reach: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Take pages off the `queue`, each with the queries that open it and how far these must look.
+
+    The queue has a row per page and a column per query. Between two pages, the caller adds to it
+    or improves the `leaders`.
+    """
+    slack, n_nearest = _SLACK * np.sqrt(reach), 1
+
+    def limits(queries: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return _distances_at(leaders.floor[queries], reach[queries]) + slack[queries]
+
+    while (wanted := queue <= limits()).any():
+        # Without a k-th best a query can prune nothing, so until then it opens only its nearest.
+        if leaders.filled.all():
+            n_nearest = min(n_nearest * _SWEEP_GROWTH, len(queue))
+        wanted &= queue <= np.partition(queue, n_nearest - 1, axis=0)[n_nearest - 1]
+        pages = np.flatnonzero(wanted.any(axis=1))
+        for page in pages[queue.min(axis=1)[pages].argsort()]:
+            active = np.flatnonzero(wanted[page])
+            active = active[queue[page, active] <= limits(active)]
+            if len(active):
+                queue[page, active] = np.inf
+                yield page, active, limits(active)

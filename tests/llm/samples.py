@@ -1,6 +1,7 @@
 """Small tables for the corpus tests. Every text here is made up for the tests."""
 
 import random
+import tracemalloc
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,3 +60,12 @@ def assert_extras_kept(result: DataFrame) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def with_peak_memory(function) -> tuple:
+    """The result of `function`, and the most bytes that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return function(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -13,7 +13,7 @@ from postlens.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
 from postlens.llm.vector_search import VectorIndex, quantize
 from postlens.sources.workspace import local_frame
 from tests.compare import assert_same_rows
-from tests.llm.samples import with_extras
+from tests.llm.samples import with_extras, with_peak_memory
 
 VECTOR_COLUMNS = "vec_id bigint, vector array<bigint>"
 
@@ -53,6 +53,29 @@ def test_stored_bounds_spare_most_products_on_clustered_vectors():
     assert tree.n_products < 0.15 * 80 * 8000
 
 
+def test_a_page_is_not_copied_for_each_query_that_opens_it():
+    vectors = np.random.default_rng(0).integers(-200, 200, (1000, 128))
+    tree, queries = MTree(build_pages(np.arange(1000), vectors, 32)), vectors[:500]
+    found, n_bytes = with_peak_memory(lambda: tree.search(queries, 10))
+    assert (found.scores == -np.sort(-queries @ vectors.T)[:, :10]).all()
+    assert n_bytes < 8 * queries.nbytes
+
+
+@pytest.mark.parametrize("n_bits", [23, 24, 25, 52, 53, 54, 62])
+def test_large_products_that_differ_by_one_keep_their_order(n_bits):
+    large = math.isqrt(2**n_bits) - 1
+    vectors = np.array([[large, n] for n in range(40)])
+    found = MTree(build_pages(np.arange(40), vectors, 4)).search(np.array([[large, 1]]), 3)
+    assert found.ids.tolist() == [[39, 38, 37]]
+    assert found.scores.tolist() == [[large**2 + n for n in (39, 38, 37)]]
+
+
+def test_products_beyond_64_bits_are_refused():
+    vectors = np.full((2, 2), 2**31)
+    with pytest.raises(OverflowError):
+        MTree(build_pages(np.arange(2), vectors, 4)).search(vectors, 1)
+
+
 def test_leaders_from_another_tree_prune_all_below_the_root():
     short = np.random.default_rng(0).integers(-9, 9, (1000, 4))
     query = np.full((1, 4), 100)
