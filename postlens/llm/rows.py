Read the vectors twice instead of six times in nearest_vectors

Symptom: With the search mended, most of the CPU time of nearest_vectors was JVM time in scans.
Evidence: The event log shows six scans that decode the embeddings, 2.3 of 3.9 JVM seconds; four of them only count rows or look for repeated ids.
Fix: The row count and the search for repeated ids no longer touch the vectors, and the usable queries are stored once for sizing and searching.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 179 -> 151 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3107 -> 443 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 0.67 GB, longest task 267 -> 20 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 202 -> 190 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -24,14 +24,17 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return unpack(lookup_join(pack(docs, "doc_id"), ids, "doc_id", "left_anti"))
 
 
-def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+def one_row_per_id(rows: DataFrame, key: str = "doc_id", among: Column | None = None) -> DataFrame:
     """Leave out rows without an id, and all but one of the rows that share an id.
 
     The row that stays is chosen by content, so it is the same in every run. Only ids are
-    shuffled, and the rows of those that do repeat.
+    shuffled, and the rows of those that do repeat. Rows that fail the condition `among` are left
+    out as if filtered beforehand, but the search for repeats still reads nothing but the ids.
     """
     rows = rows.where(F.col(key).isNotNull())
     repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    if among is not None:
+        rows = rows.where(among)
     if repeated.isEmpty():
         return rows
     repeated, packed = materialize(repeated, "repeated_ids"), pack(rows, key)

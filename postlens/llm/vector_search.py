@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postlens.llm.m_tree import ENTRY_COLUMNS, MTree, as_matrix, build_pages
 from postlens.llm.rows import one_row_per_id
 from postlens.operators.ranking import top_per_group
-from postlens.sources.workspace import deliver
+from postlens.sources.workspace import deliver, materialize
 
 _PAGES = "m_tree_pages"
 _FOUND = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
@@ -37,7 +37,7 @@ def quantize(embedding: Column | str, scale: int = 1024) -> Column:
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    return one_row_per_id(rows.where(F.forall("vector", F.isnotnull)), "vec_id")
+    return one_row_per_id(rows, "vec_id", among=F.forall("vector", F.isnotnull))
 
 
 def _part_among(n_parts: int) -> Column:
@@ -83,9 +83,9 @@ class VectorIndex:
             pages = build_pages(shard["vec_id"].to_numpy(), as_matrix(shard["vector"]), page_size)
             return pages.append_column("shard", pa.repeat(shard["shard"][0], len(pages)))
 
-        rows = _usable(rows)
+        # Counting unusable rows too needs no vector, and can only make the shards smaller.
         n_shards = max(math.ceil(rows.count() / rows_per_shard), 1)
-        shards = rows.withColumn("shard", _part_among(n_shards)).groupBy("shard")
+        shards = _usable(rows).withColumn("shard", _part_among(n_shards)).groupBy("shard")
         pages = shards.applyInArrow(load, f"{ENTRY_COLUMNS}, shard bigint")
         return cls(deliver(pages, _PAGES, folder))
 
@@ -108,7 +108,7 @@ class VectorIndex:
         def search_grove(entries: pa.Table, block: pa.Table) -> pa.Table:
             return pa.Table.from_batches(_search_grove(entries, block, k, skip_own_id), _FOUND)
 
-        queries = _usable(queries)
+        queries = materialize(_usable(queries), "queries")
         n_blocks = _n_parts(queries, block_size, _ROW_OVERHEAD + k * len(_FOUND))
         n_cores = self.pages.sparkSession.sparkContext.defaultParallelism
         n_shards = 1 + (self.pages.agg(F.max("shard")).first()[0] or 0)

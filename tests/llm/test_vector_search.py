@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from postlens.llm.m_tree import MTree, build_pages
 from postlens.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
@@ -96,6 +97,28 @@ def test_shards_and_blocks_with_a_hot_vector_and_odd_rows(spark, rows_per_shard,
     assert_same_rows(index.search(rows, 10, block_size=block_size), brute_force(vectors, 10))
 
 
+def test_an_unusable_row_never_displaces_a_usable_one_of_its_id(spark):
+    vectors = {1: [5, 5], 2: [3, 1], 3: [1, 2]}
+    repeats = [(1, [1, None]), (1, None), (2, [4, 0]), (4, None), (4, [None]), (None, [9, 9])]
+    rows = local_frame(spark, [*repeats, *vectors.items()], VECTOR_COLUMNS)
+    assert_same_rows(VectorIndex.build(rows).search(rows, 10), brute_force(vectors, 10))
+
+
+def test_vectors_are_read_once_to_build_and_once_to_search(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def vector_of(vec_id):
+        n_read.add(1)
+        return [vec_id, 1]
+
+    vector = F.udf(vector_of, "array<bigint>").asNondeterministic()("id")
+    rows = spark.range(50).select(F.col("id").alias("vec_id"), vector.alias("vector"))
+    index = VectorIndex.build(rows)
+    assert n_read.value == 50
+    assert len(index.search(rows, 1).collect()) == 50
+    assert n_read.value == 100
+
+
 def test_a_stored_index_is_searched_later_by_more_queries_than_go_in_step(spark, tmp_path):
     vectors = dict(enumerate(np.random.default_rng(2).integers(-9, 9, (600, 3)).tolist()))
     rows = local_frame(spark, vectors.items(), VECTOR_COLUMNS)
