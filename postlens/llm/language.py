Count n-grams text by text in document_languages

Symptom: document_languages spent three quarters of its CPU time in Python while labelling the texts.
Evidence: In a profile, gram_features took 1.16 of 1.38 s; it built several 64-bit index arrays per slice and counted three times into a table of two million cells.
Fix: Each text is hashed and counted in one go into its own 8,192 cells, long texts in parts, and the counts are normalised in place.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 451 -> 279 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1488 -> 1016 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 18.18 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 314 -> 252 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -7,7 +7,7 @@ its weights on what separates them, and no machine is needed for languages of di
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,12 @@ GRAM_LENGTHS = (2, 3, 4)
 _FEATURE_BITS = 13
 N_FEATURES = 2**_FEATURE_BITS
 
+# A row for each length, which cuts the gram out of a window of four bytes.
+_GRAM_MASKS = np.array([[256**length - 1] for length in GRAM_LENGTHS], np.uint32)
+
+# A long text is counted in parts, whose hashes fit in the processor's cache.
+_WINDOWS_PER_PART = 2**15
+
 # Features are dense while a slice is worked on, so slices are kept short.
 _SLICE_ROWS = 256
 
@@ -60,17 +66,25 @@ def gram_features(texts: pa.Array) -> np.ndarray:
     padded = pc.binary_join_element_wise("", texts.fill_null("").cast(pa.string()), "  ", " ")
     content, offsets = utf8_bytes(pc.utf8_lower(padded))
     is_letter = (content >= 0x80) | ((content >= ord("a")) & (content <= ord("z")))
-    content = np.where(is_letter, content, np.uint8(ord(" ")))
+    content = np.maximum(content * is_letter, np.uint8(ord(" ")))
     # Grams start on a letter or just before one; the padding keeps them within their text.
-    starts = np.flatnonzero(is_letter[:-3] | is_letter[1:-2])
-    windows = np.ndarray(len(content) - 3, "<u4", content, strides=(1,))[starts]
-    rows = np.repeat(np.arange(len(texts)) * N_FEATURES, np.diff(starts.searchsorted(offsets)))
-    counts = np.zeros(len(texts) * N_FEATURES, np.float32)
-    for length in GRAM_LENGTHS:
-        hashes = (windows & np.uint32(256**length - 1)) * np.uint32(0x9E3779B1)
-        counts += np.bincount(rows + (hashes >> (32 - _FEATURE_BITS)), minlength=len(counts))
-    counts = counts.reshape(len(texts), N_FEATURES)
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    is_start = is_letter[:-3] | is_letter[1:-2]
+    windows = np.ndarray(len(content) - 3, "<u4", content, strides=(1,))
+    counts = np.empty((len(texts), N_FEATURES), np.float32)
+    for row, (start, end) in enumerate(pairwise(offsets.tolist())):
+        counts[row] = _gram_counts(windows[start:end][is_start[start:end]])
+    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return np.sqrt(counts, out=counts)
+
+
+def _gram_counts(windows: np.ndarray) -> np.ndarray:
+    """How many of the grams that begin these windows fall on each feature."""
+    if len(windows) > _WINDOWS_PER_PART:
+        return sum(map(_gram_counts, np.array_split(windows, 2)))
+    hashes = windows & _GRAM_MASKS
+    hashes *= np.uint32(0x9E3779B1)
+    hashes >>= 32 - _FEATURE_BITS
+    return np.bincount(hashes.ravel(), minlength=N_FEATURES)
 
 
 @dataclass(frozen=True)

@@ -1,19 +1,28 @@
 """Language identification, by held-out accuracy and on odd rows."""
 
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from postlens.llm.inputs import read_input
-from postlens.llm.language import LanguageModel, fit_languages
+from postlens.llm.language import N_FEATURES, LanguageModel, fit_languages, gram_features
 from postlens.llm.queries import document_languages
 from postlens.llm.svm import fit_svm
 from postlens.models.batches import SparseBatch
 from postlens.models.saved import save_once
 from tests.compare import assert_same_rows
-from tests.llm.samples import ODD_TEXTS, assert_extras_kept, documents, with_extras
+from tests.llm.samples import (
+    ODD_TEXTS,
+    assert_extras_kept,
+    documents,
+    with_extras,
+    with_peak_memory,
+)
 
 # Languages made up for the test; those with related codes share most of their syllables.
 SYLLABLES = {
@@ -39,6 +48,30 @@ def model(spark):
     return fit_languages(docs, max_examples=30)
 
 
+def features_gram_by_gram(text: str | None) -> np.ndarray:
+    lowered = pc.utf8_lower(text or "").as_py().encode()
+    content = b" " + re.sub(rb"[^a-z\x80-\xff]", b" ", lowered) + b"   "
+    counts = np.zeros(N_FEATURES, np.float32)
+    for start in range(len(content) - 3):
+        if content[start : start + 2] != b"  ":
+            for length in (2, 3, 4):
+                gram = int.from_bytes(content[start : start + length], "little")
+                counts[gram * 0x9E3779B1 % 2**32 * N_FEATURES // 2**32] += 1
+    return np.sqrt(counts / max(counts.sum(), 1))
+
+
+def test_features_equal_a_count_gram_by_gram():
+    texts = [*ODD_TEXTS, prose("ru", 0), "@AZ[`az{", None]
+    expected = np.array([features_gram_by_gram(text) for text in texts])
+    assert np.array_equal(gram_features(pa.array(texts)), expected)
+
+
+def test_features_of_long_texts_take_a_few_times_their_size_in_memory():
+    texts = pa.array([prose("es", seed, 20_000) for seed in range(8)])
+    _, n_bytes = with_peak_memory(lambda: gram_features(texts))
+    assert n_bytes < 10 * texts.nbytes
+
+
 def test_svm_reaches_the_optimum_of_its_objective():
     draw = np.random.default_rng(0)
     points = draw.normal(size=(80, 5)) / 3
