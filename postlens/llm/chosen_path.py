Shuffle ids instead of sketches to fill the trees of near_duplicates

Symptom: The shuffle of near_duplicates grew faster than its input, from 71 MB on 0.10 GB to 478 MB on 0.51 GB.
Evidence: One stage went from 39 to 311 MB. It sent every sketch once per tree, copies that compress less over more partitions, although nine rows in ten were alone in their node. Another 90 MB only counted the nodes.
Fix: Nodes are filled and counted in one shuffle of ids, with crowded nodes set aside first. Sketches are joined only to documents with company, and a leaf that several trees have is compared once.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 542 -> 416 s, shuffle 0.74 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.11 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 135 -> 69 MB; at 6 GB of input CPU 2754 -> 1900 s, shuffle 7.57 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 20.99 -> 21.05 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 579 -> 403 MB; with hot keys, at 0.6 GB of input CPU 522 -> 466 s, shuffle 0.59 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 135 -> 103 MB.

@@ -13,10 +13,10 @@ from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.draws import shuffle_key
+from postlens.functions.draws import shuffle_key, uniform_draw
 from postlens.llm.batches import map_groups
 from postlens.llm.components import smallest_reachable
 from postlens.llm.shingles import N_MINHASHES, SKETCH_COLLISION, sketch_agreement, sketch_words
@@ -25,6 +25,9 @@ from postlens.sources.workspace import materialize
 
 _MAX_TREES = 10_000
 
+# A first node that overflows with this share of the documents alone is not gathered in a task.
+_PROBE_SHARE = 0.1
+
 
 def _agreement_chances(chance: float) -> list[float]:
     """The probabilities that 0, 1, ... of the MinHashes agree."""
@@ -70,7 +73,8 @@ def candidate_groups(signed: DataFrame, similarity: float, forest: Forest) -> Da
     merged: first by their smallest id, then by their most central member, the pivot. A document
     is the more central, the more company it had in all trees together.
     """
-    clumped = _clumps(_paths(signed, forest.n_trees(similarity), forest), similarity, forest)
+    paths = _paths(signed, forest.n_trees(similarity), forest)
+    clumped = _clumps(paths, signed, similarity, forest)
     by_document = clumped.groupBy("doc_id", "n_shingles").agg(
         F.collect_set("clump").alias("clumps"), F.sum("company").alias("centrality")
     )
@@ -93,40 +97,77 @@ def _paths(signed: DataFrame, n_trees: int, forest: Forest) -> DataFrame:
         tokens = (F.get("minhashes", F.pmod(place, N_MINHASHES).cast("int")) for place in places)
         rows = rows.withColumn(f"node_{level}", F.xxhash64(parent, *tokens))
         parent = F.col(f"node_{level}")
-    return rows.drop("minhashes", "digest", "tree")
+    return rows.drop("minhashes", "sketch", "digest", "tree")
 
 
-def _clumps(rows: DataFrame, similarity: float, forest: Forest) -> DataFrame:
+def _clumps(rows: DataFrame, signed: DataFrame, similarity: float, forest: Forest) -> DataFrame:
     """Rows (clump, doc_id, n_shingles, company); a clump is named by its smallest doc_id."""
     leaves = []
     for level in range(forest.levels):
-        rows = rows.drop("node", "clump", "company").withColumnRenamed(f"node_{level}", "node")
-        sizes = rows.groupBy("node").agg(
-            F.min("doc_id").alias("clump"), F.count("*").alias("company")
-        )
-        large = materialize(sizes.where(F.col("company") > forest.leaf_size), "large_nodes")
-        placed = lookup_join(rows, large, "node", "left")
-        small = placed.where(F.col("clump").isNull())
-        leaves.append(small.select("node", "doc_id", "n_shingles", "sketch"))
-        rows = placed.where(F.col("clump").isNotNull())
+        rows = rows.drop("node").withColumnRenamed(f"node_{level}", "node")
+        small, large = _split_level(rows, forest) if level else _split_first_level(rows, forest)
+        leaves.append(small)
         if large.isEmpty():
-            rows = rows.limit(0)
-            break
-        rows = materialize(rows, "branching")
+            return _leaf_clumps(leaves, signed, similarity, forest)
+        rows = materialize(lookup_join(rows, large, "node", "left_semi"), "branching")
+
+    sizes = rows.groupBy("node").agg(F.min("doc_id").alias("clump"), F.count("*").alias("company"))
+    whole_nodes = lookup_join(rows, materialize(sizes, "last_nodes"), "node")
+    compared = _leaf_clumps(leaves, signed, similarity, forest)
+    return compared.union(whole_nodes.select(compared.columns))
+
+
+def _split_level(rows: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """The documents that share a small node, and the nodes that are large."""
+    large = _large_nodes(rows, forest)
+    return _with_company(lookup_join(rows, large, "node", "left_anti")), large
+
+
+def _split_first_level(rows: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """The same as `_split_level`, but the rows of all documents are shuffled once, not twice.
+
+    A probe sets aside the nodes that could swamp a task, which leaves none of much over ten
+    leaves' size. All others are counted in full where they are gathered, so the probe decides
+    only where a node is found to be large, never whether it is.
+    """
+    is_probe = uniform_draw("doc_id", forest.seed, "large nodes") < _PROBE_SHARE
+    crowded = _large_nodes(rows.where(is_probe), forest)
+    shared = materialize(_with_company(lookup_join(rows, crowded, "node", "left_anti")), "nodes")
+    is_small = F.col("company") <= forest.leaf_size
+    return shared.where(is_small), crowded.union(_large_nodes(shared.where(~is_small), forest))
+
+
+def _large_nodes(rows: DataFrame, forest: Forest) -> DataFrame:
+    large = rows.groupBy("node").count().where(F.col("count") > forest.leaf_size)
+    return materialize(large.select("node"), "large_nodes")
+
+
+def _with_company(rows: DataFrame) -> DataFrame:
+    """The documents that are not alone in a node, with its size and `leaf`, a hash of its ids."""
+    node = Window.partitionBy("node")
+    members = rows.select("node", "doc_id", F.count("*").over(node).alias("company"))
+    shared = members.where(F.col("company") > 1)
+    return shared.withColumn("leaf", F.bit_xor(F.xxhash64("doc_id")).over(node))
+
 
+def _leaf_clumps(
+    leaves: list[DataFrame], signed: DataFrame, similarity: float, forest: Forest
+) -> DataFrame:
+    """Fetch sketches for the members of leaves. A leaf that many trees have is compared once."""
+    members = reduce(DataFrame.union, leaves).groupBy("leaf", "doc_id")
+    members = members.agg(F.count("*").alias("n_trees"))
     min_agreement = forest.min_agreement(similarity)
-    compared = map_groups(
-        reduce(DataFrame.union, leaves),
-        "node",
+    return map_groups(
+        members.join(signed.select("doc_id", "n_shingles", "sketch"), "doc_id"),
+        "leaf",
         lambda batch: _compare_leaves(batch, similarity, min_agreement),
         "clump bigint, doc_id bigint, n_shingles bigint, company bigint",
     )
-    return compared.union(rows.select(compared.columns))
 
 
 def _compare_leaves(batch: pa.RecordBatch, similarity: float, min_agreement: int) -> pa.RecordBatch:
     """Compare the sizes and sketches of all documents within each node."""
-    nodes, ids, sizes = (batch[name].to_numpy() for name in ("node", "doc_id", "n_shingles"))
+    nodes, ids, sizes = (batch[name].to_numpy() for name in ("leaf", "doc_id", "n_shingles"))
     sketches = sketch_words(batch["sketch"])
     rows, node_ends, pairs = np.arange(len(ids)), nodes.searchsorted(nodes, side="right"), []
     for gap in count(1):
@@ -140,5 +181,6 @@ def _compare_leaves(batch: pa.RecordBatch, similarity: float, min_agreement: int
     firsts = smallest_reachable(np.arange(len(ids)), *pairs[:, smaller + 1 > similarity * larger])
     company, clumps = np.bincount(firsts)[firsts], ids.copy()
     np.minimum.at(clumps, firsts, ids)
-    found = {"clump": clumps[firsts], "doc_id": ids, "n_shingles": sizes, "company": company}
+    in_all_trees = company * batch["n_trees"].to_numpy()
+    found = {"clump": clumps[firsts], "doc_id": ids, "n_shingles": sizes, "company": in_all_trees}
     return pa.record_batch(found).filter(company > 1)

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from postlens.llm import chosen_path
 from postlens.llm.chosen_path import Forest
 from postlens.llm.components import connected_components
 from postlens.llm.confirmation import Confirmation
@@ -105,6 +106,41 @@ def test_large_groups_lose_no_link_to_small_leaves_and_blocks(spark, without_bro
     assert_exact(spark, finder, [*near_misses, *copies, *templated, *chain, *["same"] * 200])
 
 
+@pytest.mark.parametrize("levels", [1, 2])
+def test_shallow_trees_confirm_their_large_nodes_whole(spark, levels):
+    texts = [edited(words(seed // 100, 200), 1, seed) for seed in range(112)]
+    assert_exact(spark, NearDuplicates(0.85, forest=Forest(levels=levels, leaf_size=4)), texts)
+
+
+def first_arguments(monkeypatch, name: str) -> list:
+    """Collect the rows that are passed to the named function of the candidate search."""
+    frames, function = [], getattr(chosen_path, name)
+
+    def note_and_call(rows, *others):
+        frames.append(rows)
+        return function(rows, *others)
+
+    monkeypatch.setattr(chosen_path, name, note_and_call)
+    return frames
+
+
+def test_only_documents_with_company_are_compared_and_once_for_all_trees(spark, monkeypatch):
+    compared = first_arguments(monkeypatch, "map_groups")
+    texts = [" ".join(words(seed, 200)) for seed in range(100)]
+    assert_exact(spark, NearDuplicates(0.85), [*texts, edited(words(0, 200), 1, 0)])
+    assert [rows.count() for rows in compared] == [2]
+
+
+def test_first_nodes_are_split_by_full_counts_and_a_hot_one_is_not_gathered(spark, monkeypatch):
+    gathered = first_arguments(monkeypatch, "_with_company")
+    members = [(size, doc_id) for size in (1, 2, 8, 9, 40, 3000) for doc_id in range(size)]
+    rows = local_frame(spark, members, "node bigint, doc_id bigint")
+    small, large = chosen_path._split_first_level(rows, Forest(leaf_size=8))
+    assert_same_rows(small.select("node", "doc_id"), [row for row in members if row[0] in (2, 8)])
+    assert_same_rows(large, [(9,), (40,), (3000,)])
+    assert [frame.where("node = 3000").count() for frame in gathered] == [0]
+
+
 @pytest.fixture
 def seated(monkeypatch) -> list[int]:
     """How many documents each comparison of full sets takes in."""
@@ -159,5 +195,12 @@ def test_keeps_the_first_whole_row_of_each_group(spark):
     assert_extras_kept(kept)
 
 
+def test_null_and_repeated_ids_and_blank_texts_beside_near_copies(spark):
+    a, b, c = (edited(words(1, 200), 1, seed) for seed in range(3))
+    docs = documents(spark, [a, b, b, c, None, None, "", " "], [2, 1, 1, None, 3, 4, 5, 6])
+    expected = brute_force({1: b, 2: a, 3: None, 4: None, 5: "", 6: " "}, 80)
+    assert_same_rows(NearDuplicates().components(docs), expected)
+
+
 def test_empty_table(spark):
     assert NearDuplicates().components(documents(spark, [])).collect() == []
