Hash words without an Arrow scalar for each in near_duplicates

Symptom: With the shuffle mended, over half of the task time of near_duplicates went into signing the texts.
Evidence: In a line profile, turning the distinct words into a Python list and hashing them took 0.50 of 1.31 s, because Arrow makes a scalar object for every word on the way.
Fix: The words are converted to bytes in one call. Their hashes, and so all signatures, stay the same.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 542 -> 416 s, shuffle 0.74 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.11 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 135 -> 69 MB; at 6 GB of input CPU 2754 -> 1900 s, shuffle 7.57 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 20.99 -> 21.05 GB, longest task 48 -> 33 s, peak JVM execution memory of a task 579 -> 403 MB; with hot keys, at 0.6 GB of input CPU 522 -> 466 s, shuffle 0.59 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 135 -> 103 MB.

@@ -23,6 +23,12 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CELLS_PER_PRODUCT = 2**22
 
 
+def _hash_words(words: pa.Array) -> np.ndarray:
+    # `to_pylist` gives the same bytes, but slowly, by way of an Arrow scalar for each word.
+    hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(words))
+
+
 class ShingleSets(NamedTuple):
     """The distinct shingles of some texts as 64-bit hashes, sorted within each text."""
 
@@ -38,7 +44,7 @@ class ShingleSets(NamedTuple):
         tokens = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
         coded = tokens.flatten().dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_binary())
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64)
+        word_hashes = _hash_words(distinct)
         codes = coded.indices.to_numpy()
         is_word = pc.binary_length(distinct).to_numpy()[codes] > 0
         n_words = np.diff(offsets_of(is_word)[tokens.offsets.to_numpy()])

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from postlens.llm import chosen_path
 from postlens.llm.chosen_path import Forest
@@ -17,7 +18,7 @@ from postlens.llm.components import connected_components
 from postlens.llm.confirmation import Confirmation
 from postlens.llm.near_dedup import NearDuplicates
 from postlens.llm.queries import near_duplicates
-from postlens.llm.shingles import ShingleSets
+from postlens.llm.shingles import ShingleSets, _hash_words
 from postlens.sources.workspace import local_frame
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, assert_extras_kept, documents, with_extras, words
@@ -65,6 +66,12 @@ def test_sets_and_intersections_equal_those_of_the_words():
     assert sets.intersections().tolist() == [[len(a & b) for b in expected] for a in expected]
 
 
+@pytest.mark.parametrize("found", [[], [b"", b"a", b"a\x00", b"\x00a", "é".encode(), b"a" * 9000]])
+def test_words_are_hashed_with_all_their_bytes(found):
+    hashes = _hash_words(pa.array(found, pa.large_binary()))
+    assert hashes.tolist() == [xxhash.xxh3_64_intdigest(word) for word in found]
+
+
 def test_minhashes_agree_as_independent_draws_would():
     texts = [" ".join(words(seed, 104)[:n]) for seed in range(400) for n in (104, 84)]
     minima = ShingleSets.of(pa.array(texts), 5).minhashes(seed=0)
